@@ -1,15 +1,19 @@
 """Conversions from whatever type a loader detected to the types of the warehouse.
 
 Each converter takes a column and the name of its type, and gives null where a value can't be
-converted. :func:`or_fail` makes any of them strict, whether or not the session is in ANSI mode.
+converted. :func:`strictly` fails instead, whether or not the session is in ANSI mode.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import to_utc
 
+Converter = Callable[[Column, str], Column]
+
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _FLOAT_TYPES = ("float", "double")
 
@@ -40,7 +44,7 @@ def to_whole(value: Column, kind: str) -> Column:
     """The nearest 64-bit integer, with halves rounded away from zero."""
     if kind == "string":
         return _plain_number(value).try_cast("decimal(38,0)").try_cast("bigint")
-    return (value if kind in _WHOLE_TYPES else F.round(value)).try_cast("bigint")
+    return value if kind == "bigint" else F.round(value).try_cast("bigint")
 
 
 def to_money(value: Column, kind: str) -> Column:
@@ -53,7 +57,7 @@ def to_instant(value: Column, kind: str) -> Column:
     if kind == "timestamp":
         return to_utc(value)
     if kind != "string":
-        return value.cast("timestamp_ntz")
+        return value if kind == "timestamp_ntz" else value.cast("timestamp_ntz")
     text = F.trim(value)
     local = F.regexp_replace(text, _ZONE + r"\z", "").try_cast("timestamp_ntz")
     offset = F.regexp_substr(text, F.lit(rf"[+-]{_HOUR_MINUTE}\z"))
@@ -61,10 +65,15 @@ def to_instant(value: Column, kind: str) -> Column:
     return F.when(text.rlike(_INSTANT), local - shift)
 
 
-def or_fail(converted: Column, original: Column, name: str) -> Column:
-    """``converted``, but failing the job, with column and value named, if a value was lost."""
-    message = F.concat(F.lit(f"cannot convert {name} value '"), original.cast("string"), F.lit("'"))
-    return F.coalesce(converted, F.when(original.isNotNull(), F.raise_error(message)))
+def strictly(convert: Converter, name: str, kind: str) -> Column:
+    """Convert a column, failing the job, with column and value named, where a value is lost."""
+    value = F.col(name)
+    converted = convert(value, kind)
+    # A check that can't fail would still keep filters from being pushed into the scan.
+    if converted is value or convert in (to_text, to_identifier):
+        return converted
+    message = F.concat(F.lit(f"cannot convert {name}: "), value.cast("string"))
+    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(message)))
 
 
 def _plain_number(text: Column) -> Column:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import NAMES
 
-# Besides the space, a new word starts after each of these characters.
-WORD_BREAKS = "\t\n\v\f\r" + '[]{}()/|\\<>!?@"^#$&~_,.:;*%+-'
-
-_WORD_BREAK = "([" + "".join(f"\\{character}" for character in WORD_BREAKS) + "])"
+# Besides the space, a new word starts after other ASCII whitespace and after these marks.
+_WORD_BREAK = r'([\t\n\x0B\f\r\[\]{}()/|\\<>!?@"^#$&~_,.:;*%+\-])'
 
 
 def title_case(text: Column | str) -> Column:

@@ -7,6 +7,9 @@ names and aisles run together into the same key.
 
 import logging
 from datetime import date
+from functools import reduce
+from itertools import zip_longest
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +20,13 @@ from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import NATURAL_KEYS, Dimensions, rebuild_dimensions
 from tillhouse.models.lines import is_valid, transaction_key, with_sale_day
+from tillhouse.models.sales import totals_by
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import fits_broadcast, spread_if_small
 from tillhouse.operators.upsert import Upsert, newer_than, upsert
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,28 +35,39 @@ FACT_COLUMNS = ("transaction_key", *NATURAL_KEYS, "transaction_date", *MEASURES,
 _STORED_COLUMNS = (*FACT_COLUMNS, "_ingested_at", "aisle", "sale_day")
 
 
-def resolve_key(
-    lines: DataFrame, dimension: DataFrame, key: str, keyed_like: DataFrame | None = None
-) -> DataFrame:
-    """Look up a surrogate key for lines with title-cased names. Lines without a match drop out."""
-    natural = NATURAL_KEYS[key]
-    return lookup(lines, dimension.select(key, *natural), natural, keyed_like=keyed_like)
+def with_keys(staged: DataFrame, **dimensions: DataFrame | None) -> DataFrame:
+    """Title-case the rows' names and add the named keys. Rows that a dimension lacks drop out.
+
+    A small dimension is joined. The rows are not shuffled for a large one: it is searched for
+    their distinct members only, the rows of the few that it lacks are removed, and the others hash
+    their own key. With ``None`` for a dimension, all rows do.
+    """
+    needed = [name for key in dimensions for name in NATURAL_KEYS[key]]
+    complete = staged.where(reduce(and_, (F.col(name).isNotNull() for name in needed)))
+    # Once these are known not to be null, joins don't title-case every name again to check.
+    rows = standard_names(complete).fillna("", needed)
+    for key, dimension in dimensions.items():
+        natural = list(NATURAL_KEYS[key])
+        if dimension is not None and fits_broadcast(dimension):
+            rows = rows.join(dimension.select(key, *natural), natural)
+            continue
+        if dimension is not None:
+            unknown = totals_by(complete, natural).join(dimension, natural, "left_anti")
+            unknown = materialize(unknown, "unknown-members")
+            rows = rows if unknown.isEmpty() else lookup(rows, unknown, natural, "left_anti")
+        rows = rows.withColumn(key, surrogate_key(*natural))
+    return rows
 
 
 def fact_rows(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:
-    """One fact row per valid staged row, repeats included.
+    """One fact row per valid staged row, repeats included, with keys resolved in ``dimensions``.
 
-    Keys are looked up in ``dimensions``, and rows that they lack drop out. Without dimensions the
-    keys are hashed from the row itself, which gives the ones that the next rebuild will hold.
+    Without dimensions the rows get the keys that the next rebuild will hold.
     """
-    keyed = staged.where(is_valid()).withColumn("transaction_key", transaction_key())
-    facts = lines = standard_names(with_sale_day(keyed))
-    if dimensions is None:
-        facts = lines.withColumns({key: surrogate_key(*on) for key, on in NATURAL_KEYS.items()})
-    else:
-        for key, dimension in zip(NATURAL_KEYS, dimensions, strict=True):
-            facts = resolve_key(facts, dimension, key, keyed_like=lines)
-    return facts.select(*_STORED_COLUMNS)
+    valid = spread_if_small(staged.where(is_valid()))
+    lines = with_sale_day(valid).withColumn("transaction_key", transaction_key())
+    by_key = dict(zip_longest(NATURAL_KEYS, dimensions or ()))
+    return with_keys(lines, **by_key).select(*_STORED_COLUMNS)
 
 
 def current_facts(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:

@@ -26,12 +26,12 @@ def has_references() -> Column:
 
 
 def has_amount() -> Column:
-    """Whether a line has a net amount of zero or more. Never null."""
-    return F.col("final_amount").isNotNull() & (F.col("final_amount") >= 0)
+    """Whether a line has a net amount of zero or more; null if it has none."""
+    return F.col("final_amount") >= 0
 
 
 def is_valid() -> Column:
-    """Whether a line may enter the fact. It needs no time of sale. Never null."""
+    """True if a line may enter the fact. It needs no time of sale."""
     return has_references() & has_amount()
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import AMOUNTS
@@ -35,10 +35,11 @@ def stage(raw: DataFrame, keep: Sequence[str] = ("_ingested_at", "ingestion_date
 
     Nothing is dropped, trimmed or recomputed. Of the other columns only ``keep`` are kept.
     """
-    typed = [
-        casts.or_fail(value, F.col(name), name).alias(name)
-        for name, value in _converted(raw).items()
-    ]
+    types = dict(raw.dtypes)
+    typed = (
+        casts.strictly(convert, name, types[name]).alias(name)
+        for name, convert in CONVERTERS.items()
+    )
     return raw.select(*typed, *keep)
 
 
@@ -47,9 +48,10 @@ def stage_leniently(rows: DataFrame) -> DataFrame:
 
     ``bad_columns`` names such columns, joined by commas, and ``original`` holds the row as it came.
     """
+    types = dict(rows.dtypes)
     typed = rows.select(
         F.struct(*rows.columns).alias("original"),
-        *(value.alias(name) for name, value in _converted(rows).items()),
+        *(convert(F.col(name), types[name]).alias(name) for name, convert in CONVERTERS.items()),
     )
     lost = {name: F.col("original")[name].isNotNull() & F.col(name).isNull() for name in CONVERTERS}
     return typed.withColumn("bad_columns", names_where(lost))
@@ -107,8 +109,3 @@ def stage_untyped_transactions(
     warehouse.table("bronze", "stg_untyped_transactions").replace(clean)
     warehouse.table("bronze", "quarantined_untyped_transactions").replace(bad)
     return typed
-
-
-def _converted(rows: DataFrame) -> dict[str, Column]:
-    types = dict(rows.dtypes)
-    return {name: convert(F.col(name), types[name]) for name, convert in CONVERTERS.items()}

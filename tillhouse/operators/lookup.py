@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import fits_broadcast
+
 ROWS_PER_SLICE = 5_000
 _PROFILED_SHARE = 0.01
 _MAX_HOT_KEYS = 64
@@ -33,7 +35,7 @@ def lookup(
     profile = rows if keyed_like is None else keyed_like
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
-    slices_by_hash = {} if _fits_broadcast(dimension) else _hot_keys(profile, key_hash)
+    slices_by_hash = {} if fits_broadcast(dimension) else _hot_keys(profile, key_hash)
     if not slices_by_hash:
         return rows.join(dimension, list(on), how)
 
@@ -46,12 +48,6 @@ def lookup(
     return sliced.join(copies, [*on, "_slice"], how).drop("_slice")
 
 
-def _fits_broadcast(dimension: DataFrame) -> bool:
-    execution = dimension._jdf.queryExecution()
-    threshold = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(execution.optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The number of slices for each of the most frequent keys, by the key's hash."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,8 @@
 """Incremental loading: which rows are new, and merging them into a partitioned table by key.
 
 Null keys match each other, and nothing is ever deleted. Only the partitions that a batch falls in
-are read and rewritten, so a row's partition must follow from its key. They change all at once, and
-applying a batch again changes nothing.
+are read and rewritten, so a row's partition and cluster columns must follow from its key. They
+change all at once, and applying a batch again changes nothing.
 """
 
 from collections.abc import Sequence
@@ -56,14 +56,19 @@ def newer_than(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
 def upsert(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> Upsert:
     """Leave in the table, for each key, the stored or new row that is greatest in ``order``.
 
-    The result is the same however the rows are split into batches and in whatever order those come.
+    The result doesn't depend on how the rows are split into batches, or on the order of those.
     """
     batch, outcome = _one_per_key(table, batch, key, order)
     if not table.exists():
         table.replace(batch)
     elif outcome.keys:
+        # No key has more than two rows now, so one shuffle can both merge and lay out the files.
+        layout = list(dict.fromkeys([table.partition_by, *table.cluster_by, *key]))
         both = table.read_partitions(outcome.partitions).unionByName(batch)
-        table.replace_partitions(latest_per_key(both, key, order), outcome.partitions)
+        merged = latest_per_key(both.repartitionByRange(*layout), layout, order)
+        table.replace_partitions(
+            merged.sortWithinPartitions(*layout), outcome.partitions, regroup=False
+        )
     return outcome
 
 

@@ -59,8 +59,8 @@ def watch_loads(raw: DataFrame, table: Table, alert_percent: int = 10) -> DataSt
     loads = raw.groupBy("_ingested_at").agg(
         F.count("*").alias("row_count"),
         F.count_if(~has_references()).alias("null_key_rows"),
-        F.count_if(~has_amount()).alias("bad_amount_rows"),
-        F.count_if(~is_valid()).alias("rejected_rows"),
+        (F.count("*") - F.count_if(has_amount())).alias("bad_amount_rows"),
+        (F.count("*") - F.count_if(is_valid())).alias("rejected_rows"),
         F.count_if(is_late).alias("late_rows"),
     )
     loads = loads.withColumns(

@@ -24,8 +24,9 @@ CUSTOMER_BUCKETS = 16
 
 def keep_fact(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert raw rows into the fact. They don't wait for the dimensions to know their keys."""
-    facts = fact_rows(stage(raw))
-    return each_batch(facts, warehouse.fact.folder, lambda batch, _: upsert_facts(warehouse, batch))
+    return each_batch(
+        stage(raw), warehouse.fact.folder, lambda rows, _: upsert_facts(warehouse, fact_rows(rows))
+    )
 
 
 def keep_summary(raw: DataFrame, summary: StoredSummary) -> DataStreamWriter:

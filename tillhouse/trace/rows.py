@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import LINE
-from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import POINTS_ORDER, customers_of, products_of, stores_of
-from tillhouse.models.fact import resolve_key
+from tillhouse.models.fact import with_keys
 from tillhouse.models.lines import has_amount, is_valid, transaction_key
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.operators.upsert import high_watermark, newer_than
 from tillhouse.sources.scratch import materialize
 
@@ -80,5 +80,5 @@ def rows_with_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resolved(staged: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    rows = standard_names(staged.select(*LINE, "_ingested_at"))
-    return resolve_key(rows, materialize(dimension, "dimension"), key).select(key, *rows.columns)
+    rows = spread_if_small(staged.select(*LINE, "_ingested_at"))
+    return with_keys(rows, **{key: materialize(dimension, "dimension")}).select(key, *rows.columns)

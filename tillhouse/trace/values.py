@@ -1,8 +1,6 @@
 """What each conversion makes of each distinct value, and in how many rows."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import AMOUNTS, NAMES
@@ -15,7 +13,7 @@ from tillhouse.models.staging import read_staged
 from tillhouse.sources.inputs import SOURCE_TABLE, read_input
 
 
-def trace_values(rows: DataFrame, convert: Callable[[Column, str], Column]) -> DataFrame:
+def trace_values(rows: DataFrame, convert: casts.Converter) -> DataFrame:
     """Every distinct value in the columns of ``rows``, which share a type, and its conversion."""
     values = (
         rows.unpivot([], None, "column_name", "before")
