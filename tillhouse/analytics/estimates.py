@@ -27,13 +27,14 @@ _MERGE_FAN_IN = 64
 
 def customer_sketches(sales: DataFrame) -> DataFrame:
     """Per store and week, the lines and a mergeable HyperLogLog ``sketch`` of the customers."""
+    spelled = sales.groupBy("store_name", "week_start").agg(
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
+    )
     return (
-        standard_names(sales)
+        standard_names(spelled)
         .groupBy("store_name", "week_start")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
-        )
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from tillhouse.functions.times import utc_now
 from tillhouse.ingestion.extracts import IngestError, load_report, load_tables
-from tillhouse.ingestion.json_exports import read_exports, split_documents
+from tillhouse.ingestion.json_exports import read_exports
+from tillhouse.ingestion.source_database import seed_database
 from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_list
 from tillhouse.jobs import Job, all_jobs
 from tillhouse.plans.compaction import compact_files
@@ -22,6 +23,7 @@ from tillhouse.session import get_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import SOURCE_TABLE, Source, folder_source
+from tillhouse.sources.scratch import tidy_scratch
 from tillhouse.sources.warehouse import LAYERS, Schemas, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,22 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return options.command(options) or 0
+    with tidy_scratch():
+        return options.command(options) or 0
 
 
-def seed_command(options: argparse.Namespace) -> int:
+def seed_command(options: argparse.Namespace) -> None:
     """Replace a database table with the records of JSON export files."""
     spark = get_session()
-    records, rejected = split_documents(read_exports(spark, options.exports))
-    if rejected_count := rejected.count():
-        log.warning("%d files are not a JSON array of objects", rejected_count)
-        rejected.select("file_name").show(_SHOWN_ROWS, truncate=False)
-    if records.isEmpty():
-        log.error("no records were found, so %s stays as it is", options.table)
-        return 1
-    rows = _database(spark, options).replace(options.table, records)
-    log.info("%s now holds %d rows", options.table, rows)
-    return 0
+    files = read_exports(spark, options.exports)
+    seed_database(_database(spark, options), options.table, files, allow_empty=False)
 
 
 def ingest_command(options: argparse.Namespace) -> int:

@@ -7,6 +7,9 @@ MEASURES = ("quantity", *AMOUNTS, "loyalty_points")
 # The source has no key, so these five values, as spelled, identify a line.
 LINE = ("customer_id", "store_name", "transaction_date", "product_name", "aisle")
 
+# The same five in the order that is quickest to sort by, since times are short and seldom tie.
+LINE_BY_TIME = ("transaction_date", "product_name", "customer_id", "store_name", "aisle")
+
 # What a line says about the sale apart from its measures, in the source table's order.
 DESCRIPTORS = (
     "transaction_id",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,5 +16,8 @@ def concurrently[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
     If any fails, the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in pending]

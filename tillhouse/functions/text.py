@@ -19,6 +19,11 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
 
 
+def standard_name(column: str) -> Column:
+    """A column in its standard spelling: title case for a store, product or aisle, else as it is."""
+    return title_case(column) if column in NAMES else F.col(column)
+
+
 def standard_names(rows: DataFrame) -> DataFrame:
     """Title-case whichever of the store, product and aisle columns ``rows`` has."""
     return rows.withColumns({name: title_case(name) for name in NAMES if name in rows.columns})

@@ -4,7 +4,7 @@ Every instant is held as a ``timestamp_ntz`` that means UTC, so that neither day
 on the time zone of the session.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def days_through(first: date, last: date) -> list[date]:
+    """The days from ``first`` through ``last``."""
+    return [first + timedelta(days=number) for number in range((last - first).days + 1)]
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a literal."""
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")

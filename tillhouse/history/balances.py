@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import day_range, utc_day
 from tillhouse.history.snapshots import KEY, TRACKED
 from tillhouse.jobs import job
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.running import join_as_of
+from tillhouse.operators.running import join_as_of, running
 from tillhouse.operators.versions import timeline
 from tillhouse.sources.inputs import SOURCE_TABLE, read_input
 
@@ -26,14 +27,16 @@ def with_points_at_sale(lines: DataFrame, history: DataFrame) -> DataFrame:
 def daily_balance(history: DataFrame) -> DataFrame:
     """Customers held and their points at the end of every day that the history spans.
 
-    Versions are never spread over days. Each change adds its difference to its own day, and the
-    days are summed up.
+    Versions are never spread over days. A customer's last change of a day adds its difference to
+    that day, and the days are summed up.
     """
-    by_customer = Window.partitionBy(*KEY).orderBy("changed_at")
+    closing = timeline(history, KEY, TRACKED).withColumn("balance_day", utc_day("changed_at"))
+    closing = latest_per_key(closing, [*KEY, "balance_day"], ["changed_at"])
+    by_customer = Window.partitionBy(*KEY).orderBy("balance_day")
     held = F.col("valid_from").isNotNull().cast("bigint")
     points = F.coalesce("loyalty_points", F.lit(0))
-    changes = timeline(history, KEY, TRACKED).select(
-        utc_day("changed_at").alias("balance_day"),
+    changes = closing.select(
+        "balance_day",
         (held - F.lag(held, default=0).over(by_customer)).alias("customers"),
         (points - F.lag(points, default=0).over(by_customer)).alias("points"),
     )
@@ -63,16 +66,13 @@ def integrity(history: DataFrame) -> DataFrame:
         F.max(F.when(lasts, end)).alias("end"),
     )
 
-    earlier = Window.partitionBy(*KEY).orderBy("valid_from")
     reach, start = F.col("reach"), F.col("valid_from")
     # Of versions that start together, all but the first overlap it.
     first_overlaps = F.coalesce(reach["never"] | (start < reach["at"]), F.lit(False))
     overlaps = F.when(F.col("lasting") > 0, F.col("lasting") - 1 + first_overlaps.cast("int"))
     follows_gap = (F.col("lasting") > 0) & (start > reach["at"])
     return (
-        starts.withColumn(
-            "reach", F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        )
+        running(starts, KEY, "valid_from", F.max, exclusive=True, reach="end")
         .groupBy(*KEY)
         .agg(
             F.sum("versions").alias("version_count"),

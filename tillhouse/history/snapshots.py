@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import instant, month_start, naive_utc, utc_day
+from tillhouse.functions.times import days_through, instant, month_start, naive_utc, utc_day
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import POINTS_ORDER
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ordering import number_rows
-from tillhouse.operators.versions import apply_snapshot, first_versions, versions_from_observations
+from tillhouse.operators.ordering import successors
+from tillhouse.operators.versions import apply_snapshots, versions_from_observations
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -35,30 +36,37 @@ def store_history(table: Table, history: DataFrame) -> None:
 def record_snapshot(table: Table, customers: DataFrame, taken_at: datetime) -> None:
     """Record a full list of customers and their points. Customers who are not in it have left.
 
-    Only the open versions and this month's closed ones are rewritten, and both change at once.
     Repeating the last snapshot does nothing, and an older one is refused.
     """
     taken_at = naive_utc(taken_at)
-    changing = {None, taken_at.date().replace(day=1)}
-    if not table.exists():
-        stored = first_versions(customers, KEY, TRACKED, taken_at).where(F.lit(False))
-    elif table.version().notes.get("snapshot_at") == taken_at.isoformat():
+    if table.version().notes.get("snapshot_at") == taken_at.isoformat():
         return
-    else:
-        (newest,) = table.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()
-        if newest is not None and taken_at <= newest:
-            raise StaleSnapshotError(f"the snapshot of {taken_at} is not after {newest}")
-        stored = table.read_partitions(changing).drop("closed_month")
-    history = _with_closed_month(apply_snapshot(stored, customers, KEY, TRACKED, taken_at))
-    table.replace_partitions(history, changing, snapshot_at=taken_at.isoformat())
+    if (newest := _last_change(table)) is not None and taken_at <= newest:
+        raise StaleSnapshotError(f"the snapshot of {taken_at} is not after {newest}")
+    times = {"snapshot_at": instant(taken_at), "next_snapshot_at": F.lit(None).cast("timestamp_ntz")}
+    _apply(table, customers.withColumns(times), taken_at, taken_at)
+
+
+def record_snapshots(table: Table, snapshots: DataFrame) -> int:
+    """Record a backlog of full lists, told apart by ``snapshot_at``, in a single write.
+
+    Lists that are not newer than the history are refused; their number is returned.
+    """
+    at, newest = F.col("snapshot_at"), _last_change(table)
+    is_new = F.lit(True) if newest is None else at > instant(newest)
+    times = materialize(snapshots.select(at).distinct(), "snapshot-times")
+    refused, first_at, last_at = times.agg(
+        F.count_if(~is_new), F.min(F.when(is_new, at)), F.max(at)
+    ).first()
+    if first_at is not None:
+        following = successors(times, "snapshot_at", "next_snapshot_at")
+        _apply(table, lookup(snapshots.where(is_new), following, ["snapshot_at"]), first_at, last_at)
+    return refused
 
 
 def departures(snapshots: DataFrame) -> DataFrame:
     """One row for every snapshot that lacks a customer whom the one before it lists."""
-    times = number_rows(snapshots.select("snapshot_at").distinct(), ["snapshot_at"], "number")
-    following = times.select(
-        (F.col("number") - 1).alias("number"), F.col("snapshot_at").alias("deleted_at")
-    )
+    following = successors(snapshots, "snapshot_at", "deleted_at").dropna()
     by_customer = Window.partitionBy("customer_id").orderBy("snapshot_at")
     listings = (
         snapshots.groupBy("customer_id", "snapshot_at")
@@ -66,7 +74,7 @@ def departures(snapshots: DataFrame) -> DataFrame:
         .withColumn("returned_at", F.lead("snapshot_at").over(by_customer))
     )
     return (
-        lookup(listings, times.join(following, "number"), ["snapshot_at"], keyed_like=snapshots)
+        lookup(listings, following, ["snapshot_at"], keyed_like=snapshots)
         .where(~F.col("returned_at").eqNullSafe(F.col("deleted_at")))
         .select("customer_id", "deleted_at", "last_points", "returned_at")
     )
@@ -95,13 +103,8 @@ def scd2_snapshot(
     table = warehouse.table("silver", "loyalty_history", "closed_month")
     if not table.exists():
         store_history(table, read_input(spark, data_dir, "loyalty_history"))
-    snapshots = read_input(spark, data_dir, "loyalty_snapshots")
-    for (taken_at,) in sorted(snapshots.select("snapshot_at").distinct().collect()):
-        try:
-            listed = snapshots.where(F.col("snapshot_at") == instant(taken_at))
-            record_snapshot(table, listed, taken_at)
-        except StaleSnapshotError as error:
-            log.warning("skipped: %s", error)
+    if refused := record_snapshots(table, read_input(spark, data_dir, "loyalty_snapshots")):
+        log.warning("refused %d snapshots that are not newer than %s", refused, table.name)
     return table.read().drop("closed_month")
 
 
@@ -121,5 +124,19 @@ def customer_history_backfill(
     return warehouse.table("silver", "scd_customers_backfill").replace(history)
 
 
+def _apply(table: Table, snapshots: DataFrame, first_at: datetime, last_at: datetime) -> None:
+    """Rewrite, all at once, only the open versions and the months in which some may close."""
+    changing = {None, *(day.replace(day=1) for day in days_through(first_at.date(), last_at.date()))}
+    stored = table.read_partitions(changing).drop("closed_month") if table.exists() else None
+    history = _with_closed_month(apply_snapshots(stored, snapshots, KEY, TRACKED, first_at))
+    table.replace_partitions(history, changing, snapshot_at=last_at.isoformat())
+
+
+def _last_change(table: Table) -> datetime | None:
+    if not table.exists():
+        return None
+    return table.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+
+
 def _with_closed_month(history: DataFrame) -> DataFrame:
     return history.withColumn("closed_month", month_start(utc_day("valid_to")))

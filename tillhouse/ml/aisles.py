@@ -62,6 +62,33 @@ def predict_aisles(names: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def with_missing_aisles_filled(lines: DataFrame) -> DataFrame:
+    """The lines that name a product but no aisle, with a lower-cased aisle and an ``aisle_source``.
+
+    That is ``known`` if other lines of the product have an aisle, and else ``predicted``.
+    """
+    names = materialize(known_aisles(lines), "names")
+    is_known = F.col("known_aisle").isNotNull()
+    predicted = predict_aisles(names.where(~is_known), names.where(is_known))
+    aisles = names.where(is_known).unionByName(predicted, allowMissingColumns=True)
+    aisles = aisles.select(
+        F.col("product_name").alias("_name"),
+        F.coalesce("known_aisle", "predicted_aisle").alias("aisle"),
+        F.when(is_known, "known").otherwise("predicted").alias("aisle_source"),
+    )
+    lacking = lines.where(F.col("aisle").isNull()).drop("aisle")
+    filled = lookup(
+        lacking.withColumn("_name", F.lower("product_name")), materialize(aisles, "aisles"), ["_name"]
+    )
+    return filled.select(*lines.columns, "aisle_source")
+
+
+@job
+def fill_missing_aisles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the raw rows that lack an aisle, so that they can be loaded after all."""
+    return with_missing_aisles_filled(read_input(spark, data_dir, RAW_LOG))
+
+
 @job
 def aisle_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict an aisle for every product name, so that lines without one can be repaired."""

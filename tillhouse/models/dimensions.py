@@ -13,13 +13,14 @@ from tillhouse.jobs import job
 from tillhouse.models.sales import totals_by
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-# The columns that each surrogate key hashes, once the names are title-cased.
+# The columns that identify each kind of member, once the names are title-cased.
 NATURAL_KEYS = {
-    "customer_key": ("customer_id",),
-    "store_key": ("store_name",),
-    "product_key": ("product_name", "aisle"),
+    "customer": ("customer_id",),
+    "store": ("store_name",),
+    "product": ("product_name", "aisle"),
 }
 
 # A customer's points are those of their line that is greatest in these columns.
@@ -27,28 +28,40 @@ POINTS_ORDER = ("transaction_date", "_ingested_at", "loyalty_points")
 
 
 class Dimensions(NamedTuple):
-    customers: DataFrame
-    stores: DataFrame
-    products: DataFrame
+    customer: DataFrame
+    store: DataFrame
+    product: DataFrame
 
 
-def with_key(members: DataFrame, key: str) -> DataFrame:
-    """Put one of the ``NATURAL_KEYS`` in front of the members' columns."""
-    return members.select(surrogate_key(*NATURAL_KEYS[key]).alias(key), "*")
+def with_key(members: DataFrame, kind: str) -> DataFrame:
+    """Put the members' surrogate key, such as ``store_key``, in front of their columns."""
+    return members.select(surrogate_key(*NATURAL_KEYS[kind]).alias(f"{kind}_key"), "*")
+
+
+def latest_points(lines: DataFrame) -> DataFrame:
+    """For every customer, the unknown one included, the times and points of their latest line."""
+    return latest_per_key(lines.select("customer_id", *POINTS_ORDER), ["customer_id"], POINTS_ORDER)
+
+
+def prices_of(staged: DataFrame) -> DataFrame:
+    """The price of every line that names a product, as a ``price_sum`` and a ``price_count``."""
+    price = F.col("unit_price")
+    return staged.where(F.col("product_name").isNotNull()).select(
+        *NATURAL_KEYS["product"],
+        price.alias("price_sum"),
+        price.isNotNull().cast("bigint").alias("price_count"),
+    )
 
 
 def customers_of(staged: DataFrame) -> DataFrame:
     """One row per customer, the unknown one included, with the points of their latest line."""
-    latest = latest_per_key(
-        staged.select("customer_id", *POINTS_ORDER), ["customer_id"], POINTS_ORDER
-    )
-    return with_key(latest.select("customer_id", "loyalty_points"), "customer_key")
+    return with_key(latest_points(staged).select("customer_id", "loyalty_points"), "customer")
 
 
 def stores_of(staged: DataFrame) -> DataFrame:
     """One row per title-cased store name."""
     stores = totals_by(staged.where(F.col("store_name").isNotNull()), ["store_name"])
-    return with_key(stores.select("store_name"), "store_key")
+    return with_key(stores.select("store_name"), "store")
 
 
 def products_of(staged: DataFrame) -> DataFrame:
@@ -56,28 +69,32 @@ def products_of(staged: DataFrame) -> DataFrame:
 
     A product sold in two aisles has two rows, and a missing aisle is an aisle of its own.
     """
-    totals = totals_by(
-        staged.where(F.col("product_name").isNotNull()),
-        ["product_name", "aisle"],
-        price_sum="unit_price",
-        price_count=F.col("unit_price").isNotNull().cast("bigint"),
-    )
+    return products_at(prices_of(staged))
+
+
+def products_at(prices: DataFrame) -> DataFrame:
+    """Like :func:`products_of`, given the rows of :func:`prices_of` or any sums of them."""
+    natural_key = NATURAL_KEYS["product"]
+    totals = totals_by(prices, natural_key, price_sum="price_sum", price_count="price_count")
     mean_price = mean_cents("price_sum", "price_count").alias("avg_unit_price")
-    return with_key(totals.select("product_name", "aisle", mean_price), "product_key")
+    return with_key(totals.select(*natural_key, mean_price), "product")
 
 
 def rebuild_dimensions(warehouse: Warehouse, staged: DataFrame) -> Dimensions:
-    """Replace the three dimension tables and return them."""
-    writes = [
-        partial(warehouse.customers.replace, customers_of(staged)),
-        partial(warehouse.stores.replace, stores_of(staged)),
-        partial(warehouse.products.replace, products_of(staged)),
-    ]
+    """Replace the three dimension tables with those of ``staged``, and return them."""
+    built = Dimensions(customers_of(staged), stores_of(staged), products_of(staged))
+    return store_dimensions(warehouse, built)
+
+
+def store_dimensions(warehouse: Warehouse, dimensions: Dimensions) -> Dimensions:
+    """Replace the three dimension tables, side by side, and return them."""
+    pairs = zip(_tables(warehouse), dimensions, strict=True)
+    writes = [partial(table.replace, rows) for table, rows in pairs]
     return Dimensions(*concurrently(warehouse.spark, writes))
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:
-    return Dimensions(warehouse.customers.read(), warehouse.stores.read(), warehouse.products.read())
+    return Dimensions(*(table.read() for table in _tables(warehouse)))
 
 
 @job
@@ -103,3 +120,7 @@ def dim_products(
     """Replace the product dimension: a stable key and a mean price per product and aisle."""
     warehouse = warehouse or Warehouse.scratch(spark)
     return warehouse.products.replace(products_of(read_staged(spark, data_dir)))
+
+
+def _tables(warehouse: Warehouse) -> tuple[Table, Table, Table]:
+    return warehouse.customers, warehouse.stores, warehouse.products

@@ -7,56 +7,31 @@ names and aisles run together into the same key.
 
 import logging
 from datetime import date
-from functools import reduce
-from itertools import zip_longest
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import DELIVERY_ORDER, MEASURES
-from tillhouse.functions.keys import surrogate_key
-from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import NATURAL_KEYS, Dimensions, rebuild_dimensions
-from tillhouse.models.lines import is_valid, transaction_key, with_sale_day
-from tillhouse.models.sales import totals_by
+from tillhouse.models.lines import (
+    current_lines,
+    has_amount,
+    transaction_key,
+    valid_lines,
+    with_sale_day,
+)
+from tillhouse.models.members import own_member, with_members
 from tillhouse.models.staging import read_staged
-from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import fits_broadcast, spread_if_small
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.operators.upsert import Upsert, newer_than, upsert
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import tidy_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FACT_COLUMNS = ("transaction_key", *NATURAL_KEYS, "transaction_date", *MEASURES, "ingestion_date")
-_STORED_COLUMNS = (*FACT_COLUMNS, "_ingested_at", "aisle", "sale_day")
-
-
-def with_keys(staged: DataFrame, **dimensions: DataFrame | None) -> DataFrame:
-    """Title-case the rows' names and add the named keys. Rows that a dimension lacks drop out.
-
-    A small dimension is joined. The rows are not shuffled for a large one: it is searched for
-    their distinct members only, the rows of the few that it lacks are removed, and the others hash
-    their own key. With ``None`` for a dimension, all rows do.
-    """
-    needed = [name for key in dimensions for name in NATURAL_KEYS[key]]
-    complete = staged.where(reduce(and_, (F.col(name).isNotNull() for name in needed)))
-    # Once these are known not to be null, joins don't title-case every name again to check.
-    rows = standard_names(complete).fillna("", needed)
-    for key, dimension in dimensions.items():
-        natural = list(NATURAL_KEYS[key])
-        if dimension is not None and fits_broadcast(dimension):
-            rows = rows.join(dimension.select(key, *natural), natural)
-            continue
-        if dimension is not None:
-            unknown = totals_by(complete, natural).join(dimension, natural, "left_anti")
-            unknown = materialize(unknown, "unknown-members")
-            rows = rows if unknown.isEmpty() else lookup(rows, unknown, natural, "left_anti")
-        rows = rows.withColumn(key, surrogate_key(*natural))
-    return rows
+KEYS = ("transaction_key", "customer_key", "store_key", "product_key")
+FACT_COLUMNS = (*KEYS, "transaction_date", *MEASURES, "ingestion_date")
 
 
 def fact_rows(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:
@@ -64,15 +39,14 @@ def fact_rows(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFr
 
     Without dimensions the rows get the keys that the next rebuild will hold.
     """
-    valid = spread_if_small(staged.where(is_valid()))
-    lines = with_sale_day(valid).withColumn("transaction_key", transaction_key())
-    by_key = dict(zip_longest(NATURAL_KEYS, dimensions or ()))
-    return with_keys(lines, **by_key).select(*_STORED_COLUMNS)
+    if dimensions is None:
+        return _as_facts(_with_own_members(spread_if_small(valid_lines(staged))))
+    return _as_facts(with_members(staged, **dimensions._asdict()).where(has_amount()))
 
 
-def current_facts(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:
-    """Like :func:`fact_rows`, but only the newest delivery of every key."""
-    return latest_per_key(fact_rows(staged, dimensions), ["transaction_key"], DELIVERY_ORDER)
+def current_facts(staged: DataFrame) -> DataFrame:
+    """The fact row of every line's newest valid delivery. Only those rows are keyed."""
+    return _as_facts(_with_own_members(current_lines(staged)))
 
 
 def upsert_facts(warehouse: Warehouse, facts: DataFrame) -> Upsert:
@@ -89,7 +63,8 @@ def load_new_facts(warehouse: Warehouse, staged: DataFrame, dimensions: Dimensio
     """
     if warehouse.fact.exists():
         staged = newer_than(staged, warehouse.fact.read(), "ingestion_date")
-    return upsert_facts(warehouse, fact_rows(staged, dimensions))
+    with tidy_scratch():
+        return upsert_facts(warehouse, fact_rows(staged, dimensions))
 
 
 @job
@@ -117,3 +92,13 @@ def fact_incremental(
     load_new_facts(warehouse, staged.where(F.col("ingestion_date") < catch_up_from), dimensions)
     load_new_facts(warehouse, staged, dimensions)
     return warehouse.fact.read().select(*FACT_COLUMNS)
+
+
+def _with_own_members(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({kind: own_member(kind) for kind in NATURAL_KEYS})
+
+
+def _as_facts(lines: DataFrame) -> DataFrame:
+    keys = {f"{kind}_key": F.col(kind)[f"{kind}_key"] for kind in NATURAL_KEYS}
+    keyed = with_sale_day(lines).withColumns({"transaction_key": transaction_key(), **keys})
+    return keyed.select(*FACT_COLUMNS, "_ingested_at", "product.aisle", "sale_day")

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DELIVERY_ORDER, LINE
+from tillhouse.columns import DELIVERY_ORDER, LINE, LINE_BY_TIME, NAMES
 from tillhouse.functions.keys import instant_text, surrogate_key
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.latest import latest_per_key
@@ -46,6 +46,13 @@ def with_sale_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sale_day", utc_day("transaction_date"))
 
 
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that may enter the fact."""
+    # Nothing is filled in. It tells Spark that the names are never null, so that a join on their
+    # title case doesn't compute that a second time just to check.
+    return lines.where(is_valid()).fillna("", list(NAMES))
+
+
 def current_lines(staged: DataFrame) -> DataFrame:
     """The newest valid delivery of every line. An invalid correction leaves the line as it was."""
-    return latest_per_key(staged.where(is_valid()), LINE, DELIVERY_ORDER)
+    return latest_per_key(valid_lines(staged), LINE_BY_TIME, DELIVERY_ORDER)

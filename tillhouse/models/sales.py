@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import MONEY, cents
 from tillhouse.functions.text import standard_names
 from tillhouse.functions.times import week_start
-from tillhouse.models.lines import is_valid, with_sale_day
+from tillhouse.models.lines import valid_lines, with_sale_day
 from tillhouse.sources.inputs import SOURCE_TABLE, read_input
 
 
@@ -17,7 +17,7 @@ def as_sales(lines: DataFrame, *, dated: bool = True) -> DataFrame:
 
     Lines without a time of sale are left out unless ``dated`` is false. Names stay as spelled.
     """
-    valid = lines.where(is_valid())
+    valid = valid_lines(lines)
     if dated:
         valid = valid.where(F.col("transaction_date").isNotNull())
     return with_sale_day(valid).withColumns(

@@ -9,6 +9,7 @@ from tillhouse.columns import AMOUNTS
 from tillhouse.functions import casts
 from tillhouse.functions.text import names_where
 from tillhouse.jobs import job
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import in_partitions, partitions_of
@@ -99,7 +100,8 @@ def stage_untyped_transactions(
     ``strict`` any unusable value is an error and nothing is written.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    rows = materialize(stage_leniently(read_input(spark, data_dir, "untyped_transactions")))
+    extract = spread_if_small(read_input(spark, data_dir, "untyped_transactions"))
+    rows = materialize(stage_leniently(extract), "typed")
     typed = rows.select("original.row_id", *CONVERTERS, "bad_columns")
     is_clean = F.col("bad_columns") == ""
     bad = rows.where(~is_clean).select("original.*", "bad_columns")

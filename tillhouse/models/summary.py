@@ -1,11 +1,13 @@
 """The sales summary: seven metrics per store, product, aisle and day."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DELIVERY_ORDER, LINE
+from tillhouse.columns import DELIVERY_ORDER, LINE_BY_TIME
+from tillhouse.concurrently import concurrently
 from tillhouse.functions.money import CENTS, mean_cents_sql
 from tillhouse.functions.text import standard_names
 from tillhouse.functions.times import utc_day
@@ -53,18 +55,20 @@ def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_summary(warehouse: Warehouse) -> DataFrame:
-    """Publish the summary as a gold view, which always shows the present fact and dimensions."""
+    """Publish the summary as a gold view, which always shows the present fact and dimensions.
+
+    The fact is added up by the keys that it is clustered on, and only the totals are joined.
+    """
     metrics = ", ".join(f"{metric} AS {name}" for name, metric in METRICS.items())
     fact, stores, products = (
         table.registered_name() for table in (warehouse.fact, warehouse.stores, warehouse.products)
     )
     query = f"""
         SELECT store_name, product_name, aisle AS product_aisle, sale_day AS transaction_date,
-               {metrics}
-        FROM {fact}
+               {", ".join(METRICS)}
+        FROM (SELECT sale_day, store_key, product_key, aisle, {metrics} FROM {fact} GROUP BY ALL)
         JOIN {stores} USING (store_key)
         JOIN {products} USING (product_key, aisle)
-        GROUP BY store_name, product_name, aisle, sale_day
     """
     return warehouse.publish_view("gold", SUMMARY_VIEW, query)
 
@@ -95,7 +99,7 @@ class StoredSummary:
     def apply(self, staged: DataFrame) -> None:
         """Take in any staged rows, old or new. Applying the same rows again changes nothing."""
         batch = with_sale_day(staged.where(is_valid()))
-        days = upsert(self.lines, batch, LINE, DELIVERY_ORDER).partitions
+        days = upsert(self.lines, batch, LINE_BY_TIME, DELIVERY_ORDER).partitions
         if days or not self.table.exists():
             lines = self.lines.read_partitions(days)
             summary = summarise(lines, last_ingestion_date=F.max("ingestion_date"))
@@ -116,8 +120,11 @@ def sales_summary(
     """Build the star schema from the raw log and publish the daily sales view over it."""
     warehouse = warehouse or Warehouse.scratch(spark)
     staged = read_staged(spark, data_dir)
-    rebuild_dimensions(warehouse, staged)
-    warehouse.fact.replace(current_facts(staged))
+    writes = [
+        partial(warehouse.fact.replace, current_facts(staged)),
+        partial(rebuild_dimensions, warehouse, staged),
+    ]
+    concurrently(spark, writes)
     return publish_summary(warehouse)
 
 

@@ -1,15 +1,18 @@
 """The star schema flattened into one table, for tools that can't join."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrently import concurrently
 from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import customers_of, products_of
 from tillhouse.models.lines import current_lines
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def wide_facts(staged: DataFrame) -> DataFrame:
@@ -18,6 +21,9 @@ def wide_facts(staged: DataFrame) -> DataFrame:
         "customer_id", F.col("loyalty_points").alias("customer_points")
     )
     prices = products_of(staged).drop("product_key")
+    points, prices = concurrently(
+        staged.sparkSession, [partial(materialize, rows, "dimension") for rows in (points, prices)]
+    )
     wide = standard_names(current_lines(staged))
     wide = lookup(wide, points, ["customer_id"], keyed_like=staged)
     wide = lookup(wide, prices, ["product_name", "aisle"], keyed_like=standard_names(staged))

@@ -19,8 +19,8 @@ def number_rows(
 
     Each keyword adds a column with the sum of the named column up to and including the row.
 
-    The rows are sorted into ranges and stored, so that the ranges can't change. Only the totals
-    of each range are collected; a row adds those of the earlier ranges to its place in its own.
+    The rows are sorted into ranges and stored, so that the ranges can't change. One row of totals
+    per range is collected; a row adds those of the earlier ranges to its place in its own.
     """
     place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -32,16 +32,23 @@ def number_rows(
         *(F.sum(column).alias(name) for name, column in running_sums.items()),
     )
     types = dict(totals.dtypes)
-    by_range = {row["_range"]: row for row in totals.collect()}
+    by_range = {row["_range"]: row.asDict() for row in totals.collect()}
 
     def earlier(name: str) -> Column:
         numbers = range(max(by_range, default=0))
-        amounts = [(by_range[number][name] or 0) if number in by_range else 0 for number in numbers]
-        offsets = ",".join(str(offset) for offset in accumulate(amounts, initial=0))
-        return F.get(F.split(F.lit(offsets), ",").cast(f"array<{types[name]}>"), "_range")
+        amounts = (by_range.get(number, {}).get(name) or 0 for number in numbers)
+        offsets = F.lit(list(accumulate(amounts, initial=0)))
+        return F.get(offsets.cast(f"array<{types[name]}>"), "_range")
 
-    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_range").orderBy("_place")
     columns = {position: earlier(position) + F.col("_place")}
     for name, column in running_sums.items():
         columns[name] = earlier(name) + F.coalesce(F.sum(column).over(so_far), F.lit(0))
     return ranges.withColumns(columns).drop("_range", "_place")
+
+
+def successors(rows: DataFrame, column: str, following: str) -> DataFrame:
+    """The distinct values of ``column``, each with the next greater one; null for the greatest."""
+    values = number_rows(rows.select(column).distinct(), [column], "_number")
+    later = values.select((F.col("_number") - 1).alias("_number"), F.col(column).alias(following))
+    return values.join(later, "_number", "left").drop("_number")

@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 
 def running(
-    rows: DataFrame, key: Sequence[str], at: str, combine: Callable[[str], Column], **columns: str
+    rows: DataFrame,
+    key: Sequence[str],
+    at: str,
+    combine: Callable[[str], Column],
+    *,
+    exclusive: bool = False,
+    **columns: str,
 ) -> DataFrame:
-    """Aggregate each key's rows up to and including every row. ``(key, at)`` must be unique.
+    """Aggregate each key's rows up to and including every row's time. A null time comes last.
 
     ``combine`` must be able to merge its own results, like ``sum`` and ``max``. Each keyword adds
-    a column with the running aggregate of the named one.
+    a column with the running aggregate of the named one. ``exclusive`` leaves the row itself out,
+    and needs ``(key, at)`` to be unique.
 
     No task gets all rows of a key. They are handled hour by hour, and each hour starts with one
     extra row that carries in the aggregate of the hours before it.
@@ -23,18 +31,22 @@ def running(
     inputs = list(dict.fromkeys(columns.values()))
     hours = rows.withColumn("_hour", F.unix_date(utc_day(at)).cast("bigint") * 24 + F.hour(at))
 
-    before = Window.partitionBy(*key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = (
+        Window.partitionBy(*key)
+        .orderBy(F.asc_nulls_last("_hour"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         hours.groupBy(*key, "_hour")
         .agg(*(combine(column).alias(column) for column in inputs))
-        .withColumns({column: combine(column).over(before) for column in inputs})
+        .withColumns({column: combine(column).over(earlier_hours) for column in inputs})
         .withColumn("_carried", F.lit(True))
     )
-    so_far = (
-        Window.partitionBy(*key, "_hour")
-        .orderBy(F.asc_nulls_first(at))
-        .rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key, "_hour").orderBy(
+        F.asc_nulls_last("_carried"), F.asc_nulls_last(at)
     )
+    if exclusive:
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
     return (
         hours.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: combine(column).over(so_far) for name, column in columns.items()})
@@ -48,7 +60,7 @@ def join_as_of(
 ) -> DataFrame:
     """Give every row the other columns of its key's last change at or before the row's time.
 
-    ``changes`` has one row per key and ``changed_at``. Rows without an earlier change, or with a
+    Of a key's changes at one time the greatest counts. Rows without an earlier change, or with a
     null key or time, get nulls. Changes are carried forward along the distinct times only, so a
     row never meets more than the one change that it ends up with.
     """
@@ -63,7 +75,7 @@ def join_as_of(
         .groupBy(*key, at)
         .agg(F.max("_change").alias("_change"))
     )
-    in_force = running(moments, key, at, F.max, _last="_change").select(
+    in_force = running(materialize(moments, "moments"), key, at, F.max, _last="_change").select(
         *key, at, *(F.col("_last")[name].alias(name) for name in values)
     )
     return lookup(rows, in_force, [*key, at], "left").select(*rows.columns, *values)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, tidy_scratch
 from tillhouse.sources.tables import Table, in_partitions
 
 
@@ -53,6 +53,7 @@ def newer_than(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) > F.lit(watermark).cast(rows.schema[column].dataType))
 
 
+@tidy_scratch()
 def upsert(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> Upsert:
     """Leave in the table, for each key, the stored or new row that is greatest in ``order``.
 

@@ -12,55 +12,48 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import instant
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.running import running
+from tillhouse.sources.scratch import materialize
 
 
-def first_versions(
-    listed: DataFrame, key: Sequence[str], tracked: Sequence[str], taken_at: datetime
-) -> DataFrame:
-    """An open version for every row. Its ``scd_id`` depends only on the key and the time."""
-    now = instant(taken_at)
-    identity = F.to_json(F.array(*(F.col(name).cast("string") for name in key), now.cast("string")))
-    return listed.select(
-        *key,
-        *tracked,
-        F.md5(identity).alias("scd_id"),
-        now.alias("updated_at"),
-        now.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-
-
-def apply_snapshot(
-    history: DataFrame,
-    snapshot: DataFrame,
+def apply_snapshots(
+    history: DataFrame | None,
+    snapshots: DataFrame,
     key: Sequence[str],
     tracked: Sequence[str],
-    taken_at: datetime,
+    first_at: datetime,
     *,
     close_missing: bool = True,
 ) -> DataFrame:
-    """The history after a full snapshot.
+    """The history after any number of full snapshots that are newer than it, in one pass.
+
+    Every row of ``snapshots`` has its ``snapshot_at`` and the ``next_snapshot_at``, null in the
+    last. The first was taken at ``first_at``. A key listed twice counts with its greatest values.
 
-    Open versions close if the snapshot has other ``tracked`` values for their key or, with
-    ``close_missing``, lacks the key. Listed keys that are left without an open version get one. A
-    key that is listed twice counts with its greatest values.
+    A version closes at the first snapshot that has other ``tracked`` values for its key or, with
+    ``close_missing``, lacks the key. A listed key that is left without an open version gets one.
     """
-    listed = latest_per_key(snapshot.select(*key, *tracked), key, tracked)
     # Packed into structs, nulls compare as equal and the joins remain plain equi-joins.
     packed = {"_key": F.struct(*key), "_values": F.struct(*tracked)}
-    listed = listed.withColumns(packed)
+    runs = _runs(snapshots.withColumns(packed), close_missing)
+    if history is None:
+        return _as_versions(runs, key)
+
+    # A key's leading run is the one that follows straight on from the stored history.
+    leads = F.col("_from") == instant(first_at) if close_missing else F.col("_run") == 1
+    runs = materialize(runs.withColumn("_leads", leads), "runs")
+    leading = runs.where("_leads").withColumnRenamed("_values", "_listed")
     open_versions = history.where(F.col("valid_to").isNull()).withColumns(packed)
 
-    now_listed = listed.select("_key", F.col("_values").alias("_listed"))
-    ends = F.coalesce(F.col("_values") != F.col("_listed"), F.lit(close_missing))
-    reviewed = lookup(open_versions, now_listed, ["_key"], "left").withColumn(
-        "valid_to", F.when(ends, instant(taken_at))
+    end = F.when(F.col("_values") == F.col("_listed"), F.col("_to")).otherwise(
+        instant(first_at) if close_missing else F.col("_from")
     )
-    changed = listed.join(open_versions.select(*packed).distinct(), list(packed), "left_anti")
+    reviewed = lookup(open_versions, leading, ["_key"], "left").withColumn("valid_to", end)
+    continued = open_versions.select(*packed, F.lit(True).alias("_leads")).distinct()
     return (
         history.where(F.col("valid_to").isNotNull())
-        .unionByName(reviewed.drop(*packed, "_listed"))
-        .unionByName(first_versions(changed, key, tracked, taken_at))
+        .unionByName(reviewed.select(*history.columns))
+        .unionByName(_as_versions(runs.join(continued, continued.columns, "left_anti"), key))
     )
 
 
@@ -101,10 +94,10 @@ def timeline(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) ->
         .groupBy(F.struct(*key).alias("_key"), "valid_from", "valid_to")
         .agg(F.max(F.struct("valid_from", *tracked)).alias("_version"))
     )
-    in_time_order = Window.partitionBy("_key").orderBy(F.asc_nulls_last("changed_at"))
-    edges = versions.withColumn(
-        "changed_at", F.explode(F.array("valid_from", "valid_to"))
-    ).withColumn("_number", F.dense_rank().over(in_time_order))
+    edges = versions.select(
+        "*", F.explode(F.array("valid_from", "valid_to")).alias("changed_at"), F.lit(1).alias("_one")
+    )
+    edges = materialize(running(edges, ["_key"], "changed_at", F.sum, _number="_one"), "edges")
 
     first_block = F.expr("shiftright(_first - 1, _level) + 1")
     last_block = F.expr("shiftright(_end, _level) - 1")
@@ -128,3 +121,38 @@ def timeline(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) ->
         .agg(F.max("_version").alias("_version"))
         .select("_key.*", "changed_at", "_version.*")
     )
+
+
+def _runs(snapshots: DataFrame, close_missing: bool) -> DataFrame:
+    """The stretches, ``_from`` until ``_to``, in which a key is listed with equal values.
+
+    Repeats go first, so that the window holds one row per snapshot at most.
+    """
+    at, following, values = F.col("snapshot_at"), F.col("next_snapshot_at"), F.col("_values")
+    listings = latest_per_key(
+        snapshots.select("_key", at, following, values), ["_key", "snapshot_at"], ["_values"]
+    )
+    in_time_order = Window.partitionBy("_key").orderBy(at)
+    continues = (F.lag("_to").over(in_time_order) == at) & (
+        F.lag(values).over(in_time_order) == values
+    )
+    return (
+        listings.withColumn("_to", following if close_missing else F.lead(at).over(in_time_order))
+        .withColumn("_starts", ~continues.eqNullSafe(True))
+        .withColumn("_run", F.count_if("_starts").over(in_time_order))
+        .groupBy("_key", "_run", values)
+        .agg(F.min(at).alias("_from"), F.max_by("_to", at).alias("_to"))
+    )
+
+
+def _as_versions(runs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """New versions, whose ``scd_id`` depends only on the key and the start."""
+    parts = (*(F.col("_key")[name] for name in key), F.col("_from"))
+    return runs.select(
+        "_key.*",
+        "_values.*",
+        F.md5(F.to_json(F.array(*(part.cast("string") for part in parts)))).alias("scd_id"),
+        F.col("_from").alias("updated_at"),
+        F.col("_from").alias("valid_from"),
+        F.col("_to").alias("valid_to"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents_or_zero
-from tillhouse.functions.times import instant, utc_now
+from tillhouse.functions.times import days_through, instant, utc_now
 from tillhouse.ingestion.extracts import stamp
 from tillhouse.ingestion.table_list import TRANSACTIONS
 from tillhouse.jobs import job
@@ -28,7 +28,7 @@ def backfill_days(
     """
     if first_day > last_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
-    days = {first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)}
+    days = days_through(first_day, last_day)
     fact = warehouse.fact
     newest_load = high_watermark(fact.read(), "_ingested_at").first()[0] or utc_now()
 
@@ -37,8 +37,9 @@ def backfill_days(
         for day in (first_day, last_day + timedelta(days=1))
     )
     sold_at = F.col("transaction_date")
-    extract = stamp(source_rows.where((sold_at >= start) & (sold_at < end)), TRANSACTIONS, newest_load)
-    reloaded = materialize(current_facts(stage(extract)), "reloaded")
+    extract = source_rows.where((sold_at >= start) & (sold_at < end))
+    reloaded = current_facts(stage(stamp(extract, TRANSACTIONS, newest_load)))
+    reloaded = materialize(reloaded, "reloaded")
 
     in_range = F.coalesce(F.col("sale_day").between(first_day, last_day), F.lit(False))
     report = _changed_days(fact.read_partitions(days), reloaded).unionByName(
@@ -68,7 +69,7 @@ def fact_day_backfill(
 
 
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    key = ["sale_day", "transaction_key"]
+    key = ["sale_day", "transaction_key", "aisle"]
     old = before.select(*key, F.col("final_amount").alias("old"))
     new = after.select(*key, F.col("final_amount").alias("new"))
     return (

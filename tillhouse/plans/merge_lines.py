@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DELIVERY_ORDER, LINE, MEASURES
+from tillhouse.columns import DELIVERY_ORDER, LINE, LINE_BY_TIME, MEASURES
 from tillhouse.functions.times import month_start, utc_day
 from tillhouse.jobs import job
 from tillhouse.operators.latest import latest_per_key
@@ -32,13 +32,14 @@ def merge_upsert(
     table = warehouse.table("silver", "source_lines", "sale_month")
     if not table.exists():
         raw = read_input(spark, data_dir, RAW_LOG).select(*LINE, *DELIVERY_ORDER)
-        table.replace(_as_stored(latest_per_key(raw, LINE, DELIVERY_ORDER)))
+        table.replace(_as_stored(latest_per_key(raw, LINE_BY_TIME, DELIVERY_ORDER)))
 
     batch = _as_stored(read_input(spark, data_dir, SOURCE_TABLE))
-    outcome, actions = merge(table, batch, LINE, MEASURES, refuse_repeats=refuse_repeats)
+    outcome, actions = merge(table, batch, LINE_BY_TIME, MEASURES, refuse_repeats=refuse_repeats)
     log.info("%s took %s", table.name, outcome)
-    return actions.drop("sale_month")
+    return actions.select(*LINE, *MEASURES, "merge_action")
 
 
 def _as_stored(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE, *MEASURES, month_start(utc_day("transaction_date")).alias("sale_month"))
+    sale_month = month_start(utc_day("transaction_date"))
+    return lines.select(*LINE, *MEASURES, sale_month.alias("sale_month"))

@@ -11,7 +11,8 @@ from tillhouse.history.snapshots import record_snapshot
 from tillhouse.ingestion.extracts import SOURCE_TABLES, adopt_raw_log, load_table
 from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec
 from tillhouse.jobs import job
-from tillhouse.models.dimensions import rebuild_dimensions, stored_dimensions
+from tillhouse.models.digest import refresh_dimensions
+from tillhouse.models.dimensions import stored_dimensions
 from tillhouse.models.fact import load_new_facts
 from tillhouse.models.staging import rebuild_staging
 from tillhouse.models.summary import publish_summary
@@ -36,7 +37,8 @@ def refresh(
     run = RunLog(warehouse, run_at)
     for spec in tables:
         step = f"ingest-{spec.step_no}"
-        run.once(step, partial(load_table, warehouse, source, spec, run_at, resume=run.started(step)))
+        resume = run.started(step)
+        run.once(step, partial(load_table, warehouse, source, spec, run_at, resume=resume))
     return build_models(warehouse, run_at)
 
 
@@ -44,7 +46,7 @@ def build_models(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Bring staging, dimensions, fact and history level with the raw log, and publish the view."""
     run, staged = RunLog(warehouse, run_at), warehouse.staging.read
     run.once("staging", lambda: rebuild_staging(warehouse))
-    run.once("dimensions", lambda: rebuild_dimensions(warehouse, staged()))
+    run.once("dimensions", lambda: refresh_dimensions(warehouse, staged()))
     run.once("fact", lambda: load_new_facts(warehouse, staged(), stored_dimensions(warehouse)))
     run.once(
         "history",

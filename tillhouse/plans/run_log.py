@@ -6,6 +6,7 @@ from datetime import datetime
 
 from tillhouse.functions.times import utc_now
 from tillhouse.sources.files import Files
+from tillhouse.sources.scratch import tidy_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ class RunLog:
             return
         if not self.started(step):
             self._mark(step, "started")
-        action()
+        with tidy_scratch():
+            action()
         self._mark(step, "finished")
 
     def _mark(self, step: str, event: str) -> None:

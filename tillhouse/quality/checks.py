@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrently import concurrently
 from tillhouse.jobs import job
-from tillhouse.models.dimensions import rebuild_dimensions, stored_dimensions
+from tillhouse.models.dimensions import Dimensions, rebuild_dimensions, stored_dimensions
 from tillhouse.models.fact import fact_rows
 from tillhouse.models.staging import read_staged
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, tidy_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -111,10 +111,15 @@ def run_checks(
     return spark.createDataFrame(results, _REPORT)
 
 
+def named_models(staged: DataFrame, dimensions: Dimensions, fact: DataFrame) -> dict[str, DataFrame]:
+    """The models under the names that ``WAREHOUSE_CHECKS`` uses."""
+    plural = {f"{kind}s": rows for kind, rows in dimensions._asdict().items()}
+    return {"staging": staged, **plural, "fact": fact}
+
+
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """A warehouse's tables under the names that ``WAREHOUSE_CHECKS`` uses."""
-    dimensions = stored_dimensions(warehouse)._asdict()
-    return {"staging": warehouse.staging.read(), **dimensions, "fact": warehouse.fact.read()}
+    """The models as a warehouse holds them now."""
+    return named_models(warehouse.staging.read(), stored_dimensions(warehouse), warehouse.fact.read())
 
 
 @job
@@ -123,9 +128,9 @@ def quality_report(spark: SparkSession, data_dir: str, must_pass: bool = False)
     staged = read_staged(spark, data_dir)
     dimensions = rebuild_dimensions(Warehouse.scratch(spark), staged)
     checked = sorted({check.column for check in WAREHOUSE_CHECKS if check.model == "fact"})
-    fact = materialize(fact_rows(staged, dimensions).select(*checked), "fact")
-    models = {"staging": staged, **dimensions._asdict(), "fact": fact}
-    return run_checks(spark, models, must_pass=must_pass)
+    with tidy_scratch():
+        fact = materialize(fact_rows(staged, dimensions).select(*checked), "fact")
+        return run_checks(spark, named_models(staged, dimensions, fact), must_pass=must_pass)
 
 
 def _count(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[Check, int]:

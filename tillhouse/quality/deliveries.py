@@ -7,7 +7,7 @@ window is applied, so a window never holds more rows than there were loads.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DELIVERY_ORDER, LINE, MEASURES
+from tillhouse.columns import DELIVERY_ORDER, LINE, LINE_BY_TIME, MEASURES
 from tillhouse.functions.money import MONEY, cents, difference
 from tillhouse.functions.text import names_where
 from tillhouse.functions.times import utc_day
@@ -88,8 +88,9 @@ def arrival_lags(raw: DataFrame) -> DataFrame:
 
 def change_feed(raw: DataFrame) -> DataFrame:
     """An insert for every line's first load, and an update for each load that changed it."""
-    states = latest_per_key(raw.select(*LINE, *DELIVERY_ORDER), [*LINE, "_ingested_at"], MEASURES)
-    by_line = Window.partitionBy(*LINE).orderBy("_ingested_at")
+    deliveries = raw.select(*LINE, *DELIVERY_ORDER)
+    states = latest_per_key(deliveries, [*LINE_BY_TIME, "_ingested_at"], MEASURES)
+    by_line = Window.partitionBy(*LINE_BY_TIME).orderBy("_ingested_at")
     is_update = F.row_number().over(by_line) > 1
     changes = {name: ~F.col(name).eqNullSafe(F.lag(name).over(by_line)) for name in MEASURES}
     feed = states.select(
@@ -110,11 +111,12 @@ def restatements(staged: DataFrame) -> DataFrame:
     No past state is rebuilt. Every delivery adds the difference to the one that it replaces.
     """
     dated = staged.where(is_valid() & F.col("transaction_date").isNotNull())
-    deliveries = with_sale_day(latest_per_key(dated, [*LINE, "ingestion_date"], DELIVERY_ORDER))
-    by_line = Window.partitionBy(*LINE).orderBy("ingestion_date")
+    deliveries = latest_per_key(dated, [*LINE_BY_TIME, "ingestion_date"], DELIVERY_ORDER)
+    by_line = Window.partitionBy(*LINE_BY_TIME).orderBy("ingestion_date")
     replaced = F.coalesce("replaced", F.lit(0).cast(MONEY))
     changes = (
-        deliveries.withColumn("replaced", F.lag("final_amount").over(by_line))
+        with_sale_day(deliveries)
+        .withColumn("replaced", F.lag("final_amount").over(by_line))
         .groupBy("sale_day", "ingestion_date")
         .agg(
             F.count_if(F.col("replaced").isNull()).alias("new_facts"),

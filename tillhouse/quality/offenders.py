@@ -51,11 +51,11 @@ def unknown_members(source: DataFrame, raw: DataFrame) -> DataFrame:
         raw.withColumn("known", F.lit(1)), allowMissingColumns=True
     )
 
-    def missing(key: str) -> DataFrame:
-        natural = NATURAL_KEYS[key]
+    def missing(kind: str) -> DataFrame:
+        natural = NATURAL_KEYS[kind]
         members = totals_by(both.dropna(subset=natural), natural, known="known")
         return members.where(F.col("known") == 0).select(
-            F.lit(key.removesuffix("_key")).alias("dimension"),
+            F.lit(kind).alias("dimension"),
             F.col(natural[0]).cast("string").alias("member"),
             (F.col("aisle") if "aisle" in natural else F.lit(None).cast("string")).alias("aisle"),
             F.col("line_count").alias("orphan_rows"),

@@ -1,5 +1,6 @@
 """Spark sessions with the settings that the jobs are tuned for. No result depends on them."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,11 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
+        # Without its native library, Hadoop starts a process for every local file that it creates.
+        "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN")
+    ),
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists thousands of folders in less time than it takes to start a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",

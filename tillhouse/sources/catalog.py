@@ -1,10 +1,13 @@
 """The catalog entry of an external Parquet table. Changing an entry never touches the files."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrently import concurrently
+
 # How Spark spells a null partition value in a folder name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,19 +48,34 @@ class CatalogEntry:
     def point_at(self, subfolder: str) -> None:
         self._alter(f"SET LOCATION {sql_text(f'{self._folder}/{subfolder}')}")
 
-    def drop_partitions(self, column: str, values: Iterable[str]) -> None:
-        if clauses := [_partition(column, value) for value in values]:
-            self._alter("DROP IF EXISTS " + ", ".join(clauses))
+    def point_partitions_at(
+        self, column: str, subfolders: Mapping[str, str], before: Mapping[str, str]
+    ) -> None:
+        """Make the partitions those of ``subfolders``, where each value's ``column=value`` lies.
 
-    def add_partitions(self, column: str, subfolders: Mapping[str, str]) -> None:
-        """Add partitions, given the subfolder in which each value's ``column=value`` lies."""
-        clauses = [
-            f"{_partition(column, value)} "
-            f"LOCATION {sql_text(f'{self._folder}/{subfolder}/{column}={value}')}"
-            for value, subfolder in subfolders.items()
-        ]
-        if clauses:
+        Those that lie where they did ``before`` are not touched. The others are moved rather than
+        dropped and added, so that a reader of the name never finds a partition missing.
+        """
+
+        def location(value: str) -> str:
+            return sql_text(f"{self._folder}/{subfolders[value]}/{column}={value}")
+
+        present = self._partition_values()
+        added = [value for value in subfolders if value not in present]
+        if clauses := [f"{_partition(column, new)} LOCATION {location(new)}" for new in added]:
             self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
+        moves = [
+            partial(self._alter, f"{_partition(column, value)} SET LOCATION {location(value)}")
+            for value in present & subfolders.keys()
+            if subfolders[value] != before.get(value)
+        ]
+        concurrently(self._spark, moves)
+        if clauses := [_partition(column, value) for value in present - subfolders.keys()]:
+            self._alter("DROP IF EXISTS " + ", ".join(clauses))
+
+    def _partition_values(self) -> set[str]:
+        listed = self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()
+        return {partition.partition("=")[2] for (partition,) in listed}
 
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._name} {change}")

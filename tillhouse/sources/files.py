@@ -16,22 +16,22 @@ class Files:
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, so that the catalog and the writers mean the same place."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it doesn't exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def read_json(self, path: str) -> Any:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return json.loads(stream.readAllBytes())
@@ -40,7 +40,7 @@ class Files:
 
     def create_json(self, path: str, content: Any) -> None:
         """Create a file that appears whole or not at all. Fails if it is there already."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -50,6 +50,7 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was created by another writer")
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
+from tillhouse.sources.files import Files
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -19,9 +25,24 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the
     table's real size, so that it is broadcast only if it really is small.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    new_folder = scratch_folder(spark, label)
+    rows.write.parquet(new_folder, mode="errorifexists")
+    if cleanup := _cleanup.get():
+        system, just_written = Files(spark).locate(new_folder)
+        cleanup.callback(system.delete, just_written, True)
+    return spark.read.schema(rows.schema).parquet(new_folder)
+
+
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize` wrote inside it.
+
+    Use it around work that stores its own result. Frames made in the block don't outlive it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -133,15 +133,21 @@ class Table:
         self.cluster_by = tuple(cluster_by)
         self._files = Files(spark)
         self._entry = CatalogEntry(spark, name, folder)
+        self._newest = Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
 
     def version(self) -> Version:
         """The newest version; number 0 if the table was never written."""
-        names = self._files.names_in(f"{self.folder}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self._load(max(numbers, default=0))
+        if not self._newest.number:
+            names = self._files.names_in(f"{self.folder}/_versions")
+            numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+            self._newest = self._load(max(numbers, default=0))
+        # A stream leaves a version per batch, which are too many to list for every read.
+        while self._files.exists(self._version_path(self._newest.number + 1)):
+            self._newest = self._load(self._newest.number + 1)
+        return self._newest
 
     def read(self) -> DataFrame:
         version = self.version()
@@ -245,9 +251,7 @@ class Table:
             self._entry.create(schema, self.partition_by)
             known = Version()
         if self.partition_by:
-            before, after = known.subfolders.items(), version.subfolders.items()
-            self._entry.drop_partitions(self.partition_by, dict(before - after))
-            self._entry.add_partitions(self.partition_by, dict(after - before))
+            self._entry.point_partitions_at(self.partition_by, version.subfolders, known.subfolders)
         else:
             self._entry.point_at(version.subfolders[""])
         self._entry.mark(version.number)

@@ -43,7 +43,7 @@ def keep_customers(raw: DataFrame, table: Table) -> DataStreamWriter:
         F.min("_ingested_at").alias("first_ingested_at"),
         F.count("*").alias("row_count"),
     )
-    return keep_totals(_with_bucket(with_key(customers, "customer_key")), table, KEY, "row_count")
+    return keep_totals(_with_bucket(with_key(customers, "customer")), table, KEY, "row_count")
 
 
 def keep_history(observations: DataFrame, observed: Table, history: Table) -> DataStreamWriter:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.upsert import upsert
 from tillhouse.sources.catalog import CatalogEntry
+from tillhouse.sources.scratch import tidy_scratch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,7 +41,12 @@ def each_batch(
     rows: DataFrame, table_folder: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """Hand every batch and its number to ``apply``, which may see its last batch a second time."""
-    return _checkpointed(rows, table_folder).foreachBatch(apply)
+
+    def apply_tidily(batch: DataFrame, number: int) -> None:
+        with tidy_scratch():
+            apply(batch, number)
+
+    return _checkpointed(rows, table_folder).foreachBatch(apply_tidily)
 
 
 def keep_totals(

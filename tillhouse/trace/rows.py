@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import LINE
+from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import POINTS_ORDER, customers_of, products_of, stores_of
-from tillhouse.models.fact import with_keys
 from tillhouse.models.lines import has_amount, is_valid, transaction_key
+from tillhouse.models.members import with_members
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.sizing import spread_if_small
 from tillhouse.operators.upsert import high_watermark, newer_than
-from tillhouse.sources.scratch import materialize
 
 
 @job
@@ -62,23 +61,24 @@ def line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_with_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that find their customer in the dimension, with the key."""
     staged = read_staged(spark, data_dir)
-    return _resolved(staged, customers_of(staged), "customer_key")
+    return _resolved(staged, customers_of(staged), "customer")
 
 
 @job
 def rows_with_store_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that find their store in the dimension, with the key."""
     staged = read_staged(spark, data_dir)
-    return _resolved(staged, stores_of(staged), "store_key")
+    return _resolved(staged, stores_of(staged), "store")
 
 
 @job
 def rows_with_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows that find their product and aisle in the dimension, with the key."""
     staged = read_staged(spark, data_dir)
-    return _resolved(staged, products_of(staged), "product_key")
+    return _resolved(staged, products_of(staged), "product")
 
 
-def _resolved(staged: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    rows = spread_if_small(staged.select(*LINE, "_ingested_at"))
-    return with_keys(rows, **{key: materialize(dimension, "dimension")}).select(key, *rows.columns)
+def _resolved(staged: DataFrame, dimension: DataFrame, kind: str) -> DataFrame:
+    rows = staged.select(*LINE, "_ingested_at")
+    keyed = with_members(rows, **{kind: dimension}).select(f"{kind}.{kind}_key", *rows.columns)
+    return standard_names(keyed)
