@@ -1,11 +1,14 @@
-"""Comparing results as bags of rows, with each other and with SQL run by DuckDB."""
+"""Comparing results with each other and with SQL run by DuckDB, and inspecting plans and files."""
 
 import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.tables import Table
 
 _SPARK_TYPES = {
     "varchar": "string",
@@ -20,6 +23,22 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame, by: Column | None = None) -> float:
+    """The share of all rows that the fullest task, or the fullest group ``by`` a column, has."""
+    groups = rows.select((F.spark_partition_id() if by is None else by).alias("group"))
+    counts = [count for _, count in groups.groupBy("group").count().collect()]
+    return max(counts) / sum(counts)
+
+
+def files_by_partition(table: Table) -> dict:
+    paths = F.sort_array(F.collect_set("_metadata.file_path"))
+    return dict(table.read().groupBy(table.partition_by).agg(paths).collect())
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
     with duckdb.connect() as connection:

@@ -1,72 +1,81 @@
 """Fixtures: one local Spark session, warehouses in temporary folders, and data folders."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.tables import SCHEMAS, add_files, awkward_tables
-from tillhouse.session import get_session
+from tillhouse.session import local_session
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.compare")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.001", help="the sample tables that all jobs are run on")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = get_session(
+    session = local_session(
+        8,
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
-            "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # Not UTC, and with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-        }
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def settings(spark):
-    """A context manager that changes session settings for a while."""
+def large(spark):
+    """A session that plans as for large data: it broadcasts nothing and merges no partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
 
-    return changed
+@pytest.fixture(params=["spark", "large"])
+def any_size(request):
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Plan as for large data: nothing is broadcast, and shuffles keep all their partitions."""
-    with settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    ):
-        yield
+def warehouse(spark):
+    return Warehouse.scratch(spark)
 
 
 @pytest.fixture
-def warehouse(spark):
-    return Warehouse.scratch(spark)
+def stop_once(monkeypatch):
+    """Make the next write to the table of a given name fail just before, or after, its commit."""
+    publish, planned = Table.publish, {}
+
+    def publish_or_stop(table, version):
+        when = planned.pop(table.folder.rpartition("/")[2], None)
+        if when != "before":
+            publish(table, version)
+        if when:
+            raise InterruptedError("planned stop")
+
+    monkeypatch.setattr(Table, "publish", publish_or_stop)
+    return planned.__setitem__
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("scale", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

@@ -45,7 +45,7 @@ def segment_customers(sales: DataFrame, count: int = 5, seed: int = 1) -> Segmen
         learner = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
         segmented = learner.fit(profiles).transform(profiles)
     else:
-        segmented = profiles.withColumn("segment", F.lit(0))
+        segmented = profiles.withColumn("segment", F.lit(None).cast("int"))
 
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("customer_count"))
     centres = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.columns import AMOUNTS
 from tillhouse.functions import casts
 from tillhouse.functions.text import names_where
+from tillhouse.functions.times import with_utc_times
 from tillhouse.jobs import job
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
@@ -41,7 +42,7 @@ def stage(raw: DataFrame, keep: Sequence[str] = ("_ingested_at", "ingestion_date
         casts.strictly(convert, name, types[name]).alias(name)
         for name, convert in CONVERTERS.items()
     )
-    return raw.select(*typed, *keep)
+    return with_utc_times(raw.select(*typed, *keep))
 
 
 def stage_leniently(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Keep, for each key, the row that is greatest in ``order``, with null below any value.
 
