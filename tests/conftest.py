@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the sample tables that all jobs are run on")
+    parser.addoption("--scale", default="sf0.001", help="the sample tables to run all jobs on")
 
 
 @pytest.fixture(scope="session")

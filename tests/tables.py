@@ -79,23 +79,21 @@ def _edge_line(text: str) -> dict:
 
 
 # One line for each rule of the star schema. An empty cell is null, and t11 has the key of t01.
-EDGE_LINES = [
-    _edge_line(text)
-    for text in (
-        "t01|1|green plaza|2025-01-01 09:00:00|produce      |onions        |2  |1.5 |3   |.5|2.5 |10",
-        "t02|1|GREEN PLAZA|2025-01-02 09:00:00|PRODUCE      |ONIONS        |1  |1   |1   |0 |1   |20",
-        "t03|2|Green Plaza|2025-01-02 23:59:59|Produce      |Onions        |1  |1.01|1.01|0 |1.01|5",
-        "t04|2|joe's mart |2025-01-03 00:00:00|health&beauty|sugar-free gum|2.5|2   |5   |5 |0   |",
-        "t05|3|joe's mart |2025-01-03 10:00:00|canned goods |onions        |1  |4   |4   |5 |-1  |7",
-        "t06|4|           |2025-01-03 10:00:00|produce      |onions        |1  |2   |2   |0 |2   |8",
-        "t07| |green plaza|2025-01-03 11:00:00|produce      |onions        |1  |2   |2   |0 |2   |9",
-        "t08|5|green plaza|2025-01-03 12:00:00|             |milk          |1  |3   |3   |0 |3   |1",
-        "t09|5|green plaza|2025-01-03 12:00:00|dairy        |              |1  |3   |3   |0 |3   |2",
-        "t10|6|green plaza|                   |dairy        |milk          |1  |3   |3   |0 |3   |3",
-        "t11|1|green plaza|2025-01-01 09:00:00|produce      |onions        |4  |1.5 |6   |0 |6   |11",
-        "t12|6|green plaza|2025-01-04 08:00:00|dairy        |milk          |1  |3.5 |3.5 |  |    |4",
-    )
-]
+_EDGE_TABLE = """
+t01|1|green plaza|2025-01-01 09:00:00|produce      |onions        |2  |1.5 |3   |.5|2.5 |10
+t02|1|GREEN PLAZA|2025-01-02 09:00:00|PRODUCE      |ONIONS        |1  |1   |1   |0 |1   |20
+t03|2|Green Plaza|2025-01-02 23:59:59|Produce      |Onions        |1  |1.01|1.01|0 |1.01|5
+t04|2|joe's mart |2025-01-03 00:00:00|health&beauty|sugar-free gum|2.5|2   |5   |5 |0   |
+t05|3|joe's mart |2025-01-03 10:00:00|canned goods |onions        |1  |4   |4   |5 |-1  |7
+t06|4|           |2025-01-03 10:00:00|produce      |onions        |1  |2   |2   |0 |2   |8
+t07| |green plaza|2025-01-03 11:00:00|produce      |onions        |1  |2   |2   |0 |2   |9
+t08|5|green plaza|2025-01-03 12:00:00|             |milk          |1  |3   |3   |0 |3   |1
+t09|5|green plaza|2025-01-03 12:00:00|dairy        |              |1  |3   |3   |0 |3   |2
+t10|6|green plaza|                   |dairy        |milk          |1  |3   |3   |0 |3   |3
+t11|1|green plaza|2025-01-01 09:00:00|produce      |onions        |4  |1.5 |6   |0 |6   |11
+t12|6|green plaza|2025-01-04 08:00:00|dairy        |milk          |1  |3.5 |3.5 |  |    |4
+"""
+EDGE_LINES = [_edge_line(text) for text in _EDGE_TABLE.strip().splitlines()]
 
 
 def load(ingested_at: str | datetime, *lines: dict) -> list[dict]:

@@ -3,7 +3,6 @@ import uuid
 
 import pytest
 
-from tests.compare import bag
 from tests.tables import EDGE_LINES
 from tillhouse import cli
 from tillhouse.models.summary import SUMMARY_VIEW
@@ -27,9 +26,10 @@ def test_from_json_files_through_a_database_to_the_dashboard(warehouse, location
     assert cli.main(["seed", str(tmp_path), *database]) == 0
     assert cli.main(["refresh", *location, *database, "--run-at=2025-02-01", "--dashboard"]) == 0
 
-    summary = warehouse.scan("gold", SUMMARY_VIEW)
-    assert sorted(str(row.net_revenue) for row in summary.collect()) == ["0.00", "2.01", "3.00", "6.00"]
-    assert bag(warehouse.scan("gold", "dashboard_sales_summary")) == bag(summary)
+    def revenues(name=SUMMARY_VIEW):
+        return sorted(str(row.net_revenue) for row in warehouse.scan("gold", name).collect())
+
+    assert revenues() == revenues("dashboard_sales_summary") == ["0.00", "2.01", "3.00", "6.00"]
 
     assert cli.main(["check", *location]) == 0
     assert cli.main(["check", *location, "--must-pass"]) == 1
@@ -38,6 +38,11 @@ def test_from_json_files_through_a_database_to_the_dashboard(warehouse, location
     assert cli.main(["retired", *location]) == 0
     assert capsys.readouterr().out == ""
 
+    (tmp_path / "lines.json").write_text(json.dumps(EDGE_LINES[2:], default=str))
+    assert cli.main(["seed", str(tmp_path), *database]) == 0
+    assert cli.main(["backfill", "2025-01-02", "2025-01-02", *location, *database]) == 0
+    assert revenues() == ["0.00", "1.01", "3.00", "6.00"]
+
 
 def test_a_failed_ingestion_exits_with_an_error(warehouse, location, awkward_data, tmp_path):
     tables = tmp_path / "tables.json"
@@ -51,7 +56,8 @@ def test_a_job_takes_parameters_and_stores_its_result(spark, awkward_data, tmp_p
     output = str(tmp_path / "result")
     arguments = ["--set", "loaded_before=2025-03-18", "--output", output]
     assert cli.main(["run", "rows_after_watermark", awkward_data, *arguments]) == 0
-    assert {str(row.ingestion_date) for row in spark.read.parquet(output).collect()} == {"2025-03-20"}
+    days = {str(row.ingestion_date) for row in spark.read.parquet(output).collect()}
+    assert days == {"2025-03-20"}
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Sketches against exact answers, on enough distinct values for every sketch to overflow."""
 
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ def test_distinct_customers_at_every_level(sales):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(sales):
-    groups = standard_names(sales).groupBy("store_name", "aisle")
-    values = {row[:2]: sorted(row[2]) for row in groups.agg(F.collect_list("final_amount")).collect()}
+    groups = standard_names(sales).groupBy("store_name", "aisle").agg(F.array_agg("final_amount"))
+    values = {row[:2]: sorted(row[2]) for row in groups.collect()}
     found = estimates.line_value_quantiles(sales).collect()
     assert {row[:2]: row.line_count for row in found} == {k: len(v) for k, v in values.items()}
     for row in found:
@@ -64,7 +65,7 @@ def test_aisle_overlap_covers_every_pair(sales):
     aisles = standard_names(sales).groupBy("aisle").agg(F.collect_set("customer_id"))
     buyers = {aisle: set(customers) for aisle, customers in aisles.collect()}
     found = estimates.aisle_overlap(sales).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    assert sorted(row[:2] for row in found) == list(combinations(sorted(buyers), 2))
     for a, b, either, both in found:
         exact = (len(buyers[a] | buyers[b]), len(buyers[a] & buyers[b]))
         assert (either, both) == pytest.approx(exact, abs=0.03 * exact[0])

@@ -162,7 +162,8 @@ def test_weeks_start_on_monday(spark):
 
 def test_only_one_whole_object_is_an_object(spark):
     # The broken texts here and below are made up for the test.
-    broken = (None, "", "1", "[]", '{"a":1', "{} x", "{},{}", '{}]', "{'a':1}", '{"a":NaN}', "{a:1}")
+    broken = (None, "", "1", "[]", '{"a":1', "{} x", "{},{}", "{}]", "{'a':1}", '{"a":NaN}')
+    broken += ("{a:1}",)
     expected = dict.fromkeys(broken, False) | dict.fromkeys(("{}", ' {"a":[{}]}\n'), True)
     assert applied(spark, is_object, "string", expected) == expected
 

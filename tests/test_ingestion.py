@@ -108,7 +108,8 @@ def test_broken_exports_are_set_aside_whole(spark, warehouse, tmp_path):
 
 def test_json_lines_files_are_read_line_by_line(spark, tmp_path):
     (tmp_path / "till.jsonl").write_text(f"{RECORD}\nnot json\n{RECORD}\n")
-    records = json_exports.parse_records(json_exports.read_exports(spark, str(tmp_path), lines=True))
+    texts = json_exports.read_exports(spark, str(tmp_path), lines=True)
+    records = json_exports.parse_records(texts)
     assert bag(records.select("file_name", "status", "aisle")) == {
         ("till.jsonl", "ok", "produce"): 2,
         ("till.jsonl", "malformed", None): 1,
@@ -136,7 +137,16 @@ def test_an_extract_is_cut_into_even_ranges_despite_outliers(spark):
     assert largest_share(extract) < 1 / 4
 
 
-@pytest.mark.parametrize("value", ["'text'", "1", "cast(null as int)", "date'2025-01-01' + int(id)"])
+def test_an_extract_is_not_cut_by_a_column_with_a_hot_value(spark):
+    database = Database.of_session(spark)
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 7, id) AS card", "id / 3 AS amount")
+    database.replace("lines", rows)
+    extract = database.extract("lines")
+    assert bag(extract) == bag(rows)
+    assert largest_share(extract) < 1 / 4
+
+
+@pytest.mark.parametrize("value", ["'text'", "1", "int(null)", "date'2025-01-01' + int(id)"])
 def test_any_table_can_be_extracted_whole(spark, value):
     database, rows = Database.of_session(spark), spark.range(20).selectExpr(f"{value} AS value")
     database.replace("things", spark.range(3))

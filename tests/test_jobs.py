@@ -1,7 +1,9 @@
 """Every job, from input tables to result, against the SQL that states what it should return."""
 
 import inspect
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +62,8 @@ def test_every_job_describes_itself_and_needs_only_a_data_folder():
         parameters = inspect.signature(function).parameters.values()
         assert [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
         assert inspect.getdoc(function)
+
+
+def test_every_job_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", manual, re.MULTILINE)) == set(JOBS)

@@ -50,7 +50,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
 def test_churn_scores_rank_like_recency_and_are_calibrated(spark, medium_data):
     rows = churn.churn_scores(spark, medium_data).collect()
     expected = f"""
-        SELECT customer_id, DATE '{CUT_OFF}' - max(sale_day) FILTER (sale_day < '{CUT_OFF}') AS days,
+        SELECT customer_id,
+               DATE '{CUT_OFF}' - max(sale_day) FILTER (sale_day < '{CUT_OFF}') AS days,
                NOT bool_or(sale_day - DATE '{CUT_OFF}' BETWEEN 0 AND 27)
         FROM dated_sales GROUP BY customer_id HAVING days IS NOT NULL
     """

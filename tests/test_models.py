@@ -72,7 +72,8 @@ def test_lines_that_a_dimension_lacks_drop_out(any_size):
         customer=known.customer.where("customer_id != '6'"),
         store=known.store.where("store_name = 'Green Plaza'"),
     )
-    assert sorted(row.loyalty_points for row in fact.fact_rows(rows, known).collect()) == [5, 10, 11, 20]
+    kept = fact.fact_rows(rows, known).collect()
+    assert sorted(row.loyalty_points for row in kept) == [5, 10, 11, 20]
 
 
 def test_the_view_follows_its_tables_and_prunes_days(spark, warehouse, tmp_path):

@@ -87,7 +87,7 @@ def test_successors(large):
 
 
 def test_quantiles_from_histograms_are_exact(spark):
-    groups = {size: sorted(random.Random(size).choices(range(6), k=size)) for size in (1, 2, 9, 100)}
+    groups = {n: sorted(random.Random(n).choices(range(6), k=n)) for n in (1, 2, 9, 100)}
     rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "key int, v int")
     found = (
         with_cumulative_counts(rows.groupBy("key", "v").count(), ["key"], "v", "count")

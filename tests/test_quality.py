@@ -95,7 +95,8 @@ def test_stores_are_judged_by_their_newest_sale(spark):
 
 def test_a_jump_in_nulls_is_drift_and_a_steady_share_is_not(spark):
     def day(number, missing):
-        return load(f"2025-02-0{number}", *[line(aisle=None)] * missing, *[line()] * (100 - missing))
+        lines = [line(aisle=None)] * missing + [line()] * (100 - missing)
+        return load(f"2025-02-0{number}", *lines)
 
     drift = null_drift(raw_log(spark, day(1, 12), day(2, 14), day(3, 60))).where("has_drifted")
     found = drift.select("ingestion_date", "column_name", "usual_share")

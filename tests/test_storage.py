@@ -63,6 +63,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, table):
     assert bag(warehouse.scan("silver", "things")) == bag(STORED)
 
 
+def test_rows_that_fail_their_audit_are_not_published(table, rows):
+    def audit(written):
+        raise ValueError(f"saw {written.count()} rows")
+
+    with pytest.raises(ValueError, match="saw 2 rows"):
+        table.replace(rows(("c", 9, 1), ("d", 9, None)), audit=audit)
+    assert bag(table.read()) == bag(STORED)
+
+
+def test_partitions_get_few_files_even_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = Warehouse.scratch(session).table("silver", "things", "part")
+    stored = table.replace(session.range(1000, numPartitions=8).selectExpr("id", "id % 10 AS part"))
+    assert len(stored.inputFiles()) < 10 + 8
+
+
 def test_a_retried_task_doubles_nothing(spark, warehouse):
     @F.udf("bigint")
     def lost_halfway(number):

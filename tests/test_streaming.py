@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql, bag
+from tests.compare import assert_matches_sql, bag, files_by_partition
 from tests.tables import add_files, at, awkward_tables, exports, frame, line, load, snapshot
 from tillhouse.definitions import definition
 from tillhouse.jobs import all_jobs
@@ -91,7 +91,11 @@ def test_landed_records_are_stamped_and_malformed_ones_quarantined(spark, wareho
 
 def test_a_late_sale_joins_two_trips_across_midnight(spark, warehouse):
     table = warehouse.table("gold", "trips", "trip_day")
-    batches = [("2025-01-01 23:40", "2025-01-02 00:40"), ("2025-01-02 00:10",), ("2025-01-02 01:10",)]
+    batches = [
+        ["2025-01-01 23:40", "2025-01-02 00:40"],
+        ["2025-01-02 00:10"],
+        ["2025-01-02 01:10"],
+    ]
     counts = []
     for number, times in enumerate(batches):
         lines = [line(transaction_date=moment) for moment in times]
@@ -103,6 +107,12 @@ def test_a_late_sale_joins_two_trips_across_midnight(spark, warehouse):
     )
 
 
+def test_a_stream_with_state_writes_one_file_per_small_partition(spark, warehouse, awkward_data):
+    STREAMS["stream_sliding_revenue"](spark, awkward_data, warehouse)
+    files = files_by_partition(warehouse.table("gold", "sliding_revenue", "window_day"))
+    assert {len(paths) for paths in files.values()} == {1}
+
+
 def test_a_stream_leaves_nothing_in_scratch_space(spark, awkward_data, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), Warehouse.scratch(spark).schemas)
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -15,6 +15,7 @@ from tillhouse.ingestion.json_exports import read_exports
 from tillhouse.ingestion.source_database import seed_database
 from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_list
 from tillhouse.jobs import Job, all_jobs
+from tillhouse.plans.backfill import backfill_days
 from tillhouse.plans.compaction import compact_files
 from tillhouse.plans.refresh import refresh
 from tillhouse.quality.checks import run_checks, stored_models
@@ -76,6 +77,14 @@ def refresh_command(options: argparse.Namespace) -> None:
         publish_dashboard(warehouse, summary).show(truncate=False)
 
 
+def backfill_command(options: argparse.Namespace) -> None:
+    """Reload a range of sale days in the fact from the source, which removes voided lines."""
+    spark = get_session()
+    rows = _source(spark, options, [TRANSACTIONS])(SOURCE_TABLE)
+    report = backfill_days(_warehouse(spark, options), rows, options.first_day, options.last_day)
+    report.where(report.sale_day.between(options.first_day, options.last_day)).show(_SHOWN_ROWS)
+
+
 def check_command(options: argparse.Namespace) -> int:
     """Run the declared data checks on a warehouse."""
     spark = get_session()
@@ -124,41 +133,57 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     subparsers = parser.add_subparsers(required=True)
 
-    def add(command: Any) -> argparse.ArgumentParser:
+    def add(command: Callable[[argparse.Namespace], int | None]) -> argparse.ArgumentParser:
         name = command.__name__.removesuffix("_command")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    seed, ingest, nightly = add(seed_command), add(ingest_command), add(refresh_command)
-    check, compact, retired = add(check_command), add(compact_command), add(retired_command)
-    add(jobs_command)
-    run = add(run_command)
-
-    for each in (ingest, nightly, check, compact, retired, run):
-        each.add_argument("--location", required=each is not run, help="the warehouse's folder")
-        for layer in LAYERS:
-            each.add_argument(f"--{layer}", default=layer, help=f"catalog schema of {layer} tables")
-    for each in (ingest, nightly):
-        source = each.add_mutually_exclusive_group(required=True)
-        source.add_argument("--jdbc-url", help="the source database")
-        source.add_argument("--data-dir", help="a folder of NAME.parquet source tables")
-        each.add_argument("--tables", help="JSON table list; by default only the transactions")
+    seed = add(seed_command)
     seed.add_argument("exports", help="file, folder or pattern of JSON documents")
     seed.add_argument("--table", default=SOURCE_TABLE, help="the table to replace")
-    seed.add_argument("--jdbc-url", required=True, help="the source database")
-    for each in (seed, ingest, nightly):
-        each.add_argument("--jdbc-properties", help="JSON file with user, password and the like")
+    _add_source_options(seed, folders=False)
+
+    ingest, nightly, backfill = add(ingest_command), add(refresh_command), add(backfill_command)
+    for command in (ingest, nightly, backfill):
+        _add_warehouse_options(command)
+        _add_source_options(command)
+    for command in (ingest, nightly):
+        command.add_argument("--tables", help="JSON table list; by default only the transactions")
     nightly.add_argument("--run-at", type=datetime.fromisoformat, help="UTC; by default now")
     nightly.add_argument("--dashboard", action="store_true", help="also publish its data sets")
+    backfill.add_argument("first_day", type=date.fromisoformat)
+    backfill.add_argument("last_day", type=date.fromisoformat)
+
+    check = add(check_command)
     check.add_argument("--must-pass", action="store_true", help="fail unless every check passes")
+    for command in (check, add(compact_command), add(retired_command)):
+        _add_warehouse_options(command)
+
+    add(jobs_command)
+    run = add(run_command)
     run.add_argument("job")
     run.add_argument("data_dir", help="a folder of NAME.parquet input tables")
     run.add_argument("--output", help="a new folder for the whole result, as Parquet")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    _add_warehouse_options(run, required=False)
     return parser
 
 
+def _add_warehouse_options(command: argparse.ArgumentParser, *, required: bool = True) -> None:
+    command.add_argument("--location", required=required, help="the warehouse's folder")
+    for layer in LAYERS:
+        command.add_argument(f"--{layer}", default=layer, help=f"catalog schema of {layer} tables")
+
+
+def _add_source_options(command: argparse.ArgumentParser, *, folders: bool = True) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--jdbc-url", help="the source database")
+    if folders:
+        source.add_argument("--data-dir", help="a folder of NAME.parquet source tables")
+    command.add_argument("--jdbc-properties", help="JSON file with user, password and the like")
+
+
 def _job_parameters(function: Job, assignments: Sequence[str]) -> dict[str, Any]:
     known = inspect.signature(function).parameters
     parameters = {}

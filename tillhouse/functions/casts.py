@@ -45,7 +45,7 @@ def to_whole(value: Column, kind: str) -> Column:
     if kind == "string":
         return _plain_number(value).try_cast("decimal(38,0)").try_cast("bigint")
     if kind in _FLOAT_TYPES:
-        # Spark rounds a float by way of its decimal text, which is slow, and most are whole already.
+        # Spark rounds a float by way of its text, which is slow, and most are whole already.
         return F.when(value == F.rint(value), value).otherwise(F.round(value)).try_cast("bigint")
     return value if kind == "bigint" else F.round(value).try_cast("bigint")
 

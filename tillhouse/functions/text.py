@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from tillhouse.columns import NAMES
 
 # Besides the space, a new word starts after other ASCII whitespace and after these marks.
-_WORD_BREAK = r'([\t\n\x0B\f\r\[\]{}()/|\\<>!?@"^#$&~_,.:;*%+\-])'
+_WORD_BREAK = r'[\t\n\x0B\f\r\[\]{}()/|\\<>!?@"^#$&~_,.:;*%+\-]'
 
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every word and lower-case the rest, without trimming.
 
-    ``initcap`` only knows the space as a word break, so one is put after every other break and
-    taken out again afterwards. Unlike splitting into words, this stays in generated code.
+    ``initcap`` only knows the space as a word break, so ``"_ "`` is put after every other break and
+    taken out again afterwards. The underscore is itself a break, so no original ``"_ "`` is left to
+    be taken out by mistake. Unlike splitting into words, this stays in generated code.
     """
-    spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    spaced = F.regexp_replace(text, _WORD_BREAK, "$0_ ")
+    return F.replace(F.initcap(spaced), F.lit("_ "), F.lit(""))
 
 
 def standard_name(column: str) -> Column:
-    """A column in its standard spelling: title case for a store, product or aisle, else as it is."""
+    """A column in its standard spelling: title case if it holds a name, else as it is."""
     return title_case(column) if column in NAMES else F.col(column)
 
 

@@ -43,7 +43,8 @@ def record_snapshot(table: Table, customers: DataFrame, taken_at: datetime) -> N
         return
     if (newest := _last_change(table)) is not None and taken_at <= newest:
         raise StaleSnapshotError(f"the snapshot of {taken_at} is not after {newest}")
-    times = {"snapshot_at": instant(taken_at), "next_snapshot_at": F.lit(None).cast("timestamp_ntz")}
+    never = F.lit(None).cast("timestamp_ntz")
+    times = {"snapshot_at": instant(taken_at), "next_snapshot_at": never}
     _apply(table, customers.withColumns(times), taken_at, taken_at)
 
 
@@ -60,7 +61,8 @@ def record_snapshots(table: Table, snapshots: DataFrame) -> int:
     ).first()
     if first_at is not None:
         following = successors(times, "snapshot_at", "next_snapshot_at")
-        _apply(table, lookup(snapshots.where(is_new), following, ["snapshot_at"]), first_at, last_at)
+        accepted = lookup(snapshots.where(is_new), following, ["snapshot_at"])
+        _apply(table, accepted, first_at, last_at)
     return refused
 
 
@@ -126,7 +128,8 @@ def customer_history_backfill(
 
 def _apply(table: Table, snapshots: DataFrame, first_at: datetime, last_at: datetime) -> None:
     """Rewrite, all at once, only the open versions and the months in which some may close."""
-    changing = {None, *(day.replace(day=1) for day in days_through(first_at.date(), last_at.date()))}
+    months = {day.replace(day=1) for day in days_through(first_at.date(), last_at.date())}
+    changing = {None, *months}
     stored = table.read_partitions(changing).drop("closed_month") if table.exists() else None
     history = _with_closed_month(apply_snapshots(stored, snapshots, KEY, TRACKED, first_at))
     table.replace_partitions(history, changing, snapshot_at=last_at.isoformat())

@@ -5,7 +5,8 @@ WITH listed AS (
 ),
 followed AS (
     SELECT customer_id,
-           (SELECT min(snapshot_at) FROM listed n WHERE n.snapshot_at > l.snapshot_at) AS deleted_at,
+           (SELECT min(snapshot_at) FROM listed n WHERE n.snapshot_at > l.snapshot_at)
+               AS deleted_at,
            last_points,
            (SELECT min(snapshot_at) FROM listed n
             WHERE n.snapshot_at > l.snapshot_at

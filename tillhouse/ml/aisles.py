@@ -77,9 +77,8 @@ def with_missing_aisles_filled(lines: DataFrame) -> DataFrame:
         F.when(is_known, "known").otherwise("predicted").alias("aisle_source"),
     )
     lacking = lines.where(F.col("aisle").isNull()).drop("aisle")
-    filled = lookup(
-        lacking.withColumn("_name", F.lower("product_name")), materialize(aisles, "aisles"), ["_name"]
-    )
+    lacking = lacking.withColumn("_name", F.lower("product_name"))
+    filled = lookup(lacking, materialize(aisles, "aisles"), ["_name"])
     return filled.select(*lines.columns, "aisle_source")
 
 

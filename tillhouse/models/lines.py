@@ -1,5 +1,6 @@
 """Which receipt lines count as sales, and which delivery of a line is the current one."""
 
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -22,7 +23,7 @@ REFERENCES = {
 
 def has_references() -> Column:
     """Whether a line names its customer, store, product and aisle. Empty text is a name."""
-    return reduce(and_, (F.col(name).isNotNull() for name in REFERENCES))
+    return _are_present(REFERENCES)
 
 
 def has_amount() -> Column:
@@ -46,13 +47,22 @@ def with_sale_day(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sale_day", utc_day("transaction_date"))
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that may enter the fact."""
+def named_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that have all of the given names."""
     # Nothing is filled in. It tells Spark that the names are never null, so that a join on their
     # title case doesn't compute that a second time just to check.
-    return lines.where(is_valid()).fillna("", list(NAMES))
+    return lines.where(_are_present(names)).fillna("", list(names))
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that may enter the fact."""
+    return named_lines(lines.where(is_valid()), NAMES)
 
 
 def current_lines(staged: DataFrame) -> DataFrame:
     """The newest valid delivery of every line. An invalid correction leaves the line as it was."""
     return latest_per_key(valid_lines(staged), LINE_BY_TIME, DELIVERY_ORDER)
+
+
+def _are_present(columns: Iterable[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))

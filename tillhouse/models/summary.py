@@ -3,14 +3,13 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DELIVERY_ORDER, LINE_BY_TIME
+from tillhouse.columns import DELIVERY_ORDER, LINE_BY_TIME, NAMES
 from tillhouse.concurrently import concurrently
 from tillhouse.functions.money import CENTS, mean_cents_sql
 from tillhouse.functions.text import standard_names
-from tillhouse.functions.times import utc_day
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import rebuild_dimensions
 from tillhouse.models.fact import current_facts
@@ -22,36 +21,45 @@ from tillhouse.sources.warehouse import Warehouse
 
 SUMMARY_VIEW = "mart_sales_summary"
 
-# Written as SQL so that the stored view and the DataFrame versions share one definition.
+_SUMMED = ("quantity", "total_amount", "discount_amount", "final_amount", "loyalty_points")
+
+# The metrics of a group, given its ``line_count`` and its exact sums. They are written as SQL so
+# that the stored view and the DataFrame versions share one definition.
 METRICS = {
-    "total_transactions": "count(*)",
-    "total_items_sold": "sum(quantity)",
-    "total_revenue": f"cast(round(sum(total_amount), 2) as {CENTS})",
-    "total_discount": f"cast(round(sum(discount_amount), 2) as {CENTS})",
-    "net_revenue": f"cast(round(sum(final_amount), 2) as {CENTS})",
-    "avg_basket_value": mean_cents_sql("sum(final_amount)", "count(final_amount)"),
-    "total_loyalty_pts": "sum(loyalty_points)",
+    "total_transactions": "line_count",
+    "total_items_sold": "quantity",
+    "total_revenue": f"cast(round(total_amount, 2) as {CENTS})",
+    "total_discount": f"cast(round(discount_amount, 2) as {CENTS})",
+    "net_revenue": f"cast(round(final_amount, 2) as {CENTS})",
+    "avg_basket_value": mean_cents_sql("final_amount", "line_count"),
+    "total_loyalty_pts": "loyalty_points",
 }
 
 
-def summarise(lines: DataFrame, **more_metrics: Column) -> DataFrame:
-    """The summary of current lines, computed without the star schema."""
-    metrics = {name: F.expr(metric) for name, metric in METRICS.items()} | more_metrics
-    return (
-        standard_names(lines)
-        .groupBy(
-            "store_name",
-            "product_name",
-            F.col("aisle").alias("product_aisle"),
-            utc_day("transaction_date").alias("transaction_date"),
+def summarise(lines: DataFrame) -> DataFrame:
+    """The summary of current lines, with ``last_ingestion_date``, without the star schema."""
+    totals = (
+        standard_names(with_sale_day(lines))
+        .groupBy(*NAMES, "sale_day")
+        .agg(
+            F.count("*").alias("line_count"),
+            *(F.sum(name).alias(name) for name in _SUMMED),
+            F.max("ingestion_date").alias("last_ingestion_date"),
         )
-        .agg(*(metric.alias(name) for name, metric in metrics.items()))
+    )
+    return totals.select(
+        "store_name",
+        "product_name",
+        F.col("aisle").alias("product_aisle"),
+        F.col("sale_day").alias("transaction_date"),
+        *(F.expr(metric).alias(name) for name, metric in METRICS.items()),
+        "last_ingestion_date",
     )
 
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a data folder's raw log, as one plan that stores nothing."""
-    return summarise(current_lines(read_staged(spark, data_dir)))
+    return summarise(current_lines(read_staged(spark, data_dir))).drop("last_ingestion_date")
 
 
 def publish_summary(warehouse: Warehouse) -> DataFrame:
@@ -59,14 +67,17 @@ def publish_summary(warehouse: Warehouse) -> DataFrame:
 
     The fact is added up by the keys that it is clustered on, and only the totals are joined.
     """
+    sums = ", ".join(f"sum({name}) AS {name}" for name in _SUMMED)
     metrics = ", ".join(f"{metric} AS {name}" for name, metric in METRICS.items())
     fact, stores, products = (
         table.registered_name() for table in (warehouse.fact, warehouse.stores, warehouse.products)
     )
     query = f"""
         SELECT store_name, product_name, aisle AS product_aisle, sale_day AS transaction_date,
-               {", ".join(METRICS)}
-        FROM (SELECT sale_day, store_key, product_key, aisle, {metrics} FROM {fact} GROUP BY ALL)
+               {metrics}
+        FROM (SELECT sale_day, store_key, product_key, aisle, count(*) AS line_count, {sums}
+              FROM {fact}
+              GROUP BY sale_day, store_key, product_key, aisle)
         JOIN {stores} USING (store_key)
         JOIN {products} USING (product_key, aisle)
     """
@@ -101,9 +112,7 @@ class StoredSummary:
         batch = with_sale_day(staged.where(is_valid()))
         days = upsert(self.lines, batch, LINE_BY_TIME, DELIVERY_ORDER).partitions
         if days or not self.table.exists():
-            lines = self.lines.read_partitions(days)
-            summary = summarise(lines, last_ingestion_date=F.max("ingestion_date"))
-            self.table.replace_partitions(summary, days)
+            self.table.replace_partitions(summarise(self.lines.read_partitions(days)), days)
 
     def catch_up(self, staged: DataFrame) -> None:
         """Take in the rows of the ingestion days after the newest one in the summary."""

@@ -19,10 +19,14 @@ _MASK_BITS = 63
 def shared_groups(memberships: DataFrame, at_least: int = 1) -> DataFrame:
     """``a``, ``b`` and ``shared`` for all members ``a < b`` that share ``at_least`` groups.
 
-    The very largest groups are never paired up. A pair that qualifies must also meet outside any
-    ``at_least - 1`` groups, so that many can be kept as a bit per member and added afterwards.
-    Other large groups are cut into blocks that are paired up in different tasks.
+    Members with too few groups are never paired up, and neither are the very largest groups: a pair
+    that qualifies must also meet outside any ``at_least - 1`` groups, so that many can be kept as a
+    bit per member and added afterwards. Other large groups are cut into blocks that are paired up
+    in different tasks. Pairs are counted where they arise, so only their counts are shuffled.
     """
+    if at_least > 1:
+        frequent = memberships.groupBy("member").count().where(F.col("count") >= at_least)
+        memberships = lookup(memberships, materialize(frequent, "members"), ["member"], "left_semi")
     sizes = memberships.groupBy("group").count().where(F.col("count") > BLOCK_SIZE)
     sizes = materialize(sizes, "large-groups")
     by_size = sizes.orderBy(F.desc("count"), "group")

@@ -94,9 +94,8 @@ def timeline(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) ->
         .groupBy(F.struct(*key).alias("_key"), "valid_from", "valid_to")
         .agg(F.max(F.struct("valid_from", *tracked)).alias("_version"))
     )
-    edges = versions.select(
-        "*", F.explode(F.array("valid_from", "valid_to")).alias("changed_at"), F.lit(1).alias("_one")
-    )
+    both_ends = F.explode(F.array("valid_from", "valid_to"))
+    edges = versions.withColumns({"changed_at": both_ends, "_one": F.lit(1)})
     edges = materialize(running(edges, ["_key"], "changed_at", F.sum, _number="_one"), "edges")
 
     first_block = F.expr("shiftright(_first - 1, _level) + 1")

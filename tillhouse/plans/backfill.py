@@ -1,6 +1,6 @@
 """Reloading sale days from the source: the only way for a voided line to leave the fact."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +32,10 @@ def backfill_days(
     fact = warehouse.fact
     newest_load = high_watermark(fact.read(), "_ingested_at").first()[0] or utc_now()
 
-    start, end = (
-        instant(datetime.combine(day, datetime.min.time()))
-        for day in (first_day, last_day + timedelta(days=1))
-    )
-    sold_at = F.col("transaction_date")
-    extract = source_rows.where((sold_at >= start) & (sold_at < end))
-    reloaded = current_facts(stage(stamp(extract, TRANSACTIONS, newest_load)))
+    start = instant(datetime.combine(first_day, time.min))
+    end = instant(datetime.combine(last_day, time.max))
+    extract = stage(stamp(source_rows, TRANSACTIONS, newest_load))
+    reloaded = current_facts(extract.where(F.col("transaction_date").between(start, end)))
     reloaded = materialize(reloaded, "reloaded")
 
     in_range = F.coalesce(F.col("sale_day").between(first_day, last_day), F.lit(False))

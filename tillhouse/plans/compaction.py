@@ -1,6 +1,8 @@
 """Housekeeping: merging small files, and shrinking the raw log."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.columns import SOURCE_COLUMNS
@@ -52,7 +54,8 @@ def compact_files(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Dat
     before = file_layout(table, small_file_bytes).withColumn("compacted", needs_it)
     before = materialize(before, "layout")
     if values := partitions_of(before.where("compacted"), partition):
-        table.replace_partitions(table.read_partitions(values), values)
+        rows = table.read_partitions(values)
+        table.replace_partitions(rows, values, audit=partial(_require_rows, rows, F.count("*")))
 
     after = (
         table.read()
@@ -91,11 +94,15 @@ def distinct_contents(raw: DataFrame) -> DataFrame:
 def raw_log_compaction(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Write a copy of the raw log without its redeliveries, and check that it adds up."""
+    """Write a copy of the raw log without its redeliveries, and publish it if it adds up."""
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_input(spark, data_dir, RAW_LOG)
-    compacted = warehouse.table("bronze", f"{RAW_LOG}_compacted").replace(distinct_contents(raw))
-    covered, expected = compacted.agg(F.sum("row_count")).first()[0] or 0, raw.count()
+    table = warehouse.table("bronze", f"{RAW_LOG}_compacted")
+    adds_up = partial(_require_rows, raw, F.sum("row_count"))
+    return table.replace(distinct_contents(raw), audit=adds_up)
+
+
+def _require_rows(original: DataFrame, tally: Column, compacted: DataFrame) -> None:
+    covered, expected = compacted.agg(tally).first()[0] or 0, original.count()
     if covered != expected:
-        raise CompactionError(f"the compacted log stands for {covered} of {expected} rows")
-    return compacted
+        raise CompactionError(f"the compacted rows stand for {covered} of {expected}")

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.columns import DELIVERY_ORDER, LINE, LINE_BY_TIME, MEASURES
 from tillhouse.functions.times import month_start, utc_day

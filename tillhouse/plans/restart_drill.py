@@ -28,7 +28,9 @@ class _StoppingTable(Table):
 
 def stopping(table: Table) -> Table:
     """The same table, but every write stops with its files on storage and not yet committed."""
-    return _StoppingTable(table.spark, table.name, table.folder, table.partition_by, table.cluster_by)
+    return _StoppingTable(
+        table.spark, table.name, table.folder, table.partition_by, table.cluster_by
+    )
 
 
 def sale_day_tally(warehouse: Warehouse, run_at: datetime) -> DataFrame:

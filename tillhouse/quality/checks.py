@@ -111,7 +111,9 @@ def run_checks(
     return spark.createDataFrame(results, _REPORT)
 
 
-def named_models(staged: DataFrame, dimensions: Dimensions, fact: DataFrame) -> dict[str, DataFrame]:
+def named_models(
+    staged: DataFrame, dimensions: Dimensions, fact: DataFrame
+) -> dict[str, DataFrame]:
     """The models under the names that ``WAREHOUSE_CHECKS`` uses."""
     plural = {f"{kind}s": rows for kind, rows in dimensions._asdict().items()}
     return {"staging": staged, **plural, "fact": fact}
@@ -119,7 +121,8 @@ def named_models(staged: DataFrame, dimensions: Dimensions, fact: DataFrame) ->
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The models as a warehouse holds them now."""
-    return named_models(warehouse.staging.read(), stored_dimensions(warehouse), warehouse.fact.read())
+    staged, fact = warehouse.staging.read(), warehouse.fact.read()
+    return named_models(staged, stored_dimensions(warehouse), fact)
 
 
 @job

@@ -15,11 +15,12 @@ from tillhouse.sources.inputs import RAW_LOG, read_input
 def freshness(raw: DataFrame, warn_after: int = ON_TIME_DAYS, fail_after: int = 7) -> DataFrame:
     """Per store, by how many days its newest sale trails the newest load, and a ``status``.
 
-    ``longest_silence`` is the most days in a row, between two of its loads, without any of its rows.
+    ``longest_silence`` is the most days in a row, between two of its loads, without a row of it.
     """
     named = with_sale_day(raw.where(F.col("store_name").isNotNull()))
     days = totals_by(named, ["store_name", "ingestion_date", "sale_day"])
-    previous = F.lag("ingestion_date").over(Window.partitionBy("store_name").orderBy("ingestion_date"))
+    by_store = Window.partitionBy("store_name").orderBy("ingestion_date")
+    previous = F.lag("ingestion_date").over(by_store)
     stores = (
         days.withColumn("silence", F.datediff("ingestion_date", previous) - 1)
         .groupBy("store_name")
@@ -30,10 +31,10 @@ def freshness(raw: DataFrame, warn_after: int = ON_TIME_DAYS, fail_after: int =
         )
     )
     behind = F.col("days_behind")
-    status = F.when(behind <= warn_after, "pass").when(behind <= fail_after, "warn").otherwise("fail")
+    status = F.when(behind <= warn_after, "pass").when(behind <= fail_after, "warn")
     newest_load = raw.agg(F.max("ingestion_date")).scalar()
     stores = stores.withColumn("days_behind", F.datediff(newest_load, "last_sale_day"))
-    return stores.withColumn("status", status)
+    return stores.withColumn("status", status.otherwise("fail"))
 
 
 def null_drift(
@@ -70,7 +71,7 @@ def null_drift(
 
 @job
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which stores' recent sales are missing from the raw log, before their figures are used."""
+    """Show which stores' recent sales have not reached the raw log, and so the reports."""
     return freshness(read_input(spark, data_dir, RAW_LOG))
 
 

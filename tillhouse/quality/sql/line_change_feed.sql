@@ -18,7 +18,8 @@ compared AS (
                if(n.final_amount IS DISTINCT FROM o.final_amount, 'final_amount', NULL),
                if(n.loyalty_points IS DISTINCT FROM o.loyalty_points, 'loyalty_points', NULL))
            END AS changed_columns
-    FROM states n ASOF LEFT JOIN states o ON o.line_no = n.line_no AND n._ingested_at > o._ingested_at
+    FROM states n
+    ASOF LEFT JOIN states o ON o.line_no = n.line_no AND n._ingested_at > o._ingested_at
 )
 SELECT customer_id, store_name, transaction_date, product_name, aisle,
        row_number() OVER (PARTITION BY line_no ORDER BY _ingested_at) AS version_no, _ingested_at,

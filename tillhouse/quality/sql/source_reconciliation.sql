@@ -8,7 +8,8 @@ WITH last_loads AS (
 ),
 contents AS (
     SELECT customer_id, store_name, transaction_date, product_name, aisle, content,
-           count(*) FILTER (log = 'extract') AS in_source, count(*) FILTER (log = 'stored') AS loaded
+           count(*) FILTER (log = 'extract') AS in_source,
+           count(*) FILTER (log = 'stored') AS loaded
     FROM last_loads
     GROUP BY ALL
 )

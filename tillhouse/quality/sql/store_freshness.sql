@@ -5,7 +5,8 @@ SELECT store AS store_name, max(ingestion_date) AS last_ingestion_date,
             WHEN max(sale_day) + 7 >= (SELECT max(ingestion_date) FROM keyed) THEN 'warn'
             ELSE 'fail' END AS status
 FROM (SELECT *, ingestion_date - 1
-                    - lag(ingestion_date) OVER (PARTITION BY store ORDER BY ingestion_date) AS silence
+                    - lag(ingestion_date) OVER (PARTITION BY store ORDER BY ingestion_date)
+                    AS silence
       FROM keyed
       WHERE store IS NOT NULL)
 GROUP BY store

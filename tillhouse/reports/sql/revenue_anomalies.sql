@@ -2,7 +2,8 @@ WITH days AS (
     SELECT store, sale_day, round(sum(amount), 2) AS net_revenue FROM dated_sales GROUP BY ALL
 ),
 centred AS (
-    SELECT *, median(net_revenue::DECIMAL(38, 4)) OVER (PARTITION BY store, isodow(sale_day)) AS usual
+    SELECT *,
+           median(net_revenue::DECIMAL(38, 4)) OVER (PARTITION BY store, isodow(sale_day)) AS usual
     FROM days
 ),
 spread AS (

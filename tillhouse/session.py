@@ -1,6 +1,5 @@
 """Spark sessions with the settings that the jobs are tuned for. No result depends on them."""
 
-import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,17 +10,19 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep their totals for good, so those are held on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.defaultJavaOptions": (
-        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m "
-        # Without its native library, Hadoop starts a process for every local file that it creates.
-        "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN")
-    ),
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists thousands of folders in less time than it takes to start a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",

@@ -1,8 +1,9 @@
 """Relational databases, written and read in parallel over JDBC."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import pairwise
 from typing import Any
 
@@ -15,7 +16,7 @@ from tillhouse.session import is_local
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
 # Column types that a table can be cut into ranges by, those with the finest grain first.
-_SPLIT_TYPES = ("timestamp_ntz", "bigint", "int", "date")
+_SPLIT_TYPES = ("timestamp_ntz", "bigint", "int", "date", "double")
 _ROWS_PER_REQUEST = "10000"
 
 
@@ -60,14 +61,19 @@ class Database:
     def extract(self, table: str, split_by: str | None = None) -> DataFrame:
         """All rows and columns of a table, read as ranges of about equal size.
 
-        ``split_by`` should be indexed; by default it is the first column of a suitable type. A
-        table without any such column is read over a single connection.
+        ``split_by`` should be indexed. By default it is the first column of a suitable type that no
+        single value dominates. A table without any such type is read over a single connection.
         """
         whole = self._reader().load(dbtable=_quoted(table))
-        suitable = (name for best in _SPLIT_TYPES for name, kind in whole.dtypes if kind == best)
-        split_by = split_by or next(suitable, None)
-        cuts = self._quantiles(table, split_by) if split_by else []
-        return with_utc_times(self._read_ranges(table, split_by, cuts) if cuts else whole)
+        suitable = [name for best in _SPLIT_TYPES for name, kind in whole.dtypes if kind == best]
+        rows, most_cuts = whole, 0
+        for column in [split_by] if split_by else suitable:
+            cuts = set(self._quantiles(table, column))
+            if len(cuts) > most_cuts:
+                rows, most_cuts = self._read_ranges(table, column, cuts), len(cuts)
+            if most_cuts == self.connections - 1:
+                break
+        return with_utc_times(rows)
 
     def _quantiles(self, table: str, split_by: str) -> list[Any]:
         """Where to cut a column. Ranges of equal width are lopsided, but do for this one column."""
@@ -82,10 +88,10 @@ class Database:
         quantiles = F.percentile_approx(split_by, [step / self.connections for step in steps])
         return self._read_ranges(table, split_by, even_cuts).agg(quantiles).first()[0]
 
-    def _read_ranges(self, table: str, split_by: str, cuts: Sequence[Any]) -> DataFrame:
+    def _read_ranges(self, table: str, split_by: str, cuts: Iterable[Any]) -> DataFrame:
         """One task per range between ``cuts``, and one for nulls. Each row is in exactly one."""
         column = _quoted(split_by)
-        bounds = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in sorted(set(cuts))]
+        bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in sorted(set(cuts))]
         ranges = [
             f"{column} IS NULL",
             f"{column} < {bounds[0]}",

@@ -7,7 +7,7 @@ doesn't know them yet registers them. Each table must have one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -21,6 +21,9 @@ from tillhouse.sources.files import Files
 
 _WRITE_PREFIX = "write-"
 
+# Looks at rows that are written but not yet committed, and raises an error to have them abandoned.
+Audit = Callable[[DataFrame], None]
+
 
 class SchemaMismatchError(ValueError):
     """Rows were offered to a table that has other columns."""
@@ -64,7 +67,7 @@ class LogTable:
         _require_same_columns(self.name, self.read().schema, rows.schema)
         rows, partition_by = self._with_day(rows, description["day_of"])
         if partition_by and regroup:
-            rows = rows.hint("rebalance", partition_by)
+            rows = _regrouped(rows, partition_by)
         written = Observation()
         rows = rows.select(*self.spark.table(self.name).columns)
         rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name)
@@ -165,17 +168,26 @@ class Table:
         """The rows of the given partitions only."""
         return self.read().where(in_partitions(self.partition_by, values))
 
-    def replace(self, rows: DataFrame, *, regroup: bool = True, **notes: Any) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, *, regroup: bool = True, audit: Audit | None = None, **notes: Any
+    ) -> DataFrame:
         """Make ``rows``, which may be read from this table, its only rows, and return them.
 
         Pass ``regroup=False`` if the rows are grouped by partition already.
         """
         number = self.version().number + 1
-        self.publish(Version(number, rows.schema.jsonValue(), self._write(rows, regroup), notes))
+        written = self._write(rows, regroup, audit)
+        self.publish(Version(number, rows.schema.jsonValue(), written, notes))
         return self.read()
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[Any], *, regroup: bool = True, **notes: Any
+        self,
+        rows: DataFrame,
+        values: Collection[Any],
+        *,
+        regroup: bool = True,
+        audit: Audit | None = None,
+        **notes: Any,
     ) -> None:
         """Make ``rows`` the content of the given partitions, all at once, and leave the others.
 
@@ -185,7 +197,7 @@ class Table:
         if previous.schema:
             _require_same_columns(self.name, StructType.fromJson(previous.schema), rows.schema)
         replaced = {NULL_PARTITION if value is None else str(value) for value in values}
-        written = self._write(rows, regroup)
+        written = self._write(rows, regroup, audit)
         if stray := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
         kept = {value: at for value, at in previous.subfolders.items() if value not in replaced}
@@ -215,31 +227,22 @@ class Table:
                     retired.append(f"{subfolder}/{name}")
         return [f"{self.folder}/{subfolder}" for subfolder in retired]
 
-    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, regroup: bool, audit: Audit | None) -> dict[str, str]:
         subfolder = _WRITE_PREFIX + uuid.uuid4().hex
         target = f"{self.folder}/{subfolder}"
-        if not self.partition_by:
-            rows.write.parquet(target)
-            return {"": subfolder}
-        grouped = self._regroup(rows) if regroup else rows
-        grouped.write.parquet(target, partitionBy=self.partition_by)
-        return dict.fromkeys(self._partitions_in(subfolder), subfolder)
+        if self.partition_by and regroup:
+            rows = _regrouped(rows, self.partition_by, self.cluster_by)
+        rows.write.parquet(target, partitionBy=self.partition_by)
+        if audit:
+            audit(self.spark.read.schema(rows.schema).parquet(target))
+        values = self._partitions_in(subfolder) if self.partition_by else [""]
+        return dict.fromkeys(values, subfolder)
 
     def _partitions_in(self, subfolder: str) -> dict[str, str]:
         """The ``column=value`` folders of one write, by value."""
         names = self._files.names_in(f"{self.folder}/{subfolder}")
         return {name.partition("=")[2]: name for name in names if "=" in name}
 
-    def _regroup(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return rows.hint("rebalance", self.partition_by)
-        # Ranges may also be cut between rows with equal cluster keys, and even between copies
-        # that come from different tasks, so that no single key can swamp a writer.
-        order = [self.partition_by, *self.cluster_by]
-        spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), *rows.columns))
-        ranges = spread.repartitionByRange(*order, "_spread").drop("_spread")
-        return ranges.sortWithinPartitions(*order)
-
     def _register(self, version: Version) -> None:
         """Bring the catalog up to ``version``. If this is cut short, the next read finishes it."""
         known_number = self._entry.version()
@@ -275,6 +278,17 @@ def in_partitions(column: str, values: Collection[Any]) -> Column:
     return partition.isNull() | listed if None in values else partition.isNotNull() & listed
 
 
+def _regrouped(rows: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Bring each partition's rows together, in several tasks if they are too many for one."""
+    if not cluster_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", partition_by)
+    # Ranges may also be cut between rows with equal cluster keys, and even between copies that
+    # come from different tasks, so that no single key can swamp a writer.
+    order = [partition_by, *cluster_by]
+    spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), "*"))
+    return spread.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
+
+
 def _columns(schema: StructType) -> set[str]:
     return {f"{column.name} {column.dataType.simpleString()}" for column in schema}
 

@@ -1,8 +1,9 @@
 """Ways to write a stream to the warehouse, checkpointed beside the tables that they keep."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.upsert import upsert
@@ -44,7 +45,7 @@ def each_batch(
 
     def apply_tidily(batch: DataFrame, number: int) -> None:
         with tidy_scratch():
-            apply(batch, number)
+            apply(_in_session(rows.sparkSession, batch), number)
 
     return _checkpointed(rows, table_folder).foreachBatch(apply_tidily)
 
@@ -72,5 +73,18 @@ def drain(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch out of its stream's session, which has adaptive execution off if it has state.
+
+    Work on the batch needs that to size its files and to split skewed partitions.
+    """
+    name = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def _checkpointed(rows: DataFrame, table_folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{table_folder}/_checkpoint")

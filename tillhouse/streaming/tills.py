@@ -9,6 +9,7 @@ from tillhouse.functions.text import standard_names, title_case
 from tillhouse.functions.times import utc_day
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import products_of
+from tillhouse.models.lines import named_lines
 from tillhouse.models.sales import as_sales
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.lookup import lookup
@@ -47,8 +48,9 @@ def price_alerts(lines: DataFrame, products: DataFrame, earlier_lines: DataFrame
     key = {"_product": title_case("product_name"), "_aisle": title_case("aisle")}
     price, usual = F.col("unit_price"), F.col("reference_price")
     prices = products.select("product_name", "aisle", "avg_unit_price")
+    priced = named_lines(lines.where(price.isNotNull()), ["product_name", "aisle"])
     compared = lookup(
-        lines.where(price.isNotNull()).select(*_ALERT_COLUMNS, price.cast(MONEY)).withColumns(key),
+        priced.select(*_ALERT_COLUMNS, price.cast(MONEY)).withColumns(key),
         prices.toDF(*key, "reference_price").where(usual > 0),
         list(key),
         keyed_like=earlier_lines.withColumns(key),
