@@ -10,7 +10,7 @@ from tillhouse.models.fact import current_facts
 from tillhouse.models.staging import stage
 from tillhouse.models.summary import SUMMARY_VIEW
 from tillhouse.plans.backfill import backfill_days
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.refresh import rebuild_models, refresh
 from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.warehouse import Warehouse
 
@@ -79,6 +79,13 @@ def test_a_refresh_that_stops_at_every_commit_ends_like_an_undisturbed_one(
     assert contents(warehouse) == contents(undisturbed)
 
 
+def test_a_rebuild_from_the_raw_log_gives_what_the_nights_built(warehouse, undisturbed):
+    warehouse.raw.append(undisturbed.raw.read())
+    assert bag(rebuild_models(warehouse)) == bag(undisturbed.scan("gold", SUMMARY_VIEW))
+    for name in ("staging", "customers", "products", "fact"):
+        assert bag(getattr(warehouse, name).read()) == bag(getattr(undisturbed, name).read())
+
+
 def test_a_backfill_removes_voided_lines_and_touches_no_other_day(spark, warehouse):
     raw = frame(spark, "raw_grocery_transactions", load(FIRST_NIGHT, *EDGE_LINES))
     warehouse.fact.replace(current_facts(stage(raw)))

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,29 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     assert_matches_sql(STREAMS[name](spark, data_dir, warehouse), data_dir, definition(name))
 
 
+def test_late_observations_split_and_join_versions(spark, warehouse, tmp_path):
+    name = "stream_customer_history"
+    add_files(tmp_path, grocery_transactions=[], raw_grocery_transactions=[])
+    history, january = warehouse.table("silver", "scd_customers_live", "closed_month"), []
+    for observations in (
+        {"2025-01-05": 1, "2025-01-20": 2, "2025-02-02": 3, "2025-02-20": 4, "2025-03-05": 5},
+        {"2025-02-10": None},
+        {"2025-02-20": 5},
+    ):
+        rows = [row for day, points in observations.items() for row in snapshot(day, (1, points))]
+        data_dir = add_files(tmp_path, loyalty_snapshots=rows)
+        assert_matches_sql(STREAMS[name](spark, data_dir, warehouse), data_dir, definition(name))
+        january.append(files_by_partition(history)[date(2025, 1, 1)])
+    assert january[0] == january[-1]
+
+
+def test_a_log_that_is_divided_by_day_can_be_streamed(spark, awkward_data, tmp_path):
+    raw = spark.read.parquet(f"{awkward_data}/raw_grocery_transactions.parquet")
+    raw.write.parquet(f"{tmp_path}/raw_grocery_transactions.parquet", partitionBy="ingestion_date")
+    result = STREAMS["stream_load_quality"](spark, str(tmp_path))
+    assert_matches_sql(result, awkward_data, definition("stream_load_quality"))
+
+
 def test_landed_records_are_stamped_and_malformed_ones_quarantined(spark, warehouse, tmp_path):
     # The cut-off record is made up for the test.
     data_dir = add_files(tmp_path, export_records=exports("record_id", ["{}", '{"aisle": ']))

@@ -17,7 +17,7 @@ from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_l
 from tillhouse.jobs import Job, all_jobs
 from tillhouse.plans.backfill import backfill_days
 from tillhouse.plans.compaction import compact_files
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.refresh import rebuild_models, refresh
 from tillhouse.quality.checks import run_checks, stored_models
 from tillhouse.reports.dashboard import publish_dashboard
 from tillhouse.session import get_session
@@ -77,6 +77,11 @@ def refresh_command(options: argparse.Namespace) -> None:
         publish_dashboard(warehouse, summary).show(truncate=False)
 
 
+def rebuild_command(options: argparse.Namespace) -> None:
+    """Compute staging, the dimensions and the fact afresh from a warehouse's whole raw log."""
+    rebuild_models(_warehouse(get_session(), options))
+
+
 def backfill_command(options: argparse.Namespace) -> None:
     """Reload a range of sale days in the fact from the source, which removes voided lines."""
     spark = get_session()
@@ -157,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add(check_command)
     check.add_argument("--must-pass", action="store_true", help="fail unless every check passes")
-    for command in (check, add(compact_command), add(retired_command)):
+    for command in (check, add(rebuild_command), add(compact_command), add(retired_command)):
         _add_warehouse_options(command)
 
     add(jobs_command)

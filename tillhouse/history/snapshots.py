@@ -1,7 +1,7 @@
 """Keeping the history of loyalty points from full snapshots of the customers."""
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tillhouse.operators.ordering import successors
 from tillhouse.operators.versions import apply_snapshots, versions_from_observations
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, partitions_of
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,28 @@ def record_snapshots(table: Table, snapshots: DataFrame) -> int:
     return refused
 
 
+def rewrite_history(table: Table, observations: DataFrame, since: date) -> None:
+    """Derive the history again from the day ``since``, given all observations from then on.
+
+    There is one observation per customer and ``snapshot_at``, and absence closes nothing. The
+    version that held just before that day stands in for all earlier observations.
+    """
+    observations = observations.select(*KEY, *TRACKED, "snapshot_at")
+    if not table.exists():
+        store_history(table, versions_from_observations(observations, KEY, TRACKED, "snapshot_at"))
+        return
+    months = observations.select(month_start(utc_day("snapshot_at")).alias("month"))
+    changing = {None, *partitions_of(months, "month")}
+    stored = table.read_partitions(changing).drop("closed_month")
+    is_settled = (utc_day("valid_to") < since).eqNullSafe(True)
+    carried = stored.where(~is_settled & (utc_day("valid_from") < since)).select(
+        *KEY, *TRACKED, F.col("valid_from").alias("snapshot_at")
+    )
+    derived = versions_from_observations(carried.union(observations), KEY, TRACKED, "snapshot_at")
+    history = stored.where(is_settled).unionByName(derived)
+    table.replace_partitions(_with_closed_month(history), changing)
+
+
 def departures(snapshots: DataFrame) -> DataFrame:
     """One row for every snapshot that lacks a customer whom the one before it lists."""
     following = successors(snapshots, "snapshot_at", "deleted_at").dropna()

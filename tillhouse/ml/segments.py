@@ -1,5 +1,6 @@
 """Segmenting customers by the aisles that they shop in."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrently import concurrently
 from tillhouse.jobs import job
 from tillhouse.models.sales import read_sales, totals_by
 from tillhouse.operators.lookup import lookup
@@ -23,8 +25,11 @@ class Segments(NamedTuple):
     centres: DataFrame
 
 
-def segment_customers(sales: DataFrame, count: int = 5, seed: int = 1) -> Segments:
-    """Cluster customers with k-means on the share of their lines that each aisle has."""
+def segment_customers(sales: DataFrame, count: int = 5, starts: int = 4) -> Segments:
+    """Cluster customers with k-means on the share of their lines that each aisle has.
+
+    One start can spend a segment on a few odd customers, so the tightest of several is kept.
+    """
     mixes = materialize(totals_by(sales, ["customer_id", "aisle"]), "aisle-mixes")
     aisles = number_rows(mixes.select("aisle").distinct(), ["aisle"], "aisle_no")
     aisle_count = aisles.count()
@@ -42,8 +47,12 @@ def segment_customers(sales: DataFrame, count: int = 5, seed: int = 1) -> Segmen
     profiles = materialize(profiles.withColumn("features", vector), "profiles")
 
     if aisle_count:
-        learner = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        segmented = learner.fit(profiles).transform(profiles)
+        learners = (
+            KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+            for seed in range(starts)
+        )
+        fits = concurrently(sales.sparkSession, [partial(each.fit, profiles) for each in learners])
+        segmented = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     else:
         segmented = profiles.withColumn("segment", F.lit(None).cast("int"))
 

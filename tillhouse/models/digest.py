@@ -33,10 +33,13 @@ _CUSTOMERS, _STORES, _PRODUCTS = range(3)
 _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
-def refresh_dimensions(warehouse: Warehouse, staged: DataFrame) -> Dimensions:
-    """Replace the three dimensions with those of all of ``staged``, which must only ever grow."""
+def refresh_dimensions(warehouse: Warehouse, staged: DataFrame, full: bool = False) -> Dimensions:
+    """Replace the three dimensions with those of all of ``staged``, which must only ever grow.
+
+    Pass ``full`` to ignore the digest, for example after earlier rows were staged differently.
+    """
     digest = warehouse.table("silver", "dimension_digest", "part")
-    _catch_up(digest, staged)
+    _catch_up(digest, staged, full)
     built = Dimensions(
         customers_of(digest.read_partitions([_CUSTOMERS])),
         stores_of(digest.read_partitions([_STORES])),
@@ -69,12 +72,12 @@ def dimensions_incremental(
     return reduce(_stack, members)
 
 
-def _catch_up(digest: Table, staged: DataFrame) -> None:
+def _catch_up(digest: Table, staged: DataFrame, full: bool) -> None:
     """Add the loads after the digest's last one. If the earlier loads have changed, start over.
 
     How far the digest reaches is committed with its rows, so no load is ever added twice.
     """
-    notes = digest.version().notes
+    notes = {} if full else digest.version().notes
     mark = F.lit(notes.get("last_load")).cast("timestamp_ntz")
     is_known = F.col("_ingested_at") <= mark
     row_count, known_count, last_load = staged.agg(

@@ -13,7 +13,7 @@ from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec
 from tillhouse.jobs import job
 from tillhouse.models.digest import refresh_dimensions
 from tillhouse.models.dimensions import stored_dimensions
-from tillhouse.models.fact import load_new_facts
+from tillhouse.models.fact import current_facts, load_new_facts
 from tillhouse.models.staging import rebuild_staging
 from tillhouse.models.summary import publish_summary
 from tillhouse.operators.upsert import high_watermark
@@ -56,6 +56,18 @@ def build_models(warehouse: Warehouse, run_at: datetime) -> DataFrame:
     return publish_summary(warehouse)
 
 
+def rebuild_models(warehouse: Warehouse) -> DataFrame:
+    """Compute staging, dimensions and fact afresh from the whole raw log, as a new rule needs.
+
+    The fact gains lines that its watermark skipped, and gets back those that backfills removed. The
+    customer history is a record of past nights and stays as it is.
+    """
+    rebuild_staging(warehouse, full=True)
+    refresh_dimensions(warehouse, warehouse.staging.read(), full=True)
+    warehouse.fact.replace(current_facts(warehouse.staging.read()))
+    return publish_summary(warehouse)
+
+
 def bootstrap(warehouse: Warehouse, data_dir: str) -> datetime:
     """Build every layer from a data folder's raw log, and return when the next refresh is due."""
     raw = read_input(warehouse.spark, data_dir, RAW_LOG)

@@ -23,6 +23,10 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it doesn't exist."""
         system, location = self.locate(folder)

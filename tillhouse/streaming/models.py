@@ -1,24 +1,26 @@
 """Streams that keep the fact, the summary, the customers and their history current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.history.snapshots import KEY, TRACKED
+from tillhouse.functions.times import utc_day
+from tillhouse.history.snapshots import KEY, TRACKED, rewrite_history
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import POINTS_ORDER, with_key
 from tillhouse.models.fact import FACT_COLUMNS, fact_rows, upsert_facts
 from tillhouse.models.staging import stage
 from tillhouse.models.summary import StoredSummary
 from tillhouse.operators.upsert import upsert
-from tillhouse.operators.versions import versions_from_observations
 from tillhouse.sources.inputs import RAW_LOG, stream_input
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import drain, each_batch, keep_totals
 
-# Tables of customers are divided into this many buckets, and a batch rewrites those it touches.
-# The number can't change once a table has rows.
+# The live customers are divided into this many buckets, and a batch rewrites those it touches.
+# The number can't change once the table has rows.
 CUSTOMER_BUCKETS = 16
 
 
@@ -43,21 +45,24 @@ def keep_customers(raw: DataFrame, table: Table) -> DataStreamWriter:
         F.min("_ingested_at").alias("first_ingested_at"),
         F.count("*").alias("row_count"),
     )
-    return keep_totals(_with_bucket(with_key(customers, "customer")), table, KEY, "row_count")
+    customers = customers.withColumn("bucket", F.pmod(F.xxhash64(*KEY), CUSTOMER_BUCKETS))
+    return keep_totals(with_key(customers, "customer"), table, KEY, "row_count")
 
 
 def keep_history(observations: DataFrame, observed: Table, history: Table) -> DataStreamWriter:
-    """Keep a type 2 history of points. Both tables are divided by ``bucket``.
+    """Keep a type 2 history of points in a table that is divided by ``closed_month``.
 
     A late observation can split a version or join two, which versions alone can't tell. So the
-    observations are kept in ``observed``, and the history of their buckets is derived from them.
+    observations are kept in ``observed``, divided by ``snapshot_day``, and the history is derived
+    again from the earliest day that a batch has.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        buckets = upsert(observed, _with_bucket(batch), [*KEY, "snapshot_at"], TRACKED).partitions
-        known = observed.read_partitions(buckets)
-        versions = versions_from_observations(known, KEY, TRACKED, "snapshot_at")
-        history.replace_partitions(_with_bucket(versions), buckets)
+        batch = batch.withColumn("snapshot_day", utc_day("snapshot_at"))
+        days = upsert(observed, batch, [*KEY, "snapshot_at"], TRACKED).partitions
+        if days or not history.exists():
+            since = min(days, default=date.max)
+            rewrite_history(history, observed.read().where(F.col("snapshot_day") >= since), since)
 
     return each_batch(observations, history.folder, apply)
 
@@ -98,11 +103,7 @@ def stream_customer_history(
 ) -> DataFrame:
     """Bring a history of points up to date with observed balances, which may come out of order."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    observed = warehouse.table("silver", "observed_points", "bucket")
-    history = warehouse.table("silver", "scd_customers_live", "bucket")
+    observed = warehouse.table("silver", "observed_points", "snapshot_day")
+    history = warehouse.table("silver", "scd_customers_live", "closed_month")
     drain(keep_history(stream_input(spark, data_dir, "loyalty_snapshots"), observed, history))
-    return history.read().drop("bucket")
-
-
-def _with_bucket(customers: DataFrame) -> DataFrame:
-    return customers.withColumn("bucket", F.pmod(F.xxhash64("customer_id"), CUSTOMER_BUCKETS))
+    return history.read().drop("closed_month")
