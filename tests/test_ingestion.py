@@ -8,7 +8,7 @@ from tests.compare import bag, largest_share
 from tests.tables import add_files, at, exports, frame, line
 from tillhouse.columns import SOURCE_COLUMNS
 from tillhouse.ingestion import json_exports
-from tillhouse.ingestion.extracts import IngestError, load_table, load_tables
+from tillhouse.ingestion.extracts import IngestError, load_table, load_tables, stamp
 from tillhouse.ingestion.source_database import seed_database
 from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_list
 from tillhouse.sources.database import Database
@@ -40,6 +40,14 @@ def test_a_resumed_load_adds_only_the_missing_copies(warehouse, source):
     assert bag(warehouse.raw.read().select(*SOURCE_COLUMNS)) == bag(source("grocery_transactions"))
 
 
+@pytest.mark.parametrize("left_in", ["_temporary/0/task_202502010000_0001_m_000000", "."])
+def test_files_that_a_killed_load_left_behind_are_not_doubled(warehouse, source, left_in):
+    load_table(warehouse, source, TRANSACTIONS, at("2025-01-31"))
+    batch = stamp(source("grocery_transactions"), TRANSACTIONS, NIGHT).drop("ingestion_date")
+    batch.write.parquet(f"{warehouse.raw.folder}/{left_in}/ingestion_date={NIGHT.date()}")
+    assert load_table(warehouse, source, TRANSACTIONS, NIGHT, resume=True).rows_in_dest == 6
+
+
 @pytest.mark.parametrize(
     "failing",
     [

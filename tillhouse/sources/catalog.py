@@ -1,6 +1,6 @@
 """The catalog entry of an external Parquet table. Changing an entry never touches the files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -48,6 +48,12 @@ class CatalogEntry:
     def point_at(self, subfolder: str) -> None:
         self._alter(f"SET LOCATION {sql_text(f'{self._folder}/{subfolder}')}")
 
+    def add_partitions(self, column: str, values: Iterable[str]) -> None:
+        """Add whichever are missing of the partitions that lie directly in the table's folder."""
+        missing = set(values) - self._partition_values()
+        if clauses := [_partition(column, value) for value in missing]:
+            self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
+
     def point_partitions_at(
         self, column: str, subfolders: Mapping[str, str], before: Mapping[str, str]
     ) -> None:

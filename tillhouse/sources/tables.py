@@ -63,15 +63,21 @@ class LogTable:
         """
         if not self.exists():
             self._describe(rows)
-        description = self._register()
         _require_same_columns(self.name, self.read().schema, rows.schema)
-        rows, partition_by = self._with_day(rows, description["day_of"])
+        day_of = self._files.read_json(self._description_path)["day_of"]
+        rows, partition_by = self._with_day(rows, day_of)
         if partition_by and regroup:
             rows = _regrouped(rows, partition_by)
         written = Observation()
-        rows = rows.select(*self.spark.table(self.name).columns)
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write
+        # A commit publishes all task output with its attempt number. With a number of its own, it
+        # can't pick up what an earlier append left behind when it was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        try:
+            writer.parquet(self.folder, mode="append", partitionBy=partition_by)
+        finally:
+            self.spark.catalog.refreshTable(self.name)
+        self._register()
         return written.get["rows"]
 
     def _with_day(self, rows: DataFrame, day_of: str | None) -> tuple[DataFrame, str | None]:
@@ -91,15 +97,15 @@ class LogTable:
         }
         self._files.create_json(self._description_path, description)
 
-    def _register(self) -> dict[str, Any]:
+    def _register(self) -> None:
+        """Bring the catalog level with storage, where a stopped append may have left new days."""
         description = self._files.read_json(self._description_path)
+        partition_by = description["partition_by"]
         if not self._entry.version():
-            partition_by = description["partition_by"]
             self._entry.create(StructType.fromJson(description["schema"]), partition_by)
-            if partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
             self._entry.mark(1)
-        return description
+        if partition_by:
+            self._entry.add_partitions(partition_by, _partitions_in(self._files, self.folder))
 
 
 @dataclass(frozen=True)
@@ -222,7 +228,7 @@ class Table:
             if subfolder not in in_use.values():
                 retired.append(subfolder)
                 continue
-            for value, name in self._partitions_in(subfolder).items():
+            for value, name in _partitions_in(self._files, f"{self.folder}/{subfolder}").items():
                 if in_use.get(value) != subfolder:
                     retired.append(f"{subfolder}/{name}")
         return [f"{self.folder}/{subfolder}" for subfolder in retired]
@@ -235,14 +241,9 @@ class Table:
         rows.write.parquet(target, partitionBy=self.partition_by)
         if audit:
             audit(self.spark.read.schema(rows.schema).parquet(target))
-        values = self._partitions_in(subfolder) if self.partition_by else [""]
+        values = _partitions_in(self._files, target) if self.partition_by else [""]
         return dict.fromkeys(values, subfolder)
 
-    def _partitions_in(self, subfolder: str) -> dict[str, str]:
-        """The ``column=value`` folders of one write, by value."""
-        names = self._files.names_in(f"{self.folder}/{subfolder}")
-        return {name.partition("=")[2]: name for name in names if "=" in name}
-
     def _register(self, version: Version) -> None:
         """Bring the catalog up to ``version``. If this is cut short, the next read finishes it."""
         known_number = self._entry.version()
@@ -278,6 +279,11 @@ def in_partitions(column: str, values: Collection[Any]) -> Column:
     return partition.isNull() | listed if None in values else partition.isNotNull() & listed
 
 
+def _partitions_in(files: Files, folder: str) -> dict[str, str]:
+    """The ``column=value`` folders in a folder, by value."""
+    return {name.partition("=")[2]: name for name in files.names_in(folder) if "=" in name}
+
+
 def _regrouped(rows: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Bring each partition's rows together, in several tasks if they are too many for one."""
     if not cluster_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
