@@ -79,6 +79,21 @@ def test_shared_groups_count_small_and_very_large_groups_alike(large, at_least):
     assert bag(shared_groups(memberships(large, groups), at_least)) == bag(expected)
 
 
+def test_more_large_groups_than_fit_into_the_bits(spark):
+    groups = random_groups(400, [70] * 90)
+    expected = [(*pair, n) for pair, n in subsets(groups, 2).items() if n >= 6]
+    assert bag(shared_groups(memberships(spark, groups), 6)) == bag(expected)
+
+
+def test_giants_that_cannot_hold_a_qualifying_pair_are_not_paired_up(spark):
+    # Pairing these up would take many billions of rows. Only 0 and 1 share three groups.
+    number = F.col("id").cast("int")
+    groups = F.array(number % 7, 10 + number % 5, 20 + number)
+    rows = spark.range(2, 200_000).select(F.explode(groups).alias("group"), number.alias("member"))
+    found = shared_groups(rows.union(memberships(spark, [[0, 1]] * 3)), 3)
+    assert bag(found) == bag([(0, 1, 3)])
+
+
 def test_frequent_sets_stop_at_the_size_limit(any_size):
     groups = random_groups(14, [14, 13, *[1, 3, 5, 7] * 15])
     expected = {

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, bag, run_sql
 from tests.tables import frame, line
 from tillhouse.definitions import with_shared_subqueries
 from tillhouse.ml import aisles, churn, demand, recommendations, segments
+from tillhouse.ml.scorecard import SCORECARD
 from tillhouse.models.sales import as_sales, read_sales
 
 CUT_OFF = date(2025, 2, 24)
@@ -21,16 +22,21 @@ def select(data_dir: str, statement: str) -> list[tuple]:
     return run_sql(data_dir, with_shared_subqueries(statement))[1]
 
 
+def scorecard(warehouse) -> tuple[float, float]:
+    (row,) = warehouse.scan("gold", SCORECARD).collect()
+    return row.score, row.baseline
+
+
 def area_under_roc(scores, outcomes) -> float:
     scores, outcomes = np.array(scores), np.array(outcomes)
     return (np.sign(np.subtract.outer(scores[outcomes], scores[~outcomes])).mean() + 1) / 2
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
+def test_the_forecast_beats_repeating_the_last_week(spark, warehouse, medium_data):
     sold = Counter(select(medium_data, "SELECT store, product_aisle, sale_day FROM dated_sales"))
     recent = {key[:2] for key in sold if 0 < (FORECAST_START - key[2]).days <= 28}
     expected = [(*series, FORECAST_START + timedelta(n)) for series in recent for n in range(14)]
-    rows = demand.demand_forecast(spark, medium_data).collect()
+    rows = demand.demand_forecast(spark, medium_data, warehouse).collect()
     assert bag((*row[:3], row.actual_lines) for row in rows) == bag((*k, sold[k]) for k in expected)
 
     def last_week(store, aisle, day):
@@ -39,7 +45,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
     forecast, actual = np.array([row[3:] for row in rows]).T
     baseline = np.array([last_week(*row[:3]) for row in rows])
     assert forecast.min() >= 0
-    assert ((forecast - actual) ** 2).sum() <= 0.8 * ((baseline - actual) ** 2).sum()
+    error, baseline_error = (((guess - actual) ** 2).sum() for guess in (forecast, baseline))
+    assert error <= 0.8 * baseline_error
+    assert scorecard(warehouse) == pytest.approx((error, baseline_error))
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.3)
 
     past = read_sales(spark, medium_data).where(F.col("sale_day") < FORECAST_START)
@@ -47,8 +55,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_data):
     assert_same_rows([row[:4] for row in blind], [row[:4] for row in rows])
 
 
-def test_churn_scores_rank_like_recency_and_are_calibrated(spark, medium_data):
-    rows = churn.churn_scores(spark, medium_data).collect()
+def test_churn_scores_rank_like_recency_and_are_calibrated(spark, warehouse, medium_data):
+    rows = churn.churn_scores(spark, medium_data, warehouse).collect()
     expected = f"""
         SELECT customer_id,
                DATE '{CUT_OFF}' - max(sale_day) FILTER (sale_day < '{CUT_OFF}') AS days,
@@ -59,7 +67,9 @@ def test_churn_scores_rank_like_recency_and_are_calibrated(spark, medium_data):
 
     _, recency, probability, churned = zip(*rows)
     assert 0 <= min(probability) and max(probability) <= 1
-    assert area_under_roc(probability, churned) >= area_under_roc(recency, churned) - 0.05
+    area, baseline_area = (area_under_roc(ranks, churned) for ranks in (probability, recency))
+    assert area >= baseline_area - 0.05
+    assert scorecard(warehouse) == pytest.approx((area, baseline_area))
     assert np.mean(probability) == pytest.approx(np.mean(churned), abs=0.15)
 
     past = read_sales(spark, medium_data).where(F.col("sale_day") < CUT_OFF)
@@ -93,7 +103,7 @@ def test_equal_profiles_share_a_segment_even_if_there_are_too_few(spark):
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, request, data):
+def test_recommendations_are_new_and_beat_popularity(spark, warehouse, request, data):
     data_dir = request.getfixturevalue(data)
     before, after = defaultdict(set), defaultdict(set)
     for customer, product, day in select(
@@ -103,7 +113,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, requ
     buyers = Counter(product for products in before.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
 
-    rows = recommendations.product_recommendations(spark, data_dir).collect()
+    rows = recommendations.product_recommendations(spark, data_dir, warehouse).collect()
     picks = defaultdict(dict)
     for customer, number, product in rows:
         picks[customer][number] = product
@@ -117,10 +127,11 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, requ
         hits += len(chosen & after[customer])
         baseline_hits += len(set(candidates[:10]) & after[customer])
     assert hits > baseline_hits or len(before) < 300
+    assert scorecard(warehouse) == (hits, baseline_hits)
 
 
-def test_aisles_of_held_out_names_are_mostly_right(spark, medium_data):
-    rows = aisles.aisle_imputation(spark, medium_data).collect()
+def test_aisles_of_held_out_names_are_mostly_right(spark, warehouse, medium_data):
+    rows = aisles.aisle_imputation(spark, medium_data, warehouse).collect()
     expected = """
         SELECT name, first(aisle ORDER BY aisle IS NULL, n DESC, aisle), md5(name) < '4'
         FROM (SELECT lower(product_name) AS name, lower(aisle) AS aisle, count(*) AS n
@@ -132,7 +143,9 @@ def test_aisles_of_held_out_names_are_mostly_right(spark, medium_data):
     assert {row.predicted_aisle for row in rows} <= trained
     tested = [row for row in rows if row.held_out and row.known_aisle is not None]
     assert len(tested) >= 50
-    assert np.mean([row.predicted_aisle == row.known_aisle for row in tested]) >= 0.7
+    accuracy = np.mean([row.predicted_aisle == row.known_aisle for row in tested])
+    assert accuracy >= 0.7
+    assert scorecard(warehouse)[0] == pytest.approx(accuracy)
 
 
 def test_missing_aisles_come_from_other_lines_or_from_the_name(spark):

@@ -1 +1 @@
-"""Models learned from the sales. Predictions log how they do on data that they didn't see."""
+"""Models learned from the sales. Each prediction is scored on data that it didn't see."""

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
+from tillhouse.ml.scorecard import report_score
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.inputs import RAW_LOG, read_input
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,9 @@ def predict_aisles(names: DataFrame, training: DataFrame) -> DataFrame:
     with it are found. The letters keep a misspelled word's vote. A name with nothing familiar in it
     gets the aisle that has the most names.
     """
-    training = training.select("product_name", F.col("known_aisle").alias("aisle"))
     hit_rate = F.max("count") / (F.sum("count") + 0.5)
     votes = (
-        _fragments(training)
+        _fragments(training.select("product_name", F.col("known_aisle").alias("aisle")))
         .groupBy("fragment", "aisle")
         .count()
         .groupBy("fragment")
@@ -56,7 +57,7 @@ def predict_aisles(names: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("name_hash")
         .agg(_top_aisle("votes").alias("winner"))
     )
-    commonest = training.groupBy("aisle").count().agg(_top_aisle("count")).scalar()
+    commonest = _commonest_aisle(training)
     return names.join(winners, F.md5("product_name") == F.col("name_hash"), "left").select(
         *names.columns, F.coalesce("winner", commonest).alias("predicted_aisle")
     )
@@ -89,18 +90,29 @@ def fill_missing_aisles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def aisle_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict an aisle for every product name, so that lines without one can be repaired."""
+def aisle_imputation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Predict an aisle for every product name, so that lines without one can be repaired.
+
+    The scorecard gets the accuracy on held-out names, against always saying the commonest aisle.
+    """
     names = materialize(known_aisles(read_input(spark, data_dir, RAW_LOG)), "names")
     training = names.where(~F.col("held_out") & F.col("known_aisle").isNotNull())
     predictions = materialize(predict_aisles(names, training), "predictions")
-    accuracy = predictions.where("held_out").agg(
-        F.count_if(F.col("predicted_aisle") == F.col("known_aisle")), F.count("known_aisle")
-    )
-    log.info("%d of %d held-out names got the right aisle", *accuracy.first())
+
+    tested = predictions.where("held_out").withColumn("commonest", _commonest_aisle(training))
+    hits = (F.col(guess) == F.col("known_aisle") for guess in ("predicted_aisle", "commonest"))
+    scores = tested.agg(*(F.avg(hit.cast("int")) for hit in hits)).first()
+    report_score(warehouse or Warehouse.scratch(spark), "aisle_imputation", "accuracy", *scores)
     return predictions
 
 
+def _commonest_aisle(training: DataFrame) -> Column:
+    counts = training.groupBy(F.col("known_aisle").alias("aisle")).count()
+    return counts.agg(_top_aisle("count")).scalar()
+
+
 def _top_aisle(weight: str) -> Column:
     """Aggregate: the non-null aisle with the greatest weight, the smallest on ties."""
     ranked = F.struct(-F.col(weight), "aisle")

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
+from tillhouse.ml.scorecard import report_score
 from tillhouse.models.sales import read_sales
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +45,18 @@ def area_under_roc(scores: DataFrame, column: str) -> float:
 
 @job
 def churn_scores(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 2, 24)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cut_off: date = date(2025, 2, 24),
 ) -> DataFrame:
-    """Give each customer's risk of buying nothing in the four weeks from ``cut_off``."""
+    """Give each customer's risk of buying nothing in the four weeks from ``cut_off``.
+
+    The scorecard gets the area under the ROC curve, against ranking by recency alone.
+    """
     scores = materialize(score_churn(read_sales(spark, data_dir), cut_off), "scores")
-    log.info(
-        "area under the ROC curve %.3f; recency alone gives %.3f",
-        *(area_under_roc(scores, column) for column in ("churn_probability", "recency_days")),
-    )
+    areas = (area_under_roc(scores, column) for column in ("churn_probability", "recency_days"))
+    report_score(warehouse or Warehouse.scratch(spark), "churn_scores", "area_under_roc", *areas)
     return scores
 
 

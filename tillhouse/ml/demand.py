@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import job
+from tillhouse.ml.scorecard import report_score
 from tillhouse.models.sales import read_sales, totals_by
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +69,18 @@ def squared_errors(forecasts: DataFrame) -> tuple[float, float]:
 
 @job
 def demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 3, 10)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start: date = date(2025, 3, 10),
 ) -> DataFrame:
-    """Forecast two weeks of daily lines per store and aisle, beside what was really sold."""
+    """Forecast two weeks of daily lines per store and aisle, beside what was really sold.
+
+    The scorecard gets the summed squared error, against repeating the last week.
+    """
     forecasts = materialize(forecast_lines(read_sales(spark, data_dir), start), "forecasts")
-    log.info("squared error %.0f; repeating the last week gives %.0f", *squared_errors(forecasts))
+    errors = squared_errors(forecasts)
+    report_score(warehouse or Warehouse.scratch(spark), "demand_forecast", "squared_error", *errors)
     return forecasts.drop("baseline_lines")
 
 

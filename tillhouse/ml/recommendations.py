@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
+from tillhouse.ml.scorecard import report_score
 from tillhouse.models.sales import read_sales
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -83,17 +85,21 @@ def count_hits(picks: DataFrame, later_sales: DataFrame) -> int:
 
 @job
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cut_off: date = date(2025, 2, 24)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cut_off: date = date(2025, 2, 24),
 ) -> DataFrame:
-    """Pick ten new products for every customer, knowing only the sales before ``cut_off``."""
+    """Pick ten new products for every customer, knowing only the sales before ``cut_off``.
+
+    The scorecard gets the number of picks bought later, against picking the most popular products.
+    """
     sales = read_sales(spark, data_dir)
     recommender = Recommender(sales.where(F.col("sale_day") < cut_off))
     picks = materialize(recommender.recommend(), "picks")
     later = sales.where(F.col("sale_day") >= cut_off)
-    log.info(
-        "%d picks were bought later; the most popular products give %d",
-        *(count_hits(each, later) for each in (picks, recommender.most_popular())),
-    )
+    hits = (count_hits(each, later) for each in (picks, recommender.most_popular()))
+    report_score(warehouse or Warehouse.scratch(spark), "product_recommendations", "hits", *hits)
     return picks
 
 

@@ -4,9 +4,8 @@ Memberships are distinct rows of ``group`` and ``member``.
 """
 
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
@@ -19,10 +18,15 @@ _MASK_BITS = 63
 def shared_groups(memberships: DataFrame, at_least: int = 1) -> DataFrame:
     """``a``, ``b`` and ``shared`` for all members ``a < b`` that share ``at_least`` groups.
 
-    Members with too few groups are never paired up, and neither are the very largest groups: a pair
-    that qualifies must also meet outside any ``at_least - 1`` groups, so that many can be kept as a
-    bit per member and added afterwards. Other large groups are cut into blocks that are paired up
-    in different tasks. Pairs are counted where they arise, so only their counts are shuffled.
+    The counts are exact, but pairs that can't qualify are mostly never formed:
+
+    - Members with too few groups are left out.
+    - The largest groups, the giants, are counted from one bit per member. In them a member is
+      paired only if it is in ``at_least - 1`` larger ones too, since a qualifying pair that meets
+      nowhere else must have that many above the smallest giant that it shares (prefix filtering).
+    - Any large group that remains is cut into blocks, which meet in different tasks.
+
+    Pairs are counted in the task that forms them, so only their counts are shuffled.
     """
     if at_least > 1:
         frequent = memberships.groupBy("member").count().where(F.col("count") >= at_least)
@@ -30,23 +34,21 @@ def shared_groups(memberships: DataFrame, at_least: int = 1) -> DataFrame:
     sizes = memberships.groupBy("group").count().where(F.col("count") > BLOCK_SIZE)
     sizes = materialize(sizes, "large-groups")
     by_size = sizes.orderBy(F.desc("count"), "group")
-    largest = [row.group for row in by_size.take(min(at_least - 1, _MASK_BITS))]
-    is_largest = F.col("group").isin(largest)
+    giants = [row.group for row in by_size.take(_MASK_BITS)] if at_least > 1 else []
+    is_giant = F.col("group").isin(giants)
 
-    block_count = F.coalesce(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(1))
-    blocks = (
-        lookup(memberships.where(~is_largest), sizes, ["group"], "left")
-        .groupBy(
-            "group",
-            block_count.alias("block_count"),
-            F.pmod(F.hash("member"), block_count).alias("block"),
-        )
-        .agg(F.collect_list("member").alias("members"))
+    bit = F.array_position(F.lit(giants), F.col("group")) - 1
+    in_giants = memberships.where(is_giant).withColumn("_bit", bit)
+    rank = F.row_number().over(Window.partitionBy("member").orderBy("_bit"))
+    prefixes = in_giants.withColumn("_rank", rank).where(F.col("_rank") >= at_least)
+    to_pair = memberships.where(~is_giant).unionByName(prefixes.select(*memberships.columns))
+
+    pairs = (
+        pair_blocks(_in_blocks(to_pair, sizes), ["group"])
+        .groupBy("a", "b")
+        .agg(F.count_if(~is_giant).alias("shared"))
     )
-    pairs = pair_blocks(blocks, ["group"]).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    if largest:
-        pairs = _add_groups(pairs, memberships.where(is_largest), largest)
-    return pairs.where(F.col("shared") >= at_least)
+    return (_add_giants(pairs, in_giants) if giants else pairs).where(F.col("shared") >= at_least)
 
 
 def pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -55,8 +57,10 @@ def pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     Blocks are numbered from 0 in ``block``. Every two blocks meet under a join key of their own.
     """
     block, members = F.col("block"), F.col("members")
-    inside = blocks.select(F.explode(members).alias("a"), members).select(
-        "a", F.explode(members).alias("b")
+    inside = (
+        blocks.withColumn("a", F.explode(members))
+        .select(*group, "a", F.explode(members).alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
     lower = blocks.where(block < F.col("block_count") - 1).select(
         *group,
@@ -72,20 +76,26 @@ def pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     across = (
         lower.join(upper.hint("shuffle_merge"), [*group, "_lower", "_upper"])
-        .select(F.explode("_others").alias("a"), members)
-        .select("a", F.explode(members).alias("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .withColumn("a", F.explode("_others"))
+        .withColumn("b", F.explode(members))
+        .select(*group, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
-    return inside.where(F.col("a") < F.col("b")).unionByName(across)
+    return inside.unionByName(across)
 
 
-def _add_groups(pairs: DataFrame, memberships: DataFrame, groups: list[Any]) -> DataFrame:
-    """Add to each pair's count those of the few ``groups`` that hold both its members."""
-    masks = (
-        memberships.withColumn("_bit", F.array_position(F.lit(groups), F.col("group")) - 1)
-        .groupBy("member")
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(_bit))")))
+def _in_blocks(memberships: DataFrame, large_sizes: DataFrame) -> DataFrame:
+    block_count = F.coalesce(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(1))
+    block = F.pmod(F.hash("member"), block_count)
+    return (
+        lookup(memberships, large_sizes, ["group"], "left")
+        .groupBy("group", block_count.alias("block_count"), block.alias("block"))
+        .agg(F.collect_list("member").alias("members"))
     )
+
+
+def _add_giants(pairs: DataFrame, in_giants: DataFrame) -> DataFrame:
+    """Add to each pair's count the giants that hold both its members."""
+    masks = in_giants.groupBy("member").agg(F.bit_or(F.expr("shiftleft(1L, int(_bit))")))
     both = F.bit_count(F.col("_mask_a").bitwiseAND(F.col("_mask_b")))
     return (
         pairs.join(masks.toDF("a", "_mask_a"), "a", "left")

@@ -1,6 +1,6 @@
 """A recovery drill: stop a refresh in the middle of its largest write, and restart it."""
 
-from contextlib import suppress
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from tillhouse.sources.inputs import folder_source
 from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class DrillStop(Exception):
     """The planned failure."""
@@ -62,8 +64,11 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     failing = Warehouse(spark, warehouse.location, warehouse.schemas)
     failing.fact = stopping(failing.fact)
-    with suppress(DrillStop):
+    try:
         refresh(failing, source, run_at)
+        log.warning("the extract has no valid line, so there was no write to stop")
+    except DrillStop as stop:
+        log.info("%s; restarting", stop)
 
     refresh(warehouse, source, run_at)
     return sale_day_tally(warehouse, run_at)

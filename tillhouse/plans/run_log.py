@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import is_dataclass
 from datetime import datetime
 
 from tillhouse.functions.times import utc_now
@@ -26,17 +27,20 @@ class RunLog:
         return self._files.exists(f"{self._folder}/{step}.finished")
 
     def once(self, step: str, action: Callable[[], object]) -> None:
-        """Carry out a step unless it has finished before. It must be safe to repeat."""
+        """Carry out a step unless it has finished before. It must be safe to repeat.
+
+        If it returns a record, such as the row counts of a load, that is kept with its marker.
+        """
         if self.finished(step):
             log.info("%s: finished earlier", step)
             return
         if not self.started(step):
             self._mark(step, "started")
         with tidy_scratch():
-            action()
-        self._mark(step, "finished")
+            outcome = action()
+        self._mark(step, "finished", str(outcome) if is_dataclass(outcome) else None)
 
-    def _mark(self, step: str, event: str) -> None:
+    def _mark(self, step: str, event: str, outcome: str | None = None) -> None:
         log.info("%s: %s", step, event)
-        record = {"step": step, "event": event, "at": utc_now()}
+        record = {"step": step, "event": event, "at": utc_now(), "outcome": outcome}
         self._files.create_json(f"{self._folder}/{step}.{event}", record)

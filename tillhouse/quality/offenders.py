@@ -88,12 +88,16 @@ def amount_gaps(lines: DataFrame) -> DataFrame:
     # Spark keeps every decimal only if the result fits 38 digits, so the terms are narrowed. Those
     # too large for that have few decimals to lose.
     exact_total_gap = total_gap("decimal(18,9)", "decimal(28,9)")
-    final, discount, gross = (term.cast("decimal(36,9)") for term in (final, discount, total))
+    net, rebate, gross = (term.cast("decimal(36,9)") for term in (final, discount, total))
     gaps = {
         "total_gap": F.coalesce(exact_total_gap, total_gap(MONEY, MONEY)),
-        "final_gap": cents(final + discount - gross),
+        "final_gap": cents(net + rebate - gross),
     }
-    return lines.withColumns(gaps).where("greatest(abs(total_gap), abs(final_gap)) > 0.01")
+    # Doubles are far faster, and exact enough to clear the lines of ordinary size.
+    rough_gap = F.greatest(F.abs(total - price * quantity), F.abs(final + discount - total))
+    size = F.greatest(*map(F.abs, (quantity, price, total, discount, final)))
+    suspects = lines.where((rough_gap > 0.01) | (size > 1e6))
+    return suspects.withColumns(gaps).where("greatest(abs(total_gap), abs(final_gap)) > 0.01")
 
 
 @job

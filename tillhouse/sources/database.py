@@ -17,6 +17,7 @@ URL_SETTING = "spark.tillhouse.jdbc.url"
 
 # Column types that a table can be cut into ranges by, those with the finest grain first.
 _SPLIT_TYPES = ("timestamp_ntz", "bigint", "int", "date", "double")
+_COLUMNS_TRIED = 3
 _ROWS_PER_REQUEST = "10000"
 
 
@@ -61,13 +62,13 @@ class Database:
     def extract(self, table: str, split_by: str | None = None) -> DataFrame:
         """All rows and columns of a table, read as ranges of about equal size.
 
-        ``split_by`` should be indexed. By default it is the first column of a suitable type that no
-        single value dominates. A table without any such type is read over a single connection.
+        ``split_by`` should be indexed. By default a few time and number columns are tried, until
+        one has no dominant value. A table without any is read over a single connection.
         """
         whole = self._reader().load(dbtable=_quoted(table))
         suitable = [name for best in _SPLIT_TYPES for name, kind in whole.dtypes if kind == best]
         rows, most_cuts = whole, 0
-        for column in [split_by] if split_by else suitable:
+        for column in [split_by] if split_by else suitable[:_COLUMNS_TRIED]:
             cuts = set(self._quantiles(table, column))
             if len(cuts) > most_cuts:
                 rows, most_cuts = self._read_ranges(table, column, cuts), len(cuts)
