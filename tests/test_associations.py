@@ -126,6 +126,12 @@ def test_ranks_are_the_same_whether_or_not_groups_are_expanded(spark, crowd_size
     assert {row.member: (row.neighbour_count, row.score) for row in ranks} == page_ranks(groups)
 
 
+def test_ranks_of_a_star_where_scores_would_swing_back_and_forth(large):
+    groups = [[0, leaf] for leaf in range(1, 20)]
+    ranks = shared_group_rank(memberships(large, groups)).collect()
+    assert {row.member: (row.neighbour_count, row.score) for row in ranks} == page_ranks(groups)
+
+
 def test_product_centrality(spark, sample_data):
     statement = "SELECT list(product ORDER BY product) FROM baskets GROUP BY transaction_id"
     _, baskets = run_sql(sample_data, with_shared_subqueries(statement))

@@ -21,9 +21,10 @@ def location(warehouse):
 
 
 def test_from_json_files_through_a_database_to_the_dashboard(warehouse, location, tmp_path, capsys):
-    (tmp_path / "lines.json").write_text(json.dumps(EDGE_LINES, default=str, indent=2))
+    export = tmp_path / "lines.json"
+    export.write_text(json.dumps(EDGE_LINES, default=str, indent=2))
     database = ["--jdbc-url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]
-    assert cli.main(["seed", str(tmp_path), *database]) == 0
+    assert cli.main(["seed", str(export), *database]) == 0
     assert cli.main(["refresh", *location, *database, "--run-at=2025-02-01", "--dashboard"]) == 0
 
     def revenues(name=SUMMARY_VIEW):
@@ -33,13 +34,17 @@ def test_from_json_files_through_a_database_to_the_dashboard(warehouse, location
 
     assert cli.main(["check", *location]) == 0
     assert cli.main(["check", *location, "--must-pass"]) == 1
+    own_checks = tmp_path / "checks.json"
+    parent = {"name": "relationships", "parent": ["stores", "store_key"]}
+    own_checks.write_text(json.dumps([{"model": "fact", "column": "store_key", **parent}]))
+    assert cli.main(["check", *location, "--must-pass", "--checks", str(own_checks)]) == 0
     assert cli.main(["compact", *location]) == 0
     capsys.readouterr()
     assert cli.main(["retired", *location]) == 0
     assert capsys.readouterr().out == ""
 
-    (tmp_path / "lines.json").write_text(json.dumps(EDGE_LINES[2:], default=str))
-    assert cli.main(["seed", str(tmp_path), *database]) == 0
+    export.write_text(json.dumps(EDGE_LINES[2:], default=str))
+    assert cli.main(["seed", str(export), *database]) == 0
     assert cli.main(["backfill", "2025-01-02", "2025-01-02", *location, *database]) == 0
     assert revenues() == ["0.00", "1.01", "3.00", "6.00"]
 

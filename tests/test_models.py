@@ -191,6 +191,13 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(spark, sample_data)
     assert plan.count("Exchange") == 2
 
 
+def test_dimensions_title_case_only_distinct_spellings(spark, sample_data):
+    rows = staging.read_staged(spark, sample_data)
+    for dimension in (dimensions.stores_of(rows), dimensions.products_of(rows).select("aisle")):
+        after_first_shuffle, _, per_line = plan_of(dimension).rpartition("Exchange")
+        assert "initcap" in after_first_shuffle and "initcap" not in per_line
+
+
 def test_the_dashboard_data_sets_agree_with_the_summary(spark, warehouse, awkward_data):
     listing = dashboard_extract(spark, awkward_data, warehouse).collect()
     totals = summary.read_summary(spark, awkward_data).agg(

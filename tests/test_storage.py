@@ -13,11 +13,11 @@ from tests.tables import at
 from tillhouse.concurrently import concurrently
 from tillhouse.operators.upsert import RepeatedKeyError, merge, newer_than, upsert
 from tillhouse.plans.compaction import compact_files, file_layout
-from tillhouse.sources import scratch
+from tillhouse.sources import partitions, scratch
 from tillhouse.sources.catalog import CatalogEntry
 from tillhouse.sources.files import Files
+from tillhouse.sources.schemas import SchemaMismatchError
 from tillhouse.sources.scratch import materialize, tidy_scratch
-from tillhouse.sources.tables import SchemaMismatchError
 from tillhouse.sources.warehouse import Schemas, Warehouse
 
 COLUMNS = "key string, value int, part int"
@@ -114,6 +114,23 @@ def test_tables_are_found_again_under_a_new_catalog(spark, warehouse, table, row
     assert bag(reopened.log("bronze", "log").read()) == bag(STORED)
 
 
+def test_a_reader_sees_what_another_session_wrote(spark, warehouse):
+    reader = Warehouse(spark.newSession(), warehouse.location, warehouse.schemas)
+    for count in (1, 2):
+        warehouse.stores.replace(spark.range(count))
+        assert reader.stores.read().count() == count
+
+
+def test_catalog_entries_of_a_warehouse_that_was_moved_away_are_replaced(spark, tmp_path):
+    schemas = Warehouse.scratch(spark).schemas
+    for column in ("old", "new"):
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), schemas)
+        rows = spark.range(3).toDF(column)
+        warehouse.log("bronze", "log").append(rows)
+        assert bag(warehouse.stores.replace(rows)) == bag(warehouse.scan("bronze", "log"))
+        (tmp_path / "warehouse").rename(tmp_path / column)
+
+
 def test_a_name_that_belongs_to_another_warehouse_is_left_alone(spark, warehouse, table, tmp_path):
     other = Warehouse(spark, str(tmp_path), warehouse.schemas)
     with pytest.raises(ValueError, match="is taken"):
@@ -137,6 +154,12 @@ def test_retired_folders_are_exactly_those_out_of_use(warehouse, table, rows):
     assert warehouse.retired_folders() == [f"{table.folder}/{first_write}"]
 
 
+def test_known_columns_are_described_in_the_catalog(spark, warehouse):
+    warehouse.stores.replace(spark.range(1).withColumn("store_key", F.lit("k")))
+    comments = [column.description for column in spark.catalog.listColumns(warehouse.stores.name)]
+    assert comments == [None, "MD5 of the title-cased store name"]
+
+
 def test_schema_names_are_trimmed_and_fall_back_to_the_default():
     schemas = Schemas(" raw ", None, "no such", default="analytics")
     assert (schemas.of("bronze"), schemas.of("silver")) == ("raw", "analytics")
@@ -163,6 +186,18 @@ def test_a_clustered_write_spreads_a_hot_cluster(large):
     assert file_layout(table).first().overlapping_files == 0
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_hot_partition_is_written_by_several_tasks(spark, monkeypatch, is_large):
+    session = spark.newSession()
+    if is_large:
+        monkeypatch.setattr(partitions, "fills_the_cluster", lambda _: True)
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    table = Warehouse.scratch(session).table("silver", "things", "part")
+    numbers = session.range(600_000, numPartitions=16)
+    table.replace(numbers.selectExpr("md5(string(id)) AS id", "if(id % 3 = 0, 0, id % 41) AS part"))
+    assert largest_share(table.read(), by=F.col("_metadata.file_path")) < 1 / 5
+
+
 def test_compaction_rewrites_only_fragmented_partitions(spark, warehouse):
     table = warehouse.table("silver", "things", "part", ["key"])
     part = F.when(F.col("id") == 0, 1).when(F.col("id") % 2 == 0, 2)

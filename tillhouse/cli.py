@@ -18,7 +18,7 @@ from tillhouse.jobs import Job, all_jobs
 from tillhouse.plans.backfill import backfill_days
 from tillhouse.plans.compaction import compact_files
 from tillhouse.plans.refresh import rebuild_models, refresh
-from tillhouse.quality.checks import run_checks, stored_models
+from tillhouse.quality.checks import WAREHOUSE_CHECKS, read_checks, run_checks, stored_models
 from tillhouse.reports.dashboard import publish_dashboard
 from tillhouse.session import get_session
 from tillhouse.sources.database import Database
@@ -93,8 +93,9 @@ def backfill_command(options: argparse.Namespace) -> None:
 def check_command(options: argparse.Namespace) -> int:
     """Run the declared data checks on a warehouse."""
     spark = get_session()
-    report = run_checks(spark, stored_models(_warehouse(spark, options)))
-    report.show(_SHOWN_ROWS, truncate=False)
+    checks = read_checks(spark, options.checks) if options.checks else WAREHOUSE_CHECKS
+    report = run_checks(spark, stored_models(_warehouse(spark, options)), checks)
+    report.show(len(checks), truncate=False)
     return int(options.must_pass and not report.where("status != 'pass'").isEmpty())
 
 
@@ -161,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last_day", type=date.fromisoformat)
 
     check = add(check_command)
+    check.add_argument("--checks", help="JSON list of checks, in place of the built-in ones")
     check.add_argument("--must-pass", action="store_true", help="fail unless every check passes")
     for command in (check, add(rebuild_command), add(compact_command), add(retired_command)):
         _add_warehouse_options(command)

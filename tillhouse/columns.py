@@ -1,4 +1,4 @@
-"""Names of the column groups that make up a receipt line."""
+"""The columns of a receipt line: their groups, and what they mean."""
 
 NAMES = ("store_name", "product_name", "aisle")
 AMOUNTS = ("unit_price", "total_amount", "discount_amount", "final_amount")
@@ -23,3 +23,29 @@ SOURCE_COLUMNS = (*DESCRIPTORS, *MEASURES)
 
 # Of several deliveries of one line, the one that is greatest in these columns counts.
 DELIVERY_ORDER = ("_ingested_at", *MEASURES)
+
+# The comments that these columns get in the catalog, in whichever table they occur.
+MEANINGS = {
+    "transaction_id": "The receipt",
+    "customer_id": "The loyalty card",
+    "quantity": "Units sold; negative for a return",
+    "unit_price": "The price of one unit",
+    "total_amount": "Gross amount as the till gave it, normally price times quantity",
+    "discount_amount": "The discount on the line",
+    "final_amount": "Net amount as the till gave it, normally gross less discount",
+    "_ingested_at": "The UTC time of the load that brought the row",
+    "_source_file": "Where that load came from",
+    "ingestion_date": "The UTC day of the load",
+    "sale_day": "The UTC day of the sale; filter on it to skip other days",
+    "transaction_key": "MD5 of customer, store, time, product and aisle, as spelled",
+    "customer_key": "MD5 of the customer id",
+    "store_key": "MD5 of the title-cased store name",
+    "product_key": "MD5 of the title-cased product name and aisle",
+    "avg_unit_price": "The plain mean of all prices loaded, not weighted by quantity",
+    "valid_from": "The start of the version, inclusive",
+    "valid_to": "The end of the version, exclusive; null while it is open",
+    "total_transactions": "The number of lines, not of receipts",
+    "total_revenue": "Revenue before discounts",
+    "net_revenue": "Revenue after discounts",
+    "avg_basket_value": "The mean net amount of a line, not of a receipt",
+}

@@ -14,8 +14,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import successors
 from tillhouse.operators.versions import apply_snapshots, versions_from_observations
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.partitions import partitions_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, partitions_of
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import functions as F
-
-from tillhouse.functions.times import instant, utc_now
+from tillhouse.functions.times import utc_now
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SCORECARD = "model_scorecard"
+_COLUMNS = "scored_at timestamp_ntz, model string, metric string, score double, baseline double"
 
 
 def report_score(
@@ -17,11 +17,5 @@ def report_score(
 ) -> None:
     """Log a model's score beside that of its simple baseline, and add both to a gold table."""
     log.info("%s: %s is %s, and %s for the baseline", model, metric, score, baseline)
-    row = warehouse.spark.range(1, numPartitions=1).select(
-        instant(utc_now()).alias("scored_at"),
-        F.lit(model).alias("model"),
-        F.lit(metric).alias("metric"),
-        F.lit(score).cast("double").alias("score"),
-        F.lit(baseline).cast("double").alias("baseline"),
-    )
+    row = literal_table(warehouse.spark, [(utc_now(), model, metric, score, baseline)], _COLUMNS)
     warehouse.log("gold", SCORECARD).append(row)

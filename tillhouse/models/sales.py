@@ -39,6 +39,8 @@ def totals_by(lines: DataFrame, key: Sequence[str], **sums: Column | str) -> Dat
         F.count("*").alias("line_count"),
         *(F.sum(value).alias(name) for name, value in sums.items()),
     )
+    # Always true, but keeps Spark from skipping the first step if the caller uses no total.
+    spelled = spelled.where(F.col("line_count") > 0)
     merged = (F.sum(name).alias(name) for name in ("line_count", *sums))
     return standard_names(spelled).groupBy(*key).agg(*merged)
 

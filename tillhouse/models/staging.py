@@ -12,8 +12,8 @@ from tillhouse.functions.times import with_utc_times
 from tillhouse.jobs import job
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
+from tillhouse.sources.partitions import in_partitions, partitions_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import in_partitions, partitions_of
 from tillhouse.sources.warehouse import Warehouse
 
 CONVERTERS = {

@@ -1,6 +1,10 @@
 """PageRank of members who are linked by the groups that they share."""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
@@ -23,7 +27,7 @@ def shared_group_rank(
     ``crowd_size``, a crowd, is never expanded into links. It stays a hub that collects from its
     members and hands the sum back to each, which has the same effect at linear cost.
 
-    Iterates until all scores together change by less than ``tolerance``.
+    The errors of all scores together are at most ``tolerance``.
     """
     sizes = memberships.groupBy("group").count().where(F.col("count") > crowd_size)
     sized = lookup(memberships, materialize(sizes, "crowds"), ["group"], "left")
@@ -42,75 +46,117 @@ def shared_group_rank(
         .groupBy("member")
         .agg(F.sum("weight").alias("strength"))
     )
-    scores = _converge(materialize(nodes, "nodes"), links, crowds, damping, tolerance)
-    return _neighbour_counts(scores, links, crowds).join(scores.drop("strength"), "member")
-
+    nodes = materialize(nodes, "nodes")
+    crowds = None if crowds.isEmpty() else crowds
 
-def _converge(
-    nodes: DataFrame, links: DataFrame, crowds: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
     # Members without links all end up with the same score, which can be solved for. It is also
     # what every member receives apart from its links.
-    count, unlinked = nodes.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    base = (1 - damping) / (count - damping * unlinked) if count else 0.0
-
-    has_crowds = not crowds.isEmpty()
-    if has_crowds:
-        # A crowd hands a member's own contribution back too; a negative loop takes it off again.
-        loops = crowds.select("member", F.col("member").alias("target"), F.lit(-1).alias("weight"))
-        into_hubs = crowds.select("member", "group", F.lit(1).alias("weight"))
-        links = links.unionByName(loops).unionByName(into_hubs, allowMissingColumns=True)
-
-    def step(scores: DataFrame) -> DataFrame:
-        flow = F.col("score") * F.col("weight") / F.col("strength")
-        flows = links.join(scores, "member").withColumn("flow", flow)
-        if has_crowds:
-            flows = (
-                flows.groupBy("target", "group")
-                .agg(F.sum("flow").alias("flow"))
-                .join(crowds, "group", "left")
-                .withColumn("target", F.coalesce("target", "member"))
-            )
-        score = base + damping * F.sum("flow")
-        return (
-            flows.select(F.col("target").alias("member"), "flow")
-            .unionByName(nodes.withColumn("flow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("member")
-            .agg(F.max("strength").alias("strength"), score.alias("score"))
-        )
+    is_linked = F.col("strength") > 0
+    count, linked = nodes.agg(F.count("*"), F.count_if(is_linked)).first()
+    base = (1 - damping) / (count - damping * (count - linked)) if count else 0.0
+    scores = nodes.where(~is_linked).select("member", F.lit(base).alias("score"))
+    if linked:
+        pass_on = partial(_received, links, crowds)
+        scores = scores.union(_solve(nodes.where(is_linked), pass_on, base, damping, tolerance))
+    return _neighbour_counts(nodes, links, crowds).join(scores, "member")
+
+
+def _received(links: DataFrame, crowds: DataFrame | None, shares: DataFrame) -> DataFrame:
+    """What each member has ``received`` once all send their ``share`` along each unit of weight."""
+    share = F.col("share")
+    flows = links.join(shares, "member").select("target", share * F.col("weight"))
+    if crowds is not None:
+        given = crowds.join(shares, "member")
+        pools = given.groupBy("group").agg(F.sum(share).alias("pool"))
+        flows = flows.union(given.join(pools, "group").select("member", F.col("pool") - share))
+    return flows.toDF("member", "flow").groupBy("member").agg(F.sum("flow").alias("received"))
+
+
+def _solve(
+    nodes: DataFrame,
+    pass_on: Callable[[DataFrame], DataFrame],
+    base: float,
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """The scores for which ``score - damping * received = base``, by conjugate gradients.
 
-    scores = nodes.withColumn(
-        "score", F.when(F.col("strength") == 0, base).otherwise(base / (1 - damping))
-    )
+    Links count both ways, so the system is symmetric once members are weighted by one over their
+    strength. That needs a few dozen passes at worst, where plain iteration needs well over a
+    hundred. In Chronopoulos and Gear's form, a pass is one write that also observes the sums.
+    """
+    residual, effect = F.col("residual"), F.col("effect")
+    share = residual / F.col("strength")
+    sums = {"size": share * residual, "curvature": share * effect, "left": F.abs(residual)}
+    zeros = dict.fromkeys(("score", "direction", "direction_effect"), F.lit(0.0))
+    state = nodes.withColumns({"residual": F.lit(base), **zeros})
+    size, step = math.inf, 1.0
     while True:
-        earlier = scores.select("member", F.col("score").alias("earlier"))
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores, "scores")
-        change = F.sum(F.abs(F.col("score") - F.col("earlier")))
-        if (scores.join(earlier, "member").agg(change).first()[0] or 0.0) < tolerance:
-            return scores
+        observed = Observation()
+        state = (
+            state.join(pass_on(state.select("member", share.alias("share"))), "member")
+            .withColumn("effect", residual - damping * F.col("received"))
+            .drop("received")
+            .observe(observed, *(F.sum(term).alias(name) for name, term in sums.items()))
+        )
+        state, now = materialize(state, "scores"), observed.get
+        if now["left"] <= tolerance * (1 - damping):
+            return state.select("member", "score")
+        momentum, size = now["size"] / size, now["size"]
+        step = size / (now["curvature"] - momentum * size / step)
+        direction = residual + momentum * F.col("direction")
+        direction_effect = effect + momentum * F.col("direction_effect")
+        state = state.withColumns(
+            {
+                "score": F.col("score") + step * direction,
+                "residual": residual - step * direction_effect,
+                "direction": direction,
+                "direction_effect": direction_effect,
+            }
+        )
 
 
-def _neighbour_counts(nodes: DataFrame, links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Count neighbours as bit sets, in which a crowd is one row per 64 members."""
+def _neighbour_counts(nodes: DataFrame, links: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """A member's neighbours are the others in its crowds, and its links to anyone else."""
+    counts = nodes.select("member", F.lit(0).alias("neighbours"))
+    if crowds is not None:
+        circles, reach = _circles(crowds)
+        sizes = reach.groupBy("circle").agg((F.sum(F.bit_count("bits")) - 1).alias("others"))
+        counts = counts.union(circles.join(sizes, "circle").select("member", "others"))
+        links = (
+            links.select("member", *_word_and_bit("target"))
+            .join(circles, "member", "left")
+            .join(reach, ["circle", "word"], "left")
+            .where(F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("bit")) == 0)
+        )
+    counts = counts.union(links.select("member", F.lit(1)))
+    return counts.groupBy("member").agg(F.sum("neighbours").alias("neighbour_count"))
+
 
-    def bits(name: str) -> tuple[Column, Column]:
-        word = F.shiftright(name, 6).alias("word")
-        return word, F.expr(f"shiftleft(1L, int({name} & 63))").alias("bits")
+def _circles(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``circle``, a 128-bit hash of its set of crowds, and whom each circle reaches.
 
+    The reach is a bit set with 64 members per row. It is worked out once per circle, so the members
+    of a giant crowd are not paired with each other.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low"))
+    circles = crowds.groupBy("member").agg(F.struct(*halves).alias("circle"))
     crowd_bits = (
-        crowds.select("group", *bits("member"))
+        crowds.select("group", *_word_and_bit("member"))
         .groupBy("group", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.bit_or("bit").alias("bits"))
     )
-    through_crowds = lookup(crowds, crowd_bits, ["group"]).select("member", "word", "bits")
-    return (
-        nodes.select("member", *bits("member"))
-        .unionByName(links.select("member", *bits("target")))
-        .unionByName(through_crowds)
-        .groupBy("member", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("members"))
-        .groupBy("member")
-        .agg((F.sum("members") - 1).alias("neighbour_count"))
+    # These few rows are about to multiply, so Spark must not size their tasks by what it sees now.
+    tasks = int(crowds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    their_crowds = crowds.join(circles, "member").select("circle", "group").distinct()
+    reach = (
+        lookup(their_crowds.repartition(tasks, "circle"), crowd_bits, ["group"], keyed_like=crowds)
+        .groupBy("circle", "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
+    return circles, materialize(reach, "reach")
+
+
+def _word_and_bit(member: str) -> tuple[Column, Column]:
+    word = F.shiftright(member, 6).alias("word")
+    return word, F.expr(f"shiftleft(1L, int({member} & 63))").alias("bit")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 _FEW_SPLITS = 4
+# Adaptive execution doesn't split a partition of less than about this much.
+_SMALLEST_SKEWED_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -14,6 +16,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _expected_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def fills_the_cluster(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so large that tasks of the usual size keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _expected_bytes(rows) > cores * _SMALLEST_SKEWED_BYTES
+
+
 def spread_if_small(scan: DataFrame) -> DataFrame:
     """Deal a scan of just a few megabytes out to the idle cores, ahead of costly work per row.
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.sources.partitions import in_partitions
 from tillhouse.sources.scratch import materialize, tidy_scratch
-from tillhouse.sources.tables import Table, in_partitions
+from tillhouse.sources.tables import Table
 
 
 class RepeatedKeyError(ValueError):

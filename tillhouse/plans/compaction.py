@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.columns import SOURCE_COLUMNS
 from tillhouse.jobs import job
 from tillhouse.sources.inputs import RAW_LOG, read_input
+from tillhouse.sources.partitions import partitions_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, partitions_of
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 16 * 2**20

@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +16,8 @@ from tillhouse.jobs import job
 from tillhouse.models.dimensions import Dimensions, rebuild_dimensions, stored_dimensions
 from tillhouse.models.fact import fact_rows
 from tillhouse.models.staging import read_staged
+from tillhouse.sources.files import Files
+from tillhouse.sources.literals import literal_table
 from tillhouse.sources.scratch import materialize, tidy_scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -70,6 +72,18 @@ WAREHOUSE_CHECKS = (
 )
 
 
+def read_checks(spark: SparkSession, path: str) -> list[Check]:
+    """Read a JSON array of objects with the fields of :class:`Check`."""
+    checks = []
+    for number, entry in enumerate(Files(spark).read_json(path), 1):
+        try:
+            check = Check(**entry)
+        except TypeError as error:
+            raise ValueError(f"entry {number} of {path} is not a check: {error}") from None
+        checks.append(replace(check, parent=tuple(check.parent)) if check.parent else check)
+    return checks
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that more than one row has, with their ``count``."""
     return _value_counts(rows, column).where(F.col("count") > 1)
@@ -108,7 +122,7 @@ def run_checks(
     ]
     if must_pass and (failed := [result for result in results if result[-1] != "pass"]):
         raise QualityError(f"{len(failed)} checks did not pass: {failed}")
-    return spark.createDataFrame(results, _REPORT)
+    return literal_table(spark, results, _REPORT)
 
 
 def named_models(

@@ -1,11 +1,15 @@
 """The catalog entry of an external Parquet table. Changing an entry never touches the files."""
 
+import hashlib
+import json
 from collections.abc import Iterable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.columns import MEANINGS
 from tillhouse.concurrently import concurrently
 
 # How Spark spells a null partition value in a folder name.
@@ -23,24 +27,29 @@ class CatalogEntry:
         self._name = name
         self._folder = folder
 
-    def version(self) -> int:
-        """The version that the entry was last marked with; 0 if it is missing or unfinished."""
+    def last_mark(self) -> str:
+        """What the entry was last marked with; empty if it is missing or was never finished."""
         if not self._spark.catalog.tableExists(self._name):
-            return 0
+            return ""
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect())
         if properties.get(_FOLDER_PROPERTY) != self._folder:
             raise ValueError(f"{self._name} is taken by a table that is not in {self._folder}")
-        return int(properties.get(_VERSION_PROPERTY, 0))
+        return properties.get(_VERSION_PROPERTY, "")
 
-    def mark(self, version: int) -> None:
+    def mark(self, version: str) -> None:
+        """Note that the entry now shows all of the given version."""
         self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')")
 
     def create(self, schema: StructType, partition_by: str | None) -> None:
         """Start the entry afresh, without partitions."""
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        columns = StructType()
+        for column in schema.toNullable():
+            comment = {"comment": MEANINGS[column.name]} if column.name in MEANINGS else {}
+            columns.add(column.name, column.dataType, metadata=comment)
         self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
         self._spark.sql(
-            f"CREATE TABLE {self._name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {self._name} ({columns.toDDL()}) USING parquet "
             f"{partitioning} LOCATION {sql_text(self._folder)} "
             f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {sql_text(self._folder)})"
         )
@@ -87,6 +96,11 @@ class CatalogEntry:
         self._spark.sql(f"ALTER TABLE {self._name} {change}")
 
 
+def fingerprint(description: dict[str, Any]) -> str:
+    """A short mark that changes whenever a table's description does."""
+    return hashlib.sha256(json.dumps(description, default=str).encode()).hexdigest()[:16]
+
+
 def sql_text(text: str) -> str:
     """``text`` as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,8 +10,6 @@ from tillhouse.sources.files import Files
 SOURCE_TABLE = "grocery_transactions"
 RAW_LOG = "raw_grocery_transactions"
 
-_BYTES_PER_BATCH = 2**40
-
 # Gives all rows of the named table, for example ``Database.extract`` or a ``folder_source``.
 Source = Callable[[str], DataFrame]
 
@@ -21,15 +19,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_utc_times(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
+) -> DataFrame:
     """An input table as a stream of its present and future files.
 
-    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``. Without any, a large
-    backlog is taken in several batches, so that a stop doesn't lose all progress.
+    A large backlog is taken in several batches, so that a stop doesn't lose all progress.
     """
     path = f"{data_dir}/{name}.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    reader = reader.options(**(options or {"maxBytesPerTrigger": _BYTES_PER_BATCH}))
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Files(spark).is_folder(path):
         # The file source takes a single file only if it is named by a pattern, hence the braces.
         path = f"{data_dir}/{{{name}.parquet}}"

@@ -1,9 +1,8 @@
-"""Warehouse tables: plain Parquet, known to the catalog by name, and safe to stop at any time.
+"""Parquet tables that are replaced by writing a new folder and pointing the catalog at it.
 
-Overwriting Parquet in place loses data if the job stops halfway, so nothing is overwritten. A
-:class:`LogTable` only ever gains files. A :class:`Table` writes to a new folder and is then
-pointed at it. Both keep a small description beside the data, from which a session whose catalog
-doesn't know them yet registers them. Each table must have one writer at a time.
+Overwriting Parquet in place loses data if the job stops halfway, so nothing is overwritten. A small
+version file says which folders are current, so that several partitions change at once and a session
+whose catalog doesn't know the table yet can register it. Each table must have one writer at a time.
 """
 
 import uuid
@@ -11,13 +10,13 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import utc_day
-from tillhouse.sources.catalog import NULL_PARTITION, CatalogEntry
+from tillhouse.sources.catalog import NULL_PARTITION, CatalogEntry, fingerprint
 from tillhouse.sources.files import Files
+from tillhouse.sources.partitions import in_partitions, partition_folders, regrouped
+from tillhouse.sources.schemas import columns_of, require_same_columns
 
 _WRITE_PREFIX = "write-"
 
@@ -25,89 +24,6 @@ _WRITE_PREFIX = "write-"
 Audit = Callable[[DataFrame], None]
 
 
-class SchemaMismatchError(ValueError):
-    """Rows were offered to a table that has other columns."""
-
-
-class LogTable:
-    """An append-only table, divided by the day of the column ``day_of`` if one is named.
-
-    The first append fixes the columns and the division for good.
-    """
-
-    _DERIVED_DAY = "_day"
-
-    def __init__(
-        self, spark: SparkSession, name: str, folder: str, day_of: str | None = None
-    ) -> None:
-        self.spark = spark
-        self.name = name
-        self.folder = folder
-        self._day_of = day_of
-        self._files = Files(spark)
-        self._entry = CatalogEntry(spark, name, folder)
-        self._description_path = f"{folder}/_table.json"
-
-    def exists(self) -> bool:
-        return self._files.exists(self._description_path)
-
-    def read(self) -> DataFrame:
-        self._register()
-        return self.spark.table(self.name).drop(self._DERIVED_DAY)
-
-    def append(self, rows: DataFrame, *, regroup: bool = True) -> int:
-        """Append ``rows`` and return their number. Rows with other columns are refused.
-
-        Rows are regrouped by day so that no day gets a file from every task; Spark splits a day
-        that is too large for one. Pass ``regroup=False`` to save that shuffle for a single day.
-        """
-        if not self.exists():
-            self._describe(rows)
-        _require_same_columns(self.name, self.read().schema, rows.schema)
-        day_of = self._files.read_json(self._description_path)["day_of"]
-        rows, partition_by = self._with_day(rows, day_of)
-        if partition_by and regroup:
-            rows = _regrouped(rows, partition_by)
-        written = Observation()
-        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write
-        # A commit publishes all task output with its attempt number. With a number of its own, it
-        # can't pick up what an earlier append left behind when it was killed.
-        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-        try:
-            writer.parquet(self.folder, mode="append", partitionBy=partition_by)
-        finally:
-            self.spark.catalog.refreshTable(self.name)
-        self._register()
-        return written.get["rows"]
-
-    def _with_day(self, rows: DataFrame, day_of: str | None) -> tuple[DataFrame, str | None]:
-        kind = dict(rows.dtypes).get(day_of)
-        if day_of is None or kind == "date":
-            return rows, day_of
-        if kind != "timestamp_ntz":
-            raise SchemaMismatchError(f"{day_of!r} is no date or timestamp column")
-        return rows.withColumn(self._DERIVED_DAY, utc_day(day_of)), self._DERIVED_DAY
-
-    def _describe(self, rows: DataFrame) -> None:
-        stored, partition_by = self._with_day(rows, self._day_of)
-        description = {
-            "schema": stored.schema.jsonValue(),
-            "day_of": self._day_of,
-            "partition_by": partition_by,
-        }
-        self._files.create_json(self._description_path, description)
-
-    def _register(self) -> None:
-        """Bring the catalog level with storage, where a stopped append may have left new days."""
-        description = self._files.read_json(self._description_path)
-        partition_by = description["partition_by"]
-        if not self._entry.version():
-            self._entry.create(StructType.fromJson(description["schema"]), partition_by)
-            self._entry.mark(1)
-        if partition_by:
-            self._entry.add_partitions(partition_by, _partitions_in(self._files, self.folder))
-
-
 @dataclass(frozen=True)
 class Version:
     """Where a :class:`Table`'s rows lie after a write."""
@@ -119,6 +35,10 @@ class Version:
     # What the writer wants to remember together with the rows, such as its last batch.
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def mark(self) -> str:
+        return f"{self.number}-{fingerprint(asdict(self))}"
+
 
 class Table:
     """A table that is replaced as a whole or partition by partition.
@@ -143,6 +63,7 @@ class Table:
         self._files = Files(spark)
         self._entry = CatalogEntry(spark, name, folder)
         self._newest = Version()
+        self._registered_number = 0
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -201,7 +122,7 @@ class Table:
         """
         previous = self.version()
         if previous.schema:
-            _require_same_columns(self.name, StructType.fromJson(previous.schema), rows.schema)
+            require_same_columns(self.name, StructType.fromJson(previous.schema), rows.schema)
         replaced = {NULL_PARTITION if value is None else str(value) for value in values}
         written = self._write(rows, regroup, audit)
         if stray := written.keys() - replaced:
@@ -228,7 +149,7 @@ class Table:
             if subfolder not in in_use.values():
                 retired.append(subfolder)
                 continue
-            for value, name in _partitions_in(self._files, f"{self.folder}/{subfolder}").items():
+            for value, name in partition_folders(self._files, f"{self.folder}/{subfolder}").items():
                 if in_use.get(value) != subfolder:
                     retired.append(f"{subfolder}/{name}")
         return [f"{self.folder}/{subfolder}" for subfolder in retired]
@@ -237,72 +158,43 @@ class Table:
         subfolder = _WRITE_PREFIX + uuid.uuid4().hex
         target = f"{self.folder}/{subfolder}"
         if self.partition_by and regroup:
-            rows = _regrouped(rows, self.partition_by, self.cluster_by)
+            rows = regrouped(rows, self.partition_by, self.cluster_by)
         rows.write.parquet(target, partitionBy=self.partition_by)
         if audit:
             audit(self.spark.read.schema(rows.schema).parquet(target))
-        values = _partitions_in(self._files, target) if self.partition_by else [""]
+        values = partition_folders(self._files, target) if self.partition_by else [""]
         return dict.fromkeys(values, subfolder)
 
     def _register(self, version: Version) -> None:
         """Bring the catalog up to ``version``. If this is cut short, the next read finishes it."""
-        known_number = self._entry.version()
-        if known_number == version.number:
-            return
-        known = self._load(known_number)
+        known = self._version_in_catalog()
+        if known.number < version.number:
+            self._repoint(known, version)
+        elif self._registered_number != version.number:
+            # Another session made the change, and this one may still remember the old files.
+            self.spark.catalog.refreshTable(self.name)
+        self._registered_number = version.number
+
+    def _version_in_catalog(self) -> Version:
+        """Number 0 also if the entry is left over from a table whose folder has been cleared."""
+        mark = self._entry.last_mark()
+        number = int(mark.partition("-")[0]) if "-" in mark else 0
+        known = self._load(number if self._files.exists(self._version_path(number)) else 0)
+        return known if known.mark == mark else Version()
+
+    def _repoint(self, known: Version, version: Version) -> None:
         schema = StructType.fromJson(version.schema)
-        if not known.schema or _columns(StructType.fromJson(known.schema)) != _columns(schema):
+        if not known.schema or columns_of(StructType.fromJson(known.schema)) != columns_of(schema):
             self._entry.create(schema, self.partition_by)
             known = Version()
         if self.partition_by:
             self._entry.point_partitions_at(self.partition_by, version.subfolders, known.subfolders)
         else:
             self._entry.point_at(version.subfolders[""])
-        self._entry.mark(version.number)
+        self._entry.mark(version.mark)
 
     def _load(self, number: int) -> Version:
         return Version(**self._files.read_json(self._version_path(number))) if number else Version()
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"
-
-
-def partitions_of(rows: DataFrame, column: str) -> set[Any]:
-    """The values of a partition column that occur in ``rows``."""
-    return {value for (value,) in rows.select(column).distinct().collect()}
-
-
-def in_partitions(column: str, values: Collection[Any]) -> Column:
-    """A filter, never null, for the given partitions. ``None`` stands for the null partition."""
-    partition = F.col(column)
-    listed = partition.isin([value for value in values if value is not None])
-    return partition.isNull() | listed if None in values else partition.isNotNull() & listed
-
-
-def _partitions_in(files: Files, folder: str) -> dict[str, str]:
-    """The ``column=value`` folders in a folder, by value."""
-    return {name.partition("=")[2]: name for name in files.names_in(folder) if "=" in name}
-
-
-def _regrouped(rows: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Bring each partition's rows together, in several tasks if they are too many for one."""
-    if not cluster_by and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-        return rows.hint("rebalance", partition_by)
-    # Ranges may also be cut between rows with equal cluster keys, and even between copies that
-    # come from different tasks, so that no single key can swamp a writer.
-    order = [partition_by, *cluster_by]
-    spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), "*"))
-    return spread.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
-
-
-def _columns(schema: StructType) -> set[str]:
-    return {f"{column.name} {column.dataType.simpleString()}" for column in schema}
-
-
-def _require_same_columns(name: str, stored: StructType, offered: StructType) -> None:
-    expected, found = _columns(stored), _columns(offered)
-    if expected != found:
-        raise SchemaMismatchError(
-            f"columns differ from those of {name}: "
-            f"missing {sorted(expected - found)}, unexpected {sorted(found - expected)}"
-        )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.catalog import sql_text
 from tillhouse.sources.files import Files
 from tillhouse.sources.inputs import RAW_LOG
+from tillhouse.sources.logs import LogTable
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import LogTable, Table
+from tillhouse.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 

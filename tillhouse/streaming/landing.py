@@ -12,8 +12,10 @@ from tillhouse.jobs import job
 from tillhouse.models.lines import has_amount, has_references, is_valid, with_sale_day
 from tillhouse.quality.deliveries import ON_TIME_DAYS
 from tillhouse.sources.inputs import RAW_LOG, stream_input
+from tillhouse.sources.logs import LogTable
+from tillhouse.sources.partitions import in_partitions, partitions_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import LogTable, Table, in_partitions, partitions_of
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import AppendSink, drain, each_batch, keep_totals
 

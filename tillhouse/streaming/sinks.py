@@ -26,9 +26,9 @@ class AppendSink:
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         entry = CatalogEntry(self._spark, self._name, self._folder)
-        if not entry.version():
+        if not entry.last_mark():
             entry.create(rows.schema, self._partition_by)
-            entry.mark(1)
+            entry.mark("created")
         writer = _checkpointed(rows, self._folder).format("parquet").option("path", self._folder)
         return writer.partitionBy(self._partition_by) if self._partition_by else writer
 

@@ -16,8 +16,9 @@ from tillhouse.functions.times import utc_day
 from tillhouse.jobs import job
 from tillhouse.models.sales import as_sales
 from tillhouse.sources.inputs import SOURCE_TABLE, stream_input
+from tillhouse.sources.partitions import partitions_of
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table, partitions_of
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import drain, each_batch
 
