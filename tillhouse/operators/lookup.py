@@ -1,16 +1,16 @@
 """Joining many rows to a dimension when a few keys may hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.sources.scratch import materialize
 
 ROWS_PER_SLICE = 5_000
 _PROFILED_SHARE = 0.01
-_MAX_HOT_KEYS = 64
+_SLICES_PER_PARTITION = 50
 
 
 def lookup(
@@ -35,26 +35,35 @@ def lookup(
     profile = rows if keyed_like is None else keyed_like
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
-    slices_by_hash = {} if fits_broadcast(dimension) else _hot_keys(profile, key_hash)
-    if not slices_by_hash:
+    hot = None if fits_broadcast(dimension) else _hot_keys(profile, key_hash)
+    if hot is None:
         return rows.join(dimension, list(on), how)
 
-    hashes, counts = F.lit(list(slices_by_hash)), F.lit(list(slices_by_hash.values()))
-    slices = F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), key_hash), F.lit(1))
+    def with_slices(side: DataFrame) -> DataFrame:
+        return side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left").drop("_hot_key")
+
+    slices = F.coalesce("_slices", F.lit(1))
     # A retried task sees the same rows, in whatever order, and so picks the same slices.
     spread = F.hash(F.spark_partition_id(), *rows.columns)
-    sliced = rows.withColumn("_slice", F.when(slices > 1, F.pmod(spread, slices)).otherwise(0))
-    copies = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    own_slice = F.when(slices > 1, F.pmod(spread, slices)).otherwise(0)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    sliced = with_slices(rows).withColumn("_slice", own_slice).drop("_slices")
+    copies = with_slices(dimension).withColumn("_slice", every_slice).drop("_slices")
     return sliced.join(copies, [*on, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of slices for each of the most frequent keys, by the key's hash."""
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    profiled_per_slice = ROWS_PER_SLICE * _PROFILED_SHARE
-    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(key_hash).count()
-    hottest = counts.where(F.col("count") > profiled_per_slice).orderBy(F.desc("count"))
-    return {
-        key: min(math.ceil(count / profiled_per_slice), most_slices)
-        for key, count in hottest.take(_MAX_HOT_KEYS)
-    }
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The number of ``_slices`` for every key that fills more than one, by the key's hash.
+
+    Slices grow with the data, so that there are never more than a few dozen for each shuffle
+    partition. A key with less than one can't skew a partition, and the list is safe to broadcast.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    smallest_slice = ROWS_PER_SLICE * _PROFILED_SHARE
+    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(key_hash.alias("_hot_key")).count()
+    frequent = materialize(counts.where(F.col("count") > smallest_slice), "hot-keys")
+    if not (total := frequent.agg(F.sum("count")).first()[0]):
+        return None
+    per_slice = max(smallest_slice, total / (_SLICES_PER_PARTITION * n_partitions))
+    slices = F.least(F.ceil(F.col("count") / per_slice), F.lit(4 * n_partitions)).cast("int")
+    return frequent.select("_hot_key", slices.alias("_slices")).where("_slices > 1")
