@@ -6,10 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tillhouse
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "analytics",
+    "history",
+    "ingestion",
+    "ml",
+    "models",
+    "plans",
+    "quality",
+    "reports",
+    "streaming",
+    "trace",
+)
 _JOBS: dict[str, Job] = {}
 
 
@@ -20,8 +30,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(tillhouse.__path__, "tillhouse."):
-        if not module.name.endswith("__main__"):
+    """Every job of the warehouse, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"tillhouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(_JOBS)
