@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from operator import itemgetter
+from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -233,7 +234,7 @@ def _reassemble(origin: str | None, segments: Iterator[dict]) -> Iterator[dict]:
 def _record_row(
     archive: str, fields: dict, block: bytes, n_segments: int = 1, problem: str | None = None
 ) -> dict:
-    payload = None
+    payload, page_id = None, fields.get(PAGE_ID_FIELD.lower())
     if not problem and fields.get("warc-type") != "revisit":
         try:
             payload = warc_format.payload_of(fields, block)
@@ -245,7 +246,7 @@ def _record_row(
         "record_type": fields.get("warc-type"),
         "target_uri": fields.get("warc-target-uri"),
         "captured_at": fields.get("warc-date"),
-        "page_id": fields.get(PAGE_ID_FIELD.lower()),
+        "page_id": page_id and unquote_plus(page_id),
         "refers_to": fields.get("warc-refers-to"),
         "n_segments": n_segments,
         "payload": payload,
