@@ -191,8 +191,9 @@ class Outline:
             )
             is_furniture = element.look.furniture and not is_frame
             element.dropped = parent.dropped or element.look.unseen or is_furniture or is_menu
-            if element.tag == "h1" and parent.tag == "header" and parent.parent.tag == "article":
-                element.dropped = parent.parent.dropped
+            # Of an article's own header, the headline belongs to it.
+            if element.tag == "h1" and "header" in parent.look.step and parent.parent.look.article:
+                element.dropped = parent.parent.dropped or element.look.unseen
 
     def _score(self) -> None:
         for element, text, link_chars in self._blocks:

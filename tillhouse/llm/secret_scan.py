@@ -44,8 +44,8 @@ def fit_thresholds(
 ) -> Thresholds:
     """Test all candidates of a corpus, and find what clears one in each encoding and length band.
 
-    Only a histogram is shuffled and fetched: 8 encodings by 27 doublings of length by 401 steps of
-    evidence at most. Copies of a token count once, as they are one test.
+    Copies of a token count once, as they are one test. Only a histogram is fetched: at most 8
+    encodings by 27 doublings of length by 401 steps of evidence.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false discovery rate lies between 0 and 1")
