@@ -6,20 +6,28 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents_or_zero
 from tillhouse.jobs import job
 from tillhouse.models.sales import read_sales, totals_by
+from tillhouse.sources.scratch import materialize
 
-_SHELF_WEEK = ("store_name", "product_name", "week_start")
+_STORE_WEEK = ("store_name", "week_start")
 
 
 def weekly_bridge(sales: DataFrame) -> DataFrame:
-    """Split each store's weekly change in revenue into four effects that add up to it exactly.
+    """Split each store's weekly change in revenue into five effects that add up to it exactly.
 
     Products sold in just one of the two weeks are new or dropped. For the others, the volume effect
     is the change in units at the earlier week's mean net price, and the price effect is the rest.
-    A week is listed if it, or the week before, has sales of a positive quantity.
+    ``other_effect`` is the change in sales without a positive quantity, and in fractions of cents.
+    A week is listed if it or the week before has sales, up to the last week that any store has.
     """
     thousandths = (F.col("quantity").cast("decimal(18,3)") * 1000).cast("bigint")
-    weighed = sales.withColumn("units", thousandths).where(F.col("units") > 0)
-    weekly = totals_by(weighed, _SHELF_WEEK, amount="amount", units="units")
+    weekly = totals_by(
+        sales,
+        [*_STORE_WEEK, "product_name"],
+        takings="amount",
+        amount=F.when(thousandths > 0, F.col("amount")),
+        units=F.when(thousandths > 0, thousandths),
+    )
+    weekly = materialize(weekly, "weekly")
 
     def in_week(days_back: int, column: str) -> Column:
         return F.sum(F.when(F.col("days_back") == days_back, F.col(column)))
@@ -27,8 +35,11 @@ def weekly_bridge(sales: DataFrame) -> DataFrame:
     shelves = (
         weekly.withColumn("days_back", F.explode(F.lit([0, 7])))
         .withColumn("week_start", F.date_add("week_start", "days_back"))
-        .groupBy(*_SHELF_WEEK)
+        .where(F.col("week_start") <= weekly.agg(F.max("week_start")).scalar())
+        .groupBy(*_STORE_WEEK, "product_name")
         .agg(
+            in_week(7, "takings").alias("takings_before"),
+            in_week(0, "takings").alias("takings_now"),
             cents_or_zero(in_week(7, "amount")).alias("before"),
             cents_or_zero(in_week(0, "amount")).alias("now"),
             in_week(7, "units").alias("units_before"),
@@ -38,16 +49,18 @@ def weekly_bridge(sales: DataFrame) -> DataFrame:
     before, now = F.col("before"), F.col("now")
     # Whole-number division keeps this exact. Fractions of a cent go to the price effect.
     volume = F.expr("(before * 100 * (units_now - units_before) div units_before) * 0.01")
-    amounts = {
-        "previous_revenue": before,
+    effects = {
         "volume_effect": volume,
         "price_effect": now - before - volume,
         "new_products": F.when(F.col("units_before").isNull(), now),
         "dropped_products": F.when(F.col("units_now").isNull(), -before),
-        "net_revenue": now,
     }
-    return shelves.groupBy("store_name", "week_start").agg(
-        *(cents_or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items())
+    previous, present = (cents_or_zero(F.sum(name)) for name in ("takings_before", "takings_now"))
+    return shelves.groupBy(*_STORE_WEEK).agg(
+        previous.alias("previous_revenue"),
+        *(cents_or_zero(F.sum(amount)).alias(name) for name, amount in effects.items()),
+        cents_or_zero(present - previous - F.sum(now - before)).alias("other_effect"),
+        present.alias("net_revenue"),
     )
 
 

@@ -1,6 +1,6 @@
 """Returns, which the fact leaves out, traced back to the purchases that they undo."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, cents
@@ -10,12 +10,16 @@ from tillhouse.operators.running import join_as_of
 from tillhouse.sources.inputs import SOURCE_TABLE, read_input
 
 _BUYER_AND_PRODUCT = ("customer_id", "product_name")
+# Quantities are added up exactly, so that three returns of 0.1 don't exceed a purchase of 0.3.
+_UNITS = "decimal(28,6)"
 
 
 def trace_returns(lines: DataFrame) -> DataFrame:
     """Every line of negative quantity, with its customer's last purchase of the product until then.
 
-    The ``finding`` is ``no_purchase``, ``more_than_bought``, ``above_price_paid`` or ``ok``.
+    A purchase is all that the customer bought of the product at one time, at its highest price.
+    The ``finding`` is ``no_purchase``; ``more_than_bought``, if this and the earlier returns of the
+    purchase together exceed it; ``above_price_paid``; or ``ok``.
     """
     quantity, price = F.col("quantity"), cents(F.col("unit_price").cast(MONEY))
     lines = standard_names(lines)
@@ -26,21 +30,36 @@ def trace_returns(lines: DataFrame) -> DataFrame:
         (-quantity).alias("quantity_returned"),
         price.alias("price_refunded"),
     )
-    purchases = lines.where(quantity > 0).select(
-        *_BUYER_AND_PRODUCT,
-        "transaction_date",
-        F.col("transaction_date").alias("bought_at"),
-        quantity.alias("quantity_bought"),
-        price.alias("price_paid"),
+    purchases = (
+        lines.where(quantity > 0)
+        .groupBy(*_BUYER_AND_PRODUCT, "transaction_date")
+        .agg(F.sum(quantity.cast(_UNITS)).alias("bought"), F.max(price).alias("price_paid"))
+        .withColumn("bought_at", F.col("transaction_date"))
     )
+    distinct = returns.groupBy(*returns.columns).agg(F.count("*").alias("copies"))
+    traced = join_as_of(distinct, purchases, _BUYER_AND_PRODUCT, "returned_at", "transaction_date")
+
+    # Returns without a purchase have nothing to add up, and so needn't meet in one task.
+    purchase = Window.partitionBy(*_BUYER_AND_PRODUCT, F.coalesce("bought_at", "returned_at"))
+    order = "returned_at", "transaction_id", "quantity_returned", "price_refunded"
+    units = F.col("quantity_returned").cast(_UNITS)
     finding = (
         F.when(F.col("bought_at").isNull(), "no_purchase")
-        .when(F.col("quantity_returned") > F.col("quantity_bought"), "more_than_bought")
+        .when(F.col("returned") - units * F.col("to_come") > F.col("bought"), "more_than_bought")
         .when(F.col("price_refunded") > F.col("price_paid"), "above_price_paid")
         .otherwise("ok")
     )
-    traced = join_as_of(returns, purchases, _BUYER_AND_PRODUCT, "returned_at", "transaction_date")
-    return traced.withColumn("finding", finding)
+    return (
+        traced.withColumn("returned", F.sum(units * F.col("copies")).over(purchase.orderBy(*order)))
+        .withColumn("to_come", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .select(
+            *returns.columns,
+            "bought_at",
+            F.col("bought").cast("double").alias("quantity_bought"),
+            "price_paid",
+            finding.alias("finding"),
+        )
+    )
 
 
 @job
