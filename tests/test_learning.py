@@ -55,6 +55,15 @@ def test_the_forecast_beats_repeating_the_last_week(spark, warehouse, medium_dat
     assert_same_rows([row[:4] for row in blind], [row[:4] for row in rows])
 
 
+def test_sales_of_long_ago_still_shape_the_weekly_pattern(spark):
+    def monday_forecast(*days):
+        lines = frame(spark, "grocery_transactions", [line(transaction_date=day) for day in days])
+        return demand.forecast_lines(as_sales(lines), FORECAST_START, 1).first().forecast_lines
+
+    recent = ["2025-02-04", "2025-03-04"]
+    assert monday_forecast(*recent, "2024-09-02") > monday_forecast(*recent)
+
+
 def test_churn_scores_rank_like_recency_and_are_calibrated(spark, warehouse, medium_data):
     rows = churn.churn_scores(spark, medium_data, warehouse).collect()
     expected = f"""

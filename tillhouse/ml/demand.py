@@ -14,24 +14,26 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A series' level comes from its recent days; the weekly pattern is steadier and uses more.
+# A series' level comes from its recent days; the weekly pattern is steadier and uses them all.
 LEVEL_DAYS = 28
-PATTERN_DAYS = 84
 # A store's own weekly pattern counts as much as the chain's once it has this many lines.
 PATTERN_PRIOR_LINES = 2_000
 
 _SERIES = ("store_name", "aisle")
 
 
-def forecast_lines(sales: DataFrame, start: date, days: int = 14) -> DataFrame:
+def forecast_lines(
+    sales: DataFrame, start: date, days: int = 14, half_life_weeks: float = 12
+) -> DataFrame:
     """Forecast ``days`` days from ``start`` for every store and aisle that sold recently.
 
     A forecast is the series' level times its store's factor for the weekday, both learned before
     ``start``. Beside it stand ``actual_lines`` and ``baseline_lines``, the last week repeated.
+    All earlier weeks count towards the factors, each half as much as one ``half_life_weeks`` later.
     """
     day_no = F.datediff("sale_day", F.lit(start))
-    first, last = start - timedelta(days=PATTERN_DAYS), start + timedelta(days=days - 1)
-    daily = totals_by(sales.where(F.col("sale_day").between(first, last)), [*_SERIES, "sale_day"])
+    until_the_end = sales.where(F.col("sale_day") < start + timedelta(days=days))
+    daily = totals_by(until_the_end, [*_SERIES, "sale_day"])
     daily = materialize(daily.select(*_SERIES, day_no.alias("day_no"), "line_count"), "daily")
     past = daily.where(F.col("day_no") < 0)
 
@@ -42,7 +44,7 @@ def forecast_lines(sales: DataFrame, start: date, days: int = 14) -> DataFrame:
             F.sum("line_count").alias("recent_lines"),
             _by_weekday(F.when(F.col("day_no") >= -7, F.col("line_count"))).alias("last_week"),
         )
-        .join(_store_patterns(past), "store_name")
+        .join(_store_patterns(past, half_life_weeks), "store_name")
     )
     level, weekday = F.col("recent_lines") / F.col("open_days"), F.col("day_no") % 7
     return (
@@ -84,8 +86,10 @@ def demand_forecast(
     return forecasts.drop("baseline_lines")
 
 
-def _store_patterns(past: DataFrame) -> DataFrame:
+def _store_patterns(past: DataFrame, half_life_weeks: float) -> DataFrame:
     """Per store, seven weekday ``factors`` around 1, and ``open_days`` among the recent days."""
+    weight = F.pow(2.0, (F.floor(F.col("day_no") / 7) + 1) / half_life_weeks)
+    past = past.withColumn("line_count", F.col("line_count") * weight)
     stores = past.groupBy("store_name").agg(
         _by_weekday(F.col("line_count")).alias("own"),
         F.least(F.greatest(-F.min("day_no"), F.lit(7)), F.lit(LEVEL_DAYS)).alias("open_days"),
