@@ -13,6 +13,7 @@ from tests.tables import frame, line
 from tillhouse.analytics.baskets import product_centrality
 from tillhouse.analytics.clusters import name_clusters, product_name_clusters
 from tillhouse.definitions import with_shared_subqueries
+from tillhouse.operators import pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pagerank import shared_group_rank
@@ -71,6 +72,20 @@ def clusters_of(names: list[str]) -> list[tuple]:
     ]
 
 
+def test_two_hundred_giants_are_counted_exactly_without_pairing_them_up(spark, monkeypatch):
+    groups, formed, pair_blocks = random_groups(5000, [100] * 200), [], pairs.pair_blocks
+    groups += [group[:3] for group in groups] * 3
+
+    def recorded(*arguments):
+        formed.append(pair_blocks(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(pairs, "pair_blocks", recorded)
+    expected = [(*pair, count) for pair, count in subsets(groups, 2).items() if count >= 4]
+    assert bag(shared_groups(memberships(spark, groups), 4)) == bag(expected)
+    assert formed[0].count() < subsets(groups, 2).total() / 3
+
+
 @pytest.mark.parametrize("at_least", [1, 3, 5])
 def test_shared_groups_count_small_and_very_large_groups_alike(large, at_least):
     groups = random_groups(200, [200, 190, 150, 130, 70, 65, 64, *[1, 2, 5, 12] * 30])

@@ -62,6 +62,13 @@ def test_lookup_spreads_a_hot_key(large):
     assert largest_share(lookup(rows, dimension, ["key"])) < 1 / 4
 
 
+def test_lookup_slices_every_one_of_two_hundred_hot_keys(large):
+    rows = large.range(6_000_000, numPartitions=8).selectExpr("id", "id % 200 AS key")
+    joined = lookup(rows, large.range(5000).toDF("key"), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 200
+
+
 def test_lookup_broadcasts_only_what_is_small(spark):
     small, huge = spark.range(5000).toDF("key"), spark.range(10**10).toDF("key")
     assert fits_broadcast(small) and not fits_broadcast(huge)

@@ -19,6 +19,7 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     keyed_like: DataFrame | None = None,
+    times: str | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to a ``dimension`` that has few rows per key. Null matches nothing.
 
@@ -28,14 +29,15 @@ def lookup(
     whatever skew remains. Every row is joined either way; a profile only decides where.
 
     The profile is taken from ``keyed_like`` if given: a frame with similar keys that is cheaper to
-    read than ``rows``, or a static one if ``rows`` is a stream.
+    read than ``rows``, or a static one if ``rows`` is a stream. If it holds totals, ``times``
+    names its column with the number of rows that each stands for.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     profile = rows if keyed_like is None else keyed_like
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
-    hot = None if fits_broadcast(dimension) else _hot_keys(profile, key_hash)
+    hot = None if fits_broadcast(dimension) else _hot_keys(profile, key_hash, times)
     if hot is None:
         return rows.join(dimension, list(on), how)
 
@@ -52,18 +54,19 @@ def lookup(
     return sliced.join(copies, [*on, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column, times: str | None) -> DataFrame | None:
     """The number of ``_slices`` for every key that fills more than one, by the key's hash.
 
     Slices grow with the data, so that there are never more than a few dozen for each shuffle
     partition. A key with less than one can't skew a partition, and the list is safe to broadcast.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    smallest_slice = ROWS_PER_SLICE * _PROFILED_SHARE
-    counts = rows.sample(_PROFILED_SHARE, seed=0).groupBy(key_hash.alias("_hot_key")).count()
-    frequent = materialize(counts.where(F.col("count") > smallest_slice), "hot-keys")
+    seen = rows if times else rows.sample(_PROFILED_SHARE, seed=0)
+    weight = F.col(times) if times else F.lit(1 / _PROFILED_SHARE)
+    counts = seen.groupBy(key_hash.alias("_hot_key")).agg(F.sum(weight).alias("count"))
+    frequent = materialize(counts.where(F.col("count") > ROWS_PER_SLICE), "hot-keys")
     if not (total := frequent.agg(F.sum("count")).first()[0]):
         return None
-    per_slice = max(smallest_slice, total / (_SLICES_PER_PARTITION * n_partitions))
+    per_slice = max(ROWS_PER_SLICE, total / (_SLICES_PER_PARTITION * n_partitions))
     slices = F.least(F.ceil(F.col("count") / per_slice), F.lit(4 * n_partitions)).cast("int")
     return frequent.select("_hot_key", slices.alias("_slices")).where("_slices > 1")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 64
-_MASK_BITS = 63
+_GIANTS_PER_MEMBER = 4
 
 
 def shared_groups(memberships: DataFrame, at_least: int = 1) -> DataFrame:
@@ -33,22 +34,18 @@ def shared_groups(memberships: DataFrame, at_least: int = 1) -> DataFrame:
         memberships = lookup(memberships, materialize(frequent, "members"), ["member"], "left_semi")
     sizes = memberships.groupBy("group").count().where(F.col("count") > BLOCK_SIZE)
     sizes = materialize(sizes, "large-groups")
-    by_size = sizes.orderBy(F.desc("count"), "group")
-    giants = [row.group for row in by_size.take(_MASK_BITS)] if at_least > 1 else []
-    is_giant = F.col("group").isin(giants)
-
-    bit = F.array_position(F.lit(giants), F.col("group")) - 1
-    in_giants = memberships.where(is_giant).withColumn("_bit", bit)
+    giants = _giants(sizes) if at_least > 1 and not sizes.isEmpty() else None
+    if giants is None:
+        blocks = _in_blocks(memberships.withColumn("_giant", F.lit(False)), sizes)
+        return _count_pairs(blocks).where(F.col("shared") >= at_least)
+
+    marked = materialize(lookup(memberships, giants, ["group"], "left"), "memberships")
+    marked = marked.withColumn("_giant", F.isnotnull("_bit"))
+    in_giants = marked.where("_giant")
     rank = F.row_number().over(Window.partitionBy("member").orderBy("_bit"))
-    prefixes = in_giants.withColumn("_rank", rank).where(F.col("_rank") >= at_least)
-    to_pair = memberships.where(~is_giant).unionByName(prefixes.select(*memberships.columns))
-
-    pairs = (
-        pair_blocks(_in_blocks(to_pair, sizes), ["group"])
-        .groupBy("a", "b")
-        .agg(F.count_if(~is_giant).alias("shared"))
-    )
-    return (_add_giants(pairs, in_giants) if giants else pairs).where(F.col("shared") >= at_least)
+    prefixes = in_giants.withColumn("_rank", rank).where(F.col("_rank") >= at_least).drop("_rank")
+    pairs = _count_pairs(_in_blocks(marked.where("NOT _giant").unionByName(prefixes), sizes))
+    return _add_giants(pairs, in_giants, giants.count()).where(F.col("shared") >= at_least)
 
 
 def pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -83,22 +80,45 @@ def pair_blocks(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     return inside.unionByName(across)
 
 
+def _giants(large_sizes: DataFrame) -> DataFrame:
+    """The groups that are worth a ``_bit``, numbered from the largest.
+
+    A bit costs every pair a little and saves more the larger its group, so the larger the groups,
+    the more of them get one.
+    """
+    ranked = number_rows(large_sizes, [F.desc("count"), "group"], "_place")
+    worthy = ranked.where(F.col("_place") <= _GIANTS_PER_MEMBER * F.col("count"))
+    return worthy.select("group", (F.col("_place") - 1).alias("_bit"))
+
+
 def _in_blocks(memberships: DataFrame, large_sizes: DataFrame) -> DataFrame:
     block_count = F.coalesce(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(1))
     block = F.pmod(F.hash("member"), block_count)
     return (
         lookup(memberships, large_sizes, ["group"], "left")
-        .groupBy("group", block_count.alias("block_count"), block.alias("block"))
+        .groupBy("group", "_giant", block_count.alias("block_count"), block.alias("block"))
         .agg(F.collect_list("member").alias("members"))
     )
 
 
-def _add_giants(pairs: DataFrame, in_giants: DataFrame) -> DataFrame:
-    """Add to each pair's count the giants that hold both its members."""
-    masks = in_giants.groupBy("member").agg(F.bit_or(F.expr("shiftleft(1L, int(_bit))")))
-    both = F.bit_count(F.col("_mask_a").bitwiseAND(F.col("_mask_b")))
+def _count_pairs(blocks: DataFrame) -> DataFrame:
+    pairs = pair_blocks(blocks, ["group", "_giant"])
+    return pairs.groupBy("a", "b").agg(F.count_if(~F.col("_giant")).alias("shared"))
+
+
+def _add_giants(pairs: DataFrame, in_giants: DataFrame, n_giants: int) -> DataFrame:
+    """Add to each pair's count the giants that hold both members, from masks of 64-bit words."""
+    words = in_giants.groupBy("member", F.expr("int(_bit div 64)").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(_bit % 64))")).alias("bits")
+    )
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word")
+    numbers = F.sequence(F.lit(0), F.lit((n_giants - 1) // 64))
+    mask = F.transform(numbers, lambda n: F.coalesce(F.try_element_at("by_word", n), F.lit(0)))
+    masks = words.groupBy("member").agg(by_word).select("member", mask)
+    both = F.zip_with("_mask_a", "_mask_b", lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    shared = F.coalesce(F.aggregate(both, F.col("shared"), lambda n, more: n + more), "shared")
     return (
         pairs.join(masks.toDF("a", "_mask_a"), "a", "left")
         .join(masks.toDF("b", "_mask_b"), "b", "left")
-        .select("a", "b", (F.col("shared") + F.coalesce(both, F.lit(0))).alias("shared"))
+        .select("a", "b", shared.alias("shared"))
     )
