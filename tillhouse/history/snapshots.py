@@ -1,6 +1,7 @@
-"""Keeping the history of loyalty points from full snapshots of the customers."""
+"""Keeping stored type 2 histories from full snapshots, above all that of loyalty points."""
 
 import logging
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,19 @@ KEY = ("customer_id",)
 TRACKED = ("loyalty_points",)
 
 
+@dataclass(frozen=True)
+class Tracking:
+    """What a history is of; see :func:`~tillhouse.operators.versions.apply_snapshots`."""
+
+    key: tuple[str, ...]
+    tracked: tuple[str, ...]
+    carried: tuple[str, ...] = ()
+    close_missing: bool = True
+
+
+LOYALTY_POINTS = Tracking(KEY, TRACKED)
+
+
 class StaleSnapshotError(ValueError):
     """A snapshot is not newer than everything in the history that it was to change."""
 
@@ -34,27 +48,40 @@ def store_history(table: Table, history: DataFrame) -> None:
     table.replace(_with_closed_month(history))
 
 
-def record_snapshot(table: Table, customers: DataFrame, taken_at: datetime) -> None:
-    """Record a full list of customers and their points. Customers who are not in it have left.
+def last_recorded(table: Table) -> datetime | None:
+    """The time of the last snapshot. Only a history that was stored whole is read to find it."""
+    if committed := table.version().notes.get("snapshot_at"):
+        return datetime.fromisoformat(committed)
+    if not table.exists():
+        return None
+    return table.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+
+
+def record_snapshot(
+    table: Table, rows: DataFrame, taken_at: datetime, tracking: Tracking = LOYALTY_POINTS
+) -> None:
+    """Record all rows of a table, by default the customers with their points, in its history.
 
     Repeating the last snapshot does nothing, and an older one is refused.
     """
     taken_at = naive_utc(taken_at)
     if table.version().notes.get("snapshot_at") == taken_at.isoformat():
         return
-    if (newest := _last_change(table)) is not None and taken_at <= newest:
+    if (newest := last_recorded(table)) is not None and taken_at <= newest:
         raise StaleSnapshotError(f"the snapshot of {taken_at} is not after {newest}")
     never = F.lit(None).cast("timestamp_ntz")
     times = {"snapshot_at": instant(taken_at), "next_snapshot_at": never}
-    _apply(table, customers.withColumns(times), taken_at, taken_at)
+    _apply(table, rows.withColumns(times), taken_at, taken_at, tracking)
 
 
-def record_snapshots(table: Table, snapshots: DataFrame) -> int:
+def record_snapshots(
+    table: Table, snapshots: DataFrame, tracking: Tracking = LOYALTY_POINTS
+) -> int:
     """Record a backlog of full lists, told apart by ``snapshot_at``, in a single write.
 
     Lists that are not newer than the history are refused; their number is returned.
     """
-    at, newest = F.col("snapshot_at"), _last_change(table)
+    at, newest = F.col("snapshot_at"), last_recorded(table)
     is_new = F.lit(True) if newest is None else at > instant(newest)
     times = materialize(snapshots.select(at).distinct(), "snapshot-times")
     refused, first_at, last_at = times.agg(
@@ -63,7 +90,7 @@ def record_snapshots(table: Table, snapshots: DataFrame) -> int:
     if first_at is not None:
         following = successors(times, "snapshot_at", "next_snapshot_at")
         accepted = lookup(snapshots.where(is_new), following, ["snapshot_at"])
-        _apply(table, accepted, first_at, last_at)
+        _apply(table, accepted, first_at, last_at, tracking)
     return refused
 
 
@@ -149,19 +176,15 @@ def customer_history_backfill(
     return warehouse.table("silver", "scd_customers_backfill").replace(history)
 
 
-def _apply(table: Table, snapshots: DataFrame, first_at: datetime, last_at: datetime) -> None:
+def _apply(
+    table: Table, snapshots: DataFrame, first_at: datetime, last_at: datetime, tracking: Tracking
+) -> None:
     """Rewrite, all at once, only the open versions and the months in which some may close."""
     months = {day.replace(day=1) for day in days_through(first_at.date(), last_at.date())}
     changing = {None, *months}
     stored = table.read_partitions(changing).drop("closed_month") if table.exists() else None
-    history = _with_closed_month(apply_snapshots(stored, snapshots, KEY, TRACKED, first_at))
-    table.replace_partitions(history, changing, snapshot_at=last_at.isoformat())
-
-
-def _last_change(table: Table) -> datetime | None:
-    if not table.exists():
-        return None
-    return table.read().agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    history = apply_snapshots(stored, snapshots, first_at=first_at, **asdict(tracking))
+    table.replace_partitions(_with_closed_month(history), changing, snapshot_at=last_at.isoformat())
 
 
 def _with_closed_month(history: DataFrame) -> DataFrame:

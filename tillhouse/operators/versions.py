@@ -24,6 +24,7 @@ def apply_snapshots(
     first_at: datetime,
     *,
     close_missing: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The history after any number of full snapshots that are newer than it, in one pass.
 
@@ -32,17 +33,18 @@ def apply_snapshots(
 
     A version closes at the first snapshot that has other ``tracked`` values for its key or, with
     ``close_missing``, lacks the key. A listed key that is left without an open version gets one.
+    A version also holds the ``carried`` columns of its first snapshot, whose changes close nothing.
     """
     # Packed into structs, nulls compare as equal and the joins remain plain equi-joins.
     packed = {"_key": F.struct(*key), "_values": F.struct(*tracked)}
-    runs = _runs(snapshots.withColumns(packed), close_missing)
+    runs = _runs(snapshots.withColumns(packed), close_missing, carried)
     if history is None:
-        return _as_versions(runs, key)
+        return _as_versions(runs, key, carried)
 
     # A key's leading run is the one that follows straight on from the stored history.
     leads = F.col("_from") == instant(first_at) if close_missing else F.col("_run") == 1
     runs = materialize(runs.withColumn("_leads", leads), "runs")
-    leading = runs.where("_leads").withColumnRenamed("_values", "_listed")
+    leading = runs.where("_leads").withColumnRenamed("_values", "_listed").drop(*carried)
     open_versions = history.where(F.col("valid_to").isNull()).withColumns(packed)
 
     end = F.when(F.col("_values") == F.col("_listed"), F.col("_to")).otherwise(
@@ -50,10 +52,11 @@ def apply_snapshots(
     )
     reviewed = lookup(open_versions, leading, ["_key"], "left").withColumn("valid_to", end)
     continued = open_versions.select(*packed, F.lit(True).alias("_leads")).distinct()
+    opened = runs.join(continued, continued.columns, "left_anti")
     return (
         history.where(F.col("valid_to").isNotNull())
         .unionByName(reviewed.select(*history.columns))
-        .unionByName(_as_versions(runs.join(continued, continued.columns, "left_anti"), key))
+        .unionByName(_as_versions(opened, key, carried))
     )
 
 
@@ -122,15 +125,15 @@ def timeline(history: DataFrame, key: Sequence[str], tracked: Sequence[str]) ->
     )
 
 
-def _runs(snapshots: DataFrame, close_missing: bool) -> DataFrame:
+def _runs(snapshots: DataFrame, close_missing: bool, carried: Sequence[str]) -> DataFrame:
     """The stretches, ``_from`` until ``_to``, in which a key is listed with equal values.
 
     Repeats go first, so that the window holds one row per snapshot at most.
     """
     at, following, values = F.col("snapshot_at"), F.col("next_snapshot_at"), F.col("_values")
-    listings = latest_per_key(
-        snapshots.select("_key", at, following, values), ["_key", "snapshot_at"], ["_values"]
-    )
+    listings = snapshots.select("_key", at, following, values, *carried)
+    listings = latest_per_key(listings, ["_key", "snapshot_at"], ["_values"])
+    as_first_listed = (F.min_by(name, at).alias(name) for name in carried)
     in_time_order = Window.partitionBy("_key").orderBy(at)
     continues = (F.lag("_to").over(in_time_order) == at) & (
         F.lag(values).over(in_time_order) == values
@@ -140,16 +143,17 @@ def _runs(snapshots: DataFrame, close_missing: bool) -> DataFrame:
         .withColumn("_starts", ~continues.eqNullSafe(True))
         .withColumn("_run", F.count_if("_starts").over(in_time_order))
         .groupBy("_key", "_run", values)
-        .agg(F.min(at).alias("_from"), F.max_by("_to", at).alias("_to"))
+        .agg(F.min(at).alias("_from"), F.max_by("_to", at).alias("_to"), *as_first_listed)
     )
 
 
-def _as_versions(runs: DataFrame, key: Sequence[str]) -> DataFrame:
+def _as_versions(runs: DataFrame, key: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """New versions, whose ``scd_id`` depends only on the key and the start."""
     parts = (*(F.col("_key")[name] for name in key), F.col("_from"))
     return runs.select(
         "_key.*",
         "_values.*",
+        *carried,
         F.md5(F.to_json(F.array(*(part.cast("string") for part in parts)))).alias("scd_id"),
         F.col("_from").alias("updated_at"),
         F.col("_from").alias("valid_from"),
