@@ -1,6 +1,6 @@
 """Tables, upserts and scratch space, above all when a write is cut short."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -18,6 +18,7 @@ from tillhouse.sources.catalog import CatalogEntry
 from tillhouse.sources.files import Files
 from tillhouse.sources.schemas import SchemaMismatchError
 from tillhouse.sources.scratch import materialize, tidy_scratch
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Schemas, Warehouse
 
 COLUMNS = "key string, value int, part int"
@@ -154,6 +155,27 @@ def test_retired_folders_are_exactly_those_out_of_use(warehouse, table, rows):
     assert warehouse.retired_folders() == [f"{table.folder}/{first_write}"]
 
 
+@pytest.mark.parametrize(("hours", "n_retired"), [(0, 1), (1, 2)])
+def test_a_table_expires_only_its_own_writes_and_only_in_time(table, rows, hours, n_retired):
+    writer = Table(table.spark, table.name, table.folder, "part", (), timedelta(hours=hours))
+    writer.replace(rows(*STORED))
+    writer.replace_partitions(rows(("z", 9, None)), {None})
+    assert len(writer.retired_folders()) == n_retired
+    assert bag(writer.read()) == bag([*STORED[:2], ("z", 9, None)])
+
+
+def test_a_name_that_no_catalog_takes_stays_recognisable(warehouse):
+    names = {warehouse.full_name("bronze", name) for name in ("RawSales", "rawsales", "rawSales!")}
+    assert len(names) == 3 and all(".`rawsales" in name for name in names)
+
+
+def test_a_log_warns_that_it_keeps_its_first_division(spark, warehouse, caplog):
+    days = spark.range(1).selectExpr("id", "date'2025-01-01' AS a", "date'2025-01-02' AS b")
+    for column in "ab":
+        warehouse.log("bronze", "days", day_of=column).append(days)
+    assert "stays divided by a, not by b" in caplog.text
+
+
 def test_known_columns_are_described_in_the_catalog(spark, warehouse):
     warehouse.stores.replace(spark.range(1).withColumn("store_key", F.lit("k")))
     comments = [column.description for column in spark.catalog.listColumns(warehouse.stores.name)]
@@ -222,6 +244,7 @@ def test_upsert_keeps_the_greatest_row_of_each_key_and_can_be_repeated(table, ro
         outcome = upsert(table, batch, ["key"], ["value"])
         assert bag(table.read()) == bag([("a", 1, 1), ("b", 1, 2), ("c", 5, 1), (None, 2, None)])
     assert (outcome.keys, outcome.repeated_keys, outcome.rows_dropped) == (3, 1, 2)
+    assert table.version().notes == {"keys": 3, "repeated_keys": 1, "rows_dropped": 2}
     assert files_by_partition(table)[2] == before[2]
 
 

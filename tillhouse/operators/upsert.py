@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
@@ -31,6 +31,10 @@ class Upsert:
     rows_dropped: int
     partitions: frozenset[Any]
 
+    def counts(self) -> dict[str, Any]:
+        """What is kept in the notes of the table's version."""
+        return {name: getattr(self, name) for name in ("keys", "repeated_keys", "rows_dropped")}
+
     def __str__(self) -> str:
         return (
             f"{self.keys} keys in {len(self.partitions)} partitions; "
@@ -43,37 +47,62 @@ def high_watermark(rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(F.max(column).alias(column))
 
 
-def newer_than(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
-    """The rows strictly after the target's high watermark; all rows if the target is empty.
+def stored_watermark(table: Table, column: str) -> str | None:
+    """The greatest value of ``column``, as text; none if the table is missing or empty.
 
-    The watermark becomes a literal, so that the filter prunes partitions of ``rows``.
+    Upserts commit it with their rows, so the table is read only after another kind of write. One
+    that can lower it must commit ``watermark=None``.
     """
-    (watermark,) = high_watermark(target, column).select(F.col(column).cast("string")).first()
+    if not table.exists():
+        return None
+    return table.version().notes.get("watermark") or _watermark_text(table.read(), column)
+
+
+def after(rows: DataFrame, column: str, watermark: str | None) -> DataFrame:
+    """The rows strictly after a watermark, if any. As a literal, it prunes their partitions."""
     if watermark is None:
         return rows
     return rows.where(F.col(column) > F.lit(watermark).cast(rows.schema[column].dataType))
 
 
+def newer_than(rows: DataFrame, target: DataFrame, column: str) -> DataFrame:
+    """The rows strictly after the target's high watermark; all rows if the target is empty."""
+    return after(rows, column, _watermark_text(target, column))
+
+
 @tidy_scratch()
-def upsert(table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> Upsert:
+def upsert(
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    watermark: str | None = None,
+) -> Upsert:
     """Leave in the table, for each key, the stored or new row that is greatest in ``order``.
 
-    The result doesn't depend on how the rows are split into batches, or on the order of those.
+    The result doesn't depend on how the rows are split into batches, or on the order of those. The
+    batch's counts are committed with the rows, and so is the newest value of ``watermark``, a date
+    or time column that follows ``order``.
     """
-    batch, outcome = _one_per_key(table, batch, key, order)
+    batch, outcome, newest = _one_per_key(table, batch, key, order, watermark)
+    notes = outcome.counts()
+    if watermark:
+        marks = filter(None, (newest, stored_watermark(table, watermark)))
+        notes["watermark"] = max(marks, default=None)
     if not table.exists():
-        table.replace(batch)
+        table.replace(batch, **notes)
     elif outcome.keys:
         # No key has more than two rows now, so one shuffle can both merge and lay out the files.
-        layout = list(dict.fromkeys([table.partition_by, *table.cluster_by, *key]))
+        layout = _layout(table, key)
         both = table.read_partitions(outcome.partitions).unionByName(batch)
         merged = latest_per_key(both.repartitionByRange(*layout), layout, order)
         table.replace_partitions(
-            merged.sortWithinPartitions(*layout), outcome.partitions, regroup=False
+            merged.sortWithinPartitions(*layout), outcome.partitions, regroup=False, **notes
         )
     return outcome
 
 
+@tidy_scratch()
 def merge(
     table: Table,
     batch: DataFrame,
@@ -88,40 +117,60 @@ def merge(
     ``refuse_repeats`` makes that an error. Also returns the merged table with a ``merge_action``:
     ``inserted``, ``updated``, ``unchanged`` or, for a row that the batch lacks, ``kept``.
     """
-    batch, outcome = _one_per_key(table, batch, key, order)
+    batch, outcome, _ = _one_per_key(table, batch, key, order)
     if refuse_repeats and outcome.repeated_keys:
         raise RepeatedKeyError(f"{outcome.repeated_keys} keys repeat in a batch for {table.name}")
 
-    values = F.struct(*(name for name in batch.columns if name not in key))
-    old = table.read_partitions(outcome.partitions).select(*key, values.alias("_old"))
-    new = batch.select(*key, values.alias("_new"))
+    layout = _layout(table, key)
+    values = F.struct(*(name for name in batch.columns if name not in layout))
+    old = table.read_partitions(outcome.partitions).select(*layout, values.alias("_old"))
+    new = batch.select(*layout, values.alias("_new"))
     action = (
         F.when(F.col("_old").isNull(), "inserted")
         .when(F.col("_new").isNull(), "kept")
         .when(F.col("_old") == F.col("_new"), "unchanged")
         .otherwise("updated")
     )
-    merged = old.join(new, [old[name].eqNullSafe(new[name]) for name in key], "full").select(
-        *(F.coalesce(old[name], new[name]).alias(name) for name in key),
-        F.coalesce("_new", "_old").alias("_values"),
-        action.alias("merge_action"),
+    merged = (
+        old.unionByName(new, allowMissingColumns=True)
+        .repartitionByRange(*layout)
+        .groupBy(*layout)
+        .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+        .select(*layout, F.coalesce("_new", "_old").alias("_values"), action.alias("merge_action"))
+        .select(*layout, "_values.*", "merge_action")
+    )
+    written = table.replace_partitions(
+        merged, outcome.partitions, regroup=False, unlisted=["merge_action"], **outcome.counts()
     )
-    merged = materialize(merged.select(*key, "_values.*", "merge_action"), "merged")
-    table.replace_partitions(merged.drop("merge_action"), outcome.partitions)
-
     others = table.read().where(~in_partitions(table.partition_by, outcome.partitions))
-    return outcome, others.withColumn("merge_action", F.lit("kept")).unionByName(merged)
+    return outcome, others.withColumn("merge_action", F.lit("kept")).unionByName(written)
+
+
+def _watermark_text(rows: DataFrame, column: str) -> str | None:
+    return high_watermark(rows, column).select(F.col(column).cast("string")).first()[0]
+
+
+def _layout(table: Table, key: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([table.partition_by, *table.cluster_by, *key]))
 
 
 def _one_per_key(
-    table: Table, batch: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Upsert]:
-    batch = materialize(latest_per_key(batch, key, order, _rows=F.count("*")), "batch")
-    keys, repeated_keys, rows, partitions = batch.agg(
-        F.count("*"),
-        F.count_if(F.col("_rows") > 1),
-        F.sum("_rows"),
-        F.collect_set(F.struct(table.partition_by)),
-    ).first()
-    values = frozenset(value for (value,) in partitions)
-    return batch.drop("_rows"), Upsert(keys, repeated_keys, (rows or 0) - keys, values)
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    watermark: str | None = None,
+) -> tuple[DataFrame, Upsert, str | None]:
+    """The reduced batch, what it held and its newest ``watermark``, all from a single pass."""
+    observation = Observation()
+    reduced = latest_per_key(batch, key, order, _rows=F.count("*")).observe(
+        observation,
+        F.count("*").alias("keys"),
+        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("rows_dropped"),
+        F.collect_set(F.struct(table.partition_by)).alias("partitions"),
+        F.max(watermark or F.lit(None)).cast("string").alias("newest"),
+    )
+    batch = materialize(reduced.drop("_rows"), "batch")
+    *counts, partitions, newest = observation.get.values()
+    return batch, Upsert(*counts, frozenset(value for (value,) in partitions)), newest

@@ -43,7 +43,7 @@ def backfill_days(
         _unchanged_days(fact.read().where(~in_range))
     )
     report = materialize(report, "backfill-report")
-    fact.replace_partitions(reloaded, days)
+    fact.replace_partitions(reloaded, days, watermark=None)
     return report
 
 

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.columns import DELIVERY_ORDER, LINE, LINE_BY_TIME, MEASURES
-from tillhouse.functions.times import month_start, utc_day
 from tillhouse.jobs import job
+from tillhouse.models.lines import with_sale_day
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.upsert import merge
 from tillhouse.sources.inputs import RAW_LOG, SOURCE_TABLE, read_input
@@ -28,7 +28,7 @@ def merge_upsert(
     ``refuse_repeats`` a source that holds a line twice is an error and the table stays as it is.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("silver", "source_lines", "sale_month")
+    table = warehouse.table("silver", "source_lines", "sale_day")
     if not table.exists():
         raw = read_input(spark, data_dir, RAW_LOG).select(*LINE, *DELIVERY_ORDER)
         table.replace(_as_stored(latest_per_key(raw, LINE_BY_TIME, DELIVERY_ORDER)))
@@ -40,5 +40,4 @@ def merge_upsert(
 
 
 def _as_stored(lines: DataFrame) -> DataFrame:
-    sale_month = month_start(utc_day("transaction_date"))
-    return lines.select(*LINE, *MEASURES, sale_month.alias("sale_month"))
+    return with_sale_day(lines.select(*LINE, *MEASURES))

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import Any
 
@@ -57,11 +57,12 @@ class CatalogEntry:
     def point_at(self, subfolder: str) -> None:
         self._alter(f"SET LOCATION {sql_text(f'{self._folder}/{subfolder}')}")
 
-    def add_partitions(self, column: str, values: Iterable[str]) -> None:
-        """Add whichever are missing of the partitions that lie directly in the table's folder."""
-        missing = set(values) - self._partition_values()
-        if clauses := [_partition(column, value) for value in missing]:
+    def set_partitions(self, column: str, values: Collection[str]) -> None:
+        """Make the partitions exactly the given ones, which lie directly in the table's folder."""
+        present = self._partition_values()
+        if clauses := [_partition(column, value) for value in set(values) - present]:
             self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
+        self._drop_partitions(column, present.difference(values))
 
     def point_partitions_at(
         self, column: str, subfolders: Mapping[str, str], before: Mapping[str, str]
@@ -85,7 +86,10 @@ class CatalogEntry:
             if subfolders[value] != before.get(value)
         ]
         concurrently(self._spark, moves)
-        if clauses := [_partition(column, value) for value in present - subfolders.keys()]:
+        self._drop_partitions(column, present - subfolders.keys())
+
+    def _drop_partitions(self, column: str, values: Collection[str]) -> None:
+        if clauses := [_partition(column, value) for value in values]:
             self._alter("DROP IF EXISTS " + ", ".join(clauses))
 
     def _partition_values(self) -> set[str]:

@@ -4,18 +4,22 @@ A small description lies beside the data, from which a session whose catalog doe
 yet registers it. Each table must have one writer at a time.
 """
 
+import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import utc_day
+from tillhouse.functions.times import utc_day, utc_now
 from tillhouse.sources.catalog import CatalogEntry, fingerprint
 from tillhouse.sources.files import Files
-from tillhouse.sources.partitions import partition_folders, regrouped
+from tillhouse.sources.partitions import in_partitions, partition_folders, regrouped
 from tillhouse.sources.schemas import SchemaMismatchError, require_same_columns
 
+log = logging.getLogger(__name__)
+
 
 class LogTable:
     """An append-only table, divided by the day of the column ``day_of`` if one is named.
@@ -40,6 +44,8 @@ class LogTable:
         return self._files.exists(self._description_path)
 
     def read(self) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.name} has not been written yet")
         self._register()
         return self.spark.table(self.name).drop(self._DERIVED_DAY)
 
@@ -53,7 +59,13 @@ class LogTable:
             self._describe(rows)
         require_same_columns(self.name, self.read().schema, rows.schema)
         day_of = self._files.read_json(self._description_path)["day_of"]
+        if self._day_of not in (None, day_of):
+            log.warning("%s stays divided by %s, not by %s", self.name, day_of, self._day_of)
         rows, partition_by = self._with_day(rows, day_of)
+        if withdrawn := self._withdrawn_days():
+            refusal = F.raise_error(F.lit(f"{self.name} takes no rows for a withdrawn day"))
+            day = F.col(partition_by).cast("string")
+            rows = rows.where(F.when(day.isin(withdrawn), refusal).otherwise(True))
         if partition_by and regroup:
             rows = regrouped(rows, partition_by)
         written = Observation()
@@ -68,6 +80,49 @@ class LogTable:
         self._register()
         return written.get["rows"]
 
+    def withdraw(self, day: date) -> None:
+        """Take a day out of the table for good. Its files stay, but are no longer part of it."""
+        if not self._partition_by():
+            raise ValueError(f"{self.name} is not divided by day")
+        if str(day) not in self._withdrawn_days():
+            self._files.create_json(f"{self.folder}/_withdrawn/{day}.json", {"at": utc_now()})
+        self._register()
+
+    def day_marks(self) -> dict[str, str]:
+        """For every day, a mark that changes whenever its files do. No file is opened for it.
+
+        Rows without a day, and all rows of an undivided table, have the day "".
+        """
+        self.spark.catalog.refreshTable(self.name)
+        files = self.spark.read.format("binaryFile").load(self.folder, recursiveFileLookup=True)
+        day = F.regexp_extract("path", r"=([0-9-]+)/[^/]+$", 1)
+        status = F.xxhash64(day, "_metadata.file_name", "length", "modificationTime")
+        mark = F.hex(F.bit_xor(status))
+        return dict(files.where(~day.isin(self._withdrawn_days())).groupBy(day).agg(mark).collect())
+
+    def count(self) -> int:
+        """The number of rows. Each day's is stored, so only days with new files are counted."""
+        if not (column := self._partition_by()):
+            return self.read().count()
+        folder, marks = f"{self.folder}/_counts", self.day_marks()
+        stored = [name for name in self._files.names_in(folder) if name.endswith(".json")]
+        by_mark = self._files.read_json(f"{folder}/{stored[-1]}") if stored else {}
+        days = {date.fromisoformat(day) if day else None: mark for day, mark in marks.items()}
+        if new := {day: mark for day, mark in days.items() if mark not in by_mark}:
+            self._register()
+            rows = self.spark.table(self.name).where(in_partitions(column, new))
+            counts = dict(rows.groupBy(column).count().collect())
+            by_mark |= {mark: counts.get(day, 0) for day, mark in new.items()}
+            self._files.create_json(f"{folder}/{len(stored):010d}.json", by_mark)
+        return sum(by_mark[mark] for mark in marks.values())
+
+    def _partition_by(self) -> str | None:
+        return self._files.read_json(self._description_path)["partition_by"]
+
+    def _withdrawn_days(self) -> list[str]:
+        names = self._files.names_in(f"{self.folder}/_withdrawn")
+        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+
     def _with_day(self, rows: DataFrame, day_of: str | None) -> tuple[DataFrame, str | None]:
         kind = dict(rows.dtypes).get(day_of)
         if day_of is None or kind == "date":
@@ -93,4 +148,5 @@ class LogTable:
             self._entry.create(StructType.fromJson(description["schema"]), partition_by)
             self._entry.mark(fingerprint(description))
         if partition_by:
-            self._entry.add_partitions(partition_by, partition_folders(self._files, self.folder))
+            days = partition_folders(self._files, self.folder).keys() - self._withdrawn_days()
+            self._entry.set_partitions(partition_by, days)

@@ -5,9 +5,11 @@ version file says which folders are current, so that several partitions change a
 whose catalog doesn't know the table yet can register it. Each table must have one writer at a time.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,9 @@ class Table:
 
     ``partition_by`` names a date or integer column. With ``cluster_by``, the files of a partition
     hold disjoint, sorted ranges of those columns, so that filters on them skip most of it.
+
+    Replaced rows stay on storage for readers who are still at them. With ``expire_after``, a commit
+    removes those that this very object wrote and that were replaced at least that long ago.
     """
 
     def __init__(
@@ -54,6 +59,7 @@ class Table:
         folder: str,
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
+        expire_after: timedelta | None = None,
     ) -> None:
         self.spark = spark
         self.name = name
@@ -64,6 +70,9 @@ class Table:
         self._entry = CatalogEntry(spark, name, folder)
         self._newest = Version()
         self._registered_number = 0
+        self._expire_after = expire_after
+        # The subfolder and partition value of all that this object wrote, and when it was replaced.
+        self._own_writes: dict[tuple[str, str], float | None] = {}
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -114,27 +123,35 @@ class Table:
         *,
         regroup: bool = True,
         audit: Audit | None = None,
+        unlisted: Sequence[str] = (),
         **notes: Any,
-    ) -> None:
+    ) -> DataFrame | None:
         """Make ``rows`` the content of the given partitions, all at once, and leave the others.
 
-        A partition in ``values`` that ``rows`` has nothing for ends up empty.
+        A partition in ``values`` that ``rows`` has nothing for ends up empty. ``unlisted`` columns
+        are written, but are no part of the table; the written rows are then returned with them.
         """
-        previous = self.version()
+        previous, listed = self.version(), rows.drop(*unlisted).schema
         if previous.schema:
-            require_same_columns(self.name, StructType.fromJson(previous.schema), rows.schema)
+            require_same_columns(self.name, StructType.fromJson(previous.schema), listed)
         replaced = {NULL_PARTITION if value is None else str(value) for value in values}
         written = self._write(rows, regroup, audit)
         if stray := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
         kept = {value: at for value, at in previous.subfolders.items() if value not in replaced}
-        schema = previous.schema or rows.schema.jsonValue()
+        schema = previous.schema or listed.jsonValue()
         self.publish(Version(previous.number + 1, schema, kept | written, previous.notes | notes))
+        if not unlisted:
+            return None
+        folders = {f"{self.folder}/{subfolder}" for subfolder in written.values()}
+        return self.spark.read.schema(rows.schema).parquet(*folders)
 
     def publish(self, version: Version) -> None:
         """Switch to files that are written already. Creating the version file is the commit."""
         self._files.create_json(self._version_path(version.number), asdict(version))
         self._register(version)
+        if self._expire_after is not None:
+            self._expire_own_writes(version)
 
     def retired_folders(self) -> list[str]:
         """The folders that the newest version doesn't use: replaced rows and abandoned writes.
@@ -163,8 +180,23 @@ class Table:
         if audit:
             audit(self.spark.read.schema(rows.schema).parquet(target))
         values = partition_folders(self._files, target) if self.partition_by else [""]
+        if self._expire_after is not None:
+            self._own_writes.update({(subfolder, value): None for value in values})
         return dict.fromkeys(values, subfolder)
 
+    def _expire_own_writes(self, version: Version) -> None:
+        now = time.monotonic()
+        for (subfolder, value), replaced_at in list(self._own_writes.items()):
+            if version.subfolders.get(value) == subfolder:
+                continue
+            self._own_writes[subfolder, value] = replaced_at = replaced_at or now
+            if now - replaced_at >= self._expire_after.total_seconds():
+                del self._own_writes[subfolder, value]
+                is_last = all(other != subfolder for other, _ in self._own_writes)
+                part = "" if is_last else f"/{self.partition_by}={value}"
+                system, own_folder = self._files.locate(f"{self.folder}/{subfolder}{part}")
+                system.delete(own_folder, True)
+
     def _register(self, version: Version) -> None:
         """Bring the catalog up to ``version``. If this is cut short, the next read finishes it."""
         known = self._version_in_catalog()

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,23 @@ class Schemas:
 
 
 class Warehouse:
-    """Bronze holds what was loaded, silver the star schema and history, gold what people read."""
-
-    def __init__(self, spark: SparkSession, location: str, schemas: Schemas | None = None) -> None:
+    """Bronze holds what was loaded, silver the star schema and history, gold what people read.
+
+    A process that keeps writing, such as a stream, can pass ``expire_after`` to have the rows that
+    it wrote and later replaced removed after that time; see :class:`Table`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schemas: Schemas | None = None,
+        expire_after: timedelta | None = None,
+    ) -> None:
         self.spark = spark
         self.location = Files(spark).absolute(location)
         self.schemas = schemas or Schemas()
+        self.expire_after = expire_after
         self._created_schemas: set[str] = set()
 
     @classmethod
@@ -60,6 +72,14 @@ class Warehouse:
     def staging(self) -> Table:
         return self.table("bronze", "stg_grocery_transactions", partition_by="ingestion_date")
 
+    @cached_property
+    def quarantine(self) -> Table:
+        return self.table("bronze", "quarantined_transactions", partition_by="ingestion_date")
+
+    @cached_property
+    def digest(self) -> Table:
+        return self.table("silver", "member_totals")
+
     @cached_property
     def customers(self) -> Table:
         return self.table("silver", "dim_customers")
@@ -86,7 +106,7 @@ class Warehouse:
         self, layer: str, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()
     ) -> Table:
         full_name, folder = self.full_name(layer, name), self.folder(layer, name)
-        return Table(self.spark, full_name, folder, partition_by, cluster_by)
+        return Table(self.spark, full_name, folder, partition_by, cluster_by, self.expire_after)
 
     def log(self, layer: str, name: str, day_of: str | None = None) -> LogTable:
         return LogTable(self.spark, self.full_name(layer, name), self.folder(layer, name), day_of)
@@ -125,7 +145,8 @@ class Warehouse:
 
 
 def _table_name(name: str) -> str:
-    """``name`` if catalogs and file systems accept it, else a safe name that is its alone."""
+    """``name`` if catalogs and file systems accept it, else its words and a hash of it."""
     if re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name):
         return name
-    return f"table_{hashlib.sha256(name.encode()).hexdigest()[:24]}"
+    readable = "_".join(re.findall(r"[a-z][a-z0-9]*", name.lower()))[:80] or "table"
+    return f"{readable}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
