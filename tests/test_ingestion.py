@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import bag, largest_share
 from tests.tables import add_files, at, exports, frame, line
 from tillhouse.columns import SOURCE_COLUMNS
-from tillhouse.ingestion import json_exports
+from tillhouse.ingestion import inference, json_exports
 from tillhouse.ingestion.extracts import IngestError, load_table, load_tables, stamp
 from tillhouse.ingestion.source_database import seed_database
 from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_list
@@ -93,6 +94,57 @@ def test_fields_of_the_wrong_type_become_null_or_text(spark):
     }
 
 
+def test_numbers_are_read_as_written(spark):
+    whole = {
+        "9007199254740993.0": 9007199254740993,
+        "7.00000000000000000001": None,
+        "-9223372036854775808": -(2**63),
+        "9223372036854775808.0": None,
+        "12345678.90": None,
+        "1e5": 100_000,
+        "1250E-1": 125,
+        "125e-1": None,
+        "0.0e99999": 0,
+        "1e-99999": None,
+        "0.12345678901234567890123": None,
+        "true": None,
+        '{"a":[1.50,"-2 true"],"a":false}': None,
+    }
+    texts = [f'{{"x": "\\\\", "customer_id": {token}, "aisle": {token}}}' for token in whole]
+    files = frame(spark, "export_files", exports("file_id", [f"[{', '.join(texts)}]"]))
+    lines = frame(spark, "export_records", exports("record_id", texts))
+    seeded = json_exports.source_rows(json_exports.split_documents(files)[0])
+    for rows in (seeded, json_exports.parse_records(lines)):
+        assert dict(rows.select("aisle", "customer_id").collect()) == whole
+
+
+def test_a_nested_repeated_key_hides_no_field(spark):
+    texts = ['{"n":1,"m":{"a":1,"a":2}}', '{"n":2,"m":"x"}']
+    fields = inference.detect_fields(frame(spark, "export_records", exports("record_id", texts)))
+    assert bag(fields) == bag([("n", "bigint", 2, False), ("m", "string", 2, False)])
+
+    text = RECORD.replace('"quantity": 1.0', '"quantity": {"a":1,"a":2}')
+    files = frame(spark, "export_files", exports("file_id", [f"[{text}]"]))
+    verdict = json_exports.check_fields(files)[1].first()
+    assert (verdict.status, verdict.mistyped_fields) == ("refused", "quantity")
+
+
+def test_an_inferred_table_keeps_every_field(spark, warehouse):
+    texts = ['{"a": "x", "a": 1, "A": true, "b.c": 1e1, "": null}', '{"b.c": 2, "t": 1.50}']
+    records = frame(spark, "export_records", exports("record_id", [*texts, '{"t": "7"}']))
+    rows, fields = inference.infer_rows(records)
+    assert fields == {"a": "a", "t": "t", "_": "", "A_2": "A", "b_c": "b.c"}
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "string", "string", "boolean", "double"]
+    assert bag(warehouse.table("bronze", "things").replace(rows)) == bag(
+        [(1, None, None, True, 10), (None, "1.50", None, None, 2), (None, "7", None, None, None)]
+    )
+
+
+def test_the_records_of_one_large_document_are_spread_over_tasks(spark):
+    files = frame(spark, "export_files", exports("file_id", [f"[{','.join([RECORD] * 6000)}]"]))
+    assert largest_share(json_exports.split_documents(files)[0]) < 1 / 4
+
+
 def test_broken_exports_are_set_aside_whole(spark, warehouse, tmp_path):
     # The cut-off and drifted texts are made up for the test.
     cut_off, drifted = f"[{RECORD}, {RECORD[:40]}", f'[{RECORD}, {{"till": 4}}]'
@@ -135,6 +187,37 @@ def test_seeding_without_records_can_be_refused(spark):
     assert database.extract("lines").count() == 1
 
 
+def test_every_rejected_file_is_stored(spark):
+    database, texts = Database.of_session(spark), [f"[{number}" for number in range(25)]
+    seed_database(database, "lines", frame(spark, "export_files", exports("file_id", texts)))
+    assert bag(database.extract("lines_rejected").select("json_text")) == bag(zip(texts))
+
+
+@pytest.mark.parametrize(
+    ("value", "properties"),
+    [
+        ("cast(id / 1e9 AS decimal(20,9))", {}),
+        ("timestamp_seconds(id)", {"preferTimestampNTZ": "false"}),
+        ("float(id / 4000)", {}),
+        ("md5(string(id)) || chr(39)", {"createTableColumnTypes": "value VARCHAR(40)"}),
+    ],
+)
+def test_any_column_with_an_order_can_split_an_extract(spark, value, properties):
+    database = replace(Database.of_session(spark), properties=properties)
+    rows = spark.range(2000).selectExpr("1L AS a", "1L AS b", "1L AS c", f"{value} AS value")
+    database.replace("things", rows)
+    extract = database.extract("things")
+    assert extract.count() == extract.distinct().count() == 2000
+    assert largest_share(extract) < 1 / 4
+
+
+def test_a_split_column_that_is_of_no_use_is_warned_of(spark, caplog):
+    database = replace(Database.of_session(spark), split_by={"things": "same"})
+    database.replace("things", spark.range(100).selectExpr("id", "1 AS same"))
+    assert database.extract("things").count() == 100
+    assert "one connection reads most" in caplog.text
+
+
 def test_an_extract_is_cut_into_even_ranges_despite_outliers(spark):
     database = Database.of_session(spark)
     number = F.when(F.col("id") == 0, 10**15).when(F.col("id") > 9, F.col("id"))

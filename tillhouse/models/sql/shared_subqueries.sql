@@ -121,26 +121,37 @@ sales AS (
 ),
 dated_sales AS (SELECT * FROM sales WHERE transaction_date IS NOT NULL),
 baskets AS (SELECT DISTINCT transaction_id, product FROM sales WHERE transaction_id IS NOT NULL),
+-- All JSON texts. DuckDB prints numbers its own way, so a marked copy has them as text, like "§1e2§".
+json_texts AS (
+    SELECT file_id, record_id, try_cast(json_text AS JSON) AS document,
+           try_cast(array_to_string(list_transform(
+               regexp_extract_all(json_text, '(?s)"(?:[^"\\]|\\.)*"|[0-9-][0-9.eE+-]*|[^"0-9-]+'),
+               lambda token: regexp_replace(token, '^[0-9-].*', '"§\0§"')), '') AS JSON) AS marked
+    FROM (FROM export_files UNION ALL BY NAME FROM export_records)
+),
 -- Export files with their objects, or null if they are not an array of objects.
 opened_files AS (
-    SELECT file_id,
+    SELECT file_id, marked,
            CASE WHEN json_type(document) = 'ARRAY'
                  AND len(list_filter(json_type(document, '$[*]'), lambda t: t <> 'OBJECT')) = 0
                 THEN json_extract(document, '$[*]') END AS objects
-    FROM (SELECT file_id, try_cast(json_text AS JSON) AS document FROM export_files)
+    FROM json_texts
+    WHERE record_id IS NULL
 ),
 json_objects AS (
-    SELECT file_id, unnest(objects) AS o FROM opened_files
+    SELECT file_id, unnest(objects) AS o, unnest(json_extract(marked, '$[*]')) AS marked
+    FROM opened_files
+    WHERE objects IS NOT NULL
     UNION ALL BY NAME
-    SELECT record_id, try_cast(json_text AS JSON) AS o FROM export_records
-    WHERE json_type(try_cast(json_text AS JSON)) = 'OBJECT'
+    SELECT record_id, document AS o, marked FROM json_texts
+    WHERE file_id IS NULL AND json_type(document) = 'OBJECT'
 ),
 -- A value's JSON text casts to a number only if it is one, since text keeps its quotes.
 json_records AS (
-    SELECT file_id, record_id, o ->> 'transaction_id' AS transaction_id,
+    SELECT file_id, record_id, texts[1] AS transaction_id,
            CASE WHEN id = floor(id) THEN try_cast(id AS BIGINT) END AS customer_id,
-           o ->> 'store_name' AS store_name, o ->> 'transaction_date' AS transaction_date,
-           o ->> 'aisle' AS aisle, o ->> 'product_name' AS product_name,
+           texts[2] AS store_name, texts[3] AS transaction_date, texts[4] AS aisle,
+           texts[5] AS product_name,
            try_cast((o -> 'quantity')::VARCHAR AS DOUBLE) AS quantity,
            try_cast((o -> 'unit_price')::VARCHAR AS DOUBLE) AS unit_price,
            try_cast((o -> 'total_amount')::VARCHAR AS DOUBLE) AS total_amount,
@@ -148,7 +159,11 @@ json_records AS (
            try_cast((o -> 'final_amount')::VARCHAR AS DOUBLE) AS final_amount,
            CASE WHEN points = floor(points) THEN try_cast(points AS BIGINT) END AS loyalty_points
     FROM (SELECT *, try_cast((o -> 'customer_id')::VARCHAR AS DECIMAL(38, 18)) AS id,
-                 try_cast((o -> 'loyalty_points')::VARCHAR AS DECIMAL(38, 18)) AS points
+                 try_cast((o -> 'loyalty_points')::VARCHAR AS DECIMAL(38, 18)) AS points,
+                 list_transform(
+                     json_extract_string(marked, ['transaction_id', 'store_name',
+                                                  'transaction_date', 'aisle', 'product_name']),
+                     lambda text: regexp_replace(text, '"?§([0-9.eE+-]+)§"?', '\1', 'g')) AS texts
           FROM json_objects)
 ),
 -- Every convertible cell of the all-text extract, read in each of the staging types.

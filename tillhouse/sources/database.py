@@ -1,23 +1,36 @@
 """Relational databases, written and read in parallel over JDBC."""
 
+import logging
+import math
+import re
 import uuid
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import pairwise
+from decimal import Decimal
+from os.path import commonprefix
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import with_utc_times
 from tillhouse.session import is_local
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
 # Column types that a table can be cut into ranges by, those with the finest grain first.
-_SPLIT_TYPES = ("timestamp_ntz", "bigint", "int", "date", "double")
-_COLUMNS_TRIED = 3
+_SPLIT_TYPES = (
+    *("timestamp_ntz", "timestamp", "bigint", "int", "decimal", "date", "double", "float"),
+    *("smallint", "tinyint", "string"),
+)
+_SAMPLED_PER_CONNECTION = 250
 _ROWS_PER_REQUEST = "10000"
 
 
@@ -26,12 +39,14 @@ class Database:
     """A database and how many connections it may be sent at once.
 
     ``properties`` are passed on to Spark's JDBC source, for example ``user`` and ``password``.
+    ``split_by`` names, by table, the column to cut extracts by. It should be an indexed one.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    split_by: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -59,47 +74,57 @@ class Database:
                 return stored
         raise RuntimeError(f"{table} holds {stored} rows after writing {expected}")
 
-    def extract(self, table: str, split_by: str | None = None) -> DataFrame:
+    def extract(self, table: str) -> DataFrame:
         """All rows and columns of a table, read as ranges of about equal size.
 
-        ``split_by`` should be indexed. By default a few time and number columns are tried, until
-        one has no dominant value. A table without any is read over a single connection.
+        Unless ``split_by`` names its column, all that have an order are tried, until one has no
+        dominant value and few nulls. There is a warning if the best still leaves most to one task.
         """
         whole = self._reader().load(dbtable=_quoted(table))
-        suitable = [name for best in _SPLIT_TYPES for name, kind in whole.dtypes if kind == best]
-        rows, most_cuts = whole, 0
-        for column in [split_by] if split_by else suitable[:_COLUMNS_TRIED]:
-            cuts = set(self._quantiles(table, column))
-            if len(cuts) > most_cuts:
-                rows, most_cuts = self._read_ranges(table, column, cuts), len(cuts)
-            if most_cuts == self.connections - 1:
+        kinds = [(name, kind.partition("(")[0]) for name, kind in whole.dtypes]
+        suitable = [name for best in _SPLIT_TYPES for name, kind in kinds if kind == best]
+        rows, largest_share = whole, 1.0
+        for column in [self.split_by[table]] if table in self.split_by else suitable:
+            if largest_share <= 1.5 / self.connections:
                 break
+            cuts, share = _even_cuts(self._sample(table, column), self.connections)
+            if share < largest_share:
+                rows, largest_share = self._read_ranges(table, column, cuts), share
+        if largest_share > max(0.5, 1.5 / self.connections):
+            log.warning("no column splits %s, so one connection reads most of it", table)
         return with_utc_times(rows)
 
-    def _quantiles(self, table: str, split_by: str) -> list[Any]:
-        """Where to cut a column. Ranges of equal width are lopsided, but do for this one column."""
+    def _sample(self, table: str, split_by: str) -> list[Any]:
+        """Some values of a column; none if the database can't order them.
+
+        Ranges of equal width are lopsided, but do for reading this one column.
+        """
         column = _quoted(split_by)
-        low, high = self._select_one(
-            f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {_quoted(table)}'
-        )
-        steps = range(1, self.connections)
-        if low == high or not steps:
+        ends = f'SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {_quoted(table)}'
+        try:
+            statement = self._reader().load(query=ends)
+        except (Py4JJavaError, PySparkException) as refusal:
+            log.info("%s can't be split by %s: %s", table, column, str(refusal).partition("\n")[0])
             return []
-        even_cuts = [low + (high - low) * step // self.connections for step in steps]
-        quantiles = F.percentile_approx(split_by, [step / self.connections for step in steps])
-        return self._read_ranges(table, split_by, even_cuts).agg(quantiles).first()[0]
+        low, high = statement.first()
+        if low is None:
+            return []
+        steps = (step / self.connections for step in range(1, self.connections))
+        values = self._read_ranges(table, split_by, [_between(low, high, step) for step in steps])
+        shuffled = values.select(f"`{split_by.replace('`', '``')}`").orderBy(F.rand(seed=0))
+        return [value for (value,) in shuffled.take(_SAMPLED_PER_CONNECTION * self.connections)]
 
     def _read_ranges(self, table: str, split_by: str, cuts: Iterable[Any]) -> DataFrame:
-        """One task per range between ``cuts``, and one for nulls. Each row is in exactly one."""
+        """One task per range between ``cuts``, and one for nulls.
+
+        Each range rules out all before it, so a row is in exactly one however text is collated.
+        """
         column = _quoted(split_by)
-        bounds = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in sorted(set(cuts))]
-        ranges = [
-            f"{column} IS NULL",
-            f"{column} < {bounds[0]}",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)),
-            f"{column} >= {bounds[-1]}",
-        ]
-        return self._reader().jdbc(self.url, _quoted(table), predicates=ranges)
+        bounds = list(dict.fromkeys(map(_literal, cuts)))
+        passed = [f"{column} >= {bound}" for bound in bounds]
+        ranges = [[*passed[:number], f"{column} < {bound}"] for number, bound in enumerate(bounds)]
+        predicates = [f"{column} IS NULL", *map(" AND ".join, (*ranges, passed))]
+        return self._reader().jdbc(self.url, _quoted(table), predicates=predicates)
 
     def _select_one(self, query: str) -> tuple[Any, ...]:
         return tuple(self._reader().load(query=query).first())
@@ -109,5 +134,32 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, **(options | self.properties))
 
 
+def _even_cuts(sample: list[Any], n_ranges: int) -> tuple[list[Any], float]:
+    """The quantiles of a sample, and the share of it in the fullest range, that of nulls too."""
+    values = sorted(value for value in sample if value is not None)
+    if not values:
+        return [], 1.0
+    cuts = [values[len(values) * step // n_ranges] for step in range(1, n_ranges)]
+    sizes = Counter(None if value is None else bisect_right(cuts, value) for value in sample)
+    return cuts, max(sizes.values()) / len(sample)
+
+
+def _between(low: Any, high: Any, share: float) -> Any:
+    if isinstance(low, str):
+        start = commonprefix([low, high])
+        first, last = (ord(f"{end} "[len(start)]) for end in (low, high))
+        return start + chr(round(first + (last - first) * share))
+    return low + (high - low) * (Decimal(f"{share:.3f}") if isinstance(low, Decimal) else share)
+
+
+def _literal(cut: Any) -> str:
+    """SQL for a value at or near ``cut``. Text ends before any character that needs an escape."""
+    if isinstance(cut, str | date):
+        return "'" + re.match(r"[\w .:/@-]{0,200}", str(cut))[0] + "'"
+    if not math.isfinite(cut):
+        return "0"
+    return f"{cut:f}" if isinstance(cut, Decimal) else str(cut)
+
+
 def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
