@@ -76,6 +76,27 @@ def test_lines_that_a_dimension_lacks_drop_out(any_size):
     assert sorted(row.loyalty_points for row in kept) == [5, 10, 11, 20]
 
 
+def test_keys_are_those_that_the_dimensions_store(any_size):
+    rows = staged(any_size, load("2025-02-01", line()))
+    known = dimensions_of(rows)._asdict().items()
+    rekeyed = (members.withColumn(f"{kind}_key", F.lit(f"{kind} 1")) for kind, members in known)
+    keys = fact.fact_rows(rows, dimensions.Dimensions(*rekeyed)).select(*fact.KEYS[1:])
+    assert bag(keys) == bag([("customer 1", "store 1", "product 1")])
+
+
+def test_a_first_load_reads_the_raw_log_three_times_at_most(large, sample_data, monkeypatch):
+    rows, reads = staging.read_staged(large, sample_data), large.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(fact, "read_staged", lambda *_: rows.mapInArrow(counted, rows.schema))
+    fact.fact_transactions(large, sample_data)
+    assert 0 < reads.value <= 3 * rows.count()
+
+
 def test_the_view_follows_its_tables_and_prunes_days(spark, warehouse, tmp_path):
     data_dir = add_files(tmp_path, raw_grocery_transactions=load("2025-02-01", *priced(kale=1)))
     summary.sales_summary(spark, data_dir, warehouse)
@@ -92,6 +113,7 @@ def test_products_whose_keys_collide_stay_apart_in_the_summary(spark, tmp_path):
     data_dir = add_files(tmp_path, raw_grocery_transactions=load("2025-02-01", *lines))
     rows = summary.sales_summary(spark, data_dir).select("product_name", "total_transactions")
     assert bag(rows) == bag([("A-B", 1), ("A", 1)])
+    assert fact.fact_incremental(spark, data_dir).count() == 1
 
 
 def test_night_after_night_of_incremental_loads(spark, warehouse):
@@ -130,17 +152,30 @@ def test_the_stored_summary_swaps_corrections_and_leaves_other_days(spark, wareh
 def test_refreshed_dimensions_equal_rebuilt_ones(spark, warehouse):
     first, second = load("2025-02-02", *EDGE_LINES[:6]), load("2025-02-02 14:00", *EDGE_LINES[4:])
     backdated = load("2025-02-01", line(unit_price=90.0, store_name="closed shop"))
-    for loads in ([first], [first, second], [first, second], [first, second, backdated]):
-        rows = staged(spark, *loads)
-        refreshed = refresh_dimensions(warehouse, rows)
-        assert list(map(bag, refreshed)) == list(map(bag, dimensions_of(rows)))
+    for rows in (first, second, [], backdated, second):
+        warehouse.raw.append(frame(spark, "raw_grocery_transactions", rows))
+        staging.rebuild_staging(warehouse)
+        rebuilt = dimensions_of(staging.stage(warehouse.raw.read()))
+        assert list(map(bag, refresh_dimensions(warehouse))) == list(map(bag, rebuilt))
+
+
+def test_a_raw_day_that_is_corrected_in_place_or_purged_is_followed(spark, warehouse):
+    loads = [row for n in (1, 2, 3) for row in load(f"2025-02-0{n}", line(unit_price=float(n)))]
+    warehouse.raw.append(frame(spark, "raw_grocery_transactions", loads))
+
+    def mean_price():
+        staging.rebuild_staging(warehouse)
+        return refresh_dimensions(warehouse).product.first().avg_unit_price
 
+    def overwrite(day, rows):
+        raw = frame(spark, "raw_grocery_transactions", rows).drop("ingestion_date")
+        raw.write.parquet(f"{warehouse.raw.folder}/ingestion_date={day}", mode="overwrite")
 
-def test_refreshing_dimensions_does_not_read_the_prices_of_old_loads(spark, warehouse):
-    refresh_dimensions(warehouse, staged(spark, load("2025-02-01", line(unit_price=1.0))))
-    tampered = load("2025-02-01", line(unit_price=100.0))
-    rows = staged(spark, tampered, load("2025-02-02", line(unit_price=3.0)))
-    assert refresh_dimensions(warehouse, rows).product.first().avg_unit_price == 2
+    assert mean_price() == 2
+    overwrite("2025-02-01", [loads[0] | {"unit_price": 7.0}])
+    assert mean_price() == 4
+    overwrite("2025-02-02", [])
+    assert mean_price() == 5 and warehouse.raw.count() == 2
 
 
 def test_staging_converts_only_the_days_that_grew(spark, warehouse):

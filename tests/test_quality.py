@@ -52,6 +52,14 @@ def test_nulls_are_neither_repeats_nor_orphans_and_broken_checks_stop_nothing(sp
         checks.run_checks(spark, models, declared[:1], must_pass=True)
 
 
+def test_a_failure_of_storage_is_not_taken_for_a_broken_check(spark, tmp_path):
+    # The file is made up for the test, and is no Parquet.
+    (tmp_path / "rows.parquet").write_text("unreadable")
+    models = {"lost": spark.read.schema("id int").parquet(str(tmp_path))}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        checks.run_checks(spark, models, checks.unique("lost", "id"))
+
+
 def test_every_rejected_row_has_its_first_reason(spark):
     rejected = rejected_rows(raw_log(spark, load("2025-02-01", *EDGE_LINES)))
     assert dict(rejected.select("transaction_id", "reason").collect()) == {

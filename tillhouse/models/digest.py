@@ -1,8 +1,8 @@
 """Rebuilding the dimensions every night without reading all of staging every night.
 
-The digest is the little that the dimensions need to know: each customer's latest line, the store
-names, and each product's sum of prices. Condensing it together with the rows of the new loads gives
-the same digest as condensing all rows.
+The digest is a stored table of :func:`~tillhouse.models.dimensions.member_totals`. Merging it with
+the totals of new ingestion days gives the totals of all days. Those of the newest day are kept
+apart, so that a second load on that day replaces just them.
 """
 
 from datetime import date
@@ -11,41 +11,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_day
 from tillhouse.jobs import job
-from tillhouse.models.dimensions import (
-    NATURAL_KEYS,
-    POINTS_ORDER,
-    Dimensions,
-    customers_of,
-    latest_points,
-    prices_of,
-    products_at,
-    store_dimensions,
-    stores_of,
-)
+from tillhouse.models.dimensions import Dimensions, member_totals, merge_totals, store_dimensions
 from tillhouse.models.staging import read_staged
+from tillhouse.sources.partitions import partitions_of
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-_CUSTOMERS, _STORES, _PRODUCTS = range(3)
 
-_stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-
-
-def refresh_dimensions(warehouse: Warehouse, staged: DataFrame, full: bool = False) -> Dimensions:
-    """Replace the three dimensions with those of all of ``staged``, which must only ever grow.
-
-    Pass ``full`` to ignore the digest, for example after earlier rows were staged differently.
-    """
-    digest = warehouse.table("silver", "dimension_digest", "part")
-    _catch_up(digest, staged, full)
-    built = Dimensions(
-        customers_of(digest.read_partitions([_CUSTOMERS])),
-        stores_of(digest.read_partitions([_STORES])),
-        products_at(digest.read_partitions([_PRODUCTS])),
-    )
-    return store_dimensions(warehouse, built)
+def refresh_dimensions(warehouse: Warehouse) -> Dimensions:
+    """Replace the three dimensions with those of the warehouse's whole staging table."""
+    return store_dimensions(warehouse, _catch_up(warehouse.digest, warehouse.staging))
 
 
 @job
@@ -60,45 +36,39 @@ def dimensions_incremental(
     Returns the members of all three, with the ``dimension`` that each belongs to.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    staged = read_staged(spark, data_dir)
-    if not warehouse.customers.exists():
-        refresh_dimensions(warehouse, staged.where(F.col("ingestion_date") < catch_up_from))
+    staged, is_later = read_staged(spark, data_dir), F.col("ingestion_date") >= catch_up_from
+    if not warehouse.staging.exists():
+        warehouse.staging.replace(staged.where(~is_later))
+        refresh_dimensions(warehouse)
+    later = staged.where(is_later)
+    warehouse.staging.replace_partitions(later, partitions_of(later, "ingestion_date"))
     members = (
         rows.withColumnRenamed(f"{kind}_key", "member_key").select(
             F.lit(kind).alias("dimension"), "*"
         )
-        for kind, rows in refresh_dimensions(warehouse, staged)._asdict().items()
+        for kind, rows in refresh_dimensions(warehouse)._asdict().items()
     )
-    return reduce(_stack, members)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), members)
 
 
-def _catch_up(digest: Table, staged: DataFrame, full: bool) -> None:
-    """Add the loads after the digest's last one. If the earlier loads have changed, start over.
+def _catch_up(digest: Table, staging: Table) -> DataFrame:
+    """Add the days that the digest lacks. If an older day was restaged or removed, start over.
 
-    How far the digest reaches is committed with its rows, so no load is ever added twice.
+    The folder of every day that the digest covers is committed with it. A restaged day lies in a
+    new folder, so changes show without reading a row, and no day is ever added twice.
     """
-    notes = {} if full else digest.version().notes
-    mark = F.lit(notes.get("last_load")).cast("timestamp_ntz")
-    is_known = F.col("_ingested_at") <= mark
-    row_count, known_count, last_load = staged.agg(
-        F.count("*"), F.count_if(is_known), F.max("_ingested_at").cast("string")
-    ).first()
-    continues = known_count > 0 and known_count == notes["row_count"]
-    if continues:
-        staged = staged.where(~is_known & (F.col("ingestion_date") >= utc_day(mark)))
-
-    parts = []
-    for part, rows, condense in (
-        (_CUSTOMERS, staged.select("customer_id", *POINTS_ORDER), latest_points),
-        (_STORES, staged.select("store_name"), lambda names: names.distinct()),
-        (_PRODUCTS, prices_of(staged), _price_sums),
-    ):
-        if continues:
-            rows = rows.unionByName(digest.read_partitions([part]).select(*rows.columns))
-        parts.append(condense(rows).withColumn("part", F.lit(part)))
-    digest.replace(reduce(_stack, parts), regroup=False, last_load=last_load, row_count=row_count)
-
-
-def _price_sums(prices: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("price_sum", "price_count"))
-    return prices.groupBy(*NATURAL_KEYS["product"]).agg(*sums)
+    folders, notes = staging.version().subfolders, digest.version().notes
+    known, kept_apart = notes.get("folders", {}), notes.get("newest")
+    stale = {day for day, folder in known.items() if folders.get(day) != folder}
+    if not stale <= {kept_apart}:
+        known = {}
+    unread = [date.fromisoformat(day) for day in folders if folders[day] != known.get(day)]
+    if known and not stale and not unread:
+        return digest.read()
+
+    newest, rows = max(unread, default=None), staging.read_partitions(unread)
+    totals = member_totals(rows.withColumn("newest", F.col("ingestion_date") == newest), "newest")
+    if known:
+        held = digest.read().where(~F.col("newest")) if stale else digest.read()
+        totals = merge_totals(totals.unionByName(held.withColumn("newest", F.lit(False))), "newest")
+    return digest.replace(totals, folders=folders, newest=newest)

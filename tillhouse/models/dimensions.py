@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrently import concurrently
@@ -13,6 +13,8 @@ from tillhouse.jobs import job
 from tillhouse.models.sales import totals_by
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.sizing import spread_if_small
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,6 +24,7 @@ NATURAL_KEYS = {
     "store": ("store_name",),
     "product": ("product_name", "aisle"),
 }
+_SPELLED = {name: kind for kind, names in NATURAL_KEYS.items() for name in names}
 
 # A customer's points are those of their line that is greatest in these columns.
 POINTS_ORDER = ("transaction_date", "_ingested_at", "loyalty_points")
@@ -80,15 +83,53 @@ def products_at(prices: DataFrame) -> DataFrame:
     return with_key(totals.select(*natural_key, mean_price), "product")
 
 
+def member_totals(staged: DataFrame, *by: str) -> DataFrame:
+    """All that the three dimensions need to know of some lines, from a single pass over them.
+
+    There is a row per ``kind`` of member, spelling and ``by`` columns, with its ``line_count``, a
+    customer's ``latest`` line and a product's sum of prices. The other kinds' columns are null.
+    """
+
+    def only(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    lines = staged.select(*by, *_SPELLED, *POINTS_ORDER, "unit_price")
+    entries = lines.withColumn("kind", F.explode(F.lit(list(NATURAL_KEYS)))).select(
+        *by,
+        "kind",
+        *(only(kind, F.col(name)).alias(name) for name, kind in _SPELLED.items()),
+        F.lit(1).alias("line_count"),
+        only("customer", F.struct(*POINTS_ORDER)).alias("latest"),
+        only("product", F.col("unit_price")).alias("price_sum"),
+        only("product", F.isnotnull("unit_price").cast("int")).alias("price_count"),
+    )
+    return merge_totals(entries, *by)
+
+
+def merge_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """The :func:`member_totals` of all lines, given those of parts of them."""
+    sums = (F.sum(name).alias(name) for name in ("line_count", "price_sum", "price_count"))
+    return totals.groupBy(*_SPELLED, "kind", *by).agg(F.max("latest").alias("latest"), *sums)
+
+
 def rebuild_dimensions(warehouse: Warehouse, staged: DataFrame) -> Dimensions:
     """Replace the three dimension tables with those of ``staged``, and return them."""
-    built = Dimensions(customers_of(staged), stores_of(staged), products_of(staged))
-    return store_dimensions(warehouse, built)
+    return store_dimensions(warehouse, stored_totals(staged))
+
 
+def stored_totals(staged: DataFrame) -> DataFrame:
+    """The :func:`member_totals` as a scratch table, to build dimensions and resolve keys from."""
+    return materialize(member_totals(spread_if_small(staged)), "member-totals")
 
-def store_dimensions(warehouse: Warehouse, dimensions: Dimensions) -> Dimensions:
-    """Replace the three dimension tables, side by side, and return them."""
-    pairs = zip(_tables(warehouse), dimensions, strict=True)
+
+def store_dimensions(warehouse: Warehouse, totals: DataFrame) -> Dimensions:
+    """Replace the three dimension tables, side by side, with those of :func:`member_totals`."""
+    built = Dimensions(
+        customers_of(totals.where(F.col("kind") == "customer").select("customer_id", "latest.*")),
+        stores_of(totals),
+        products_at(totals.dropna(subset="product_name")),
+    )
+    pairs = zip(_tables(warehouse), built, strict=True)
     writes = [partial(table.replace, rows) for table, rows in pairs]
     return Dimensions(*concurrently(warehouse.spark, writes))
 

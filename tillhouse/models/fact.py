@@ -6,6 +6,7 @@ names and aisles run together into the same key.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import DELIVERY_ORDER, MEASURES
 from tillhouse.jobs import job
-from tillhouse.models.dimensions import NATURAL_KEYS, Dimensions, rebuild_dimensions
+from tillhouse.models.dimensions import NATURAL_KEYS, Dimensions, store_dimensions, stored_totals
 from tillhouse.models.lines import (
     current_lines,
     has_amount,
@@ -24,7 +25,7 @@ from tillhouse.models.lines import (
 from tillhouse.models.members import own_member, with_members
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.sizing import spread_if_small
-from tillhouse.operators.upsert import Upsert, newer_than, upsert
+from tillhouse.operators.upsert import Upsert, after, stored_watermark, upsert
 from tillhouse.sources.scratch import tidy_scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -33,15 +34,23 @@ log = logging.getLogger(__name__)
 KEYS = ("transaction_key", "customer_key", "store_key", "product_key")
 FACT_COLUMNS = (*KEYS, "transaction_date", *MEASURES, "ingestion_date")
 
+# What an upsert takes for one fact. Lines whose values run together share a ``transaction_key``,
+# but they then differ in one of the further columns of ``BY_LINE``.
+BY_KEY = ("transaction_key",)
+BY_LINE = (*BY_KEY, "customer_key", "store_key", "transaction_date", "aisle")
 
-def fact_rows(staged: DataFrame, dimensions: Dimensions | None = None) -> DataFrame:
+
+def fact_rows(
+    staged: DataFrame, dimensions: Dimensions | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """One fact row per valid staged row, repeats included, with keys resolved in ``dimensions``.
 
-    Without dimensions the rows get the keys that the next rebuild will hold.
+    Without dimensions the rows get the keys that the next rebuild will hold. Given the member
+    ``totals`` that the dimensions were built from, the rows aren't read for their spellings.
     """
     if dimensions is None:
         return _as_facts(_with_own_members(spread_if_small(valid_lines(staged))))
-    return _as_facts(with_members(staged, **dimensions._asdict()).where(has_amount()))
+    return _as_facts(with_members(staged, totals, **dimensions._asdict()).where(has_amount()))
 
 
 def current_facts(staged: DataFrame) -> DataFrame:
@@ -49,22 +58,27 @@ def current_facts(staged: DataFrame) -> DataFrame:
     return _as_facts(_with_own_members(current_lines(staged)))
 
 
-def upsert_facts(warehouse: Warehouse, facts: DataFrame) -> Upsert:
+def upsert_facts(warehouse: Warehouse, facts: DataFrame, key: Sequence[str] = BY_KEY) -> Upsert:
     """Merge fact rows into the fact table. An older delivery never replaces a newer one."""
-    outcome = upsert(warehouse.fact, facts, ["transaction_key"], DELIVERY_ORDER)
+    outcome = upsert(warehouse.fact, facts, key, DELIVERY_ORDER, watermark="ingestion_date")
     log.info("%s took %s", warehouse.fact.name, outcome)
     return outcome
 
 
-def load_new_facts(warehouse: Warehouse, staged: DataFrame, dimensions: Dimensions) -> Upsert:
+@tidy_scratch()
+def load_new_facts(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    dimensions: Dimensions,
+    totals: DataFrame | None = None,
+    key: Sequence[str] = BY_KEY,
+) -> Upsert:
     """Upsert the rows ingested after the fact's newest ingestion day; all, if it has none.
 
     The watermark is a day, so a second load on that day waits for the next day's extract.
     """
-    if warehouse.fact.exists():
-        staged = newer_than(staged, warehouse.fact.read(), "ingestion_date")
-    with tidy_scratch():
-        return upsert_facts(warehouse, fact_rows(staged, dimensions))
+    staged = after(staged, "ingestion_date", stored_watermark(warehouse.fact, "ingestion_date"))
+    return upsert_facts(warehouse, fact_rows(staged, dimensions, totals), key)
 
 
 @job
@@ -74,7 +88,8 @@ def fact_transactions(
     """Load every valid raw row into a new fact table, keeping rows that repeat a key."""
     warehouse = warehouse or Warehouse.scratch(spark)
     staged = read_staged(spark, data_dir)
-    facts = fact_rows(staged, rebuild_dimensions(warehouse, staged))
+    totals = stored_totals(staged)
+    facts = fact_rows(staged, store_dimensions(warehouse, totals), totals)
     return warehouse.fact.replace(facts).select(*FACT_COLUMNS)
 
 
@@ -88,9 +103,10 @@ def fact_incremental(
     """Load the fact with the log before ``catch_up_from``, then catch up by upserting the rest."""
     warehouse = warehouse or Warehouse.scratch(spark)
     staged = read_staged(spark, data_dir)
-    dimensions = rebuild_dimensions(warehouse, staged)
-    load_new_facts(warehouse, staged.where(F.col("ingestion_date") < catch_up_from), dimensions)
-    load_new_facts(warehouse, staged, dimensions)
+    totals = stored_totals(staged)
+    dimensions = store_dimensions(warehouse, totals)
+    for log_so_far in (staged.where(F.col("ingestion_date") < catch_up_from), staged):
+        load_new_facts(warehouse, log_so_far, dimensions, totals)
     return warehouse.fact.read().select(*FACT_COLUMNS)
 
 

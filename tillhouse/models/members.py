@@ -1,4 +1,4 @@
-"""Finding the customer, store and product of every line, without shuffling the lines."""
+"""Finding the customer, store and product of every line."""
 
 from functools import partial
 
@@ -10,43 +10,43 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.text import standard_name
 from tillhouse.models.dimensions import NATURAL_KEYS
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import fits_broadcast, spread_if_small
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.scratch import materialize
 
 
-def with_members(lines: DataFrame, **dimensions: DataFrame) -> DataFrame:
-    """Add a struct per dimension, such as ``store``, with the member's key and standard names.
+def with_members(
+    lines: DataFrame, totals: DataFrame | None = None, **dimensions: DataFrame
+) -> DataFrame:
+    """Add a struct per dimension, such as ``store``, with the key and names that it stores.
 
     Lines that a dimension lacks drop out. Each distinct spelling is title-cased and looked up just
-    once. If those are few enough to broadcast, they are joined back. If not, only the unknown ones
-    are, to remove their lines, and the other lines hash their own key.
+    once, and then joined back. ``totals`` saves reading the lines for their spellings: it is the
+    :func:`~tillhouse.models.dimensions.member_totals` of any rows that include them.
     """
-    searches = [partial(_find_spellings, lines, kind, rows) for kind, rows in dimensions.items()]
+    totals = lines.withColumn("line_count", F.lit(1)) if totals is None else totals
+    searches = [partial(_find_spellings, totals, kind, rows) for kind, rows in dimensions.items()]
     found = dict(zip(dimensions, concurrently(lines.sparkSession, searches), strict=True))
     lines = spread_if_small(lines)
     for kind, spellings in found.items():
-        natural_key, is_known = list(NATURAL_KEYS[kind]), F.col(kind).isNotNull()
-        if fits_broadcast(spellings):
-            lines = lines.join(F.broadcast(spellings.where(is_known)), natural_key)
-            continue
-        unknown = materialize(spellings.where(~is_known).drop(kind), "unknown-members")
-        if not unknown.isEmpty():
-            lines = lookup(lines, unknown, natural_key, "left_anti")
-        lines = lines.dropna(subset=natural_key).withColumn(kind, own_member(kind))
+        members = spellings.drop("line_count")
+        lines = lookup(lines, members, NATURAL_KEYS[kind], keyed_like=spellings, times="line_count")
     return lines
 
 
 def own_member(kind: str) -> Column:
-    """The key and standard names of a line's member, as any dimension that has it holds them."""
+    """The key and standard names that a rebuilt dimension will have for a line's member."""
     names = {name: standard_name(name) for name in NATURAL_KEYS[kind]}
     key = surrogate_key(*names.values()).alias(f"{kind}_key")
     return F.struct(key, *(value.alias(name) for name, value in names.items()))
 
 
-def _find_spellings(lines: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
-    """Every spelling of a member in ``lines``, with its struct; null if the dimension lacks it."""
+def _find_spellings(totals: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
+    """Every spelling that the dimension has a member for, with its struct and ``line_count``."""
     natural_key = NATURAL_KEYS[kind]
-    spellings = lines.select(*natural_key).dropna().distinct()
+    spelled = totals.dropna(subset=natural_key).groupBy(*natural_key)
+    spellings = spelled.agg(F.sum("line_count").alias("line_count"))
     members = dimension.select(F.struct(f"{kind}_key", *natural_key).alias(kind))
     matches = [standard_name(name) == F.col(kind)[name] for name in natural_key]
-    return materialize(spellings.join(members, matches, "left"), "spellings")
+    # An inner join would have every line title-cased, just to see that the result isn't null.
+    found = materialize(spellings.join(members, matches, "left"), "spellings")
+    return found.where(F.col(kind).isNotNull())

@@ -1,6 +1,7 @@
 """Staging: the raw log with fixed types, row for row."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from tillhouse.functions.times import with_utc_times
 from tillhouse.jobs import job
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
-from tillhouse.sources.partitions import in_partitions, partitions_of
+from tillhouse.sources.partitions import in_partitions
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 CONVERTERS = {
@@ -64,22 +66,35 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_input(spark, data_dir, RAW_LOG))
 
 
-def rebuild_staging(warehouse: Warehouse, *, full: bool = False) -> None:
+def rebuild_staging(warehouse: Warehouse, *, full: bool = False, quarantine: bool = False) -> None:
     """Rebuild the staging table from the warehouse's raw log.
 
-    The log only grows, so an ingestion day that has as many staged rows as raw ones would come out
-    the same and is kept. Pass ``full`` to convert those too, for example after changing a type.
+    Each staged day is committed with a mark of the raw files that it came from. A day whose files
+    are still those is kept, and one that was added to, corrected or removed follows the log. Pass
+    ``full`` to convert all days, for example after changing a type.
+
+    A value that can't be converted fails the job, unless the warehouse has a quarantine table to
+    take its row. ``quarantine`` starts one.
     """
-    raw, staging = warehouse.raw.read(), warehouse.staging
-    if full or not staging.exists():
-        staging.replace(stage(raw), regroup=False)
+    raw, staging, marks = warehouse.raw.read(), warehouse.staging, warehouse.raw.day_marks()
+    staged_marks = None if full else staging.version().notes.get("raw_marks")
+    changed = marks.items() ^ (staged_marks or {}).items()
+    days = {date.fromisoformat(day) for day, _ in changed}
+    if staged_marks is not None and not days:
         return
-    raw_sizes, staged_sizes = (
-        rows.groupBy("ingestion_date").count() for rows in (raw, staging.read())
-    )
-    if days := partitions_of(raw_sizes.subtract(staged_sizes), "ingestion_date"):
-        grown = raw.where(in_partitions("ingestion_date", days))
-        staging.replace_partitions(stage(grown), days, regroup=False)
+
+    def store(table: Table, rows: DataFrame) -> None:
+        if staged_marks is None:
+            table.replace(rows, regroup=False, raw_marks=marks)
+        else:
+            rows = rows.where(in_partitions("ingestion_date", days))
+            table.replace_partitions(rows, days, regroup=False, raw_marks=marks)
+
+    if quarantine or warehouse.quarantine.exists():
+        checked, is_clean = stage_leniently(raw), F.col("bad_columns") == ""
+        store(warehouse.quarantine, checked.where(~is_clean).select("original.*", "bad_columns"))
+        raw = checked.where(is_clean).select("original.*")
+    store(staging, stage(raw))
 
 
 @job

@@ -1,6 +1,6 @@
 """The nightly refresh: from the source tables to the sales summary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -13,10 +13,10 @@ from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec
 from tillhouse.jobs import job
 from tillhouse.models.digest import refresh_dimensions
 from tillhouse.models.dimensions import stored_dimensions
-from tillhouse.models.fact import current_facts, load_new_facts
+from tillhouse.models.fact import BY_LINE, current_facts, load_new_facts
 from tillhouse.models.staging import rebuild_staging
 from tillhouse.models.summary import publish_summary
-from tillhouse.operators.upsert import high_watermark
+from tillhouse.operators.upsert import Upsert, high_watermark
 from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.inputs import RAW_LOG, Source, folder_source, read_input
 from tillhouse.sources.warehouse import Warehouse
@@ -27,31 +27,56 @@ def refresh(
     source: Source,
     run_at: datetime,
     tables: Sequence[TableSpec] = (TRANSACTIONS,),
+    *,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Append an extract of ``tables`` to the raw layer, update every model and return the summary.
 
     A failure stops the run. Call again with the same ``run_at`` to resume at the failed step:
-    finished steps, the extract above all, are not repeated.
+    finished steps, the extract above all, are not repeated. With ``quarantine``, rows that staging
+    can't convert are set aside, from this run on, rather than being such a failure.
     """
+    ingest(warehouse, source, run_at, tables)
+    return build_models(warehouse, run_at, quarantine=quarantine)
+
+
+def ingest(
+    warehouse: Warehouse, source: Source, run_at: datetime, tables: Sequence[TableSpec]
+) -> None:
+    """Append an extract of every table that the run at ``run_at`` has yet to load."""
     run_at = naive_utc(run_at)
     run = RunLog(warehouse, run_at)
     for spec in tables:
         step = f"ingest-{spec.step_no}"
         resume = run.started(step)
         run.once(step, partial(load_table, warehouse, source, spec, run_at, resume=resume))
-    return build_models(warehouse, run_at)
 
 
-def build_models(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+def model_steps(
+    warehouse: Warehouse, run_at: datetime, *, quarantine: bool = False
+) -> dict[str, Callable[[], object]]:
+    """The steps from the raw log to the history, in order. Each reads only stored tables."""
+
+    def load_fact() -> Upsert:
+        staged, dimensions = warehouse.staging.read(), stored_dimensions(warehouse)
+        return load_new_facts(warehouse, staged, dimensions, warehouse.digest.read(), BY_LINE)
+
+    def take_snapshot() -> None:
+        record_snapshot(warehouse.customer_history, warehouse.customers.read(), run_at)
+
+    return {
+        "staging": partial(rebuild_staging, warehouse, quarantine=quarantine),
+        "dimensions": partial(refresh_dimensions, warehouse),
+        "fact": load_fact,
+        "history": take_snapshot,
+    }
+
+
+def build_models(warehouse: Warehouse, run_at: datetime, *, quarantine: bool = False) -> DataFrame:
     """Bring staging, dimensions, fact and history level with the raw log, and publish the view."""
-    run, staged = RunLog(warehouse, run_at), warehouse.staging.read
-    run.once("staging", lambda: rebuild_staging(warehouse))
-    run.once("dimensions", lambda: refresh_dimensions(warehouse, staged()))
-    run.once("fact", lambda: load_new_facts(warehouse, staged(), stored_dimensions(warehouse)))
-    run.once(
-        "history",
-        lambda: record_snapshot(warehouse.customer_history, warehouse.customers.read(), run_at),
-    )
+    run = RunLog(warehouse, naive_utc(run_at))
+    for step, action in model_steps(warehouse, run_at, quarantine=quarantine).items():
+        run.once(step, action)
     # A view lives only in the catalog, which a new session may lack, so this is never skipped.
     return publish_summary(warehouse)
 
@@ -63,7 +88,7 @@ def rebuild_models(warehouse: Warehouse) -> DataFrame:
     customer history is a record of past nights and stays as it is.
     """
     rebuild_staging(warehouse, full=True)
-    refresh_dimensions(warehouse, warehouse.staging.read(), full=True)
+    refresh_dimensions(warehouse)
     warehouse.fact.replace(current_facts(warehouse.staging.read()))
     return publish_summary(warehouse)
 

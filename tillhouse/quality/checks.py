@@ -6,14 +6,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.concurrently import concurrently
 from tillhouse.jobs import job
-from tillhouse.models.dimensions import Dimensions, rebuild_dimensions, stored_dimensions
+from tillhouse.models.dimensions import (
+    Dimensions,
+    store_dimensions,
+    stored_dimensions,
+    stored_totals,
+)
 from tillhouse.models.fact import fact_rows
 from tillhouse.models.staging import read_staged
 from tillhouse.sources.files import Files
@@ -25,6 +29,16 @@ log = logging.getLogger(__name__)
 
 _REPORT = "model string, column_name string, check_name string, failures bigint, status string"
 
+# What a faulty declaration or an unusable value raises. A failure of the cluster is none of these.
+_BROKEN_CHECK = (
+    KeyError,
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -143,10 +157,11 @@ def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 def quality_report(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
     """Build the models of a first load from the raw log and run the declared checks on them."""
     staged = read_staged(spark, data_dir)
-    dimensions = rebuild_dimensions(Warehouse.scratch(spark), staged)
     checked = sorted({check.column for check in WAREHOUSE_CHECKS if check.model == "fact"})
     with tidy_scratch():
-        fact = materialize(fact_rows(staged, dimensions).select(*checked), "fact")
+        totals = stored_totals(staged)
+        dimensions = store_dimensions(Warehouse.scratch(spark), totals)
+        fact = materialize(fact_rows(staged, dimensions, totals).select(*checked), "fact")
         return run_checks(spark, named_models(staged, dimensions, fact), must_pass=must_pass)
 
 
@@ -166,7 +181,7 @@ def _count(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[Che
             case _:
                 raise KeyError(f"no check {check.name!r} with these settings")
         return dict(zip(checks, counts.first(), strict=False))
-    except (KeyError, PySparkException, Py4JJavaError) as error:
+    except _BROKEN_CHECK as error:
         log.error("cannot evaluate %s: %s", check, str(error).partition("\n")[0])
         return {}
 
