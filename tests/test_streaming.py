@@ -12,7 +12,9 @@ from tests.tables import add_files, at, awkward_tables, exports, frame, line, lo
 from tillhouse.definitions import definition
 from tillhouse.jobs import all_jobs
 from tillhouse.models.sales import as_sales
+from tillhouse.models.staging import stage
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.models import add_customer_changes, publish_customers
 from tillhouse.streaming.trips import add_to_trips
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -131,10 +133,23 @@ def test_a_late_sale_joins_two_trips_across_midnight(spark, warehouse):
     )
 
 
-def test_a_stream_with_state_writes_one_file_per_small_partition(spark, warehouse, awkward_data):
+def test_sliding_revenue_has_no_state_and_a_file_per_small_day(spark, warehouse, awkward_data):
     STREAMS["stream_sliding_revenue"](spark, awkward_data, warehouse)
     files = files_by_partition(warehouse.table("gold", "sliding_revenue", "window_day"))
     assert {len(paths) for paths in files.values()} == {1}
+    assert not list(Path(warehouse.location.removeprefix("file:")).glob("*/*/_checkpoint/state"))
+
+
+def test_a_small_batch_rewrites_no_stored_customer_until_all_are_merged(spark, warehouse):
+    changes, sizes = warehouse.table("silver", "changes", "batch_no"), []
+    for number, customers in enumerate([range(50), [1], [1, 2], [3]]):
+        lines = [line(customer_id=customer, loyalty_points=number) for customer in customers]
+        batch = stage(frame(spark, "raw_grocery_transactions", load("2025-02-01", *lines)))
+        add_customer_changes(changes, batch, number, max_batches=3)
+        sizes.append(dict(changes.read().groupBy("batch_no").count().collect()))
+    assert sizes[2:] == [{0: 50, 1: 1, 2: 2}, {3: 50}]
+    changed = publish_customers(warehouse, changes).where("loyalty_points > 0")
+    assert bag(changed.select("customer_id", "loyalty_points")) == bag(zip("123", [2, 2, 3]))
 
 
 def test_a_stream_leaves_nothing_in_scratch_space(spark, awkward_data, tmp_path):

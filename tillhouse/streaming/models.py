@@ -1,6 +1,7 @@
 """Streams that keep the fact, the summary, the customers and their history current."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,9 @@ from tillhouse.operators.upsert import upsert
 from tillhouse.sources.inputs import RAW_LOG, stream_input
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import drain, each_batch, keep_totals
+from tillhouse.streaming.sinks import drain, each_batch
 
-# The live customers are divided into this many buckets, and a batch rewrites those it touches.
-# The number can't change once the table has rows.
-CUSTOMER_BUCKETS = 16
+LIVE_CUSTOMERS = "dim_customers_live"
 
 
 def keep_fact(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -36,17 +35,44 @@ def keep_summary(raw: DataFrame, summary: StoredSummary) -> DataStreamWriter:
     return each_batch(stage(raw), summary.table.folder, lambda batch, _: summary.apply(batch))
 
 
-def keep_customers(raw: DataFrame, table: Table) -> DataStreamWriter:
-    """Keep every customer's latest points in a table that is divided by ``bucket``."""
-    staged, latest = stage(raw), F.max(F.struct(*POINTS_ORDER))
-    customers = staged.groupBy("customer_id").agg(
-        latest["loyalty_points"].alias("loyalty_points"),
-        latest["transaction_date"].alias("last_transaction_date"),
-        F.min("_ingested_at").alias("first_ingested_at"),
-        F.count("*").alias("row_count"),
-    )
-    customers = customers.withColumn("bucket", F.pmod(F.xxhash64(*KEY), CUSTOMER_BUCKETS))
-    return keep_totals(with_key(customers, "customer"), table, KEY, "row_count")
+def keep_customers(raw: DataFrame, changes: Table) -> DataStreamWriter:
+    """Keep what each batch says of its customers in a table that is divided by ``batch_no``."""
+    return each_batch(stage(raw), changes.folder, partial(add_customer_changes, changes))
+
+
+def add_customer_changes(
+    changes: Table, staged: DataFrame, batch_no: int, max_batches: int = 50
+) -> None:
+    """Append a row for each customer of a batch. Only every ``max_batches`` are all rows merged.
+
+    The batch's number is committed with the rows, so that a repeated batch is skipped.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        totals = F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen")
+        return rows.groupBy(*KEY).agg(*totals).withColumn("batch_no", F.lit(batch_no))
+
+    if batch_no <= changes.version().notes.get("batch_no", -1):
+        return
+    seen = F.struct(*POINTS_ORDER).alias("latest"), F.col("_ingested_at").alias("first_seen")
+    rows, replaced = staged.select(*KEY, *seen), {batch_no}
+    if len(stored := changes.version().subfolders) >= max_batches:
+        rows = rows.unionByName(changes.read().select(*rows.columns))
+        replaced.update(stored)
+    keyed = with_key(merged(rows), "customer")
+    changes.replace_partitions(keyed, replaced, regroup=False, batch_no=batch_no)
+
+
+def publish_customers(warehouse: Warehouse, changes: Table) -> DataFrame:
+    """Publish the live customer dimension as a view that merges the stored changes."""
+    query = f"""
+        SELECT customer_key, customer_id, max(latest).loyalty_points AS loyalty_points,
+               max(latest).transaction_date AS last_transaction_date,
+               min(first_seen) AS first_ingested_at
+        FROM {changes.registered_name()}
+        GROUP BY customer_key, customer_id
+    """
+    return warehouse.publish_view("silver", LIVE_CUSTOMERS, query)
 
 
 def keep_history(observations: DataFrame, observed: Table, history: Table) -> DataStreamWriter:
@@ -92,9 +118,10 @@ def stream_dim_customers(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Bring a customer dimension up to date without reading the older raw rows again."""
-    table = (warehouse or Warehouse.scratch(spark)).table("silver", "dim_customers_live", "bucket")
-    drain(keep_customers(stream_input(spark, data_dir, RAW_LOG), table))
-    return table.read().drop("row_count", "bucket")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    changes = warehouse.table("silver", "customer_changes", "batch_no")
+    drain(keep_customers(stream_input(spark, data_dir, RAW_LOG), changes))
+    return publish_customers(warehouse, changes)
 
 
 @job

@@ -1,43 +1,61 @@
 """Watching the tills: recent revenue and price alerts, from lines as they are sold."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import MONEY, cents
-from tillhouse.functions.text import standard_names, title_case
+from tillhouse.functions.text import title_case
 from tillhouse.functions.times import utc_day
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import products_of
 from tillhouse.models.lines import named_lines
-from tillhouse.models.sales import as_sales
+from tillhouse.models.sales import as_sales, totals_by
 from tillhouse.models.staging import read_staged
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.inputs import SOURCE_TABLE, stream_input
+from tillhouse.sources.partitions import partitions_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import AppendSink, drain, keep_totals
+from tillhouse.streaming.sinks import AppendSink, drain, each_batch
 
 _ALERT_COLUMNS = ("transaction_id", "store_name", "transaction_date", "product_name", "aisle")
 
 
 def keep_sliding_revenue(sales: DataFrame, table: Table) -> DataStreamWriter:
     """Keep each store's hourly revenue, every quarter hour, in a table split by ``window_day``."""
-    totals = (
-        standard_names(sales)
-        .groupBy("store_name", F.window("transaction_date", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("line_count"), cents(F.sum("amount")).alias("net_revenue"))
-        .select(
-            "store_name",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "line_count",
-            "net_revenue",
-            utc_day("window.start").alias("window_day"),
-        )
+    return each_batch(sales, table.folder, partial(add_to_windows, table))
+
+
+def add_to_windows(table: Table, sales: DataFrame, batch_no: int) -> None:
+    """Add a batch's exact sums to the stored windows of its days, so the stream needs no state.
+
+    The batch's number is committed with the rows, so that a repeated batch is not counted twice.
+    """
+    if batch_no <= table.version().notes.get("batch_no", -1):
+        return
+    quarters = sales.withColumn("quarter", F.window("transaction_date", "15 minutes")["start"])
+    totals = materialize(totals_by(quarters, ["store_name", "quarter"], amount="amount"), "sums")
+    sums = totals.withColumn("window", F.window("quarter", "1 hour", "15 minutes")).select(
+        "store_name",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        utc_day("window.start").alias("window_day"),
+        "line_count",
+        "amount",
+    )
+    days = partitions_of(sums, "window_day")
+    if table.exists():
+        sums = sums.unionByName(table.read_partitions(days).drop("net_revenue"))
+    windows = sums.groupBy("store_name", "window_start", "window_end", "window_day").agg(
+        F.sum("line_count").alias("line_count"),
+        cents(F.sum("amount")).alias("net_revenue"),
+        F.sum("amount").alias("amount"),
     )
-    return keep_totals(totals, table, ["store_name", "window_start"], "line_count")
+    table.replace_partitions(windows, days, batch_no=batch_no)
 
 
 def price_alerts(lines: DataFrame, products: DataFrame, earlier_lines: DataFrame) -> DataFrame:
@@ -67,7 +85,7 @@ def stream_sliding_revenue(
     """Follow what each store took in the last hour, in steps of a quarter hour."""
     table = (warehouse or Warehouse.scratch(spark)).table("gold", "sliding_revenue", "window_day")
     drain(keep_sliding_revenue(as_sales(stream_input(spark, data_dir, SOURCE_TABLE)), table))
-    return table.read().drop("window_day")
+    return table.read().drop("window_day", "amount")
 
 
 @job
