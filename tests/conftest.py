@@ -73,14 +73,20 @@ def stop_once(monkeypatch):
     return planned.__setitem__
 
 
+def _sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_data(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("scale", "sf0.001"))
+    return _sample_folder(request.config.getoption("scale", "sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

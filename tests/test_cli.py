@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from tests.tables import EDGE_LINES
+from tests.tables import EDGE_LINES, at, line
 from tillhouse import cli
 from tillhouse.models.summary import SUMMARY_VIEW
 from tillhouse.sources.warehouse import LAYERS
@@ -49,6 +49,27 @@ def test_from_json_files_through_a_database_to_the_dashboard(warehouse, location
     assert revenues() == ["0.00", "1.01", "3.00", "6.00"]
 
 
+def test_from_json_lines_layer_by_layer_to_a_history_of_prices(warehouse, location, tmp_path):
+    export = tmp_path / "lines.jsonl"
+    database = ["--jdbc-url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]
+    tracking = ["dim_products", "--key", "product_name", "aisle", "--track", "avg_unit_price"]
+
+    def deliver(day, price, *layers):
+        export.write_text(json.dumps(line(unit_price=price) | {"till": 4}, default=str) + "\n{\n")
+        assert cli.main(["seed", str(export), "--lines", "--infer", *database]) == 0
+        for layer in layers:
+            assert cli.main(["layer", layer, *location, *database, f"--run-at={day}"]) == 0
+        assert cli.main(["history", *tracking, *location, f"--run-at={day}"]) == 0
+
+    deliver("2025-02-01", 1.0, "ingest", "bronze", "silver", "snapshot", "gold")
+    deliver("2025-02-02", 3.0, "ingest", "bronze", "silver")
+    history = warehouse.scan("silver", "scd_dim_products").select("avg_unit_price", "valid_to")
+    assert dict(history.collect()) == {1: at("2025-02-02"), 2: None}
+
+    assert cli.main(["rollback", "2025-02-02", *location]) == 0
+    assert warehouse.raw.read().select("unit_price", "till").collect() == [(1, 4)]
+
+
 def test_a_failed_ingestion_exits_with_an_error(warehouse, location, awkward_data, tmp_path):
     tables = tmp_path / "tables.json"
     entries = [{"src": "loyalty_history", "dest": "history"}, {"src": "absent", "dest": "absent"}]

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, plan_of
 from tillhouse.definitions import defined_jobs, definition
@@ -23,10 +24,14 @@ CASES = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def check_plan(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def check_job(spark, data_dir, name):
     result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    check_plan(result)
     if name in defined_jobs():
         assert_matches_sql(result, data_dir, definition(name))
     else:
@@ -34,7 +39,22 @@ def check_job(spark, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request):
+def checked_writes(large):
+    """Also inspects the plan of every table that a job writes while it plans for large data."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        if writer._df.sparkSession is large:
+            check_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, checked_writes):
     """Starts the selected cases a few at a time, since no job on small tables fills the machine."""
     selected = [item for item in request.session.items if item.function is test_job]
     with ThreadPoolExecutor(6) as pool:

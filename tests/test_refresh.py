@@ -1,16 +1,24 @@
 """The nightly refresh, stopped at every write and restarted, and repairs of the fact."""
 
-from datetime import date
+import json
+import os
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import bag, files_by_partition
-from tests.tables import EDGE_LINES, at, frame, line, load
+from tests.tables import EDGE_LINES, add_files, at, exports, frame, line, load
 from tillhouse.models.fact import current_facts
 from tillhouse.models.staging import stage
 from tillhouse.models.summary import SUMMARY_VIEW
 from tillhouse.plans.backfill import backfill_days
+from tillhouse.plans.first_load import start_from_exports
+from tillhouse.plans.layers import run_layer
 from tillhouse.plans.refresh import rebuild_models, refresh
+from tillhouse.plans.restart_drill import daily_refresh_restart
+from tillhouse.plans.rollback import withdraw_day
 from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,7 +31,7 @@ SOURCE = {
 # The tables that a refresh writes after the extract, in order, and the step that writes each.
 WRITES = {
     "stg_grocery_transactions": "staging",
-    "dimension_digest": "dimensions",
+    "member_totals": "dimensions",
     "dim_products": "dimensions",
     "fact_grocery_transactions": "fact",
     "scd_customers": "history",
@@ -111,3 +119,68 @@ def test_a_backfill_removes_voided_lines_and_touches_no_other_day(spark, warehou
 
     with pytest.raises(ValueError):
         backfill_days(warehouse, source, *reversed(days))
+
+
+def test_lines_whose_keys_collide_stay_two_facts(spark, tmp_path):
+    lines = [line(product_name="a-b", aisle="c"), line(product_name="a", aisle="b-c")]
+    raw = load(FIRST_NIGHT, *lines)
+    data_dir = add_files(tmp_path, raw_grocery_transactions=raw, grocery_transactions=lines)
+    assert bag(daily_refresh_restart(spark, data_dir)) == bag([(date(2025, 1, 1), 4, 2, 2, 4)])
+
+
+def test_a_night_opens_no_file_of_earlier_days_and_leaves_no_dead_facts(spark, warehouse):
+    warehouse = Warehouse(spark, warehouse.location, warehouse.schemas, expire_after=timedelta(0))
+    folder = Path(warehouse.location.removeprefix("file:"))
+    for night in range(5):
+        rows = frame(spark, "grocery_transactions", [line(unit_price=2.0 * night)])
+        refresh(warehouse, lambda _: rows, FIRST_NIGHT + timedelta(night))
+        assert warehouse.products.read().first().avg_unit_price == night
+        assert len(list(folder.glob("silver/fact*/**/*.parquet"))) == 1
+
+        # The files are made unreadable on purpose, but keep their size and time.
+        for path in folder.glob("bronze/**/*.parquet"):
+            status = path.stat()
+            path.write_bytes(bytes(status.st_size))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
+@pytest.mark.parametrize(
+    ("layer", "missing"),
+    [("bronze", "raw_gro"), ("silver", "stg_gro"), ("snapshot", "dim_cust"), ("gold", "fact_gro")],
+)
+def test_a_layer_names_the_table_that_it_misses(warehouse, layer, missing):
+    with pytest.raises(FileNotFoundError, match=missing):
+        run_layer(warehouse, layer, FIRST_NIGHT)
+
+
+def test_a_withdrawn_day_leaves_no_trace_despite_a_stop(spark, warehouse, undisturbed, stop_once):
+    bad = load("2025-02-03", EDGE_LINES[1] | {"final_amount": 99.0}, line(store_name="nowhere"))
+    bad = frame(spark, "raw_grocery_transactions", bad)
+    warehouse.raw.append(undisturbed.raw.read().unionByName(bad))
+    rebuild_models(warehouse)
+    stop_once("fact_grocery_transactions", "before")
+    with pytest.raises(InterruptedError):
+        withdraw_day(warehouse, date(2025, 2, 3))
+
+    for changes in [(1, 1), (0, 0)]:
+        report = withdraw_day(warehouse, date(2025, 2, 3))
+        assert report.groupBy().sum("facts_reverted", "facts_removed").first() == changes
+    for name in ("raw", "staging", "customers", "stores", "products", "fact"):
+        assert bag(getattr(warehouse, name).read()) == bag(getattr(undisturbed, name).read())
+    with pytest.raises(PySparkException, match="withdrawn day"):
+        warehouse.raw.append(bad)
+
+
+def test_a_start_from_exports_quarantines_or_refuses_unreadable_times(spark, warehouse):
+    times = ("2025-01-02T00:30:00+01:00", "02/01/2025")
+    text = json.dumps([line() | {"transaction_date": written} for written in times])
+    files = frame(spark, "export_files", exports("file_id", [text, "["]))
+    with pytest.raises(PySparkException, match="02/01/2025"):
+        start_from_exports(warehouse, files, FIRST_NIGHT, strict=True)
+
+    summary = start_from_exports(warehouse, files, FIRST_NIGHT)
+    assert bag(summary.select("transaction_date", "net_revenue")) == bag([(date(2025, 1, 1), 2)])
+    assert bag(warehouse.raw.read().select("transaction_date")) == bag(zip(times))
+    assert bag(warehouse.quarantine.read().select("transaction_date")) == bag([times[1:]])
+    with pytest.raises(FileExistsError):
+        start_from_exports(warehouse, files, SECOND_NIGHT)

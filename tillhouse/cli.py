@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillhouse.functions.times import utc_now
+from tillhouse.history.snapshots import Tracking, record_snapshot
 from tillhouse.ingestion.extracts import IngestError, load_report, load_tables
 from tillhouse.ingestion.json_exports import read_exports
 from tillhouse.ingestion.source_database import seed_database
@@ -17,7 +19,9 @@ from tillhouse.ingestion.table_list import TRANSACTIONS, TableSpec, read_table_l
 from tillhouse.jobs import Job, all_jobs
 from tillhouse.plans.backfill import backfill_days
 from tillhouse.plans.compaction import compact_files
+from tillhouse.plans.layers import LAYER_RUNS, run_layer
 from tillhouse.plans.refresh import rebuild_models, refresh
+from tillhouse.plans.rollback import withdraw_day
 from tillhouse.quality.checks import WAREHOUSE_CHECKS, read_checks, run_checks, stored_models
 from tillhouse.reports.dashboard import publish_dashboard
 from tillhouse.session import get_session
@@ -49,8 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def seed_command(options: argparse.Namespace) -> None:
     """Replace a database table with the records of JSON export files."""
     spark = get_session()
-    files = read_exports(spark, options.exports)
-    seed_database(_database(spark, options), options.table, files, allow_empty=False)
+    exports = read_exports(spark, options.exports, lines=options.lines)
+    settings = {"lines": options.lines, "infer": options.infer, "allow_empty": False}
+    seed_database(_database(spark, options), options.table, exports, **settings)
 
 
 def ingest_command(options: argparse.Namespace) -> int:
@@ -72,11 +77,35 @@ def refresh_command(options: argparse.Namespace) -> None:
     warehouse, tables = _warehouse(spark, options), _tables(spark, options)
     run_at = options.run_at or utc_now()
     log.info("if this run fails, resume it with --run-at %s", run_at.isoformat())
-    summary = refresh(warehouse, _source(spark, options, tables), run_at, tables)
+    source = _source(spark, options, tables)
+    summary = refresh(warehouse, source, run_at, tables, quarantine=options.quarantine)
     if options.dashboard:
         publish_dashboard(warehouse, summary).show(truncate=False)
 
 
+def layer_command(options: argparse.Namespace) -> None:
+    """Run one layer of the refresh alone. All but ingest read only the warehouse's own tables."""
+    spark, has_source = get_session(), options.jdbc_url or options.data_dir
+    source = _source(spark, options, [TRANSACTIONS]) if has_source else None
+    run_layer(_warehouse(spark, options), options.layer, options.run_at or utc_now(), source)
+
+
+def history_command(options: argparse.Namespace) -> None:
+    """Record a snapshot of any silver table in a type 2 history of it, named scd_<table>."""
+    warehouse = _warehouse(get_session(), options)
+    columns = (tuple(names) for names in (options.key, options.track, options.carry))
+    tracking = Tracking(*columns, close_missing=not options.keep_missing)
+    rows = warehouse.table("silver", options.table).read()
+    history = warehouse.table("silver", f"scd_{options.table}", "closed_month")
+    record_snapshot(history, rows, options.run_at or utc_now(), tracking)
+
+
+def rollback_command(options: argparse.Namespace) -> None:
+    """Withdraw an ingestion day from the raw log, and repair staging, dimensions and fact."""
+    report = withdraw_day(_warehouse(get_session(), options), options.day)
+    report.where("withdrawn_rows > 0").show(_SHOWN_ROWS)
+
+
 def rebuild_command(options: argparse.Namespace) -> None:
     """Compute staging, the dimensions and the fact afresh from a warehouse's whole raw log."""
     rebuild_models(_warehouse(get_session(), options))
@@ -147,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
     seed = add(seed_command)
     seed.add_argument("exports", help="file, folder or pattern of JSON documents")
+    seed.add_argument("--lines", action="store_true", help="the files hold an object per line")
+    seed.add_argument("--infer", action="store_true", help="keep all fields, with their own types")
     seed.add_argument("--table", default=SOURCE_TABLE, help="the table to replace")
     _add_source_options(seed, folders=False)
 
@@ -156,11 +187,25 @@ def _parser() -> argparse.ArgumentParser:
         _add_source_options(command)
     for command in (ingest, nightly):
         command.add_argument("--tables", help="JSON table list; by default only the transactions")
-    nightly.add_argument("--run-at", type=datetime.fromisoformat, help="UTC; by default now")
+    nightly.add_argument("--quarantine", action="store_true", help="set unreadable rows aside")
     nightly.add_argument("--dashboard", action="store_true", help="also publish its data sets")
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 
+    layer, history, rollback = add(layer_command), add(history_command), add(rollback_command)
+    layer.add_argument("layer", choices=LAYER_RUNS)
+    _add_source_options(layer, required=False)
+    history.add_argument("table", help="an undivided silver table, such as dim_products")
+    history.add_argument("--key", nargs="+", required=True, help="the columns that identify a row")
+    history.add_argument("--track", nargs="+", required=True, help="a change opens a version")
+    history.add_argument("--carry", nargs="+", default=[], help="stored, but not tracked")
+    history.add_argument("--keep-missing", action="store_true", help="absence closes no version")
+    rollback.add_argument("day", type=date.fromisoformat)
+    for command in (nightly, layer, history):
+        command.add_argument("--run-at", type=datetime.fromisoformat, help="UTC; by default now")
+    for command in (layer, history, rollback):
+        _add_warehouse_options(command)
+
     check = add(check_command)
     check.add_argument("--checks", help="JSON list of checks, in place of the built-in ones")
     check.add_argument("--must-pass", action="store_true", help="fail unless every check passes")
@@ -183,8 +228,10 @@ def _add_warehouse_options(command: argparse.ArgumentParser, *, required: bool =
         command.add_argument(f"--{layer}", default=layer, help=f"catalog schema of {layer} tables")
 
 
-def _add_source_options(command: argparse.ArgumentParser, *, folders: bool = True) -> None:
-    source = command.add_mutually_exclusive_group(required=True)
+def _add_source_options(
+    command: argparse.ArgumentParser, *, folders: bool = True, required: bool = True
+) -> None:
+    source = command.add_mutually_exclusive_group(required=required)
     source.add_argument("--jdbc-url", help="the source database")
     if folders:
         source.add_argument("--data-dir", help="a folder of NAME.parquet source tables")
@@ -219,5 +266,6 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
 
 def _source(spark: SparkSession, options: argparse.Namespace, tables: list[TableSpec]) -> Source:
     if options.jdbc_url:
-        return _database(spark, options).extract
+        split_by = {table.src: table.split_by for table in tables if table.split_by}
+        return replace(_database(spark, options), split_by=split_by).extract
     return folder_source(spark, options.data_dir, {table.src for table in tables})
