@@ -8,16 +8,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tillhouse.llm.ragged import chunks, flat_bytes, offsets_of
+from tillhouse.llm.ragged import flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
-_CHARACTERS_PER_CALL = 2**16
+# The pieces that a byte-level tokenizer cuts text into, before it merges bytes within each.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LAST_LATIN_LEAD_BYTE = 0xC9
 # The first bytes, in UTF-8, of all characters that a tokenizer may take for white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -38,49 +39,64 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes every distinct word once.
+    """Encodes every distinct word of a batch once.
 
     A byte-level tokenizer always starts a new token at the space before a word, so a text's ids are
-    those of its words in a row. Any other kind of tokenizer gets whole texts.
+    those of its words in a row. Words in Latin script go through ``tiktoken``, which applies the
+    same merges several times as fast. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._by_word = _is_plain_byte_level(parsed := json.loads(definition))
+        if not self._by_word:
+            return
+        ranks = _ranks(parsed["model"]["vocab"])
+        self._fast = Encoding("", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
+        # The two libraries may disagree on recent characters, and only one knows the added tokens.
+        self._is_unusual = np.arange(256) > _LAST_LATIN_LEAD_BYTE
+        self._is_unusual[[token["content"].encode()[0] for token in parsed["added_tokens"]]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self._by_word:
+            encoded = self._any_strings(texts)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
-        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
-        return ids.view(ID_TYPE), offsets
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for part in chunks(np.array([len(words[n]) for n in missing]), _CHARACTERS_PER_CALL):
-            new = [words[number] for number in missing[part]]
-            tokens = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(tokens.ids, ID_TYPE).tobytes()
-            sizes = np.bincount(np.array(tokens.word_ids, int), minlength=len(new))
-            bounds = (offsets_of(sizes) * ID_TYPE.itemsize).tolist()
-            for number, word, start, end in zip(missing[part], new, bounds, bounds[1:]):
-                found[number] = ids[start:end]
-                if len(word) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[word] = found[number]
-        return found
+        encoded = self._words(words.dictionary).take(words.indices)
+        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return encoded.values.to_numpy(), offsets
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        usual = np.diff(offsets) > 1
+        starts = offsets[:-1][usual]
+        usual[usual] = (data[starts] == ord(" ")) & ~_MAY_START_SPACE[data[starts + 1]]
+        usual[np.searchsorted(offsets, np.flatnonzero(self._is_unusual[data]), "right") - 1] = False
+        parts = [self._any_strings(words.filter(~usual)), self._usual_words(words.filter(usual))]
+        places = np.where(usual, len(parts[0]) + np.cumsum(usual), np.cumsum(~usual)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _usual_words(self, words: pa.Array) -> pa.Array:
+        """Each starts with its space, so all are encoded as one text and parted by length."""
+        data, offsets = flat_bytes(words)
+        ids = self._fast.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+    def _any_strings(self, strings: pa.Array) -> pa.Array:
+        encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array((encode(s).ids for s in strings.to_pylist()), pa.large_list(pa.uint32()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -88,13 +104,27 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
-    )
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether text is split by ``_PIECES`` alone, and ids follow the order of the merges."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition["added_tokens"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or any(map(model.get, extras))
+        or any(" " in one["content"] or one["lstrip"] or one["rstrip"] for one in added)
+    ):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(set(merged))
+
+
+def _ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A visible byte is written as itself, and the others as the characters from U+0100 on."""
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    table = dict(enumerate(hidden, 0x100))
+    spelled = ((token.translate(table), number) for token, number in vocabulary.items())
+    return {token.encode("latin-1"): number for token, number in spelled if max(token) <= "\xff"}
