@@ -76,10 +76,11 @@ def pack_documents(
         raise ValueError("capacity and docs_per_shard must be positive")
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     n_shards = max(1, math.ceil(rows.count() / docs_per_shard))
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (
         rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        .repartition("shard")
+        .repartitionById(min(n_shards, n_tasks), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "draw", "doc_id")
     )
 
