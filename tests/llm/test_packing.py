@@ -102,6 +102,13 @@ def test_odd_documents_come_back_id_for_id_whatever_the_layout(spark, large, voc
     assert pack_documents(frame(spark, []), vocabulary).collect() == []
 
 
+def test_copies_of_one_row_are_spread_over_the_shards(spark, vocabulary):
+    docs = frame(spark, [(1, "the same")] * 3000)
+    pieces = pack_documents(docs, vocabulary, docs_per_shard=500).where("start = 0").collect()
+    assert sorted(row.occurrence for row in pieces) == list(range(3000))
+    assert max(Counter(row.sequence_id >> 32 for row in pieces).values()) < 600
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b", 5), ("a b c", 0)])
 def test_a_sequence_is_padded_unless_it_is_a_power_of_two(spark, vocabulary, encode, text, padding):
     pieces = pack_documents(frame(spark, [(1, text)]), vocabulary, capacity=8)

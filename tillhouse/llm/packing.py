@@ -25,6 +25,7 @@ from tillhouse.llm.tokens import ID_TYPE, Vocabulary
 
 # A sequence's id holds its shard's number above this many bits, and its own number in them.
 _SEQUENCE_BITS = 32
+_COPIES_PER_RUN = 1024
 
 
 class Piece(NamedTuple):
@@ -75,10 +76,12 @@ def pack_documents(
     if capacity < 1 or docs_per_shard < 1:
         raise ValueError("capacity and docs_per_shard must be positive")
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    n_shards = max(1, math.ceil(rows.count() / docs_per_shard))
+    n_rows, n_ids = rows.agg(F.count("*"), F.count_distinct(F.struct("doc_id"))).first()
+    rows = rows.selectExpr("*", "0L AS occurrence") if n_ids == n_rows else _numbered(rows)
+    n_shards = max(1, math.ceil(n_rows / docs_per_shard))
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = (
-        rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+        rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text", "occurrence"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         .repartitionById(min(n_shards, n_tasks), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "draw", "doc_id")
@@ -191,19 +194,31 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Tell repeated rows apart by an ``occurrence``, so that they go to different shards.
+
+    Copies are counted rather than gathered, and very many are written out again by several tasks.
+    """
+    last = F.col("count") - 1
+    first = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+    runs = rows.groupBy("doc_id", "text").count().withColumn("first", first)
+    runs = runs.where("first = 0").union(runs.where("first > 0").repartition("doc_id", "first"))
+    run = F.sequence("first", F.least(F.col("first") + _COPIES_PER_RUN - 1, last))
+    return runs.select("doc_id", "text", F.explode(run).alias("occurrence"))
+
+
 def _tokenized(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
 ) -> Iterator[tuple[int, Piece]]:
-    """Every document, uncut, with its shard. The sort has put repeated rows side by side."""
-    previous, occurrence = None, 0
+    """Every document, uncut, with its shard."""
     for part in (batch[span] for batch in batches for span in text_chunks(batch["text"])):
         ids, offsets = vocabulary.encode(part["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         offsets = (offsets + np.arange(len(offsets))).tolist()
         rows = part.drop_columns("text").to_pylist()
         for row, start, end in zip(rows, offsets, offsets[1:]):
-            previous, occurrence = row, occurrence + 1 if row == previous else 0
-            yield row["shard"], Piece(row["doc_id"], occurrence, end - start, 0, ids[start:end])
+            whole = Piece(row["doc_id"], row["occurrence"], end - start, 0, ids[start:end])
+            yield row["shard"], whole
 
 
 def _piece_rows(window: Window, sequence_id: int) -> Iterator[dict]:
