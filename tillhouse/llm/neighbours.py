@@ -98,6 +98,7 @@ def nearest_neighbours(
     table, and meets the queries that probe that cell. The score is the exact inner product of the
     original vectors in double precision, and ties go to the smaller id. A crowded cell is cut into
     tiles of about ``tile_rows`` rows and queries; all tiles are searched, so no candidate is lost.
+    Exact copies are stood for by their ``k + 1`` smallest ids, as no other can ever be ranked.
 
     A query never finds its own id. A shorter vector counts as padded with zeros. Repeated rows
     count once; different vectors with one id are separate candidates, and share one ranking as
@@ -105,7 +106,7 @@ def nearest_neighbours(
     """
     plan = plan or plan_search(queries, corpus, k)
     hashing, n_probes = plan.hashing, plan.n_probes
-    stored = _in_cells(corpus, hashing.cells, hashing.width, 1)
+    stored = _in_cells(_contenders(corpus, k), hashing.cells, hashing.width, 1)
     asked = _in_cells(queries, lambda some: hashing.probes(some, n_probes), hashing.width, n_probes)
 
     def bands(side: DataFrame, name: str) -> DataFrame:
@@ -133,6 +134,12 @@ def nearest_neighbours(
     return _ranked(tiles.applyInArrow(rerank, _PAIRS), k)
 
 
+def _contenders(corpus: DataFrame, k: int) -> DataFrame:
+    """Copies always tie, and one may be the query. Each task thins them before the shuffle."""
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return corpus.select("id", "vector", place.alias("place")).where(F.col("place") <= k + 1)
+
+
 def _in_cells(
     vectors: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], width: int, n_probes: int
 ) -> DataFrame:
