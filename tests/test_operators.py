@@ -62,9 +62,13 @@ def test_lookup_spreads_a_hot_key(large):
     assert largest_share(lookup(rows, dimension, ["key"])) < 1 / 4
 
 
-def test_lookup_slices_every_one_of_two_hundred_hot_keys(large):
-    rows = large.range(6_000_000, numPartitions=8).selectExpr("id", "id % 200 AS key")
-    joined = lookup(rows, large.range(5000).toDF("key"), ["key"])
+def test_lookup_slices_every_one_of_two_hundred_hot_keys(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # With few partitions, all slices of some key would share one by chance.
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = session.range(4_000_000, numPartitions=8).selectExpr("id", "id % 200 AS key")
+    joined = lookup(rows, session.range(5000).toDF("key"), ["key"])
     tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
     assert tasks.where("count > 1").count() == 200
 

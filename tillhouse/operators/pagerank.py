@@ -12,7 +12,6 @@ from tillhouse.operators.pairs import shared_groups
 from tillhouse.sources.scratch import materialize
 
 CROWD_SIZE = 256
-_STEPS_PER_CHECK = 6
 
 
 def shared_group_rank(

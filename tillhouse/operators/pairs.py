@@ -86,9 +86,9 @@ def _giants(large_sizes: DataFrame) -> DataFrame:
     A bit costs every pair a little and saves more the larger its group, so the larger the groups,
     the more of them get one.
     """
-    ranked = number_rows(large_sizes, [F.desc("count"), "group"], "_place")
-    worthy = ranked.where(F.col("_place") <= _GIANTS_PER_MEMBER * F.col("count"))
-    return worthy.select("group", (F.col("_place") - 1).alias("_bit"))
+    ranked = number_rows(large_sizes, [F.desc("count"), "group"], "_by_size")
+    worthy = ranked.where(F.col("_by_size") <= _GIANTS_PER_MEMBER * F.col("count"))
+    return worthy.select("group", (F.col("_by_size") - 1).alias("_bit"))
 
 
 def _in_blocks(memberships: DataFrame, large_sizes: DataFrame) -> DataFrame:
