@@ -223,6 +223,7 @@ def test_scans_read_only_the_columns_and_rows_that_they_need(spark, sample_data)
 
     plan = plan_of(summary.read_summary(spark, sample_data))
     assert "IsNotNull(customer_id)" in plan and "transaction_id" not in plan
+    assert "GreaterThan(final_amount,-1.0E-9)" in plan
     assert plan.count("Exchange") == 2
 
 

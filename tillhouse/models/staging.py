@@ -11,6 +11,7 @@ from tillhouse.functions import casts
 from tillhouse.functions.text import names_where
 from tillhouse.functions.times import with_utc_times
 from tillhouse.jobs import job
+from tillhouse.models.lines import has_amount
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
 from tillhouse.sources.partitions import in_partitions
@@ -66,6 +67,18 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_input(spark, data_dir, RAW_LOG))
 
 
+def read_staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`read_staged`, without the rows whose net amount is missing or below zero.
+
+    A filter on a converted column never reaches Parquet. So a looser one goes before the
+    conversion, which lets through every amount that may round to zero.
+    """
+    raw = read_input(spark, data_dir, RAW_LOG)
+    if dict(raw.dtypes)["final_amount"] == "double":
+        raw = raw.where(F.col("final_amount") > -1e-9)
+    return stage(raw).where(has_amount())
+
+
 def rebuild_staging(warehouse: Warehouse, *, full: bool = False, quarantine: bool = False) -> None:
     """Rebuild the staging table from the warehouse's raw log.
 

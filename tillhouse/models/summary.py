@@ -14,7 +14,7 @@ from tillhouse.jobs import job
 from tillhouse.models.dimensions import rebuild_dimensions
 from tillhouse.models.fact import current_facts
 from tillhouse.models.lines import current_lines, is_valid, with_sale_day
-from tillhouse.models.staging import read_staged
+from tillhouse.models.staging import read_staged, read_staged_sales
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.upsert import newer_than, upsert
 from tillhouse.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def summarise(lines: DataFrame) -> DataFrame:
 
 def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a data folder's raw log, as one plan that stores nothing."""
-    return summarise(current_lines(read_staged(spark, data_dir))).drop("last_ingestion_date")
+    return summarise(current_lines(read_staged_sales(spark, data_dir))).drop("last_ingestion_date")
 
 
 def publish_summary(warehouse: Warehouse) -> DataFrame:
@@ -128,10 +128,9 @@ def sales_summary(
 ) -> DataFrame:
     """Build the star schema from the raw log and publish the daily sales view over it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    staged = read_staged(spark, data_dir)
     writes = [
-        partial(warehouse.fact.replace, current_facts(staged)),
-        partial(rebuild_dimensions, warehouse, staged),
+        partial(warehouse.fact.replace, current_facts(read_staged_sales(spark, data_dir))),
+        partial(rebuild_dimensions, warehouse, read_staged(spark, data_dir)),
     ]
     concurrently(spark, writes)
     return publish_summary(warehouse)

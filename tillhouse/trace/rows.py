@@ -9,9 +9,9 @@ from tillhouse.columns import LINE
 from tillhouse.functions.text import standard_names
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import POINTS_ORDER, customers_of, products_of, stores_of
-from tillhouse.models.lines import has_amount, is_valid, transaction_key
+from tillhouse.models.lines import is_valid, transaction_key
 from tillhouse.models.members import with_members
-from tillhouse.models.staging import read_staged
+from tillhouse.models.staging import read_staged, read_staged_sales
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.upsert import high_watermark, newer_than
 
@@ -25,7 +25,7 @@ def named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def rows_with_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows whose net amount lets them into the fact."""
-    return read_staged(spark, data_dir).where(has_amount())
+    return read_staged_sales(spark, data_dir)
 
 
 @job
