@@ -33,6 +33,9 @@ def own_text(page):
         f"<div class='a has-sidebar'><div>{STORY}</div><div class=sideBar>{JUNK * 5}</div></div>",
         f"<form id=all><div class=text>{STORY}<form>Mail <button>Go</button></form></div></form>",
         f"<table><tr><td>{MENU}<td>{STORY}<td><aside>{JUNK}</aside></table>",
+        f"<div><div>Title</div><div>{ONE}</div><div>{TWO}</div></div><div>Imprint</div>",
+        f"<div><h1>Title</h1><div class=storyBody><p>{ONE}<p>{TWO}</div><div>Print</div></div>",
+        f"<div>{STORY}<div class=readerComments><p>{JUNK}</div></div>",
         f"<nav>{MENU}<main>{STORY}</main>",
         f"<article><header><h1>Title</h1>Share</header><section>{ONE}</section><div>{TWO}</div>",
         f"<div>{STORY}<p hidden>{JUNK}</p><span style='display: none'><span>x</span>y</span></div>",
@@ -47,6 +50,7 @@ def test_a_page_alone(page):
 def test_references_white_space_and_inline_markup():
     page = "<p> a &lt;b&gt;\n\t&amp;amp; <b>c</b>d&#233;&nbsp; <a href=x>1 < 2</a> e</p>f<br>g"
     assert own_text(page) == "a <b> &amp; cdé 1 < 2 e\nf\ng"
+    assert own_text(f"&#{'9' * 5000}; &#xD800;") == "\ufffd \ufffd"
 
 
 @pytest.mark.parametrize("junk", ["<div>", "<", "<a b='", "</p>", "<!--", "<script ", '<p a="'])

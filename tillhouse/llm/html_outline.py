@@ -8,15 +8,20 @@ from html import unescape
 from typing import NamedTuple
 
 # Elements by their part in a page.
-_CONTAINERS = {"body", "main", "article", "section", "div", "td", "center", "form"}
+_CONTAINERS = set("body main article section div td center form".split())
 _FURNITURE = set("nav header footer aside form menu dialog".split())
 _UNSEEN = set("button select label svg canvas audio video object template datalist".split())
-_BLOCKS = _CONTAINERS | _FURNITURE | set(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption tr th blockquote pre address "
-    "figure figcaption details summary fieldset legend".split()
-)
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that an opening tag ends, if one of them is the innermost.
+_BLOCKS = {
+    *_CONTAINERS,
+    *_FURNITURE,
+    *"p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd table caption tr th blockquote pre".split(),
+    *"address figure figcaption details summary fieldset legend br hr".split(),
+}
+_NEVER_OPEN = {
+    *"area base br col embed hr img input link meta param source track wbr".split(),
+    *"html head body".split(),
+}
+# Besides a paragraph, the elements that an opening tag ends if one of them is the innermost.
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -28,12 +33,13 @@ _ENDED_BY = {
 
 # Words in a class, id or role that mark an element as no part of an article, or as an article.
 _FURNITURE_WORDS = re.compile(
-    r"ads?|adv|advert\w*|adsense|adslot|adbox|sponsor\w*|promo\w*|banner|\w*nav|navbar|navigation"
-    r"|\w*menu|menubar|breadcrumbs?|crumbs|pagination|pager|toolbar|topbar|header|hdr|masthead"
-    r"|footer|foot|ftr|contentinfo|copyright|legal|side|sidebar|aside|rail|complementary|widgets?"
-    r"|related|recommended|popular|trending|share|sharing|social|newsletter|subscribe|signup"
-    r"|login|search|cookies?|consent|gdpr|notice|alert\w*|popup|modal|dialog|overlay|comments?"
-    r"|commentlist|disqus|discussion|reply|replies|respond|responses"
+    r"ad(?:s|v|box|unit|slot|sense|banner|sbygoogle)?|advert\w*|sponsor\w*|promo\w*|banner"
+    r"|\w*nav|navbar|navigation|\w*menu|menubar|breadcrumbs?|crumbs|pagination|pager|toolbar"
+    r"|topbar|header|hdr|masthead|\w*footer|foot|ftr|contentinfo|copyright|legal|disclaimer"
+    r"|side|\w*sidebar\w*|aside|rail|complementary|widgets?|related|recommended|popular|trending"
+    r"|share|sharing|social|newsletter|subscribe|signup|login|search|paywall"
+    r"|cookie\w*|consent|gdpr|notices?|notification|alert\w*|popup|modal|dialog|overlay"
+    r"|comment(?!ary)\w*|disqus|discussion|reply|replies|respond|responses"
 )
 _ARTICLE_WORDS = re.compile(r"article\w*|content|entry|post|story|main|text|prose")
 # Classes that tell a state or a topic, as in "has-sidebar" or "tag-social".
@@ -49,12 +55,16 @@ _MARKUP = re.compile(
     re.I | re.S | re.X,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# No character has such a number, and Python refuses to read the longest of them.
+_TOO_LARGE = re.compile(r"&#[0-9]{100,};?")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 _MAX_DEPTH = 200
-_SHARE_PASSED_UP = 0.5
-_ARTICLE_BONUS = 1.5
 _MENU_LINK_SHARE = 0.7
+_ARTICLE_BONUS = 1.5
+# How much of a container's score its parent gets: in general, and if it is a mere paragraph.
+_CONTAINER_SHARE = 0.5
+_PARAGRAPH_SHARE = 0.85
 
 
 class _Look(NamedTuple):
@@ -68,157 +78,178 @@ class _Look(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """The counts and ``landmarks``, the tags main, article and h1, cover all that lies inside."""
+
     tag: str
     look: _Look
     parent: "Element | None"
     path: str
-    chars: int = 0
-    link_chars: int = 0
+    n_blocks: int = 0
     n_links: int = 0
+    link_chars: int = 0
+    prose_chars: int = 0
     landmarks: set[str] = field(default_factory=set)
     dropped: bool = False
     score: float = 0.0
 
     def lies_in(self, other: "Element") -> bool:
-        above = self.parent
-        while above is not None and above is not other:
-            above = above.parent
-        return above is other
+        return self.parent is not None and (self.parent is other or self.parent.lies_in(other))
 
 
 class Outline:
-    """Reads any markup, however broken, in time proportional to its length.
+    """``containers`` are the elements that could hold the article, in page order.
 
-    ``containers`` are the elements that could hold the article, in page order. A container scores
-    the characters outside links of its own blocks, and half of what its inner containers score.
+    A container scores the characters outside links of its own blocks, and a share of what its inner
+    containers score. Page furniture, known by its tag, its names or its links, scores nothing.
     """
 
     def __init__(self, html: str) -> None:
-        self._elements = [Element("body", _look("body", ""), None, "body")]
-        self._blocks: list[tuple[Element, str, int]] = []
-        self._read(html)
-        self._drop_furniture()
-        self._score()
+        reader = _Reader(html)
+        self._elements, self._blocks = reader.elements, reader.blocks
+        inner = self._elements[1:]
+        for element in reversed(inner):
+            _add_counts_to_parent(element)
+        for element in inner:
+            element.dropped = _is_dropped(element, body=self._elements[0])
+        for element in reversed(inner):
+            _pass_score_up(element)
         self.containers = [e for e in self._elements if e.tag in _CONTAINERS and not e.dropped]
 
     def text_of(self, containers: list[Element]) -> str:
-        """The blocks inside some containers, in page order, one on each line."""
+        """The blocks inside some containers, and a headline beside them, one on each line."""
         inside = set(containers)
+        frames = {c.parent for c in containers if "h1" not in c.landmarks} - {self._elements[0]}
         for element in self._elements:
-            if element.parent in inside:
+            if element.parent in inside or (element.tag == "h1" and element.parent in frames):
                 inside.add(element)
-        return "\n".join(text for at, text, _ in self._blocks if at in inside and not at.dropped)
-
-    def _read(self, html: str) -> None:
-        stack, n_open = self._elements[:1], Counter()
-        pieces, link_chars, in_link, position = [], 0, False, 0
-
-        def end_block() -> None:
-            nonlocal link_chars
-            if text := " ".join("".join(pieces).split()):
-                self._blocks.append((shown, text, min(link_chars, len(text))))
-            pieces.clear()
-            link_chars = 0
-
-        def close() -> str:
-            n_open[tag := stack.pop().tag] -= 1
-            return tag
-
-        shown = stack[0]
-        for match in (*_MARKUP.finditer(html), None):
-            text = html[position : match and match.start()]
-            if text and not stack[-1].look.unseen:
-                pieces.append(text := unescape(text))
-                shown, link_chars = stack[-1], link_chars + in_link * len(text.strip())
-            if match is None:
-                break
-            position, (_, closing, tag, attributes) = match.end(), match.groups("")
-            tag = tag.lower()
-            if tag in _BLOCKS or tag in ("br", "hr"):
-                if not closing or n_open[tag] or tag == "p":
-                    end_block()
-            elif tag == "a":
-                in_link = not closing and "href" in attributes.lower()
-                stack[-1].n_links += in_link
+        return "\n".join(text for at, text in self._blocks if at in inside and not at.dropped)
+
+
+class _Reader:
+    """Reads any markup, however broken, in time proportional to its length.
 
+    Inline elements are tracked only if they hide their text. Too deep a nesting is flattened.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.elements = [Element("body", _look("body", ""), None, "body")]
+        self.blocks: list[tuple[Element, str]] = []
+        self._stack, self._n_open = self.elements[:1], Counter()
+        self._holder, self._pieces, self._link_chars, self._in_link = self._stack[0], [], 0, False
+        position = 0
+        for match in _MARKUP.finditer(html):
+            self._add_text(html[position : match.start()])
+            position, (_, closing, tag, attributes) = match.end(), match.groups()
             if closing:
-                in_link &= tag not in _BLOCKS
-                while n_open[tag] and close() != tag:
-                    pass
-            elif tag and tag not in _VOID and tag not in ("html", "head", "body"):
-                look = _look(tag, attributes)
-                if tag in _BLOCKS:
-                    while stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(tag, ()):
-                        close()
-                elif attributes.endswith("/") or not (look.unseen or look.furniture):
-                    if not n_open[tag]:
-                        continue
-                if stack[-1].look.unseen or tag not in _BLOCKS:
-                    look = look._replace(unseen=True)
-                if len(stack) < _MAX_DEPTH:
-                    stack.append(Element(tag, look, stack[-1], f"{stack[-1].path}>{look.step}"))
-                    self._elements.append(stack[-1])
-                    n_open[tag] += 1
-        end_block()
-
-    def _drop_furniture(self) -> None:
-        for element, text, link_chars in self._blocks:
-            element.chars += len(text)
-            element.link_chars += link_chars
-        for element in reversed(self._elements[1:]):
-            parent = element.parent
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.n_links += element.n_links
-            parent.landmarks |= element.landmarks
-            if element.tag in ("main", "article", "h1"):
-                parent.landmarks.add(element.tag)
-
-        body = self._elements[0]
-        for element in self._elements[1:]:
-            parent, prose = element.parent, element.chars - element.link_chars
-            # A frame around the whole page may be called anything, or be left unclosed.
-            is_frame = "main" in element.landmarks or (
-                "h1" in element.landmarks
-                and 2 * prose > body.chars - body.link_chars
-                and ("article" in element.landmarks or element.tag != "header")
-            )
-            is_menu = (
-                element.n_links > 1
-                and element.link_chars > _MENU_LINK_SHARE * element.chars
-                and not element.landmarks
-                and element.tag not in ("p", "article", "main")
-            )
-            is_furniture = element.look.furniture and not is_frame
-            element.dropped = parent.dropped or element.look.unseen or is_furniture or is_menu
-            # Of an article's own header, the headline belongs to it.
-            if element.tag == "h1" and "header" in parent.look.step and parent.parent.look.article:
-                element.dropped = parent.parent.dropped or element.look.unseen
-
-    def _score(self) -> None:
-        for element, text, link_chars in self._blocks:
-            if not element.dropped:
-                element.score += len(text) - link_chars
-        for element in reversed(self._elements[1:]):
-            is_part = element.tag not in _CONTAINERS or ">article" in element.parent.path
-            element.parent.score += element.score * (1 if is_part else _SHARE_PASSED_UP)
-            element.score *= _ARTICLE_BONUS if element.look.article else 1
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+        self._add_text(html[position:])
+        self._end_block()
+
+    def _add_text(self, written: str) -> None:
+        if written and not self._stack[-1].look.unseen:
+            self._holder = self._stack[-1]
+            text = unescape(_TOO_LARGE.sub("\ufffd", written)) if "&" in written else written
+            self._pieces.append(text)
+            self._link_chars += self._in_link * len(text.strip())
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
+            self._stack[-1].n_links += self._in_link
+        elif tag in _BLOCKS:
+            self._end_block()
+        if tag in _NEVER_OPEN:
+            return
+        look = _look(tag, attributes)
+        if tag in _BLOCKS:
+            while self._stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())):
+                self._close()
+        elif attributes.endswith("/") or not (look.unseen or look.furniture or self._n_open[tag]):
+            return
+        if len(self._stack) < _MAX_DEPTH:
+            parent = self._stack[-1]
+            look = look._replace(unseen=True) if parent.look.unseen or tag not in _BLOCKS else look
+            self._stack.append(Element(tag, look, parent, f"{parent.path}>{look.step}"))
+            self.elements.append(self._stack[-1])
+            self._n_open[tag] += 1
+
+    def _end_tag(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self._end_block()
+        self._in_link &= tag != "a" and tag not in _BLOCKS
+        while self._n_open[tag] and self._close() != tag:
+            pass
+
+    def _close(self) -> str:
+        self._n_open[tag := self._stack.pop().tag] -= 1
+        return tag
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            holder, prose_chars = self._holder, max(len(text) - self._link_chars, 0)
+            self.blocks.append((holder, text))
+            holder.n_blocks += 1
+            holder.link_chars += len(text) - prose_chars
+            holder.prose_chars += prose_chars
+            holder.score += prose_chars
+        self._pieces, self._link_chars = [], 0
+
+
+def _add_counts_to_parent(element: Element) -> None:
+    parent = element.parent
+    parent.n_blocks += element.n_blocks
+    parent.n_links += element.n_links
+    parent.link_chars += element.link_chars
+    parent.prose_chars += element.prose_chars
+    parent.landmarks |= element.landmarks
+    if element.tag in ("main", "article", "h1"):
+        parent.landmarks.add(element.tag)
+
+
+def _is_dropped(element: Element, body: Element) -> bool:
+    parent, inside = element.parent, element.landmarks
+    # Of an article's own header, the headline belongs to it.
+    if element.tag == "h1" and "header" in parent.look.step and parent.parent.look.article:
+        parent = parent.parent
+    if parent.dropped or element.look.unseen:
+        return True
+    if element.look.furniture:
+        # A frame around the whole page may be called anything, or be left unclosed.
+        holds_most = "h1" in inside and 2 * element.prose_chars > body.prose_chars
+        is_masthead = "header" in element.look.step and "article" not in inside
+        return "main" not in inside and (not holds_most or is_masthead)
+    is_linked = element.link_chars > _MENU_LINK_SHARE * (element.link_chars + element.prose_chars)
+    may_be_menu = element.n_links > 1 and not inside and element.tag not in ("p", "article", "main")
+    return is_linked and may_be_menu
+
+
+def _pass_score_up(element: Element) -> None:
+    if element.dropped:
+        element.score = 0
+    elif element.tag not in _CONTAINERS or ">article" in element.parent.path:
+        element.parent.score += element.score
+    else:
+        is_paragraph = element.n_blocks == 1 and not element.look.article
+        share = _PARAGRAPH_SHARE if is_paragraph else _CONTAINER_SHARE
+        element.parent.score += element.score * share
+    if element.look.article:
+        element.score *= _ARTICLE_BONUS
 
 
 @functools.lru_cache(maxsize=4096)
 def _look(tag: str, attributes: str) -> _Look:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _INCIDENTAL.search(name)]
     names = " ".join([*classes, *(values.get(key, "") for key in ("id", "role", "itemprop"))])
-    words = re.findall("[a-z]+", names)
+    words = [word.lower() for word in re.findall("[A-Z]?[a-z]{1,30}|[A-Z]{1,30}", names)]
     labels = [f".{name}" for name in classes] or [f"#{n}" for n in values.get("id", "").split()]
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    by_name = (tag in _BLOCKS or tag == "ins") and any(map(_FURNITURE_WORDS.fullmatch, words))
     return _Look(
         step=tag + "".join(sorted({re.sub(r"[0-9][0-9a-f]*", "*", label) for label in labels})),
-        unseen=tag in _UNSEEN
-        or "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(values.get("style", ""))),
-        furniture=tag in _FURNITURE
-        or (tag in _BLOCKS or tag == "ins") and any(map(_FURNITURE_WORDS.fullmatch, words)),
+        unseen=tag in _UNSEEN or is_hidden or bool(_HIDING_STYLE.search(values.get("style", ""))),
+        furniture=tag in _FURNITURE or by_name,
         article=tag in ("article", "main") or any(map(_ARTICLE_WORDS.fullmatch, words)),
     )
