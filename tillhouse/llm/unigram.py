@@ -1,4 +1,4 @@
-"""A word-frequency model with add-one smoothing: the yardstick that a better model has to beat."""
+"""A word-frequency model with add-one smoothing. Unlike PPM, it never pays for spelling a word."""
 
 import math
 from collections.abc import Iterator
