@@ -61,6 +61,15 @@ def test_tiles_lose_nothing_when_a_third_of_the_rows_are_copies(large):
     assert rankings(found) == brute_force(rows, 3)
 
 
+def test_a_query_with_too_few_candidates_probes_further(spark):
+    rows = list(enumerate(np.random.default_rng(0).integers(1, 9, (25, 16)).tolist()))
+    rows[20] = (20, [-1] * 16)
+    corpus = usable_vectors(frame(spark, rows, EMBEDDINGS))
+    narrow = SearchPlan(CrossPolytope(16, 1, 1, seed=0), 4, 1.0)
+    found = rankings(nearest_neighbours(corpus.where("id % 20 = 0"), corpus, 5, narrow))
+    assert len(found[0]) == 5 and found[20] == brute_force(rows, 5)[20]
+
+
 def test_odd_rows(spark):
     good = [(0, [1, 2]), (1, [1, 2]), (2, [3]), (-20, [-1, 0, 4]), (3, [0, 1e150])]
     bad = [None, [], [0, -0.0], [1, None], [1, "NaN"], ["Infinity", 1], [1, "-Infinity"]]

@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product: cross-polytope candidates, reranked exactly."""
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from tillhouse.sources.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 2**21
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,8 @@ def nearest_neighbours(
     table, and meets the queries that probe that cell. The score is the exact inner product of the
     original vectors in double precision, and ties go to the smaller id. A crowded cell is cut into
     tiles of about ``tile_rows`` rows and queries; all tiles are searched, so no candidate is lost.
-    Exact copies are stood for by their ``k + 1`` smallest ids, as no other can ever be ranked.
+    Exact copies are stood for by their ``k + 1`` smallest ids, as no other can ever be ranked. A
+    query that finds fewer than ``k`` probes ever more cells, until it has ``k`` or has seen all.
 
     A query never finds its own id. A shorter vector counts as padded with zeros. Repeated rows
     count once; different vectors with one id are separate candidates, and share one ranking as
@@ -107,6 +110,30 @@ def nearest_neighbours(
     plan = plan or plan_search(queries, corpus, k)
     hashing, n_probes = plan.hashing, plan.n_probes
     stored = _in_cells(_contenders(corpus, k), hashing.cells, hashing.width, 1)
+    answered = []
+    while True:
+        ranked = _ranked(_probe(queries, stored, hashing, n_probes, k, tile_rows), k)
+        if n_probes >= hashing.cells_per_table:
+            break
+        ranked = materialize(ranked, "neighbours")
+        complete = ranked.where(F.col("rank") == k).select("query_id")
+        queries = materialize(queries.join(complete.toDF("id"), "id", "left_anti"), "queries")
+        if queries.isEmpty():
+            break
+        answered.append(ranked.join(complete, "query_id", "left_semi"))
+        n_probes = min(_WIDENING * n_probes, hashing.cells_per_table)
+    return functools.reduce(lambda some, more: some.union(more), answered, ranked)
+
+
+def _probe(
+    queries: DataFrame,
+    stored: DataFrame,
+    hashing: CrossPolytope,
+    n_probes: int,
+    k: int,
+    tile_rows: int,
+) -> DataFrame:
+    """Every query's ``k`` best rows in each tile of the cells that it probes."""
     asked = _in_cells(queries, lambda some: hashing.probes(some, n_probes), hashing.width, n_probes)
 
     def bands(side: DataFrame, name: str) -> DataFrame:
@@ -131,7 +158,7 @@ def nearest_neighbours(
     tile = ["cell", "rows", "columns"]
     tiles = tiled(asked, "columns", "rows").groupBy(*tile)
     tiles = tiles.cogroup(tiled(stored, "rows", "columns").groupBy(*tile))
-    return _ranked(tiles.applyInArrow(rerank, _PAIRS), k)
+    return tiles.applyInArrow(rerank, _PAIRS)
 
 
 def _contenders(corpus: DataFrame, k: int) -> DataFrame:
