@@ -24,13 +24,13 @@ from tillhouse.sources.scratch import materialize, scratch_folder
 # The standard mixture. Sources that aren't listed are crawls, and count as "web".
 STANDARD_RECIPE = mixing.Recipe(
     domains={
-        "reference": ("src1", "src2", "src3"),
+        "encyclopedias": ("src1", "src2", "src3"),
         "books": ("src4", "src5"),
         "news": ("src6", "src7", "src8", "src9"),
     },
     weights={
         ("web",): 45,
-        ("reference",): 20,
+        ("encyclopedias",): 20,
         ("books",): 15,
         ("news",): 20,
         ("*", "en"): 3,
