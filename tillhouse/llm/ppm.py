@@ -128,7 +128,8 @@ def _escapes(counts: DataFrame, order: int) -> DataFrame:
     )
     node = F.col("node")
     cases = (F.when(node >= _ROOT << 8 * (n + 1), _last(node, n)) for n in range(order, 0, -1))
-    suffix = F.coalesce(*cases, F.lit(_ROOT))
+    # A single byte has no shorter node, and a negative key matches none.
+    suffix = F.coalesce(*cases, -node)
     joined = counts.withColumn("shorter", suffix).join(shorter, "shorter", "left")
     joined = joined.fillna({"excluded": 1, "of": _N_SYMBOLS})
     escape = F.count("*") / F.max("mass")
