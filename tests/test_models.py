@@ -152,7 +152,8 @@ def test_the_stored_summary_swaps_corrections_and_leaves_other_days(spark, wareh
 def test_refreshed_dimensions_equal_rebuilt_ones(spark, warehouse):
     first, second = load("2025-02-02", *EDGE_LINES[:6]), load("2025-02-02 14:00", *EDGE_LINES[4:])
     backdated = load("2025-02-01", line(unit_price=90.0, store_name="closed shop"))
-    for rows in (first, second, [], backdated, second):
+    undated = [backdated[0] | {"_ingested_at": None, "ingestion_date": None}]
+    for rows in (first, second, [], backdated, second, undated):
         warehouse.raw.append(frame(spark, "raw_grocery_transactions", rows))
         staging.rebuild_staging(warehouse)
         rebuilt = dimensions_of(staging.stage(warehouse.raw.read()))

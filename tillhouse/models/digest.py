@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import job
 from tillhouse.models.dimensions import Dimensions, member_totals, merge_totals, store_dimensions
 from tillhouse.models.staging import read_staged
-from tillhouse.sources.partitions import partitions_of
+from tillhouse.sources.partitions import partition_day, partitions_of
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -62,12 +62,13 @@ def _catch_up(digest: Table, staging: Table) -> DataFrame:
     stale = {day for day, folder in known.items() if folders.get(day) != folder}
     if not stale <= {kept_apart}:
         known = {}
-    unread = [date.fromisoformat(day) for day in folders if folders[day] != known.get(day)]
+    unread = [partition_day(day) for day in folders if folders[day] != known.get(day)]
     if known and not stale and not unread:
         return digest.read()
 
-    newest, rows = max(unread, default=None), staging.read_partitions(unread)
-    totals = member_totals(rows.withColumn("newest", F.col("ingestion_date") == newest), "newest")
+    newest, rows = max(filter(None, unread), default=date.max), staging.read_partitions(unread)
+    is_newest = F.col("ingestion_date").eqNullSafe(newest)
+    totals = member_totals(rows.withColumn("newest", is_newest), "newest")
     if known:
         held = digest.read().where(~F.col("newest")) if stale else digest.read()
         totals = merge_totals(totals.unionByName(held.withColumn("newest", F.lit(False))), "newest")

@@ -1,7 +1,6 @@
 """Staging: the raw log with fixed types, row for row."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillhouse.jobs import job
 from tillhouse.models.lines import has_amount
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
-from tillhouse.sources.partitions import in_partitions
+from tillhouse.sources.partitions import in_partitions, partition_day
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -92,7 +91,7 @@ def rebuild_staging(warehouse: Warehouse, *, full: bool = False, quarantine: boo
     raw, staging, marks = warehouse.raw.read(), warehouse.staging, warehouse.raw.day_marks()
     staged_marks = None if full else staging.version().notes.get("raw_marks")
     changed = marks.items() ^ (staged_marks or {}).items()
-    days = {date.fromisoformat(day) for day, _ in changed}
+    days = {partition_day(day) for day, _ in changed}
     if staged_marks is not None and not days:
         return
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import utc_day, utc_now
 from tillhouse.sources.catalog import CatalogEntry, fingerprint
 from tillhouse.sources.files import Files
-from tillhouse.sources.partitions import in_partitions, partition_folders, regrouped
+from tillhouse.sources.partitions import in_partitions, partition_day, partition_folders, regrouped
 from tillhouse.sources.schemas import SchemaMismatchError, require_same_columns
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ class LogTable:
         folder, marks = f"{self.folder}/_counts", self.day_marks()
         stored = [name for name in self._files.names_in(folder) if name.endswith(".json")]
         by_mark = self._files.read_json(f"{folder}/{stored[-1]}") if stored else {}
-        days = {date.fromisoformat(day) if day else None: mark for day, mark in marks.items()}
+        days = {partition_day(day): mark for day, mark in marks.items()}
         if new := {day: mark for day, mark in days.items() if mark not in by_mark}:
             self._register()
             rows = self.spark.table(self.name).where(in_partitions(column, new))

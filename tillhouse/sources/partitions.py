@@ -1,6 +1,7 @@
 """Finding, selecting and laying out the partitions of a table."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,11 @@ def in_partitions(column: str, values: Collection[Any]) -> Column:
     return partition.isNull() | listed if None in values else partition.isNotNull() & listed
 
 
+def partition_day(value: str) -> date | None:
+    """The day that a partition's folder is named for; none for that of the rows without one."""
+    return date.fromisoformat(value) if value[:1].isdigit() else None
+
+
 def partition_folders(files: Files, folder: str) -> dict[str, str]:
     """The ``column=value`` folders in a folder, by value."""
     return {name.partition("=")[2]: name for name in files.names_in(folder) if "=" in name}
