@@ -21,12 +21,24 @@ from tillhouse.sources.scratch import scratch_folder
 Columns = Mapping[str, Any]
 
 _ARCHIVE = "tillhouse-code.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _PENDING_COUNTS = 1_000_000
 _ROWS_PER_BATCH = 4096
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has a size of its own.
+
+    A batch is held several times outside the JVM's heap, where an executor has little to spare.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, present and future, by the shared folder."""
     context = spark.sparkContext
     with _shipping:
@@ -59,7 +71,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream every task's batches through ``work``, which yields columns of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (batch_of(c, fields) for c in work(batches)), schema)
 
@@ -71,7 +83,7 @@ def per_text(
 
     The first column is a text without nulls, and ``measure`` gets a few megabytes of it at a time.
     """
-    ship_library(spark)
+    prepare_session(spark)
     fields = arrow_schema(schema)
 
     def measured(*columns: pa.Array) -> pa.Array:
