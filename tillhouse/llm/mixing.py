@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import document_key, unused_name, whole_text
+from tillhouse.llm.frames import document_key, documents_for, whole_text
 from tillhouse.llm.tasks import per_text
 from tillhouse.llm.tokens import Vocabulary
 from tillhouse.operators.lookup import lookup
@@ -136,10 +136,8 @@ def mix_documents(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`plan_mixture` reads it."""
     columns = {"text_col": text_col, "lang_col": lang_col, "source_col": source_col}
-    key = unused_name(docs, "_key")
     plan = plan_mixture(docs, recipe, vocabulary, id_col=id_col, **columns)
-    keyed = docs.withColumn(key, document_key(id_col, *columns.values())).dropDuplicates([key])
-    return keyed.join(plan.select(F.col("key").alias(key)), key).drop(key)
+    return documents_for(plan.select("key"), docs, document_key(id_col, *columns.values()))
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.frames import document_key, unused_name, whole_text
+from tillhouse.llm.frames import document_key, documents_for, whole_text
 from tillhouse.llm.pigeonring import Pigeonring, link_fingerprints
 from tillhouse.llm.tasks import Columns, per_text
 from tillhouse.operators.components import connected_components
@@ -78,11 +78,8 @@ def drop_near_duplicates(
     That is the row with the smallest id; a hash of the text decides among several.
     """
     prints = _fingerprints(docs, shingle_words, id_col, text_col)
-    key = unused_name(docs, "_key")
-    groups = _groups(prints, max_distance, max_bucket)
-    keepers = groups.where("is_first").select(F.col("keeper").alias(key))
-    keyed = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-    return keyed.join(keepers, key, "left_semi").drop(key)
+    keepers = _groups(prints, max_distance, max_bucket).where("is_first").select("keeper")
+    return documents_for(keepers, docs, document_key(id_col, text_col))
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
