@@ -1,9 +1,11 @@
 """Language identification. The small languages here are made up for the tests."""
 
 import math
+import re
 import zlib
+from collections import Counter
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
 from tests.llm.samples import frame, odd_documents, prose, table_rows
@@ -19,25 +21,48 @@ def model(spark):
     return fit_language_model(frame(spark, rows, LABELLED, clashing=["feature", "count"]))
 
 
-def predict(model, text):
-    found = model.predict(pa.array([text]))
-    return found["lang_pred"][0].as_py(), pytest.approx(found["score"][0])
+def predict(model, *texts, **options):
+    docs = frame(model.words.sparkSession, list(enumerate(texts)))
+    found = sorted(identify_languages(docs, model, keep_text=False, **options).collect())
+    return [(row.lang_pred, pytest.approx(row.score)) for row in found]
+
+
+def brute_force(rows, text):
+    """Length 0 stands for whole words."""
+
+    def features(some_text, n):
+        words = re.findall("[a-z]+", some_text)
+        spaced = [f" {word} " if n > 1 else word for word in words]
+        return [w[at : at + n] for w in spaced for at in range(len(w) - n + 1)] if n else words
+
+    languages, lengths = sorted({lang for lang, _ in rows}), (0, 5, 4, 3, 2, 1)
+    corpora = [" ".join(seen for of, seen in rows if of == lang) for lang in languages]
+    counts = {n: [Counter(features(corpus, n)) for corpus in corpora] for n in lengths}
+    evidence = np.zeros(len(languages))
+    for word in features(text, 0):
+        for n in lengths:
+            if known := [f for f in features(word, n) if any(f in c for c in counts[n])]:
+                shares = [[c[f] / c.total() or 1e-8 for c in counts[n]] for f in known]
+                evidence += np.log10(shares).mean(axis=0)
+                break
+    leads = (evidence - evidence.max()) / math.sqrt(len(features(text, 0)))
+    return languages[evidence.argmax()], 1 / (10**leads).sum()
 
 
 def test_a_known_word_is_scored_by_its_frequencies(model):
-    assert model.languages.to_pylist() == ["aa", "bb"]
-    assert predict(model, "TAM!") == ("aa", 0.75)
-    assert predict(model, "tam tam tam tam") == ("aa", 0.9)
-    assert predict(model, "tam tam rux")[0] == "bb"
+    assert model.languages == ("aa", "bb")
+    once, often, mixed = predict(model, "TAM!", "tam tam tam tam", "tam tam rux")
+    assert once == ("aa", 0.75) and often == ("aa", 0.9) and mixed[0] == "bb"
 
 
 def test_an_unseen_word_is_scored_by_its_longest_known_grams(model):
+    by_start, by_a, by_u, foreign = predict(model, "tamxurxu", "qaq", "quq", "漢字")
     # Only the 4-gram " tam" is known. The letters that speak for "bb" are never reached.
-    assert predict(model, "tamxurxu") == ("aa", 0.75)
+    assert by_start == ("aa", 0.75)
     # No 2-gram is known, so the known letters count: "a" has the odds 3 to 1 and "q" is unknown.
-    assert predict(model, "qaq") == ("aa", 0.75)
-    assert predict(model, "quq")[0] == "bb"
-    assert predict(model, "漢字") == ("aa", 0.5)
+    assert by_a == ("aa", 0.75)
+    assert by_u[0] == "bb"
+    assert foreign == ("aa", 0.5)
 
 
 def test_odd_rows(spark, model):
@@ -50,8 +75,9 @@ def test_odd_rows(spark, model):
         assert 0 <= row.score <= 1 and row["_fields"] == "mine"
 
 
-def test_the_end_of_a_long_text_counts(model):
-    assert predict(model, "kol " * 600_000 + "rux " * 700_000)[0] == "bb"
+def test_the_end_of_a_long_text_counts(spark, model):
+    docs = spark.range(1).selectExpr("repeat('kol ', 600000 + id) || repeat('rux ', 700000) text")
+    assert identify_languages(docs, model, keep_text=False).first().lang_pred == "bb"
 
 
 def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
@@ -60,13 +86,16 @@ def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
     assert identify_languages(frame(spark, []), model).collect() == []
 
 
-def test_the_model_keeps_to_its_bounds(spark):
-    alphabets = {"aa": ("ba", "ko", "mi", "ten"), "bb": ("ab", "ok", "im", "net")}
-    rows = [(lang, prose(n, 200, parts)) for lang, parts in alphabets.items() for n in range(10)]
-    small = fit_language_model(frame(spark, rows, LABELLED), max_words=10, max_grams=150)
-    assert 0 < len(small.words.gains) <= 10
-    assert sum(len(table.gains) for table in small.grams.values()) <= 150
-    assert all(predict(small, prose(99, 9, parts))[0] == lang for lang, parts in alphabets.items())
+def test_the_broadcast_bound_changes_no_result(large):
+    alphabets = {"aa": ("ba", "ko", "mi", "ten"), "bb": ("ab", "ok", "mi", "ten")}
+    rows = [(lang, prose(lang, 2_000, parts)) for lang, parts in alphabets.items()]
+    texts = [prose(99, 9, parts) for parts in alphabets.values()]
+    texts += ["mi-ten,mi-ten tenmi", "mimimimimi", "zmiz tentententen", "zz", "miten mitenmi b"]
+    expected = [brute_force(rows, text) for text in texts]
+    assert [lang for lang, _ in expected[:2]] == ["aa", "bb"]
+    fitted = fit_language_model(frame(large, rows, LABELLED))
+    for bound in (0, 40):
+        assert predict(fitted, *texts, max_broadcast=bound) == expected
 
 
 def test_held_out_accuracy(spark, medium_data):

@@ -28,14 +28,14 @@ def documents_for(keys: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     The documents are shuffled once, both to drop their repeats and to meet the keys. For that the
     two sides need exactly the same type, down to which fields may be null.
     """
-    name = _unused_name(docs, "_key")
+    name = unused_name(docs, "_key")
     keyed = docs.withColumn(name, key.cast(keys.schema[0].dataType)).dropDuplicates([name])
     return keyed.join(keys.toDF(name), name).drop(name)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
     """Add the named fields of a struct as columns, in place of any columns of those names."""
-    held = _unused_name(rows, "_fields")
+    held = unused_name(rows, "_fields")
     fields = {name: F.col(held)[name] for name in names}
     return rows.withColumn(held, struct).drop(*fields).withColumns(fields).drop(held)
 
@@ -69,7 +69,7 @@ def sum_listed(
     return rows.drop(listed).join(sums, row_id, "left").withColumns(grown).drop(row_id, listed)
 
 
-def _unused_name(rows: DataFrame, name: str) -> str:
+def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
     while name.lower() in taken:

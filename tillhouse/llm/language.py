@@ -4,127 +4,66 @@ This is the backoff scheme of Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-
 for language identification". A word that any language knows is scored by its log frequency in each.
 Another word gets the mean score of its longest n-grams that any language knows. A language that
 lacks a word or n-gram gets a fixed low frequency for it.
+
+The model is two tables, so it knows every word and n-gram of its training texts, however many.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import fetch_greatest, whole_text, with_fields
-from tillhouse.llm.ragged import (
-    Words,
-    flat_characters,
-    flat_parts,
-    offsets_of,
-    owners_of,
-    ranges,
-    text_chunks,
-)
+from tillhouse.llm.frames import fetch_greatest, sum_listed, unused_name, whole_text
+from tillhouse.llm.ragged import Words, as_lists, flat_characters, flat_parts, ranges, text_chunks
 from tillhouse.llm.tasks import Columns, count_up, per_text
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
+# More labels than ISO 639-3 has codes can't be languages.
+_MAX_LANGUAGES = 8_000
 # An odd 64-bit multiplier, for hashing n-grams as polynomials in their code points.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
-class Frequencies:
-    """For each known word or n-gram, the languages that have it and how much that speaks for them.
+class LanguageModel:
+    """What :func:`fit_language_model` learned. ``languages`` is sorted by name.
 
-    A gain is the log10 of a frequency over that of a missing feature, so absent entries are zero
-    and the size is that of the entries, however many languages there are.
+    ``words`` and ``grams`` have a row per ``feature`` with its ``count`` and a gain for each
+    language: the log10 of its frequency there over that of a missing feature. An n-gram also has a
+    ``length``.
     """
 
-    features: pa.Array
-    offsets: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-    n_languages: int
-
-    @classmethod
-    def of(cls, entries: pa.Table, languages: pa.Array, floor: float) -> "Frequencies":
-        entries = entries.sort_by([("feature", "ascending"), ("lang", "ascending")])
-        features = entries["feature"].combine_chunks().dictionary_encode()
-        return cls(
-            features.dictionary,
-            offsets_of(np.bincount(features.indices.to_numpy())),
-            pc.index_in(entries["lang"], languages).to_numpy(),
-            np.log10(np.maximum(entries["share"].to_numpy() / floor, 1)),
-            len(languages),
-        )
-
-    def mean_gains(self, features: pa.Array, owners: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-        """For ``n`` owners: their known features' mean gain by language, and if any is known."""
-        places = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        places, owners = places[places >= 0], owners[places >= 0]
-        sizes = self.offsets[places + 1] - self.offsets[places]
-        entries = ranges(self.offsets[places], sizes)
-        cells = owners[owners_of(sizes)] * self.n_languages + self.languages[entries]
-        sums = np.bincount(cells, self.gains[entries], n * self.n_languages)
-        n_known = np.bincount(owners, minlength=n)
-        return sums.reshape(n, self.n_languages) / np.maximum(n_known, 1)[:, None], n_known > 0
+    languages: tuple[str, ...]
+    words: DataFrame
+    grams: DataFrame
+    longest_gram: int
 
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """What :func:`fit_language_model` learned. ``languages`` is sorted by name."""
-
-    languages: pa.Array
-    words: Frequencies
-    grams: dict[int, Frequencies]
-
-    def predict(self, texts: pa.Array) -> Columns:
-        if not len(self.languages):
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        tokens = Words.of(texts)
-        words, token_of = _letter_words(tokens.vocabulary)
-
-        def per_document(values: np.ndarray) -> np.ndarray:
-            return tokens.total(np.bincount(token_of, values, len(tokens.vocabulary)))
-
-        n_words = per_document(np.ones(len(words)))
-        evidence = np.column_stack([per_document(gains) for gains in self._word_gains(words).T])
-        lead = (evidence - evidence.max(axis=1)[:, None]) / np.sqrt(np.maximum(n_words, 1))[:, None]
-        best = self.languages.take(evidence.argmax(axis=1))
-        return {
-            "lang_pred": pc.if_else(n_words > 0, best, UNDETERMINED),
-            "score": np.where(n_words > 0, 1 / (10.0**lead).sum(axis=1), 0),
-        }
-
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
-        gains, known = self.words.mean_gains(words, np.arange(len(words)), len(words))
-        unseen = np.flatnonzero(~known)
-        for length in sorted(self.grams, reverse=True):
-            grams, owners = _grams(words.take(unseen), length)
-            gains[unseen], known = self.grams[length].mean_gains(grams, owners, len(unseen))
-            unseen = unseen[~known]
-        return gains
+    @property
+    def gains(self) -> list[str]:
+        return _gain_names(self.languages)
 
 
 def fit_language_model(
     docs: DataFrame,
     *,
     longest_gram: int = 5,
-    max_words: int = 250_000,
-    max_grams: int = 250_000,
     missing_frequency: float = 1e-8,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Count the words and n-grams of all labelled documents, by language.
 
-    Words are runs of letters with their marks, in lower case. The counts cover every text in full.
-    The model, which is broadcast, holds the relatively most frequent ``max_words`` and
-    ``max_grams`` entries at most; rarer words are scored by their n-grams, as unseen ones are.
+    Words are runs of letters with their marks, in lower case. The counts cover every text in full,
+    and nothing is pruned. ``missing_frequency`` is lowered where needed, so that a feature seen
+    once is at least ten times as frequent as a missing one.
 
     Rows with a null language or without a letter teach nothing, and repeated rows count each time.
     Other columns are ignored.
@@ -133,35 +72,142 @@ def fit_language_model(
         F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
     ).where(F.col("lang").isNotNull())
     words = materialize(count_up(labelled, _count_words, "lang string, feature string"), "words")
+    labels = words.select("lang").distinct().take(_MAX_LANGUAGES + 1)
+    if len(labels) > _MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} holds more than {_MAX_LANGUAGES} different languages")
+    languages = tuple(sorted(row.lang for row in labels))
+
     count_grams = functools.partial(_count_grams, longest=longest_gram)
     grams = count_up(words, count_grams, "lang string, length int, feature long")
+    return LanguageModel(
+        languages,
+        _gain_table(words, [], languages, missing_frequency),
+        _gain_table(materialize(grams, "grams"), ["length"], languages, missing_frequency),
+        longest_gram,
+    )
 
-    words = _commonest(words, ["lang"], max_words)
-    grams = _commonest(materialize(grams, "grams"), ["lang", "length"], max_grams)
-    names = {*words["lang"].unique().to_pylist(), *grams["lang"].unique().to_pylist()}
-    languages = pa.array(sorted(names), pa.string())
-    tabulate = functools.partial(Frequencies.of, languages=languages, floor=missing_frequency)
-    lengths = range(1, longest_gram + 1)
-    by_length = {n: tabulate(grams.filter(pc.equal(grams["length"], n))) for n in lengths}
-    return LanguageModel(languages, tabulate(words), by_length)
 
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    max_broadcast: int = 2**20,
+    keep_text: bool = True,
+    text_col: str = "text",
+) -> DataFrame:
     """Add ``lang_pred`` and a confidence ``score`` from 0 to 1, from each row's whole text alone.
 
     The score is the winner's share of the likelihood. Since words aren't independent, their
     evidence is taken to grow with the square root of their number. A tie, as for a script that no
     language has, goes to the first language by name.
 
+    The commonest words, with ``max_broadcast`` gains at most, are sent to the tasks and scored in
+    place. The others are joined to the whole model, so that bound changes no result. The rows pass
+    through that join, which is far cheaper without their text: see ``keep_text``.
+
     A null text, a text without a letter, and any text if nothing was learned, give ``und`` and 0.
-    Nothing is shuffled; repeated rows stay repeated and no rows give no rows. Other columns are
-    passed on, but for those with the names of the added ones, which are replaced.
+    Repeated rows stay repeated and no rows give no rows. Other columns are passed on, but for those
+    with the names of the added ones, which are replaced.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    schema = "lang_pred string, score double"
-    predict = per_text(spark, lambda texts: shared.value.predict(texts), schema)
-    return with_fields(docs, predict(whole_text(text_col)), ["lang_pred", "score"])
+    replaced = ["lang_pred", "score", *([] if keep_text else [text_col])]
+    if not model.languages:
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return docs.drop(*replaced).withColumns(unknown)
+
+    spark, gains = docs.sparkSession, model.gains
+    common = fetch_greatest(model.words, "count", max_broadcast // len(gains))
+    shared = spark.sparkContext.broadcast(common.drop_columns("count").combine_chunks())
+    weigh = per_text(
+        spark,
+        lambda texts: _weigh_common(texts, shared.value, gains),
+        ", ".join(["n_words long", "rare array<string>", *(f"{name} double" for name in gains)]),
+    )
+    held = unused_name(docs, "_evidence")
+    numbered = F.struct(
+        F.monotonically_increasing_id().alias("row"), weigh(whole_text(text_col)).alias("found")
+    )
+    rows = materialize(docs.withColumn(held, numbered).drop(*replaced), "evidence").select(
+        F.struct("*").withField(held, F.lit(0)).alias("own"), f"{held}.row", f"{held}.found.*"
+    )
+    rare = rows.select(F.explode("rare").alias("word")).distinct()
+    weighed = sum_listed(rows, "row", "rare", _word_gains(rare, model), "word")
+    return weighed.select("own.*", *_verdict(model)).drop(held)
+
+
+def _gain_names(languages: Sequence[str]) -> list[str]:
+    return [f"gain_{number}" for number in range(len(languages))]
+
+
+def _gain_table(
+    counts: DataFrame, within: list[str], languages: Sequence[str], missing_frequency: float
+) -> DataFrame:
+    """Turn counts by language into a row per feature. Frequencies are taken ``within`` columns."""
+    totals = counts.groupBy("lang", *within).agg(F.sum("count").alias("total"))
+    totals = materialize(totals, "totals")
+    floor = min(missing_frequency, 0.1 / (totals.agg(F.max("total")).first()[0] or 1))
+    gain = F.log10(F.col("count") / F.col("total") / floor)
+    by_language = (
+        F.max(F.when(F.col("lang") == lang, gain).otherwise(0.0)).alias(name)
+        for lang, name in zip(languages, _gain_names(languages))
+    )
+    features = lookup(counts, totals, ["lang", *within]).groupBy(*within, "feature")
+    return materialize(features.agg(F.sum("count").alias("count"), *by_language), "gains")
+
+
+def _weigh_common(texts: pa.Array, common: pa.Table, gains: Sequence[str]) -> Columns:
+    """Add up the gains of each text's common words, and list its other words."""
+    tokens = Words.of(texts)
+    words, token_of = _letter_words(tokens.vocabulary)
+    places = pc.index_in(words, common["feature"])
+
+    def per_document(values: np.ndarray) -> np.ndarray:
+        return tokens.total(np.bincount(token_of, values, len(tokens.vocabulary)))
+
+    rare = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+    n_rare = np.bincount(token_of[rare], minlength=len(tokens.vocabulary))
+    holding = np.flatnonzero(n_rare[tokens.codes])
+    codes = tokens.codes[holding]
+    listed = words.take(rare[ranges((np.cumsum(n_rare) - n_rare)[codes], n_rare[codes])])
+    return {
+        "n_words": per_document(np.ones(len(words))).astype(np.int64),
+        "rare": as_lists(listed, np.repeat(tokens.owners[holding], n_rare[codes]), len(texts)),
+        **{name: per_document(common[name].take(places).fill_null(0).to_numpy()) for name in gains},
+    }
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The gains of distinct words: their own, or else the mean of their longest known n-grams'."""
+    is_scored = F.col(model.gains[0]).isNotNull()
+    known = model.words.select(F.col("feature").alias("word"), *model.gains)
+    tried = materialize(words.join(known, "word", "left"), "tried")
+    scored = tried.where(is_scored)
+    for length in range(model.longest_gram, 0, -1):
+        unseen = tried.where(~is_scored)
+        if unseen.isEmpty():
+            break
+        listing = functools.partial(_list_grams, length=length)
+        grams = per_text(words.sparkSession, listing, "grams array<long>")("word")["grams"]
+        spelled = unseen.select("word", F.explode_outer(grams).alias("feature"))
+        met = lookup(spelled, model.grams.where(F.col("length") == length), ["feature"], "left")
+        means = met.groupBy("word").agg(*(F.avg(name).alias(name) for name in model.gains))
+        tried = materialize(means, "tried")
+        scored = scored.union(tried.where(is_scored))
+    return scored
+
+
+def _verdict(model: LanguageModel) -> list[Column]:
+    """Evidence is rounded, so that the order in which it was added up can't break a tie."""
+    evidence = F.array(*(F.rint(F.col(name) * 1e9) / 1e9 for name in model.gains))
+    best = F.lit(list(model.languages))[F.array_position(evidence, F.array_max(evidence)) - 1]
+    leads = F.zip_with(
+        evidence, F.array_repeat(F.array_max(evidence), len(model.gains)), lambda a, b: a - b
+    )
+    odds = F.aggregate(leads, F.lit(0.0), lambda s, lead: s + F.pow(10.0, lead / F.sqrt("n_words")))
+    has_words = F.col("n_words") > 0
+    return [
+        F.when(has_words, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_words, 1 / odds).otherwise(0.0).alias("score"),
+    ]
 
 
 def _letter_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -184,6 +230,10 @@ def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(hashes[inside].view(np.int64)), owners[:n_starts][inside]
 
 
+def _list_grams(words: pa.Array, length: int) -> Columns:
+    return {"grams": as_lists(*_grams(words, length), len(words))}
+
+
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
     for lang in batch["lang"].unique():
         texts = batch["text"].filter(pc.equal(batch["lang"], lang))
@@ -204,9 +254,3 @@ def _count_grams(batch: pa.RecordBatch, longest: int) -> Iterator[Columns]:
                 "feature": grams,
                 "count": words["count"].take(owners),
             }
-
-
-def _commonest(counts: DataFrame, within: list[str], limit: int) -> pa.Table:
-    totals = materialize(counts.groupBy(*within).agg(F.sum("count").alias("total")), "totals")
-    shares = lookup(counts, totals, within).withColumn("share", F.col("count") / F.col("total"))
-    return fetch_greatest(shares.drop("count", "total"), "share", limit)

@@ -70,7 +70,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _fold(5).eqNullSafe(0).alias("held_out"), "text", "lang"
     )
     model = language.fit_language_model(docs.where(~F.col("held_out")))
-    return language.identify_languages(docs.drop("lang"), model).drop("text")
+    return language.identify_languages(docs.drop("lang"), model, keep_text=False)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
