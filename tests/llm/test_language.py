@@ -94,7 +94,7 @@ def test_the_broadcast_bound_changes_no_result(large):
     expected = [brute_force(rows, text) for text in texts]
     assert [lang for lang, _ in expected[:2]] == ["aa", "bb"]
     fitted = fit_language_model(frame(large, rows, LABELLED))
-    for bound in (0, 40):
+    for bound in (0, 40, 240):
         assert predict(fitted, *texts, max_broadcast=bound) == expected
 
 

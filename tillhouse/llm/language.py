@@ -15,12 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import fetch_greatest, sum_listed, unused_name, whole_text
 from tillhouse.llm.ragged import Words, as_lists, flat_characters, flat_parts, ranges, text_chunks
-from tillhouse.llm.tasks import Columns, count_up, per_text
+from tillhouse.llm.tasks import Columns, count_up, map_batches, per_text
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -101,9 +102,9 @@ def identify_languages(
     evidence is taken to grow with the square root of their number. A tie, as for a script that no
     language has, goes to the first language by name.
 
-    The commonest words, with ``max_broadcast`` gains at most, are sent to the tasks and scored in
-    place. The others are joined to the whole model, so that bound changes no result. The rows pass
-    through that join, which is far cheaper without their text: see ``keep_text``.
+    The commonest words and n-grams, with at most ``max_broadcast`` gains of each, are sent to the
+    tasks and scored in place. The others are joined to the whole model, so that bound changes no
+    result. The rows pass through that join, which is far cheaper with ``keep_text`` off.
 
     A null text, a text without a letter, and any text if nothing was learned, give ``und`` and 0.
     Repeated rows stay repeated and no rows give no rows. Other columns are passed on, but for those
@@ -114,13 +115,12 @@ def identify_languages(
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         return docs.drop(*replaced).withColumns(unknown)
 
-    spark, gains = docs.sparkSession, model.gains
-    common = fetch_greatest(model.words, "count", max_broadcast // len(gains))
-    shared = spark.sparkContext.broadcast(common.drop_columns("count").combine_chunks())
+    gains = model.gains
+    shared = _commonest(model.words, max_broadcast // len(gains))
     weigh = per_text(
-        spark,
+        docs.sparkSession,
         lambda texts: _weigh_common(texts, shared.value, gains),
-        ", ".join(["n_words long", "rare array<string>", *(f"{name} double" for name in gains)]),
+        f"n_words long, rare array<string>, {_doubles(gains)}",
     )
     held = unused_name(docs, "_evidence")
     numbered = F.struct(
@@ -130,7 +130,7 @@ def identify_languages(
         F.struct("*").withField(held, F.lit(0)).alias("own"), f"{held}.row", f"{held}.found.*"
     )
     rare = rows.select(F.explode("rare").alias("word")).distinct()
-    weighed = sum_listed(rows, "row", "rare", _word_gains(rare, model), "word")
+    weighed = sum_listed(rows, "row", "rare", _word_gains(rare, model, max_broadcast), "word")
     return weighed.select("own.*", *_verdict(model)).drop(held)
 
 
@@ -138,6 +138,15 @@ def _gain_names(languages: Sequence[str]) -> list[str]:
     return [f"gain_{number}" for number in range(len(languages))]
 
 
+def _doubles(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
+
+def _commonest(features: DataFrame, limit: int) -> Broadcast:
+    common = fetch_greatest(features, "count", limit).drop_columns("count")
+    return features.sparkSession.sparkContext.broadcast(common.combine_chunks())
+
+
 def _gain_table(
     counts: DataFrame, within: list[str], languages: Sequence[str], missing_frequency: float
 ) -> DataFrame:
@@ -175,24 +184,55 @@ def _weigh_common(texts: pa.Array, common: pa.Table, gains: Sequence[str]) -> Co
     }
 
 
-def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+def _word_gains(words: DataFrame, model: LanguageModel, max_broadcast: int) -> DataFrame:
     """The gains of distinct words: their own, or else the mean of their longest known n-grams'."""
-    is_scored = F.col(model.gains[0]).isNotNull()
-    known = model.words.select(F.col("feature").alias("word"), *model.gains)
+    gains, longest = model.gains, model.longest_gram
+    shared = _commonest(model.grams, max_broadcast // len(gains))
+    known = model.words.select(F.col("feature").alias("word"), *gains)
     tried = materialize(words.join(known, "word", "left"), "tried")
-    scored = tried.where(is_scored)
-    for length in range(model.longest_gram, 0, -1):
-        unseen = tried.where(~is_scored)
-        if unseen.isEmpty():
-            break
-        listing = functools.partial(_list_grams, length=length)
-        grams = per_text(words.sparkSession, listing, "grams array<long>")("word")["grams"]
-        spelled = unseen.select("word", F.explode_outer(grams).alias("feature"))
-        met = lookup(spelled, model.grams.where(F.col("length") == length), ["feature"], "left")
-        means = met.groupBy("word").agg(*(F.avg(name).alias(name) for name in model.gains))
-        tried = materialize(means, "tried")
-        scored = scored.union(tried.where(is_scored))
-    return scored
+    steps = map_batches(
+        tried.where(F.isnull(gains[0])).select("word"),
+        lambda batches: _back_off(batches, shared.value, longest, gains),
+        f"word string, length int, n_known long, rare array<long>, {_doubles(gains)}",
+    )
+    steps = materialize(steps, "backoff")
+
+    rare = steps.select("word", "length", F.explode("rare").alias("feature"))
+    met = lookup(rare, model.grams, ["length", "feature"])
+    met = met.select("word", "length", F.lit(1).alias("n_known"), *gains)
+    means = (
+        met.unionByName(steps.drop("rare").where("n_known > 0"))
+        .groupBy("word", "length")
+        .agg(*((F.sum(name) / F.sum("n_known")).alias(name) for name in gains))
+    )
+    spelled = means.groupBy("word").agg(*(F.max_by(name, "length").alias(name) for name in gains))
+    return tried.where(F.isnotnull(gains[0])).union(spelled)
+
+
+def _back_off(
+    batches: Iterator[pa.RecordBatch], common: pa.Table, longest: int, gains: Sequence[str]
+) -> Iterator[Columns]:
+    """For each word and length, add up the gains of its common n-grams and list the others.
+
+    A word stops at the first length with a common n-gram, as no shorter one can then count.
+    """
+    by_length = {n: common.filter(pc.equal(common["length"], n)) for n in range(longest, 0, -1)}
+    for words in (batch["word"][part] for batch in batches for part in text_chunks(batch["word"])):
+        for length, table in by_length.items():
+            grams, owners = _grams(words, length)
+            places = pc.index_in(grams, table["feature"])
+            is_rare = places.is_null().to_numpy(zero_copy_only=False)
+            found, finders = table.take(places.drop_null()), owners[~is_rare]
+            n_known = np.bincount(finders, minlength=len(words))
+            yield {
+                "word": words,
+                "length": np.full(len(words), length),
+                "n_known": n_known,
+                "rare": as_lists(grams.filter(is_rare), owners[is_rare], len(words)),
+                **{name: np.bincount(finders, found[name], len(words)) for name in gains},
+            }
+            if not len(words := words.filter(n_known == 0)):
+                break
 
 
 def _verdict(model: LanguageModel) -> list[Column]:
@@ -230,10 +270,6 @@ def _grams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(hashes[inside].view(np.int64)), owners[:n_starts][inside]
 
 
-def _list_grams(words: pa.Array, length: int) -> Columns:
-    return {"grams": as_lists(*_grams(words, length), len(words))}
-
-
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
     for lang in batch["lang"].unique():
         texts = batch["text"].filter(pc.equal(batch["lang"], lang))
