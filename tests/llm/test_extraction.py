@@ -2,6 +2,7 @@
 
 import html
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -67,8 +68,8 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(any_size):
     pages += [(n, "http://a.example", f"<section class=other>{STORY}</section>") for n in (6, 7)]
     pages += [(8, "http://a.example", page(8, "", 1)), (9, "http://a.example", f"<main>{STORY}")]
     rows = frame(any_size, pages, PAGES, clashing=["host", "paths", "text", "found"])
-    winners = ["body>div.k.post-*", "body>section.other"]
-    assert elect_paths(rows).collect() == [("a.example", winners)]
+    winners = [("a.example", "body>div.k.post-*", 4), ("a.example", "body>section.other", 2)]
+    assert bag(elect_paths(rows)) == bag(winners)
 
     found = {row.page_id: row for row in extract_main_text(rows).collect()}
     assert [n for n in sorted(found) if found[n].text != TEXT] == [5, 8]
@@ -76,6 +77,19 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(any_size):
     assert [n for n in sorted(found) if not found[n].by_consensus] == [5, 9]
 
 
+def test_every_template_of_a_host_keeps_its_consensus(any_size):
+    def page(name, remarks):
+        return f"<div class=by-{name}>{STORY}</div><div class=r>" + f"<p>{JUNK}" * remarks
+
+    written = [page(name, remarks) for name in ascii_lowercase for remarks in (1, 1, 9)]
+    rows = frame(any_size, [(n, "http://a.example", text) for n, text in enumerate(written)], PAGES)
+    paths = [f"body>div.by-{name}" for name in ascii_lowercase]
+    for winners in (None, elect_paths(rows)):
+        found = extract_main_text(rows, winners).select("text", "path", "by_consensus")
+        assert bag(found) == bag((TEXT, path, True) for path in paths * 3)
+    assert bag(elect_paths(rows)) == bag(("a.example", path, 2) for path in paths)
+
+
 def test_odd_rows(spark):
     long = (1, "http://a.example", f"<p>{ONE}" * 10_000)
     pages = [long, long, (None, None, STORY), (2, "no url", None), (3, "", ""), (3, None, MENU)]

@@ -6,11 +6,12 @@ tags and classes, Spark counts the votes by host, and each page is read again al
 path.
 """
 
+import hashlib
 from collections.abc import Sequence
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import whole_text
@@ -22,35 +23,23 @@ from tillhouse.sources.scratch import materialize
 # A path that ends in one of these says too little to overrule what a page itself shows.
 _ANONYMOUS = ("body", "div", "td", "center", "form")
 _SCORE = attrgetter("score")
+_MIN_VOTES = 2
 
 
 def elect_paths(
     pages: DataFrame,
     *,
-    min_votes: int = 2,
-    max_templates: int = 16,
+    min_votes: int = _MIN_VOTES,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """Every ``host`` with its winning ``paths``, the one with most votes first.
+    """A row for every winning ``path`` of every ``host``, with its ``votes``.
 
     A path wins if it has ``min_votes`` and is the best on most of the pages that have it.
     Numbers in classes and ids are generalised, so ``div.post-17`` and ``div.post-18`` vote alike.
     Votes are added up before they are shuffled, so a host may hold any share of the pages.
     """
-    ballot = per_text(pages.sparkSession, _ballots, "best string, paths array<string>")
-    cast = pages.select(_host(url_col).alias("host"), ballot(whole_text(html_col)).alias("ballot"))
-    tally = (
-        cast.select("host", "ballot.best", F.explode_outer("ballot.paths").alias("path"))
-        .groupBy("host", "path")
-        .agg(F.count_if(F.col("best") == F.col("path")).alias("votes"), F.count("*").alias("pages"))
-        .where((F.col("host") != "") & (F.col("votes") >= max(min_votes, 1)))
-        .where("2 * votes > pages")
-    )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    winners = tally.withColumn("place", place).where(F.col("place") <= max_templates)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
-    return winners.groupBy("host").agg(in_order.alias("paths"))
+    return _winners(_cast_ballots(pages, url_col, html_col), min_votes)
 
 
 def extract_main_text(
@@ -71,17 +60,20 @@ def extract_main_text(
     first in the page wins. Null html, or a page without an article, gives an empty text. Repeated
     rows vote and are returned each time. No rows give no rows, and other columns are ignored.
     """
+    ballots = materialize(_cast_ballots(pages, url_col, html_col), "ballots")
     if winners is None:
-        winners = materialize(elect_paths(pages, url_col=url_col, html_col=html_col), "paths")
+        winners = materialize(_winners(ballots, _MIN_VOTES), "paths")
+    by_layout = materialize(_winners_by_layout(ballots, winners), "layouts")
+    layout_of = per_text(pages.sparkSession, _layouts, "layout binary")
     rows = pages.select(
         F.col(id_col).alias("page_id"),
         F.col(url_col).alias("url"),
         _host(url_col).alias("host"),
         whole_text(html_col).alias("html"),
-    )
+    ).withColumn("layout", layout_of("html")["layout"])
     schema = "text string, path string, by_consensus boolean"
     extract = per_text(pages.sparkSession, _extracts, schema)
-    advised = lookup(rows, winners.select("host", "paths"), ["host"], "left")
+    advised = lookup(rows, by_layout, ["host", "layout"], "left", keyed_like=ballots, times="pages")
     found = advised.select("page_id", "url", extract("html", "paths").alias("found"))
     return found.select("page_id", "url", "found.*")
 
@@ -91,16 +83,66 @@ def _host(url_col: str) -> Column:
     return F.lower(F.regexp_extract(whole_text(url_col), authority, 1))
 
 
+def _cast_ballots(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """The different ballots of every ``host``, and how many ``pages`` cast each.
+
+    A ballot has a page's ``best`` path, its ``scored`` and ``unscored`` ones, and its ``layout``.
+    """
+    schema = "layout binary, best string, scored array<string>, unscored array<string>"
+    ballot = per_text(pages.sparkSession, _ballots, schema)
+    hosted = pages.where(_host(url_col) != "")
+    cast = hosted.select(_host(url_col).alias("host"), ballot(whole_text(html_col)).alias("ballot"))
+    fields = cast.select("host", "ballot.*")
+    return fields.groupBy(*fields.columns).agg(F.count("*").alias("pages"))
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    votes = F.sum(F.when(F.col("best") == F.col("path"), F.col("pages")))
+    return (
+        ballots.select("host", "best", "pages", F.explode("scored").alias("path"))
+        .groupBy("host", "path")
+        .agg(votes.alias("votes"), F.sum("pages").alias("pages"))
+        .where(F.col("votes") >= max(min_votes, 1))
+        .where("2 * votes > pages")
+        .drop("pages")
+    )
+
+
+def _winners_by_layout(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each ``host`` and ``layout``, the winning ``paths`` in it, that with most votes first.
+
+    A list holds only paths of one page, however many winners the host has.
+    """
+    path = F.explode(F.concat("scored", "unscored")).alias("path")
+    present = ballots.select("host", "layout", path)
+    won = lookup(present, winners.select("host", "path", "votes"), ["host", "path"])
+    in_order = F.sort_array(F.collect_set(F.struct(-F.col("votes"), "path")))["path"]
+    return won.groupBy("host", "layout").agg(in_order.alias("paths"))
+
+
 def _ballots(pages: pa.Array) -> Columns:
-    ballots = {"best": [], "paths": []}
+    ballots = {"layout": [], "best": [], "scored": [], "unscored": []}
     for html in pages.to_pylist():
         containers = Outline(html).containers
         best = max(containers, key=_SCORE)
+        scored = {c.path for c in containers if c.score}
+        ballots["layout"].append(_layout(containers))
         ballots["best"].append(best.path if best.score else None)
-        ballots["paths"].append(list({c.path for c in containers if c.score}))
+        ballots["scored"].append(sorted(scored))
+        ballots["unscored"].append(sorted({c.path for c in containers} - scored))
     return ballots
 
 
+def _layouts(pages: pa.Array) -> Columns:
+    return {"layout": [_layout(Outline(html).containers) for html in pages.to_pylist()]}
+
+
+def _layout(containers: Sequence[Element]) -> bytes:
+    """A digest of a page's set of paths. Pages share layouts, so a table of them is often small."""
+    paths = "\n".join(sorted({c.path for c in containers}))
+    return hashlib.blake2b(paths.encode(), digest_size=16).digest()
+
+
 def _extracts(pages: pa.Array, host_paths: pa.Array) -> Columns:
     extracts = {"text": [], "path": [], "by_consensus": []}
     for html, paths in zip(pages.to_pylist(), host_paths.to_pylist()):
@@ -119,9 +161,12 @@ def _agreed_container(
     containers: Sequence[Element], paths: Sequence[str], own: Element
 ) -> Element | None:
     """The page's container on its host's strongest path, or on a winning path further inside."""
+    best_on: dict[str, Element] = {}
+    for container in containers:
+        best_on[container.path] = max(best_on.get(container.path, container), container, key=_SCORE)
     agreed = None
     for path in paths:
-        found = max((c for c in containers if c.path == path), key=_SCORE, default=None)
+        found = best_on.get(path)
         if found is None or (_is_anonymous(found) and found.score < own.score):
             continue
         agreed = agreed or found
