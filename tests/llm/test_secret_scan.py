@@ -81,6 +81,25 @@ def test_random_keys_are_found_and_long_words_are_not(spark):
     assert len(flagged) >= 0.99 * len(keys) and not flagged.intersection(NO_SECRETS)
 
 
+def test_keys_are_found_in_runs_that_no_alphabet_holds(spark):
+    # The key and the addresses are made up for the test.
+    key = "kX9fQ2mZp7LwB4tRc8VyN3hJ6sDg1aEu"
+    cases = {
+        f"😀 https://example.com/my-app/{key}?a": "😀 https://example.com/my-#?a",
+        f"a_{key[:16]}+{key[16:]}_b": "a_#_b",
+        f"a/{key[:16]}-{key[16:]}/b": "a/#/b",
+        f"{key}-/-{key[::-1]} {key}": "#/# #",
+        f"{NO_SECRETS[3]}/{NO_SECRETS[4]}": f"{NO_SECRETS[3]}/{NO_SECRETS[4]}",
+        f"{'notes/' * 20}{key}{'-notes' * 20}": f"{'notes/' * 20}#{'-notes' * 20}",
+    }
+    docs = frame(spark, enumerate(cases))
+    thresholds = fit_thresholds(docs)
+    assert bag(redact_secrets(docs, thresholds, marker="#")) == bag(enumerate(cases.values()))
+    for row in find_secrets(docs, thresholds).collect():
+        assert [span.kind for span in row.spans] == ["random"] * cases[row.text].count("#")
+    assert {"base62/5", "base64/5", "base64url/5"} <= set(thresholds)
+
+
 def test_less_evidence_clears_a_token_among_words_than_among_keys(spark):
     chance = random.Random(0)
     words = ["".join(chance.choices("aeinrst", k=22)) for _ in range(200)]

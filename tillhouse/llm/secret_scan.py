@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bind, excerpts, matches, running
-from tillhouse.llm.frames import whole_text
+from tillhouse.llm.frames import unused_name, whole_text
 from tillhouse.llm.randomness import battery, combined, infer_encoding
 
 # Spans that start at the same place are listed in this order.
@@ -29,7 +29,9 @@ _ASSIGNMENT = (
 _SHORTEST_VALUE = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+_RUN = "[A-Za-z0-9+/_-]{20,}"
+# Base 62, base 64 and its form for URLs. All smaller alphabets lie within the first.
+_SUB_RUNS = ("[A-Za-z0-9]{20,}", "[A-Za-z0-9+/]{20,}", "[A-Za-z0-9_-]{20,}")
 
 # Evidence is a p-value on a logarithmic grid: evidence e means p <= 2 ** (-e / 8).
 _STEPS_PER_HALVING = 8
@@ -49,10 +51,13 @@ def fit_thresholds(
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("the false discovery rate lies between 0 and 1")
-    found = F.regexp_extract_all(whole_text(text_col), F.lit(_CANDIDATE), 0)
-    tokens = docs.select(F.explode(found).alias("token")).distinct()
+    run = F.col("run")
+    found = F.regexp_extract_all(whole_text(text_col), F.lit(_RUN), 0)
+    parts = F.concat(*(F.regexp_extract_all(run, F.lit(pattern), 0) for pattern in _SUB_RUNS))
+    token = F.explode(F.when(_mixes_alphabets(run), parts).otherwise(F.array(run)))
+    tokens = docs.select(F.explode(found).alias("run")).select(token.alias("token")).distinct()
     tested = tokens.select(F.inline(F.array(_tested(F.col("token")))))
-    histogram = [row for row in tested.groupBy("stratum", "evidence").count().collect() if row[0]]
+    histogram = tested.groupBy("stratum", "evidence").count().collect()
 
     sizes, stronger = Counter(), Counter()
     for stratum, _, count in histogram:
@@ -78,11 +83,16 @@ def find_secrets(docs: DataFrame, thresholds: Thresholds, text_col: str = "text"
     - ``hex``: 24 or more lower-case hexadecimal digits
     - ``random``: a token of 20 or more characters that ``thresholds`` doesn't clear
 
+    Where no alphabet holds a run of characters, as in a URL with a hyphen, its longest parts in
+    base 62 and in either base 64 are the tokens. Uncleared tokens that overlap are one span.
+
     Spans are sorted by start and then by kind, and those of different kinds may overlap. A null
     text has none. Nothing is shuffled; repeated rows stay repeated and no rows give no rows. Other
     columns are passed on, but for one named ``spans``, which is replaced.
     """
-    return docs.withColumn("spans", bind(whole_text(text_col), lambda t: _spans(t, thresholds)))
+    keys = unused_name(docs, "_keys")
+    spans = bind(whole_text(text_col), lambda text: _spans(text, F.col(keys)))
+    return _with_keys(docs, keys, thresholds, text_col).withColumn("spans", spans).drop(keys)
 
 
 def redact_secrets(
@@ -92,40 +102,75 @@ def redact_secrets(
 
     All other text and all other columns stay as they are, and a null text stays null.
     """
+    keys = unused_name(docs, "_keys")
 
     def redacted(text: Column) -> Column:
         def without(spans: Column) -> Column:
             clean = F.array_join(excerpts(text, _gaps(spans, F.length(text))), marker)
             return F.when(F.size(spans) > 0, clean).otherwise(F.col(text_col))
 
-        return bind(_spans(text, thresholds), without)
+        return bind(_spans(text, F.col(keys)), without)
+
+    with_keys = _with_keys(docs, keys, thresholds, text_col)
+    return with_keys.withColumn(text_col, bind(whole_text(text_col), redacted)).drop(keys)
+
 
-    return docs.withColumn(text_col, bind(whole_text(text_col), redacted))
+def _with_keys(docs: DataFrame, name: str, thresholds: Thresholds, text_col: str) -> DataFrame:
+    """Add the stretches that uncleared tokens cover, as the column ``name``.
 
+    As one expression, the steps would nest more lambdas than Spark's analyzer resolves.
+    """
+    held = F.col(name)
+    return (
+        docs.withColumn(name, bind(whole_text(text_col), _candidates))
+        .withColumn(name, F.filter(held, lambda token: _is_key(token["text"], thresholds)))
+        .withColumn(name, bind(held, _merged))
+    )
 
-def _spans(text: Column, thresholds: Thresholds) -> Column:
+
+def _spans(text: Column, keys: Column) -> Column:
     def has_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match["text"], _ASSIGNMENT, 2)) >= _SHORTEST_VALUE
 
-    by_kind = F.array(
+    by_kind = (
         F.filter(matches(text, _ASSIGNMENT), has_value),
         matches(text, _ACCESS_KEY),
         matches(text, _HEX),
-        F.filter(matches(text, _CANDIDATE), lambda match: _is_key(match["text"], thresholds)),
+        keys,
     )
 
-    def numbered(found: Column, kind: Column) -> Column:
-        return F.transform(found, lambda match: F.array(match["start"], kind, match["end"]))
+    def numbered(kind: int, found: Column) -> Column:
+        return F.transform(found, lambda match: F.array(match["start"], F.lit(kind), match["end"]))
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span[1]]
         return F.struct(kind.alias("kind"), span[0].alias("start"), span[2].alias("end"))
 
-    return F.transform(F.sort_array(F.flatten(F.transform(by_kind, numbered))), named)
+    spans = F.concat(*(numbered(kind, found) for kind, found in enumerate(by_kind)))
+    return F.transform(F.sort_array(spans), named)
+
+
+def _mixes_alphabets(run: Column) -> Column:
+    return run.rlike("[+/]") & run.rlike("[_-]")
+
+
+def _candidates(text: Column) -> Column:
+    """The ``start``, ``end`` and ``text`` of all tokens, sorted by start. Each has an encoding."""
+
+    def tokens(run: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            edges = ((run["start"] + part[edge]).alias(edge) for edge in ("start", "end"))
+            return F.struct(*edges, part["text"].alias("text"))
+
+        parts = F.concat(*(matches(run["text"], pattern) for pattern in _SUB_RUNS))
+        in_order = F.transform(F.sort_array(parts), in_text)
+        return F.when(_mixes_alphabets(run["text"]), in_order).otherwise(F.array(run))
+
+    return F.flatten(F.transform(matches(text, _RUN), tokens))
 
 
 def _tested(token: Column) -> Column:
-    """A token's ``stratum``, null without an encoding, and the ``evidence`` against randomness."""
+    """A token's ``stratum``, and the ``evidence`` against randomness."""
 
     def under(encoding: Column) -> Column:
         band = F.floor(F.log2(F.length(token) + 0.5)).cast("string")
@@ -146,11 +191,25 @@ def _is_key(token: Column, thresholds: Thresholds) -> Column:
 
     def uncleared(test: Column) -> Column:
         needed = F.coalesce(F.try_element_at(table, test.stratum), F.lit(10 * _STEPS_PER_HALVING))
-        return test.stratum.isNotNull() & (test.evidence < needed)
+        return test.evidence < needed
 
     return bind(_tested(token), uncleared)
 
 
+def _merged(spans: Column) -> Column:
+    """The stretches covered by spans that are sorted by start."""
+
+    def between(gaps: Column) -> Column:
+        def stretch(before: Column, after: Column) -> Column:
+            return F.struct(before["end"].alias("start"), after["start"].alias("end"))
+
+        count = F.size(gaps) - 1
+        return F.zip_with(F.slice(gaps, 1, count), F.slice(gaps, 2, count), stretch)
+
+    merged = bind(_gaps(spans, F.array_max(spans["end"])), between)
+    return F.when(F.size(spans) > 0, merged).otherwise(F.array())
+
+
 def _gaps(spans: Column, length: Column) -> Column:
     """The stretches before, between and after spans that are sorted by start. Some may be empty."""
     covered = F.concat(F.array(F.lit(0)), running(spans["end"], lambda a, b: F.greatest(a, b)))
