@@ -59,6 +59,25 @@ def test_hostile_markup_takes_linear_time(junk):
     assert own_text(f"<p>{ONE}</p>" + junk * 100_000).startswith(ONE)
 
 
+def test_furniture_and_hidden_elements_are_known_at_any_depth():
+    junk = f"<nav>{MENU}</nav><p hidden>{JUNK}</p><div id=comments>{JUNK}</div><footer>{JUNK}"
+    assert own_text("<article>" + f"<div>{ONE}" * 2000 + junk).split("\n") == [ONE] * 2000
+
+
+def test_deep_end_tags_close_only_their_own_elements():
+    deep = "<div>" * 2000 + "</div>" * 2000
+    assert own_text(f"<div class=story><h1>Title</h1><p>{ONE}</p>{deep}<p>{TWO}</p></div>") == TEXT
+
+
+def test_deep_paths_stay_short_and_tell_containers_apart():
+    nest = "<div>" * 2000 + "</section>"
+    containers = Outline(f"<section class=a>{nest}<section class=b>{nest}" * 2).containers
+    paths = [container.path for container in containers[1:]]
+    assert len(set(paths)) == 4002 and paths[:4002] == paths[4002:]
+    assert max(map(len, paths)) < 1100
+    assert containers[2001].lies_in(containers[1]) and not containers[-1].lies_in(containers[1])
+
+
 def test_the_host_outvotes_a_page_whose_comments_are_longer(any_size):
     def page(number, story, remarks):
         return f"<div class='k post-{number}'>{story}</div><div class=r>" + f"<p>{JUNK}" * remarks

@@ -1,6 +1,7 @@
 """The outline of one HTML page: its blocks, and how much each container looks like an article."""
 
 import functools
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -59,7 +60,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOO_LARGE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
-_MAX_DEPTH = 200
+# A longer path is passed on to inner elements as its digest, which tells paths apart just as well.
+_LONGEST_STEM = 1000
 _MENU_LINK_SHARE = 0.7
 _ARTICLE_BONUS = 1.5
 # How much of a container's score its parent gets: in general, and if it is a mere paragraph.
@@ -78,12 +80,17 @@ class _Look(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """The counts and ``landmarks``, the tags main, article and h1, cover all that lies inside."""
+    """The counts and ``landmarks``, the tags main, article and h1, cover all that lies inside.
+
+    The paths of its children start with ``stem``. ``in_article`` also holds of an article itself.
+    """
 
     tag: str
     look: _Look
     parent: "Element | None"
     path: str
+    stem: str
+    in_article: bool = False
     n_blocks: int = 0
     n_links: int = 0
     link_chars: int = 0
@@ -93,7 +100,10 @@ class Element:
     score: float = 0.0
 
     def lies_in(self, other: "Element") -> bool:
-        return self.parent is not None and (self.parent is other or self.parent.lies_in(other))
+        ancestor = self.parent
+        while ancestor is not None and ancestor is not other:
+            ancestor = ancestor.parent
+        return ancestor is not None
 
 
 class Outline:
@@ -128,11 +138,11 @@ class Outline:
 class _Reader:
     """Reads any markup, however broken, in time proportional to its length.
 
-    Inline elements are tracked only if they hide their text. Too deep a nesting is flattened.
+    Blocks are tracked at any depth, and inline elements only if they hide their text.
     """
 
     def __init__(self, html: str) -> None:
-        self.elements = [Element("body", _look("body", ""), None, "body")]
+        self.elements = [Element("body", _look("body", ""), None, "body", "body")]
         self.blocks: list[tuple[Element, str]] = []
         self._stack, self._n_open = self.elements[:1], Counter()
         self._holder, self._pieces, self._link_chars, self._in_link = self._stack[0], [], 0, False
@@ -168,12 +178,12 @@ class _Reader:
                 self._close()
         elif attributes.endswith("/") or not (look.unseen or look.furniture or self._n_open[tag]):
             return
-        if len(self._stack) < _MAX_DEPTH:
-            parent = self._stack[-1]
-            look = look._replace(unseen=True) if parent.look.unseen or tag not in _BLOCKS else look
-            self._stack.append(Element(tag, look, parent, f"{parent.path}>{look.step}"))
-            self.elements.append(self._stack[-1])
-            self._n_open[tag] += 1
+        parent = self._stack[-1]
+        look = look._replace(unseen=True) if parent.look.unseen or tag not in _BLOCKS else look
+        path, in_article = f"{parent.stem}>{look.step}", parent.in_article or tag == "article"
+        self._stack.append(Element(tag, look, parent, path, _stem(path), in_article))
+        self.elements.append(self._stack[-1])
+        self._n_open[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -197,6 +207,12 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
 
+def _stem(path: str) -> str:
+    if len(path) <= _LONGEST_STEM:
+        return path
+    return f"~{hashlib.blake2b(path.encode(), digest_size=16).hexdigest()}"
+
+
 def _add_counts_to_parent(element: Element) -> None:
     parent = element.parent
     parent.n_blocks += element.n_blocks
@@ -228,7 +244,7 @@ def _is_dropped(element: Element, body: Element) -> bool:
 def _pass_score_up(element: Element) -> None:
     if element.dropped:
         element.score = 0
-    elif element.tag not in _CONTAINERS or ">article" in element.parent.path:
+    elif element.tag not in _CONTAINERS or element.parent.in_article:
         element.parent.score += element.score
     else:
         is_paragraph = element.n_blocks == 1 and not element.look.article
