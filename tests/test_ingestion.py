@@ -145,6 +145,27 @@ def test_the_records_of_one_large_document_are_spread_over_tasks(spark):
     assert largest_share(json_exports.split_documents(files)[0]) < 1 / 4
 
 
+def test_one_large_document_is_checked_whole_by_many_tasks(spark, monkeypatch):
+    # The drifted record is made up for the test.
+    sound, drifted = ",".join([RECORD] * 6000), '{"till": 4, "quantity": "two"}'
+    texts = [f"[{sound}]", f"[{sound},{drifted}]", "[{}]", "[]"]
+    files = frame(spark, "export_files", exports("file_id", texts))
+    records, verdicts = json_exports.check_fields(files)
+    assert records.count() == 6000
+    assert sorted(verdicts.collect()) == [
+        (0, "appended", 6000, "", "", ""),
+        (1, "refused", 6001, "till", "", "quantity"),
+        (2, "refused", 1, "", ",".join(sorted(SOURCE_COLUMNS)), ""),
+        (3, "appended", 0, "", "", ""),
+    ]
+
+    # With the task's number as every record's only field, a verdict lists the tasks behind it.
+    task = F.array(F.spark_partition_id().cast("string"))
+    monkeypatch.setattr(F, "json_object_keys", lambda text: task)
+    verdict = json_exports.check_fields(files)[1].where("file_id = 0").first()
+    assert len(verdict.extra_fields.split(",")) > 4
+
+
 def test_broken_exports_are_set_aside_whole(spark, warehouse, tmp_path):
     # The cut-off and drifted texts are made up for the test.
     cut_off, drifted = f"[{RECORD}, {RECORD[:40]}", f'[{RECORD}, {{"till": 4}}]'
