@@ -66,7 +66,8 @@ def test_furniture_and_hidden_elements_are_known_at_any_depth():
 
 def test_deep_end_tags_close_only_their_own_elements():
     deep = "<div>" * 2000 + "</div>" * 2000
-    assert own_text(f"<div class=story><h1>Title</h1><p>{ONE}</p>{deep}<p>{TWO}</p></div>") == TEXT
+    story = f"<div class=story><h1>Title</h1><p>{ONE}</p>{deep}<p>{TWO}</p></div>"
+    assert own_text(f"{story}<div>Imprint</div>") == TEXT
 
 
 def test_deep_paths_stay_short_and_tell_containers_apart():
