@@ -58,9 +58,13 @@ def current_facts(staged: DataFrame) -> DataFrame:
     return _as_facts(_with_own_members(current_lines(staged)))
 
 
-def upsert_facts(warehouse: Warehouse, facts: DataFrame, key: Sequence[str] = BY_KEY) -> Upsert:
+def upsert_facts(
+    warehouse: Warehouse, facts: DataFrame, key: Sequence[str] = BY_KEY, *, repeatable: bool = False
+) -> Upsert:
     """Merge fact rows into the fact table. An older delivery never replaces a newer one."""
-    outcome = upsert(warehouse.fact, facts, key, DELIVERY_ORDER, watermark="ingestion_date")
+    outcome = upsert(
+        warehouse.fact, facts, key, DELIVERY_ORDER, "ingestion_date", repeatable=repeatable
+    )
     log.info("%s took %s", warehouse.fact.name, outcome)
     return outcome
 
@@ -78,7 +82,7 @@ def load_new_facts(
     The watermark is a day, so a second load on that day waits for the next day's extract.
     """
     staged = after(staged, "ingestion_date", stored_watermark(warehouse.fact, "ingestion_date"))
-    return upsert_facts(warehouse, fact_rows(staged, dimensions, totals), key)
+    return upsert_facts(warehouse, fact_rows(staged, dimensions, totals), key, repeatable=True)
 
 
 @job

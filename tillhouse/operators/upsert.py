@@ -9,14 +9,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.sources.narrow import narrowed, widened
 from tillhouse.sources.partitions import in_partitions
 from tillhouse.sources.scratch import materialize, tidy_scratch
 from tillhouse.sources.tables import Table
 
+# About as many rows as a task can sort without going to disk.
+ROWS_PER_TASK = 500_000
+_PROFILED_SHARE = 0.001
+
 
 class RepeatedKeyError(ValueError):
     """A batch holds a key more than once, and the caller asked to refuse that."""
@@ -42,6 +47,16 @@ class Upsert:
         )
 
 
+@dataclass(frozen=True)
+class _Profile:
+    """What a batch holds. Only ``rows_of_hottest_key`` is an estimate."""
+
+    partitions: frozenset[Any]
+    rows: int
+    rows_of_hottest_key: float
+    newest: str | None
+
+
 def high_watermark(rows: DataFrame, column: str) -> DataFrame:
     """One row with the greatest value of ``column``, null if there are no rows."""
     return rows.agg(F.max(column).alias(column))
@@ -77,29 +92,43 @@ def upsert(
     key: Sequence[str],
     order: Sequence[str],
     watermark: str | None = None,
+    *,
+    repeatable: bool = False,
 ) -> Upsert:
     """Leave in the table, for each key, the stored or new row that is greatest in ``order``.
 
     The result doesn't depend on how the rows are split into batches, or on the order of those. The
     batch's counts are committed with the rows, and so is the newest value of ``watermark``, a date
     or time column that follows ``order``.
+
+    A ``repeatable`` batch gives the same rows whenever it is read. It goes straight into the one
+    shuffle that merges. Any other batch, or one with a hot key, is first reduced and stored.
     """
-    batch, outcome, newest = _one_per_key(table, batch, key, order, watermark)
-    notes = outcome.counts()
+    profile = _profile(table, batch, key, watermark) if repeatable else None
+    if profile and profile.rows_of_hottest_key <= ROWS_PER_TASK:
+        partitions, n_rows, newest, reduced = profile.partitions, profile.rows, profile.newest, None
+    else:
+        batch, reduced, newest = _one_per_key(table, batch, key, order, watermark)
+        partitions, n_rows = reduced.partitions, reduced.keys
+
+    rows = batch.withColumn("_in_batch", F.lit(True))
+    if table.exists():
+        if not partitions:
+            return Upsert(0, 0, 0, partitions)
+        stored = table.read_partitions(partitions)
+        rows = stored.withColumn("_in_batch", F.lit(False)).unionByName(rows)
+        n_rows += stored.count()
+    notes, observation = {}, Observation()
     if watermark:
         marks = filter(None, (newest, stored_watermark(table, watermark)))
         notes["watermark"] = max(marks, default=None)
-    if not table.exists():
-        table.replace(batch, **notes)
-    elif outcome.keys:
-        # No key has more than two rows now, so one shuffle can both merge and lay out the files.
-        layout = _layout(table, key)
-        both = table.read_partitions(outcome.partitions).unionByName(batch)
-        merged = latest_per_key(both.repartitionByRange(*layout), layout, order)
-        table.replace_partitions(
-            merged.sortWithinPartitions(*layout), outcome.partitions, regroup=False, **notes
-        )
-    return outcome
+
+    def counts() -> dict[str, Any]:
+        return reduced.counts() if reduced else observation.get
+
+    merged = _greatest_in_ranges(rows, n_rows, _layout(table, key), order, observation)
+    table.replace_partitions(merged, partitions, regroup=False, observed=counts, **notes)
+    return Upsert(**counts(), partitions=partitions)
 
 
 @tidy_scratch()
@@ -154,6 +183,54 @@ def _layout(table: Table, key: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([table.partition_by, *table.cluster_by, *key]))
 
 
+def _profile(table: Table, batch: DataFrame, key: Sequence[str], watermark: str | None) -> _Profile:
+    sampled_key = F.when(F.rand(seed=0) < _PROFILED_SHARE, F.xxhash64(*key)).alias("_key")
+    mark = (F.col(watermark) if watermark else F.lit(None).cast("date")).alias("_mark")
+    partitions, rows, hottest, newest = (
+        batch.select(table.partition_by, sampled_key, mark)
+        .groupBy(table.partition_by, "_key")
+        .agg(F.count("*").alias("_rows"), F.max("_mark").alias("_mark"))
+        .agg(
+            F.collect_set(F.struct(table.partition_by)),
+            F.sum("_rows"),
+            F.max(F.when(F.col("_key").isNotNull(), F.col("_rows"))),
+            F.max("_mark").cast("string"),
+        )
+        .first()
+    )
+    values = frozenset(value for (value,) in partitions)
+    return _Profile(values, rows or 0, (hottest or 0) / _PROFILED_SHARE, newest)
+
+
+def _greatest_in_ranges(
+    rows: DataFrame,
+    n_rows: int,
+    layout: Sequence[str],
+    order: Sequence[str],
+    observation: Observation,
+) -> DataFrame:
+    """Merge and lay out the files in one shuffle, and observe the keys that are ``_in_batch``."""
+    columns, n_tasks = rows.drop("_in_batch").schema, n_rows // ROWS_PER_TASK + 1
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = [n_tasks, *layout] if n_tasks > usual else layout
+    shuffled = narrowed(rows, layout).repartitionByRange(*ranges)
+    # The layout stays narrow to the end, or Spark would shuffle and sort the rows again.
+    shuffled = widened(shuffled, (column for column in columns if column.name not in layout))
+    latest = latest_per_key(shuffled, layout, order, _rows=F.count_if("_in_batch"))
+    merged = latest.observe(observation, *_key_counts()).sortWithinPartitions(*layout)
+    return widened(merged.drop("_rows", "_in_batch"), columns)
+
+
+def _key_counts() -> list[Column]:
+    """The counts of an :class:`Upsert`, given the number of ``_rows`` that each key had in it."""
+    rows = F.col("_rows")
+    return [
+        F.count_if(rows > 0).alias("keys"),
+        F.count_if(rows > 1).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(rows > 1, rows - 1)), F.lit(0)).alias("rows_dropped"),
+    ]
+
+
 def _one_per_key(
     table: Table,
     batch: DataFrame,
@@ -165,9 +242,7 @@ def _one_per_key(
     observation = Observation()
     reduced = latest_per_key(batch, key, order, _rows=F.count("*")).observe(
         observation,
-        F.count("*").alias("keys"),
-        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("rows_dropped"),
+        *_key_counts(),
         F.collect_set(F.struct(table.partition_by)).alias("partitions"),
         F.max(watermark or F.lit(None)).cast("string").alias("newest"),
     )

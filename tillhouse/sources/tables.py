@@ -124,12 +124,14 @@ class Table:
         regroup: bool = True,
         audit: Audit | None = None,
         unlisted: Sequence[str] = (),
+        observed: Callable[[], dict[str, Any]] = dict,
         **notes: Any,
     ) -> DataFrame | None:
         """Make ``rows`` the content of the given partitions, all at once, and leave the others.
 
         A partition in ``values`` that ``rows`` has nothing for ends up empty. ``unlisted`` columns
         are written, but are no part of the table; the written rows are then returned with them.
+        ``observed`` gives further notes, which are known only once the rows are written.
         """
         previous, listed = self.version(), rows.drop(*unlisted).schema
         if previous.schema:
@@ -140,6 +142,7 @@ class Table:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
         kept = {value: at for value, at in previous.subfolders.items() if value not in replaced}
         schema = previous.schema or listed.jsonValue()
+        notes |= observed()
         self.publish(Version(previous.number + 1, schema, kept | written, previous.notes | notes))
         if not unlisted:
             return None
