@@ -17,6 +17,7 @@ from tillhouse.models.lines import current_lines, is_valid, with_sale_day
 from tillhouse.models.staging import read_staged, read_staged_sales
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.upsert import newer_than, upsert
+from tillhouse.sources.narrow import key_bytes_sql
 from tillhouse.sources.warehouse import Warehouse
 
 SUMMARY_VIEW = "mart_sales_summary"
@@ -65,21 +66,23 @@ def read_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_summary(warehouse: Warehouse) -> DataFrame:
     """Publish the summary as a gold view, which always shows the present fact and dimensions.
 
-    The fact is added up by the keys that it is clustered on, and only the totals are joined.
+    The fact is added up by the keys that it is clustered on, and only the totals are joined. The
+    keys are shuffled as bytes, which take half the room of their text.
     """
     sums = ", ".join(f"sum({name}) AS {name}" for name in _SUMMED)
     metrics = ", ".join(f"{metric} AS {name}" for name, metric in METRICS.items())
     fact, stores, products = (
         table.registered_name() for table in (warehouse.fact, warehouse.stores, warehouse.products)
     )
+    store, product = (f"{key_bytes_sql(f'{kind}_key')} AS {kind}" for kind in ("store", "product"))
     query = f"""
         SELECT store_name, product_name, aisle AS product_aisle, sale_day AS transaction_date,
                {metrics}
-        FROM (SELECT sale_day, store_key, product_key, aisle, count(*) AS line_count, {sums}
-              FROM {fact}
-              GROUP BY sale_day, store_key, product_key, aisle)
-        JOIN {stores} USING (store_key)
-        JOIN {products} USING (product_key, aisle)
+        FROM (SELECT sale_day, store, product, aisle, count(*) AS line_count, {sums}
+              FROM (SELECT sale_day, {store}, {product}, aisle, {", ".join(_SUMMED)} FROM {fact})
+              GROUP BY sale_day, store, product, aisle)
+        JOIN (SELECT {store}, store_name FROM {stores}) USING (store)
+        JOIN (SELECT {product}, product_name, aisle FROM {products}) USING (product, aisle)
     """
     return warehouse.publish_view("gold", SUMMARY_VIEW, query)
 
