@@ -197,6 +197,17 @@ def test_json_lines_files_are_read_line_by_line(spark, tmp_path):
     }
 
 
+def test_many_small_export_files_share_few_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    texts = {f"till-{number}.json": f"[{RECORD}]" for number in range(10 * cores)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    files = json_exports.read_exports(session, str(tmp_path))
+    assert cores <= files.rdd.getNumPartitions() <= 4 * cores
+    assert bag(files) == bag(texts.items())
+
+
 def test_seeding_without_records_can_be_refused(spark):
     database = Database.of_session(spark)
     good, bad = (
