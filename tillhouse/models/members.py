@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrently import concurrently
@@ -10,26 +10,27 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.text import standard_name
 from tillhouse.models.dimensions import NATURAL_KEYS
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizing import spread_if_small
+from tillhouse.operators.sizing import fits_broadcast, spread_if_small
 from tillhouse.sources.scratch import materialize
 
+_COMMON_SPELLINGS = 100_000
+
 
 def with_members(
     lines: DataFrame, totals: DataFrame | None = None, **dimensions: DataFrame
 ) -> DataFrame:
     """Add a struct per dimension, such as ``store``, with the key and names that it stores.
 
-    Lines that a dimension lacks drop out. Each distinct spelling is title-cased and looked up just
-    once, and then joined back. ``totals`` saves reading the lines for their spellings: it is the
-    :func:`~tillhouse.models.dimensions.member_totals` of any rows that include them.
+    Lines that a dimension lacks drop out. Each distinct spelling is looked up just once, and the
+    answer is brought to the lines. ``totals`` saves reading the lines for their spellings: it is
+    the :func:`~tillhouse.models.dimensions.member_totals` of any rows that include them.
     """
     totals = lines.withColumn("line_count", F.lit(1)) if totals is None else totals
     searches = [partial(_find_spellings, totals, kind, rows) for kind, rows in dimensions.items()]
     found = dict(zip(dimensions, concurrently(lines.sparkSession, searches), strict=True))
     lines = spread_if_small(lines)
     for kind, spellings in found.items():
-        members = spellings.drop("line_count")
-        lines = lookup(lines, members, NATURAL_KEYS[kind], keyed_like=spellings, times="line_count")
+        lines = _with_member(lines, kind, spellings)
     return lines
 
 
@@ -40,13 +41,43 @@ def own_member(kind: str) -> Column:
     return F.struct(key, *(value.alias(name) for name, value in names.items()))
 
 
+def _with_member(lines: DataFrame, kind: str, spellings: DataFrame) -> DataFrame:
+    """Give every line the member that was found for its spelling, or drop it if none was.
+
+    Joining a list that is too long to broadcast would shuffle all lines. So of such a list only the
+    exceptions are joined: the spellings whose answer is anything but their :func:`own_member`.
+    """
+    natural_key, member = NATURAL_KEYS[kind], F.col(kind)
+
+    def joined(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, listed.drop("line_count"), natural_key, how, listed, "line_count")
+
+    known = spellings.where(member.isNotNull())
+    if fits_broadcast(known.drop("line_count")):
+        return joined(lines, known, "inner")
+
+    own = own_member(kind).cast(spellings.schema[kind].dataType)
+    n_answers = F.count("*").over(Window.partitionBy(*natural_key))
+    is_exception = ~member.eqNullSafe(own) | (n_answers > 1)
+    marked = materialize(spellings.withColumn("_exception", is_exception), "spellings")
+    # Title case is slow, so a line works out its own member only if its spelling is a rare one.
+    common = marked.where("NOT _exception").orderBy(F.desc("line_count")).limit(_COMMON_SPELLINGS)
+    ready = F.broadcast(common.select(*natural_key, member.alias("_own")))
+    named = lines.dropna(subset=natural_key).join(ready, list(natural_key), "left")
+    usual, exceptions = F.coalesce("_own", own), marked.where("_exception")
+    if exceptions.isEmpty():
+        return named.withColumn(kind, usual).drop("_own")
+    checked = joined(named, materialize(exceptions, "spellings"), "left")
+    kept = checked.where(F.isnull("_exception") | member.isNotNull())
+    return kept.withColumn(kind, F.coalesce(member, usual)).drop("_own", "_exception")
+
+
 def _find_spellings(totals: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
-    """Every spelling that the dimension has a member for, with its struct and ``line_count``."""
+    """Every spelling with its ``line_count`` and the dimension's member, null if it has none."""
     natural_key = NATURAL_KEYS[kind]
     spelled = totals.dropna(subset=natural_key).groupBy(*natural_key)
     spellings = spelled.agg(F.sum("line_count").alias("line_count"))
     members = dimension.select(F.struct(f"{kind}_key", *natural_key).alias(kind))
     matches = [standard_name(name) == F.col(kind)[name] for name in natural_key]
     # An inner join would have every line title-cased, just to see that the result isn't null.
-    found = materialize(spellings.join(members, matches, "left"), "spellings")
-    return found.where(F.col(kind).isNotNull())
+    return materialize(spellings.join(members, matches, "left"), "spellings")
