@@ -13,6 +13,7 @@ from tillhouse.models.digest import refresh_dimensions
 from tillhouse.models.fact import BY_LINE, current_facts
 from tillhouse.models.lines import with_sale_day
 from tillhouse.models.staging import rebuild_staging
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.plans.refresh import rebuild_models
 from tillhouse.sources.partitions import in_partitions, partitions_of
 from tillhouse.sources.scratch import materialize
@@ -45,7 +46,8 @@ def withdraw_day(warehouse: Warehouse, day: date) -> DataFrame:
     if sale_days := partitions_of(before.where("facts_affected > 0"), "sale_day"):
         stored, line = fact.read_partitions(sale_days), F.struct(*BY_LINE)
         affected = stored.where(from_day).select(line.alias("_line"))
-        earlier = current_facts(staged.where(in_partitions("sale_day", sale_days)))
+        deliveries = staged.where(in_partitions("sale_day", sale_days))
+        earlier = current_facts(_sold_with(deliveries, stored.where(from_day)))
         reverted = materialize(earlier.join(affected, line == F.col("_line"), "left_semi"), "facts")
         repaired = stored.where(~from_day).unionByName(reverted)
         fact.replace_partitions(repaired, sale_days, watermark=None)
@@ -70,6 +72,14 @@ def load_rollback(
     return withdraw_day(warehouse, day)
 
 
+def _sold_with(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Leave out the lines that share their time of sale with no fact, if that takes no shuffle."""
+    times = materialize(facts.select(F.col("transaction_date").alias("_time")).distinct(), "times")
+    if not fits_broadcast(times):
+        return lines
+    return lines.join(times, F.col("transaction_date").eqNullSafe(F.col("_time")), "left_semi")
+
+
 def _changes(before: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
     tallies = _stacked(
         before,

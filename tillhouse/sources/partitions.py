@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fills_the_cluster
 from tillhouse.sources.files import Files
+from tillhouse.sources.narrow import narrowed, widened
 
 _ROWS_WORTH_A_FILE = 100_000
 
@@ -58,5 +59,6 @@ def regrouped(rows: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()
     # Ranges may also be cut between rows with equal cluster keys, and even between copies that
     # come from different tasks, so that no single key can swamp a writer.
     order = [partition_by, *cluster_by]
-    spread = rows.withColumn("_spread", F.hash(F.spark_partition_id(), "*"))
-    return spread.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
+    spread = narrowed(rows, order).withColumn("_spread", F.hash(F.spark_partition_id(), "*"))
+    ranges = spread.repartitionByRange(*order, "_spread").drop("_spread")
+    return widened(ranges.sortWithinPartitions(*order), rows.schema)
