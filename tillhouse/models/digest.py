daily_refresh: sort only customer columns for the dimension totals

Symptom: Rebuilding the dimensions held more in a task than any other step of the refresh, so it is the first to spill as the log grows.
Evidence: Finding a customer's latest line made the whole pass a sort aggregate over three wide copies of every staged row: 168 MB in a task of 292,295 rows, at ten times sf0.1.
Fix: Total the customers from their own columns, and stores and products in a hash aggregate over theirs. The stored totals are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3099 -> 2925 s, shuffle 7.26 -> 7.25 GB, spill 0.22 -> 0.00 GB, read 5.23 -> 5.24 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 14379 -> 12694 s, shuffle 40.60 -> 40.58 GB, spill 38.64 -> 15.00 GB, read 29.38 -> 29.07 GB, longest task 76 -> 58 s, peak JVM execution memory of a task 1788 -> 1788 MB; with hot keys, at 1 GB of input CPU 3227 -> 2864 s, shuffle 7.56 -> 7.55 GB, spill 0.82 -> 0.00 GB, read 5.56 -> 5.57 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -68,8 +68,19 @@ def _catch_up(digest: Table, staging: Table) -> DataFrame:
 
     newest, rows = max(filter(None, unread), default=date.max), staging.read_partitions(unread)
     is_newest = F.col("ingestion_date").eqNullSafe(newest)
-    totals = member_totals(rows.withColumn("newest", is_newest), "newest")
+    totals = _totals_by_kind(rows.withColumn("newest", is_newest), "newest")
     if known:
         held = digest.read().where(~F.col("newest")) if stale else digest.read()
         totals = merge_totals(totals.unionByName(held.withColumn("newest", F.lit(False))), "newest")
     return digest.replace(totals, folders=folders, newest=newest)
+
+
+def _totals_by_kind(stored: DataFrame, *by: str) -> DataFrame:
+    """The member totals of a stored table, from two scans that read different columns of it.
+
+    To find a customer's ``latest`` line, Spark sorts all that a task reads. So only the customers'
+    columns take that way, and stores and products are added up as they come, a row per spelling.
+    """
+    customers = member_totals(stored, *by, kinds=["customer"])
+    names = member_totals(stored, *by, kinds=["store", "product"]).drop("latest")
+    return customers.unionByName(names, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """The customer, store and product dimensions. Each is built from all staged rows, valid or not."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -83,18 +84,22 @@ def products_at(prices: DataFrame) -> DataFrame:
     return with_key(totals.select(*natural_key, mean_price), "product")
 
 
-def member_totals(staged: DataFrame, *by: str) -> DataFrame:
+def member_totals(
+    staged: DataFrame, *by: str, kinds: Sequence[str] = tuple(NATURAL_KEYS)
+) -> DataFrame:
     """All that the three dimensions need to know of some lines, from a single pass over them.
 
     There is a row per ``kind`` of member, spelling and ``by`` columns, with its ``line_count``, a
     customer's ``latest`` line and a product's sum of prices. The other kinds' columns are null.
+    Given fewer ``kinds``, the pass reads only the columns that those need.
     """
 
     def only(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
+        return F.when(F.col("kind") == kind if kind in kinds else F.lit(False), value)
 
     lines = staged.select(*by, *_SPELLED, *POINTS_ORDER, "unit_price")
-    entries = lines.withColumn("kind", F.explode(F.lit(list(NATURAL_KEYS)))).select(
+    each_kind = F.explode(F.lit(list(kinds))) if len(kinds) > 1 else F.lit(kinds[0])
+    entries = lines.withColumn("kind", each_kind).select(
         *by,
         "kind",
         *(only(kind, F.col(name)).alias(name) for name, kind in _SPELLED.items()),
