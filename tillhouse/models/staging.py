layer_runs: write the raw log and staging without sorting by day

Symptom: Ingest and bronze held every row of a task in memory before writing any, so larger splits spill.
Evidence: Spark sorted each partitioned write by ingestion day, even for a single day. In daily_refresh, which makes the same four writes, those sorts held 151, 101, 75 and 75 MB in a task at ten times sf0.1.
Fix: Pass rows whose days lie together straight to one open file per day. The setting applies to that write alone, and a task that reaches 32 days sorts the rest as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3233 -> 2964 s, shuffle 8.27 -> 8.26 GB, spill 0.22 -> 0.00 GB, read 5.35 -> 5.36 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 906 -> 302 MB; at 6 GB of input CPU 15082 -> 12831 s, shuffle 46.63 -> 46.62 GB, spill 39.18 -> 14.96 GB, read 29.84 -> 29.56 GB, longest task 80 -> 62 s, peak JVM execution memory of a task 1687 -> 1788 MB; with hot keys, at 1 GB of input CPU 3371 -> 3194 s, shuffle 8.50 -> 8.50 GB, spill 0.82 -> 0.00 GB, read 5.65 -> 5.66 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -13,7 +13,7 @@ from tillhouse.jobs import job
 from tillhouse.models.lines import has_amount
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources.inputs import RAW_LOG, read_input
-from tillhouse.sources.partitions import in_partitions, partition_day
+from tillhouse.sources.partitions import in_partitions, partition_day, written_unsorted
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -96,6 +96,7 @@ def rebuild_staging(warehouse: Warehouse, *, full: bool = False, quarantine: boo
         return
 
     def store(table: Table, rows: DataFrame) -> None:
+        rows = written_unsorted(rows)
         if staged_marks is None:
             table.replace(rows, regroup=False, raw_marks=marks)
         else:

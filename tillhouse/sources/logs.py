@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.times import utc_day, utc_now
 from tillhouse.sources.catalog import CatalogEntry, fingerprint
 from tillhouse.sources.files import COMPRESSION, Files
-from tillhouse.sources.partitions import in_partitions, partition_day, partition_folders, regrouped
+from tillhouse.sources.partitions import (
+    in_partitions,
+    partition_day,
+    partition_folders,
+    regrouped,
+    written_unsorted,
+)
 from tillhouse.sources.schemas import SchemaMismatchError, require_same_columns
 
 log = logging.getLogger(__name__)
@@ -53,7 +59,7 @@ class LogTable:
         """Append ``rows`` and return their number. Rows with other columns are refused.
 
         Rows are regrouped by day so that no day gets a file from every task. Pass ``regroup=False``
-        to save that shuffle for a single day.
+        to save that shuffle, and the sort by day, for a single day or days that lie together.
         """
         if not self.exists():
             self._describe(rows)
@@ -66,8 +72,8 @@ class LogTable:
             refusal = F.raise_error(F.lit(f"{self.name} takes no rows for a withdrawn day"))
             day = F.col(partition_by).cast("string")
             rows = rows.where(F.when(day.isin(withdrawn), refusal).otherwise(True))
-        if partition_by and regroup:
-            rows = regrouped(rows, partition_by)
+        if partition_by:
+            rows = regrouped(rows, partition_by) if regroup else written_unsorted(rows)
         written = Observation()
         writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write
         # A commit publishes all task output with its attempt number. With a number of its own, it

@@ -12,6 +12,8 @@ from tillhouse.sources.files import Files
 from tillhouse.sources.narrow import narrowed, widened
 
 _ROWS_WORTH_A_FILE = 100_000
+# By default Spark gives a scan task at most this many files, and so this many stored partitions.
+_OPEN_FILES = 32
 
 
 def partitions_of(rows: DataFrame, column: str) -> set[Any]:
@@ -48,6 +50,20 @@ def lie_together(rows: DataFrame, partition_by: str) -> bool:
     return n_tasks > 1 and n_files <= max(2 * (n_tasks + n_partitions), n_rows / _ROWS_WORTH_A_FILE)
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """``rows``, set up so that a partitioned write passes each one straight on to its file.
+
+    Otherwise Spark sorts all rows of a task by partition first, even if there is only one. This is
+    for rows that lie together; a task that meets too many partitions still sorts its remainder.
+    """
+    spark = rows.sparkSession
+    # Spark has no such option for a single write, and other threads may be using the session.
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session, rows._jdf.queryExecution().analyzed()), spark)
+
+
 def regrouped(rows: DataFrame, partition_by: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Bring each partition's rows together, in several tasks if they are too many for one.
 
