load_rollback: shuffle deliveries before sorting them in a rebuild

Symptom: Building the fact from the whole log sorted everything that a scan task read, so larger splits spill.
Evidence: At ten times sf0.1 that sort held 92 MB in a task, the most in the query, and only cut 2.06 million deliveries to 1.83 million before they were sorted again.
Fix: Shuffle the deliveries by line first, with money as cents, to a number of tasks that grows with the log. Only hot lines, found in a sample, are still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2088 -> 1968 s, shuffle 6.61 -> 6.24 GB, spill 0.73 -> 0.00 GB, read 3.40 -> 3.70 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 10063 -> 8490 s, shuffle 39.15 -> 36.22 GB, spill 20.85 -> 9.83 GB, read 17.29 -> 18.67 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2274 -> 1979 s, shuffle 7.15 -> 6.66 GB, spill 0.71 -> 0.00 GB, read 3.58 -> 3.88 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.columns import DELIVERY_ORDER, LINE_BY_TIME
 from tillhouse.functions.times import naive_utc, utc_now
 from tillhouse.history.snapshots import record_snapshot
 from tillhouse.ingestion.extracts import SOURCE_TABLES, adopt_raw_log, load_table
@@ -14,8 +15,10 @@ from tillhouse.jobs import job
 from tillhouse.models.digest import refresh_dimensions
 from tillhouse.models.dimensions import stored_dimensions
 from tillhouse.models.fact import BY_LINE, current_facts, load_new_facts
+from tillhouse.models.lines import valid_lines
 from tillhouse.models.staging import rebuild_staging
 from tillhouse.models.summary import publish_summary
+from tillhouse.operators.dealing import dealt_by_key
 from tillhouse.operators.upsert import Upsert, high_watermark
 from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.inputs import RAW_LOG, Source, folder_source, read_input
@@ -89,7 +92,8 @@ def rebuild_models(warehouse: Warehouse) -> DataFrame:
     """
     rebuild_staging(warehouse, full=True)
     refresh_dimensions(warehouse)
-    warehouse.fact.replace(current_facts(warehouse.staging.read()))
+    deliveries = dealt_by_key(valid_lines(warehouse.staging.read()), LINE_BY_TIME, DELIVERY_ORDER)
+    warehouse.fact.replace(current_facts(deliveries))
     return publish_summary(warehouse)
 
 
